@@ -1,0 +1,33 @@
+"""Strict JSON reading in DuckDB's dialect, for the SQL statements of results."""
+
+
+def json_members_sql(table: str) -> str:
+    """``table`` plus ``json_kind`` and the lists ``member_keys`` and ``member_values`` of its payloads."""
+    # DuckDB accepts NaN, Infinity and trailing commas, so those are looked for outside the strings.
+    return rf"""
+SELECT *, CASE WHEN json_kind = 'object' THEN json_keys(document) END AS member_keys,
+       CASE WHEN json_kind = 'object' THEN json_extract(document, '$.*') END AS member_values
+FROM (
+    SELECT *, CASE json_type(document)
+        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number'
+        WHEN 'DOUBLE' THEN 'number' ELSE lower(json_type(document)) END AS json_kind
+    FROM (
+        SELECT *, CASE WHEN json_valid(payload) AND NOT regexp_matches(
+            regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}}]')
+            THEN payload END AS document
+        FROM {table}))
+"""
+
+
+def json_token_sql(key: str) -> str:
+    return f"member_values[-list_position(list_reverse(member_keys), '{key}')]::VARCHAR"
+
+
+def json_int_sql(key: str) -> str:
+    token = json_token_sql(key)
+    return f"CASE WHEN regexp_full_match({token}, '-?[0-9]+') THEN try_cast({token} AS INTEGER) END"
+
+
+def json_number_sql(key: str) -> str:
+    number = f"try_cast({json_token_sql(key)} AS DOUBLE)"
+    return f"CASE WHEN isfinite({number}) THEN {number} END"
