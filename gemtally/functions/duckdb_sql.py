@@ -1,4 +1,10 @@
-"""Strict JSON reading in DuckDB's dialect, for the SQL statements of results."""
+"""Fragments in DuckDB's dialect for the ``*_SQL`` constants, which state what each query must return."""
+
+
+def floor_time_sql(time: str, size_s: float | str, offset_s: float | str = 0) -> str:
+    """The start of the window that holds ``time``, also before 1970."""
+    size, offset = f"({size_s} * 1e6)::BIGINT", f"({offset_s} * 1e6)::BIGINT"
+    return f"make_timestamp(epoch_us({time}) - ((epoch_us({time}) - {offset}) % {size} + {size}) % {size})"
 
 
 def json_members_sql(table: str) -> str:

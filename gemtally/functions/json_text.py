@@ -9,6 +9,7 @@ line is exactly one value, and every value comes back as text in which strings b
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_PLAIN_NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+)"
+_PLAIN_NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)"
 # Everything up to the next run of digits that is not inside a string, then that run.
 _UP_TO_DIGITS = r'\G((?:[^"1-9]++|"(?:[^"\\]++|\\.)*+")*+)[1-9][0-9]*+'
 
@@ -51,26 +52,9 @@ def with_json_numbers(rows: DataFrame, text: str, fields: Sequence[NumberField])
     Most lines list just these keys, in this order, with plain numbers. One regular expression reads
     those in less than half the time, and only the others go through the JSON parser.
     """
-    line, plain, members = F.col(text), F.col("_plain"), F.col("_members")
-    is_plain = plain != "," * (len(fields) - 1)
-    tokens = F.when(is_plain, F.split(plain, ",")).otherwise(
-        F.array(*(_last_token(members, F.lit(f" {field.key}")) for field in fields))
-    )
-    kind = F.when(is_plain | members.isNotNull(), "object").otherwise(_other_kind(line))
-    staged = (
-        rows.withColumn("_plain", _plain_values(line, fields))
-        .withColumn("_members", F.when(~is_plain, _object_members(line)))
-        .select(*rows.columns, tokens.alias("_tokens"), kind.alias("_kind"))
-    )
-    columns = {"json_kind": F.col("_kind")}
-    for place, field in enumerate(fields):
-        token = F.col("_tokens")[place]
-        columns[field.column] = F.when(_is_number(token), token.try_cast(field.type))
-        if field.optional:
-            columns[f"has_{field.column}"] = token != ""
-            columns[f"{field.column}_is_null"] = token == "null"
-    doubles = {field.column: finite(field.column) for field in fields if field.type == "double"}
-    return with_computed_once(staged, **columns).drop("_tokens", "_kind").withColumns(doubles)
+    plain, members, tokens, values, finite_values = _reading_steps(text, tuple(fields))
+    staged = rows.withColumns(plain).withColumns(members).withColumns(tokens).drop(*plain, *members)
+    return with_computed_once(staged, **values).drop(*tokens).withColumns(finite_values)
 
 
 def explode_json_members(rows: DataFrame, text: str) -> DataFrame:
@@ -102,16 +86,41 @@ def json_layout(text: Column) -> Column:
 
 
 def numbers_to_json(fields: Sequence[NumberField]) -> Column:
-    """The fields' columns as a JSON object, nulls included, in the layout that is fastest to read back."""
+    """The fields' columns as a JSON object, in their order and with nulls included."""
     members = F.struct(*(F.col(field.column).alias(field.key) for field in fields))
-    return F.regexp_replace(F.to_json(members, {"ignoreNullFields": "false"}), '":|,(?=")', "$0 ")
+    return F.to_json(members, {"ignoreNullFields": "false"})
+
+
+@cache
+def _reading_steps(text: str, fields: tuple[NumberField, ...]) -> list[dict[str, Column]]:
+    """The successive projections of ``with_json_numbers``. Building them takes thousands of calls to the JVM."""
+    line, plain, members = F.col(text), F.col("_plain"), F.col("_members")
+    is_plain = plain != "," * (len(fields) - 1)
+    tokens = F.when(is_plain, F.split(plain, ",")).otherwise(
+        F.array(*(_last_token(members, F.lit(f" {field.key}")) for field in fields))
+    )
+    kind = F.when(is_plain | members.isNotNull(), "object").otherwise(_other_kind(line))
+    values = {"json_kind": F.col("_kind")}
+    for place, field in enumerate(fields):
+        token = F.col("_tokens")[place]
+        values[field.column] = F.when(_is_number(token), token.try_cast(field.type))
+        if field.optional:
+            values[f"has_{field.column}"] = token != ""
+            values[f"{field.column}_is_null"] = token == "null"
+    return [
+        {"_plain": _plain_values(line, fields)},
+        {"_members": F.when(~is_plain, _object_members(line))},
+        {"_tokens": tokens, "_kind": kind},
+        values,
+        {field.column: finite(field.column) for field in fields if field.type == "double"},
+    ]
 
 
 def _plain_values(text: Column, fields: Sequence[NumberField]) -> Column:
     """The fields' numbers joined by commas if ``text`` has the usual layout, else only the commas."""
     members = []
     for place, field in enumerate(fields):
-        member = f'{", " if place else ""}"{re.escape(field.key)}": {_PLAIN_NUMBER}'
+        member = f'{", ?+" if place else ""}"{re.escape(field.key)}": ?+{_PLAIN_NUMBER}'
         members.append(f"(?:{member})?" if field.optional else member)
     pattern = rf"\A(?:\{{{''.join(members)}\}}\z|(?s:.*+))"
     return F.regexp_replace(text, pattern, ",".join(f"${place + 1}" for place in range(len(fields))))

@@ -1,5 +1,7 @@
 """Time arithmetic on epoch microseconds: UTC whatever the session's zone, and right before 1970."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ MILLISECOND = 0.001
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+WEEK = 7 * DAY
 # The window size of the aggregation and of the join, unless a job is given another.
 WINDOW_SECONDS = 4
 
@@ -56,6 +59,11 @@ def utc_day(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
+def start_of_day(day: date) -> Column:
+    """The instant at which ``day`` begins in UTC. Unlike ``utc_day``, a filter on it reaches the scan."""
+    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * DAY))
+
+
 def utc_hour_of_day(time: ColumnOrName) -> Column:
     return F.pmod(period_no(time, HOUR), F.lit(24))
 
@@ -64,9 +72,3 @@ def hour_folder(time: ColumnOrName) -> Column:
     """The UTC hour of ``time`` as ``yyyy-MM-dd--HH``, the name of a result folder."""
     hour = F.lpad(utc_hour_of_day(time).cast("string"), 2, "0")
     return F.concat(utc_day(time).cast("string"), F.lit("--"), hour)
-
-
-def floor_time_sql(time: str, size_s: float | str, offset_s: float | str = 0) -> str:
-    """``floor_time`` in DuckDB's dialect, for the SQL statements of results."""
-    size, offset = f"({size_s} * 1e6)::BIGINT", f"({offset_s} * 1e6)::BIGINT"
-    return f"make_timestamp(epoch_us({time}) - ((epoch_us({time}) - {offset}) % {size} + {size}) % {size})"

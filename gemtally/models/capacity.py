@@ -27,7 +27,8 @@ def least_squares_fit(rows: DataFrame, target: Column, inputs: Sequence[Column])
     among_inputs, with_target = np.array(moments)[:, :-1], np.array(moments)[:, -1]
     spread = np.sqrt(np.diag(among_inputs))
     spread[spread == 0] = 1
-    slopes = np.linalg.lstsq(among_inputs / np.outer(spread, spread), with_target / spread, rcond=_COLLINEAR)[0] / spread
+    correlations = among_inputs / np.outer(spread, spread)
+    slopes = np.linalg.lstsq(correlations, with_target / spread, rcond=_COLLINEAR)[0] / spread
     return sum(((value - mean) * float(slope) for value, mean, slope in zip(inputs, means, slopes)), F.lit(means[-1]))
 
 
@@ -44,5 +45,9 @@ def latency_capacity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = F.exp("log_latency")
     predicted = F.exp(least_squares_fit(runs, F.col("log_latency"), [F.log("target_rate"), F.log("workers")]))
     return runs.select(
-        "run_id", "results", observed.alias("observed_s"), predicted.alias("predicted_s"), (observed / predicted).alias("slowdown")
+        "run_id",
+        "results",
+        observed.alias("observed_s"),
+        predicted.alias("predicted_s"),
+        (observed / predicted).alias("slowdown"),
     )

@@ -17,8 +17,9 @@ def forecast_day(purchases: DataFrame, catalogue: DataFrame, first_day: int, tar
     """
     days, revenue = max(target_day - first_day, 1), F.col("revenue")
     past = F.when(F.col("day").between(first_day, target_day - 1), revenue)
+    hour, day = utc_hour_of_day("process_time").alias("hour"), period_no("process_time", DAY).alias("day")
     history = (
-        purchases.groupBy("gem_pack_id", utc_hour_of_day("process_time").alias("hour"), period_no("process_time", DAY).alias("day"))
+        purchases.groupBy("gem_pack_id", hour, day)
         .agg(finite_sum("price").alias("revenue"))
         .groupBy("gem_pack_id", "hour")
         .agg(

@@ -30,10 +30,10 @@ def recommend(purchases: DataFrame, catalogue: DataFrame, places: int = 5) -> Da
     bought = materialize(purchases.groupBy(*USER_AND_PACK).agg(weight), "bought-packs")
     packs = materialize(_by_popularity(bought, catalogue), "popular-packs")
     # From here on a pack goes by its number in the order of popularity.
-    owned = lookup_join(bought, packs, ["gem_pack_id"]).select("user_id", F.col("number").alias("gem_pack_id"), "weight")
-    pull = lookup_join(shared_buyers(owned), packs.select(F.col("number").alias("pack_a"), "buyers"), ["pack_a"]).select(
-        "pack_a", "pack_b", (F.col("buyers_both") / F.col("buyers")).alias("pull")
-    )
+    numbered = lookup_join(bought, packs, ["gem_pack_id"])
+    owned = numbered.select("user_id", F.col("number").alias("gem_pack_id"), "weight")
+    shared = lookup_join(shared_buyers(owned), packs.select(F.col("number").alias("pack_a"), "buyers"), ["pack_a"])
+    pull = shared.select("pack_a", "pack_b", (F.col("buyers_both") / F.col("buyers")).alias("pull"))
     pack_count = packs.count()
     if pack_count <= MATRIX_STATES.get(purchases.sparkSession):
         picks = _pick_by_matrix(owned, pull, pack_count, places)
@@ -63,7 +63,8 @@ def _pick_by_matrix(owned: DataFrame, pull: DataFrame, pack_count: int, places:
             scores = np.where(weights > 0, -1, weights @ matrix)
             best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
             row, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            yield pd.DataFrame({"user_id": users["user_id"].to_numpy()[row], "place": place + 1, "number": best[row, place]})
+            user_ids = users["user_id"].to_numpy()[row]
+            yield pd.DataFrame({"user_id": user_ids, "place": place + 1, "number": best[row, place]})
 
     baskets = owned.groupBy("user_id").agg(F.collect_list(F.struct("gem_pack_id", "weight")).alias("basket"))
     arrays = baskets.select("user_id", "basket.gem_pack_id", "basket.weight").toDF("user_id", "packs", "weights")
@@ -93,6 +94,6 @@ def _pick_by_joins(owned: DataFrame, pull: DataFrame, pack_count: int, places: i
 
 def pack_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new packs for each buyer, learned from all but the last three days."""
-    catalogue = GEM_PACKS.read(spark, data_dir)
-    listed = lookup_join(PURCHASES.read(spark, data_dir).where(has_user_and_pack()), catalogue, ["gem_pack_id"], "inner")
+    purchases, catalogue = PURCHASES.read(spark, data_dir), GEM_PACKS.read(spark, data_dir)
+    listed = lookup_join(purchases.where(has_user_and_pack()), catalogue, ["gem_pack_id"], "inner")
     return recommend(with_holdout(listed).where("is_training"), catalogue)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemtally.functions.columns import record
 from gemtally.functions.numbers import finite_sum, floor_div
 from gemtally.operators.sequences import Sequences, position
 from gemtally.sources.activity import kind_counts, read_activity
@@ -28,7 +29,7 @@ def segment_buyers(buyers: DataFrame, segments: int = 5) -> DataFrame:
     centres, before = [group.mean for group in sorted(groups.collect())], None
     while centres:
         has_moved = F.lit(True) if before is None else _nearest(centres) != _nearest(before)
-        farthest = F.max(F.struct(F.array_min(_distances(centres)).alias("distance"), F.array(*_point()).alias("point")))
+        farthest = F.max(record(distance=F.array_min(_distances(centres)), point=F.array(*_point())))
         found = sorted(
             buyers.groupBy(_nearest(centres).alias("segment"))
             .agg(_mean_point().alias("mean"), F.count_if(has_moved).alias("moved"), farthest.alias("farthest"))
@@ -48,7 +49,8 @@ def _equal_group(users: int, groups: int) -> Column:
     """The group of the user at ``place`` when the first groups take one more if need be."""
     size, larger = divmod(users, groups)
     index = F.col("place") - 1
-    return F.when(index < larger * (size + 1), floor_div(index, size + 1)).otherwise(floor_div(index - larger, max(size, 1)))
+    in_larger_group = index < larger * (size + 1)
+    return F.when(in_larger_group, floor_div(index, size + 1)).otherwise(floor_div(index - larger, max(size, 1)))
 
 
 def _point() -> list[Column]:
@@ -61,8 +63,11 @@ def _mean_point() -> Column:
 
 def _distances(centres: list[Point]) -> Column:
     """The squared distance from a user's point to each centre."""
-    squares = (" + ".join(f"pow(log1p({trait}) - {at!r}D, 2)" for trait, at in zip(TRAITS, centre)) for centre in centres)
-    return F.expr(f"array({', '.join(squares)})")
+
+    def squared(centre: Point) -> str:
+        return " + ".join(f"pow(log1p({trait}) - {at!r}D, 2)" for trait, at in zip(TRAITS, centre))
+
+    return F.expr(f"array({', '.join(map(squared, centres))})")
 
 
 def _nearest(centres: list[Point]) -> Column:

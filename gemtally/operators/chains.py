@@ -67,8 +67,9 @@ def _walk_by_joins(steps: DataFrame, starts: DataFrame) -> DataFrame:
         if under_way.where("matters").isEmpty():
             return walk.drop("moving")
         moved = F.col("moving") * F.col("chance")
+        walkers = walk.where(F.col("moving") > 0).withColumnRenamed("state", "source")
         arrivals = (
-            lookup_join(walk.where(F.col("moving") > 0).withColumnRenamed("state", "source"), steps, ["source"], "inner")
+            lookup_join(walkers, steps, ["source"], "inner")
             .where((F.col("target") != F.col("blocked")) & (moved > 0))
             .select("blocked", F.col("target").alias("state"), moved.alias("moving"), moved.alias("visits"))
             .unionByName(walk.withColumn("moving", F.lit(0.0)))

@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = materialize(_label_in_one_task(edges), "components")
     for leaders in reversed(merges):
         labelled = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"])
-        labels = materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")), "components")
+        component = F.coalesce("component", "leader").alias("component")
+        labels = materialize(labelled.select("node", component), "components")
     return labels
 
 

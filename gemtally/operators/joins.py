@@ -24,6 +24,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return spread_join(rows, lookup, keys, how)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without those whose key ``wanted`` lacks if ``wanted`` is small, else all ``rows``.
+
+    Use it ahead of a join or aggregation that would shuffle a large table for the sake of a few keys.
+    """
+    if wanted.count() > BROADCAST_ROWS.get(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """The ``left`` or ``inner`` join on ``keys``, with each hot key spread over a grid of tasks.
 

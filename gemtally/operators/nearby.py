@@ -70,7 +70,10 @@ def with_next_event(
     """
     asking = rows.select("*", F.col(row_time).alias("_at"), *_turn(rows, is_first=True))
     listed = events.where(all_present(*keys)).select(
-        *keys, F.col(event_order[0]).alias("_at"), *_turn(events, is_first=False), F.struct(*event_order).alias("_event")
+        *keys,
+        F.col(event_order[0]).alias("_at"),
+        *_turn(events, is_first=False),
+        F.struct(*event_order).alias("_event"),
     )
     both = asking.unionByName(listed, allowMissingColumns=True)
     scanned = Sequences.of(both, keys, ["_at", "_is_second", "_tie"]).scan(**{name: Running(MIN, "_event", FROM_HERE)})

@@ -135,14 +135,12 @@ class Sequences:
 
         block = (*keys, _BLOCK)
         carried = {name: f"_carried_{name}" for name in values}
+        from_others = (it.over_blocks(name).within(keys, [_BLOCK]).alias(carried[name]) for name, it in values.items())
         carries = (
             self.blocked.where(F.col(_BLOCK).isNotNull())
             .groupBy(*block)
             .agg(*(value.summary(order).alias(name) for name, value in values.items()))
-            .select(
-                F.struct(*block).alias("_into"),
-                *(value.over_blocks(name).within(keys, [_BLOCK]).alias(carried[name]) for name, value in values.items()),
-            )
+            .select(F.struct(*block).alias("_into"), *from_others)
         )
         # One row per block of a hot group, and hot_keys bounds those by the number of tasks.
         joined = self.blocked.join(F.broadcast(carries), F.struct(*block) == F.col("_into"), "left")
@@ -153,14 +151,13 @@ class Sequences:
 def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's block number, null outside hot groups; leave ``rows`` as is if no group is hot."""
     # Without keys, a column that is always false keeps the join below an equi-join; a literal would not.
-    group = F.struct(*keys) if keys else F.isnull(order[0])
-    placed = rows.withColumns({"_group": group, "_place": F.struct(*order)})
-    cuts = _cuts(placed.select("_group", "_place"))
+    group, place = F.struct(*keys) if keys else F.isnull(order[0]), F.struct(*order)
+    cuts = _cuts(rows, group, place)
     if cuts is None:
         return rows
     table, most_cuts = cuts
 
-    searched = placed.join(F.broadcast(table), "_group", "left")
+    searched = rows.withColumns({"_group": group, "_place": place}).join(F.broadcast(table), "_group", "left")
     searched = searched.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
     # A binary search, one projection per bit, for the number of cuts at or before the row.
     for bit in reversed(range(most_cuts.bit_length())):
@@ -170,17 +167,21 @@ def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return with_computed_once(searched, **{_BLOCK: F.col("_passed")}).select(*rows.columns, _BLOCK)
 
 
-def _cuts(places: DataFrame) -> tuple[DataFrame, int] | None:
-    """The sorted places at which to cut each hot group, fixed once, and the most that any group has."""
-    spark = places.sparkSession
+def _cuts(rows: DataFrame, group: Column, place: Column) -> tuple[DataFrame, int] | None:
+    """The sorted places at which to cut each hot group, fixed once, and the most that any group has.
+
+    There is about one cut per block, so their number is bounded by the number of tasks.
+    """
+    spark = rows.sparkSession
     fraction = min(1.0, _SAMPLES_PER_BLOCK / BLOCK_ROWS.get(spark))
-    sizes = places.sample(fraction, SAMPLE_SEED).groupBy("_group").agg((F.count("*") / fraction).alias("load"))
-    hot = hot_keys(sizes)
+    sample = rows.sample(fraction, SAMPLE_SEED)
+    hot = hot_keys(sample.groupBy(group.alias("_group")).agg((F.count("*") / fraction).alias("load")))
     if hot is None:
         return None
     samples_per_block = min(_SAMPLES_PER_BLOCK, int(hot.block_load))
     cuts = (
-        places.sample(samples_per_block / hot.block_load, SAMPLE_SEED)
+        rows.sample(samples_per_block / hot.block_load, SAMPLE_SEED)
+        .select(group.alias("_group"), place.alias("_place"))
         .join(F.broadcast(hot.keys), "_group", "left_semi")
         .withColumn("_no", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
         .where(F.col("_no") % samples_per_block == 0)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite
-from gemtally.functions.times import DAY, MINUTE, WINDOW_SECONDS, floor_time_sql, micros, micros_between, millis_between, utc_day
+from gemtally.functions.times import DAY, MINUTE, WINDOW_SECONDS, micros, micros_between, millis_between, utc_day
 from gemtally.operators.joins import spread_join
 from gemtally.operators.nearby import aggregate_nearby, with_next_event
 from gemtally.operators.sequences import MAX, SUM
@@ -89,7 +90,8 @@ def ad_frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The final running sum has one row per distinct number, of which n ads allow at most sqrt(2n).
     """
-    first_purchases = PURCHASES.read(spark, data_dir).groupBy(*USER_AND_PACK).agg(F.min("purchase_time").alias("bought_at"))
+    purchases = PURCHASES.read(spark, data_dir)
+    first_purchases = purchases.groupBy(*USER_AND_PACK).agg(F.min("purchase_time").alias("bought_at"))
     ads = ADS.read(spark, data_dir).where(has_user_and_pack()).drop("process_time")
     has_bought = F.col("bought_at").isNotNull()
     return (
@@ -126,7 +128,8 @@ AD_CONVERSION_BY_PACK_SQL = f"""
 SELECT gem_pack_id, ad_day, count(*) AS ads, count(DISTINCT user_id) AS viewers,
        count(*) FILTER (wait <= 4000000) AS within_4s, count(*) FILTER (wait <= 600000000) AS within_10m,
        count(*) FILTER (wait <= 86400000000) AS within_24h, within_24h / count(*) AS conversion_rate
-FROM (SELECT a.*, {floor_time_sql("ad_time", 86400)}::DATE AS ad_day, epoch_us(purchase_time) - epoch_us(ad_time) AS wait
+FROM (SELECT a.*, {floor_time_sql("ad_time", 86400)}::DATE AS ad_day,
+             epoch_us(purchase_time) - epoch_us(ad_time) AS wait
       FROM ads a ASOF LEFT JOIN purchases p
       ON p.user_id = a.user_id AND p.gem_pack_id = a.gem_pack_id AND ad_time <= purchase_time)
 WHERE user_id IS NOT NULL AND gem_pack_id IS NOT NULL GROUP BY gem_pack_id, ad_day

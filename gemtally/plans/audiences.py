@@ -78,7 +78,11 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         read_activity(spark, data_dir)
         .where(has_user_and_pack())
         .groupBy("gem_pack_id")
-        .agg(sizes[0].alias("viewers_estimate"), sizes[1].alias("buyers_estimate"), F.least(*sizes).alias("both_estimate"))
+        .agg(
+            sizes[0].alias("viewers_estimate"),
+            sizes[1].alias("buyers_estimate"),
+            F.least(*sizes).alias("both_estimate"),
+        )
     )
 
 

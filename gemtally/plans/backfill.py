@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gemtally.functions.times import WINDOW_SECONDS, hour_folder
 from gemtally.operators.revenue import line_revenue, line_totals
 from gemtally.operators.windows import Tumbling
-from gemtally.sinks.tables import replace_partitions
 from gemtally.sinks.result_lines import result_lines, with_latencies
+from gemtally.sinks.tables import replace_partitions
 from gemtally.sources.activity import is_purchase
 from gemtally.sources.results import read_result_files
 from gemtally.sources.tables import WIRE_LINES
@@ -36,7 +36,7 @@ def backfill_results(
 def aggregation_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the result files for all wire lines and read them back."""
     folder = scratch_folder(spark, "backfill")
-    backfill_results(WIRE_LINES.read(spark, data_dir), folder)
+    backfill_results(WIRE_LINES.read_for_parsing(spark, data_dir), folder)
     return read_result_files(spark, (folder / "results").uri).select(
         "gem_pack_id",
         F.timestamp_seconds("end_s").alias("window_end"),
@@ -49,7 +49,7 @@ def aggregation_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per pack and 4-second arrival window, with the latencies of firing exactly at its end."""
-    totals = line_revenue(decode_lines(WIRE_LINES.read(spark, data_dir)), Tumbling(time="ingest_ts"))
+    totals = line_revenue(decode_lines(WIRE_LINES.read_for_parsing(spark, data_dir)), Tumbling(time="ingest_ts"))
     return with_latencies(totals, F.col("window_end")).drop("end_s")
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite_sum
-from gemtally.functions.times import floor_time_sql, utc_day
+from gemtally.functions.times import utc_day
 from gemtally.operators.components import connected_components
 from gemtally.operators.cooccurrence import shared_buyers
 from gemtally.operators.joins import lookup_join

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemtally.functions.columns import record
+from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import floor_div
-from gemtally.functions.times import WINDOW_SECONDS, floor_time, floor_time_sql, micros, micros_between, period_no
+from gemtally.functions.times import WINDOW_SECONDS, floor_time, micros, micros_between, period_no
 from gemtally.operators.joins import lookup_join
 from gemtally.operators.sequences import FROM_HERE, MIN, SUM, Running, Sequences, position
 from gemtally.sources.activity import kind_counts
@@ -49,7 +50,7 @@ def feed_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_mix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's purchase and ad weights make sense, and whether its traffic follows them."""
-    counts = decode_lines(WIRE_LINES.read(spark, data_dir)).groupBy("feed_id").agg(*kind_counts())
+    counts = decode_lines(WIRE_LINES.read_for_parsing(spark, data_dir)).groupBy("feed_id").agg(*kind_counts())
     listed = FEEDS.read(spark, data_dir).withColumn("is_listed", F.lit(True))
     p, q = (F.coalesce(weight, F.lit(DEFAULT_WEIGHT)) for weight in ("p_purchase", "p_ad"))
     purchases, lines = F.col("purchases"), F.col("purchases") + F.col("ads")
@@ -90,7 +91,7 @@ def feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     created, arrived = F.floor(F.col("event_s") / WINDOW_SECONDS), period_no("ingest_ts", WINDOW_SECONDS)
     journeys = (
-        accepted_lines(decode_lines(WIRE_LINES.read(spark, data_dir)))
+        accepted_lines(decode_lines(WIRE_LINES.read_for_parsing(spark, data_dir)))
         .groupBy("feed_id", F.least(created, arrived).alias("created"), arrived.alias("arrived"))
         .agg(F.count("*").alias("lines"), F.min("event_s").alias("oldest"))
     )
@@ -102,7 +103,11 @@ def feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = (
         journeys.select("feed_id", F.inline(marks))
         .groupBy("feed_id", "end_no")
-        .agg(F.sum("change").alias("change"), F.min("event_s").alias("event_s"), F.max("is_reported").alias("is_reported"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.min("event_s").alias("event_s"),
+            F.max("is_reported").alias("is_reported"),
+        )
     )
     waiting = Sequences.of(materialize(ends, "backlog-changes"), ["feed_id"], ["end_no"]).scan(
         backlog=Running(SUM, "change", FROM_HERE), oldest=Running(MIN, "event_s", FROM_HERE)

@@ -3,15 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gemtally.functions.columns import record
+from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite_sum
-from gemtally.functions.times import HOUR, floor_time, floor_time_sql
+from gemtally.functions.times import DAY, HOUR, MINUTE, floor_time, micros, micros_between
 from gemtally.operators.purchase_ads import join_ads, join_changes
 from gemtally.operators.revenue import has_pack
+from gemtally.operators.sequences import FROM_HERE, MAX, MIN, Running, Sequences
 from gemtally.operators.windows import Tumbling, tumble
-from gemtally.sources.activity import ACTIVITY_SQL, USER_AND_PACK, has_user_and_pack, is_purchase, kind_counts, read_activity
+from gemtally.sources.activity import (
+    ACTIVITY_SQL,
+    USER_AND_PACK,
+    has_user_and_pack,
+    is_ad,
+    is_purchase,
+    kind_counts,
+    read_activity,
+)
 from gemtally.sources.tables import ADS, PURCHASES
 
 HOT_KEYS_LISTED = 100
+CANDIDATE_WINDOWS_S = (1, 4, 15, MINUTE, 10 * MINUTE, HOUR, DAY)
 
 SAME_WINDOW_JOIN = """
 SELECT p.purchase_id, a.ad_id, p.user_id, p.gem_pack_id, p.window_start,
@@ -102,7 +114,8 @@ def join_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.desc("join_rows"), *USER_AND_PACK]
     place = F.row_number().over(Window.orderBy(*order)).alias("place")
     share = (F.col("join_rows") / keys.agg(F.sum("join_rows")).scalar()).alias("row_share")
-    return keys.orderBy(*order).limit(HOT_KEYS_LISTED).select(*USER_AND_PACK, place, "purchases", "ads", "join_rows", share)
+    hottest = keys.orderBy(*order).limit(HOT_KEYS_LISTED)
+    return hottest.select(*USER_AND_PACK, place, "purchases", "ads", "join_rows", share)
 
 
 def join_growth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +147,40 @@ def join_growth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.withColumns({name: F.sum(name).over(Window.orderBy("hour_start")) for name in after})
 
 
+def join_window_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each candidate size of the join's window: the purchases it ties to an ad, and those its edges lose.
+
+    ``cut_off`` counts the purchases that have an ad less than one window away but none in their own
+    window. Only a purchase's nearest ad on either side matters, so one scan serves all sizes.
+    """
+    rows = read_activity(spark, data_dir).where(has_user_and_pack() | is_purchase())
+    ad_arrival, sides = F.when(is_ad(), F.col("process_time")), ("ad_before", "ad_after")
+    flanked = Sequences.of(rows, USER_AND_PACK, ["process_time", "kind", "record_id"]).scan(
+        ad_before=Running(MAX, ad_arrival), ad_after=Running(MIN, ad_arrival, FROM_HERE)
+    )
+    distance = F.least(*(F.abs(micros_between("process_time", side)) for side in sides))
+
+    def outcome(size_s: int) -> Column:
+        before, after = (floor_time(side, size_s).eqNullSafe(floor_time("process_time", size_s)) for side in sides)
+        return record(
+            size_s=F.lit(size_s).cast("long"),
+            purchases=F.count("*"),
+            matched=F.count_if(before | after),
+            cut_off=F.count_if(~before & ~after & (distance < micros(size_s))),
+        )
+
+    return (
+        flanked.rows.where(is_purchase())
+        .agg(F.array(*map(outcome, CANDIDATE_WINDOWS_S)).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .where(F.col("purchases") > 0)
+        .withColumn("matched_share", F.col("matched") / F.col("purchases"))
+    )
+
+
 PURCHASE_AD_JOIN_SQL = """
-SELECT purchase_id, ad_id, user_id, gem_pack_id, purchase_time, p.process_time, ad_time, a.process_time AS ad_process_time
+SELECT purchase_id, ad_id, user_id, gem_pack_id,
+       purchase_time, p.process_time, ad_time, a.process_time AS ad_process_time
 FROM purchases p LEFT JOIN ads a USING (user_id, gem_pack_id)
 """
 
@@ -149,11 +194,14 @@ USING (user_id, gem_pack_id, window_start)
 
 JOIN_CHANGELOG_SQL = f"""
 WITH pairs AS ({PURCHASE_AD_JOIN_SQL}),
-firsts AS (SELECT purchase_id, user_id, gem_pack_id, process_time, min(ad_process_time) AS first_ad FROM pairs GROUP BY ALL)
-SELECT '+I' AS change_kind, purchase_id, ad_id, user_id, gem_pack_id, greatest(process_time, ad_process_time) AS changed_at
+firsts AS (
+    SELECT purchase_id, user_id, gem_pack_id, process_time, min(ad_process_time) AS first_ad FROM pairs GROUP BY ALL)
+SELECT '+I' AS change_kind, purchase_id, ad_id, user_id, gem_pack_id,
+       greatest(process_time, ad_process_time) AS changed_at
 FROM pairs WHERE ad_id IS NOT NULL
 UNION ALL
-SELECT '+I', purchase_id, NULL, user_id, gem_pack_id, process_time FROM firsts WHERE (first_ad <= process_time) IS NOT TRUE
+SELECT '+I', purchase_id, NULL, user_id, gem_pack_id, process_time
+FROM firsts WHERE (first_ad <= process_time) IS NOT TRUE
 UNION ALL
 SELECT '-D', purchase_id, NULL, user_id, gem_pack_id, first_ad FROM firsts WHERE first_ad > process_time
 """
@@ -164,8 +212,10 @@ SELECT gem_pack_id, count(*) AS purchases, count(*) FILTER (ever.ads > 0) AS mat
        sum(near.n)::BIGINT AS rows_windowed,
        coalesce(sum(price) FILTER (near.ads > 0 AND isfinite(price)), 0) AS window_matched_revenue
 FROM purchases
-JOIN (SELECT purchase_id, count(ad_id) AS ads, count(*) AS n FROM ({PURCHASE_AD_JOIN_SQL}) GROUP BY ALL) ever USING (purchase_id)
-JOIN (SELECT purchase_id, count(ad_id) AS ads, count(*) AS n FROM ({SQL_WINDOW_JOIN_SQL}) GROUP BY ALL) near USING (purchase_id)
+JOIN (SELECT purchase_id, count(ad_id) AS ads, count(*) AS n
+      FROM ({PURCHASE_AD_JOIN_SQL}) GROUP BY ALL) ever USING (purchase_id)
+JOIN (SELECT purchase_id, count(ad_id) AS ads, count(*) AS n
+      FROM ({SQL_WINDOW_JOIN_SQL}) GROUP BY ALL) near USING (purchase_id)
 WHERE gem_pack_id IS NOT NULL GROUP BY ALL
 """
 
@@ -191,3 +241,15 @@ SELECT hour_start, sum(count_if(what = 'record')) OVER so_far::BIGINT AS records
 FROM (SELECT *, {floor_time_sql("happened", 3600)} AS hour_start FROM events)
 GROUP BY hour_start WINDOW so_far AS (ORDER BY hour_start)
 """
+
+JOIN_WINDOW_TRADEOFF_SQL = f"""
+SELECT size_s, count(*) AS purchases, count(*) FILTER (in_window) AS matched,
+       count(*) FILTER (nearby AND NOT in_window) AS cut_off, matched / count(*) AS matched_share
+FROM (SELECT purchase_id, size_s,
+             bool_or({floor_time_sql("process_time", "size_s")}
+                     = {floor_time_sql("ad_process_time", "size_s")}) AS in_window,
+             bool_or(abs(epoch_us(process_time) - epoch_us(ad_process_time)) < size_s * 1000000) AS nearby
+      FROM (SELECT *, unnest([1, 4, 15, 60, 600, 3600, 86400])::BIGINT AS size_s FROM ({PURCHASE_AD_JOIN_SQL}))
+      GROUP BY ALL)
+GROUP BY size_s
+"""

@@ -79,7 +79,8 @@ def pack_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_move = F.col("source") != F.col("target")
     moves = neighbours.where(is_move)
-    packs = neighbours.groupBy(F.col("target").alias("state")).agg(F.sum(F.when(is_move, F.col("steps"))).alias("moves_in"))
+    moves_in = F.sum(F.when(is_move, F.col("steps"))).alias("moves_in")
+    packs = neighbours.groupBy(F.col("target").alias("state")).agg(moves_in)
     leaving = moves.groupBy(F.col("source").alias("state")).agg(F.sum("steps").alias("moves_out"))
     return (
         packs.join(leaving, "state", "left")

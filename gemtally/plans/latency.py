@@ -103,9 +103,9 @@ def sustainable_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("runs"), F.count_if(F.col("slope") <= SUSTAINED_SLOPE).alias("sustained"))
     )
     rate, failed_rate = F.col("target_rate"), F.col("failed_rate")
-    lowest_failed = F.min(F.when(F.col("sustained") < F.col("runs"), rate)).over(Window.partitionBy("build_no", "workers"))
+    lowest_failed = F.min(F.when(F.col("sustained") < F.col("runs"), rate))
     return (
-        rates.withColumn("failed_rate", lowest_failed)
+        rates.withColumn("failed_rate", lowest_failed.over(Window.partitionBy("build_no", "workers")))
         .groupBy("build_no", "workers")
         .agg(
             F.sum("runs").alias("runs"),

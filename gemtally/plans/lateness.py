@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemtally.functions.columns import record
+from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite_sum
-from gemtally.functions.times import DAY, HOUR, MINUTE, floor_time_sql, micros, micros_between, millis_between, utc_day
+from gemtally.functions.times import DAY, HOUR, MINUTE, micros, micros_between, millis_between, utc_day
 from gemtally.operators.revenue import has_pack
 from gemtally.operators.sequences import BEFORE, MAX, Running, Sequences
 from gemtally.operators.windows import Tumbling

@@ -2,7 +2,7 @@
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemtally.functions.numbers import floor_div, uniform_draw
@@ -58,27 +58,37 @@ def write_replay(
     table = SharedPath(folder.spark, WIRE_LINES.path(folder.uri))
     with cached(decode_recordings(lines)) as decoded:
         quarantine_table(folder).replace(lines.select("recording_id").distinct(), rejected_payments(decoded))
-        is_purchase = uniform_draw(seed, "recording_id", "line_no") < p_purchase
-        labelled = valid_payments(decoded).withColumns(
-            {"kind": F.when(is_purchase, PURCHASE).otherwise(AD), "event_s": F.col("tick") + float(start_s)}
-        )
-        wire = labelled.withColumns(
-            {
-                "line_id": F.col("line_no"),
-                "feed_id": F.col("recording_id"),
-                "ingest_ts": F.timestamp_seconds("event_s"),
-                "payload": encode_record(),
-                "tick_hour": F.format_string("%06d", floor_div("tick", HOUR)),
-            }
-        )
-        in_order = wire.orderBy("tick_hour", "tick", "recording_id", "line_no").write.partitionBy("tick_hour")
-        in_order.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.uri)
+        payments = valid_payments(decoded).withColumn("tick_hour", _tick_hour())
+        in_order = payments.orderBy("tick_hour", "tick", "recording_id", "line_no")
+        wire = _as_wire_lines(in_order, p_purchase, start_s, seed)
+        writer = wire.write.partitionBy("tick_hour").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(table.uri)
     files, now_ms = table.glob("tick_hour=*/part-*"), time.time_ns() // 1_000_000
     for place, file in enumerate(files):
         file.set_modified(now_ms - len(files) + place)
     return folder.spark.read.schema(wire.schema).parquet(table.uri)
 
 
+def _tick_hour() -> Column:
+    """The hour of a tick, padded so that folder names sort in time order."""
+    return F.lpad(floor_div("tick", HOUR).cast("string"), 6, "0")
+
+
+def _as_wire_lines(payments: DataFrame, p_purchase: float, start_s: float, seed: int) -> DataFrame:
+    is_purchase = uniform_draw(seed, "recording_id", "line_no") < p_purchase
+    labelled = payments.withColumns(
+        {"kind": F.when(is_purchase, PURCHASE).otherwise(AD), "event_s": F.col("tick") + float(start_s)}
+    )
+    return labelled.withColumns(
+        {
+            "line_id": F.col("line_no"),
+            "feed_id": F.col("recording_id"),
+            "ingest_ts": F.timestamp_seconds("event_s"),
+            "payload": encode_record(),
+        }
+    )
+
+
 def load_per_tick(payments: DataFrame) -> DataFrame:
     """Records, amount and records so far for every tick of each recording, silent ones included."""
     busy = payments.groupBy("recording_id", "tick").agg(F.count("*").alias("records"), F.sum("price").alias("amount"))
@@ -111,20 +121,21 @@ def release_schedule(payments: DataFrame, per_second: int) -> DataFrame:
         .scan(skipped=Running(MAX, F.col("tick") * per_second - F.col("place")))
     )
     release = floor_div(F.col("place") + F.col("skipped"), per_second)
-    return queued.rows.select(*lines.columns, release.alias("release_second"), (release - F.col("tick")).alias("wait_s"))
+    wait = release - F.col("tick")
+    return queued.rows.select(*lines.columns, release.alias("release_second"), wait.alias("wait_s"))
 
 
 def recording_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all recordings, and list every line with its status and, if valid, its typed values."""
     folder = scratch_folder(spark, "recordings")
-    load_recordings(RECORDING_LINES.read(spark, data_dir), folder)
+    load_recordings(RECORDING_LINES.read_for_parsing(spark, data_dir), folder)
     valid = payments_table(folder).read().withColumn("status", F.lit(OK))
     return quarantine_table(folder).read().drop("csv_text").unionByName(valid, allowMissingColumns=True)
 
 
 def recording_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid recorded payment as a wire line, four in five of them purchases."""
-    wire = write_replay(RECORDING_LINES.read(spark, data_dir), scratch_folder(spark, "recording-replay"))
+    wire = write_replay(RECORDING_LINES.read_for_parsing(spark, data_dir), scratch_folder(spark, "recording-replay"))
     price = F.col("price").alias("recorded_price")
     return wire.select("recording_id", "line_no", "tick", "user_id", "gem_pack_id", price, "kind", "payload")
 

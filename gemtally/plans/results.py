@@ -14,7 +14,9 @@ from gemtally.storage import SharedPath, cached, scratch_folder
 def with_newest_times(results: DataFrame) -> DataFrame:
     """Recover the newest event and arrival of each result's window, in epoch seconds, from its latencies."""
     end = F.col("end_s")
-    return results.withColumns({"max_event_s": end - F.col("event_latency"), "max_ingest_s": end - F.col("processing_latency")})
+    return results.withColumns(
+        {"max_event_s": end - F.col("event_latency"), "max_ingest_s": end - F.col("processing_latency")}
+    )
 
 
 def archive_results(lines: DataFrame, folder: SharedPath) -> DataFrame:
@@ -27,7 +29,7 @@ def archive_results(lines: DataFrame, folder: SharedPath) -> DataFrame:
 
 def result_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all collected result files into one compact typed table and read it back."""
-    return archive_results(RESULT_LINES.read(spark, data_dir), scratch_folder(spark, "result-archive"))
+    return archive_results(RESULT_LINES.read_for_parsing(spark, data_dir), scratch_folder(spark, "result-archive"))
 
 
 def result_window_refold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Revenue tables and reports for dashboards."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemtally.functions.columns import record
+from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite
-from gemtally.functions.times import DAY, HOUR, MINUTE, floor_time, floor_time_sql, period_no, utc_day
+from gemtally.functions.times import DAY, HOUR, MINUTE, WEEK, floor_time, period_no, start_of_day, utc_day
 from gemtally.operators.joins import lookup_join
 from gemtally.operators.revenue import SALES_SQL, has_pack, newest, sales, summed_sales
 from gemtally.sinks.merged_table import MergedTable
@@ -27,8 +28,9 @@ def roll_up(purchases: DataFrame) -> DataFrame:
     Purchases are first reduced per user, pack and minute. With each user's day in one partition, all
     six levels can then be reduced per user without a further shuffle, and counted.
     """
+    minute = floor_time("process_time", MINUTE).alias("minute")
     minutes = (
-        purchases.groupBy("user_id", F.col("gem_pack_id").alias("pack"), floor_time("process_time", MINUTE).alias("minute"))
+        purchases.groupBy("user_id", F.col("gem_pack_id").alias("pack"), minute)
         .agg(*sales(), newest("purchase_time"))
         .withColumn("day", utc_day("minute"))
         .repartition("user_id", "day")
@@ -53,10 +55,13 @@ def store_rollup(purchases: DataFrame, path: str) -> DataFrame:
     return replace_partitions(roll_up(purchases), path, "grain", "day")
 
 
-def hourly_revenue_table(folder: SharedPath) -> MergedTable:
+def _hourly_table(folder: SharedPath) -> MergedTable:
     """Sales per pack and hour of event time. ``load_days`` lists the loads that a row contains."""
-    schema = "gem_pack_id bigint, hour_start timestamp, purchases bigint, revenue double, load_days array<date>, first_revenue double"
-    return MergedTable(folder, schema, part=period_no("hour_start", 7 * DAY))
+    schema = (
+        "gem_pack_id bigint, hour_start timestamp, purchases bigint, revenue double, "
+        "load_days array<date>, first_revenue double"
+    )
+    return MergedTable(folder, schema, part=period_no("hour_start", WEEK))
 
 
 def merge_loads(purchases: DataFrame, folder: SharedPath, loads_per_merge: int = 31) -> list[date]:
@@ -65,7 +70,7 @@ def merge_loads(purchases: DataFrame, folder: SharedPath, loads_per_merge: int =
     The table itself records which days it has, so a day is never added twice and a stopped run picks
     up where it was. Pass only days that are complete.
     """
-    table = hourly_revenue_table(folder)
+    table = _hourly_table(folder)
     arrivals = purchases.where(has_pack()).withColumn("load_day", utc_day("process_time"))
     merged = table.read().select(F.explode("load_days"))
     missing = sorted(day for (day,) in arrivals.select("load_day").distinct().subtract(merged).collect())
@@ -78,8 +83,10 @@ def merge_loads(purchases: DataFrame, folder: SharedPath, loads_per_merge: int =
         )
 
     for first in range(0, len(missing), loads_per_merge):
+        days = missing[first : first + loads_per_merge]
+        in_period = F.col("process_time").between(start_of_day(days[0]), start_of_day(days[-1] + timedelta(days=1)))
         loads = (
-            arrivals.where(F.col("load_day").isin(missing[first : first + loads_per_merge]))
+            arrivals.where(in_period & F.col("load_day").isin(days))
             .groupBy("gem_pack_id", floor_time("purchase_time", HOUR).alias("hour_start"), "load_day")
             .agg(*sales())
             .withColumns({"load_days": F.array("load_day"), "first_revenue": F.col("revenue")})
@@ -88,6 +95,20 @@ def merge_loads(purchases: DataFrame, folder: SharedPath, loads_per_merge: int =
     return missing
 
 
+def hourly_revenue(folder: SharedPath) -> DataFrame:
+    """The table of ``merge_loads``, with the loads that touched each hour and what the first of them said."""
+    return _hourly_table(folder).read().select(
+        "gem_pack_id",
+        "hour_start",
+        "purchases",
+        "revenue",
+        F.size("load_days").cast("long").alias("loads"),
+        F.array_min("load_days").alias("first_load"),
+        F.array_max("load_days").alias("last_load"),
+        "first_revenue",
+    )
+
+
 def price_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its catalogue price, which also fills a missing price, and how the two compare."""
     paid, listed = finite("price"), F.col("list_price")
@@ -99,7 +120,11 @@ def price_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("above_list")
     )
     return lookup_join(PURCHASES.read(spark, data_dir), GEM_PACKS.read(spark, data_dir), ["gem_pack_id"]).select(
-        "purchase_id", "gem_pack_id", "list_price", F.coalesce(paid, listed).alias("effective_price"), status.alias("status")
+        "purchase_id",
+        "gem_pack_id",
+        "list_price",
+        F.coalesce(paid, listed).alias("effective_price"),
+        status.alias("status"),
     )
 
 
@@ -112,16 +137,7 @@ def revenue_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after all daily loads, showing how late arrivals corrected each hour."""
     folder = scratch_folder(spark, "hourly-revenue")
     merge_loads(PURCHASES.read(spark, data_dir), folder)
-    return hourly_revenue_table(folder).read().select(
-        "gem_pack_id",
-        "hour_start",
-        "purchases",
-        "revenue",
-        F.size("load_days").cast("long").alias("loads"),
-        F.array_min("load_days").alias("first_load"),
-        F.array_max("load_days").alias("last_load"),
-        "first_revenue",
-    )
+    return hourly_revenue(folder)
 
 
 def revenue_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +170,8 @@ def purchase_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Window.partitionBy("gem_pack_id").orderBy(period_no("minute_start", MINUTE))
     prior = F.coalesce(F.sum("purchases").over(history.rangeBetween(-SURGE_HISTORY_MINUTES, -1)), F.lit(0))
     is_far_above = F.col("purchases") * SURGE_HISTORY_MINUTES > F.col("prior_purchases") * SURGE_FACTOR
-    return minutes.select("gem_pack_id", "minute_start", "purchases", prior.alias("prior_purchases"), "buyers", "revenue").where(
-        (F.col("purchases") >= SURGE_PURCHASES) & is_far_above
-    )
+    columns = ["gem_pack_id", "minute_start", "purchases", prior.alias("prior_purchases"), "buyers", "revenue"]
+    return minutes.select(*columns).where((F.col("purchases") >= SURGE_PURCHASES) & is_far_above)
 
 
 PRICE_ENRICH_SQL = """
@@ -197,7 +212,8 @@ WINDOW history AS (PARTITION BY gem_pack_id ORDER BY hour_start)
 """
 
 PURCHASE_SURGES_SQL = f"""
-SELECT gem_pack_id, minute_start, count(*) AS purchases, coalesce(sum(count(*)) OVER prior, 0)::BIGINT AS prior_purchases,
+SELECT gem_pack_id, minute_start, count(*) AS purchases,
+       coalesce(sum(count(*)) OVER prior, 0)::BIGINT AS prior_purchases,
        count(DISTINCT user_id) AS buyers, {REVENUE_SQL} AS revenue
 FROM (SELECT *, {floor_time_sql("process_time", 60)} AS minute_start FROM purchases WHERE gem_pack_id IS NOT NULL)
 GROUP BY gem_pack_id, minute_start

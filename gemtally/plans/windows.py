@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite
-from gemtally.functions.times import DAY, HOUR, MINUTE, WINDOW_SECONDS, floor_time_sql, millis_between
+from gemtally.functions.times import DAY, HOUR, MINUTE, WINDOW_SECONDS, millis_between
 from gemtally.operators.quantiles import median, with_ranks
 from gemtally.operators.revenue import NEWEST_TIMES_SQL, SALES_SQL, has_pack, window_revenue
 from gemtally.operators.sequences import MAX, Previous, Running, Sequences, position
@@ -30,7 +31,8 @@ def buying_profile(purchases: DataFrame, group: list[str]) -> DataFrame:
         .scan(streak_start=Running(MAX, F.when(~continues_streak, F.col("place"))))
     )
     streak = F.when(F.col("user_id").isNotNull(), F.col("place") - F.col("streak_start") + 1).otherwise(0)
-    rhythm = in_order.rows.select(*group, millis_between("time_before", "process_time").alias("pause"), streak.alias("streak"))
+    pause = millis_between("time_before", "process_time")
+    rhythm = in_order.rows.select(*group, pause.alias("pause"), streak.alias("streak"))
     prices = with_ranks(purchases.select(*group, "purchase_id", finite("price").alias("price")), group, "price")
     return (
         rhythm.unionByName(prices, allowMissingColumns=True)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gemtally.functions.duckdb_sql import json_members_sql
 from gemtally.functions.json_text import explode_json_members, json_layout
-from gemtally.functions.json_text_sql import json_members_sql
 from gemtally.operators.joins import lookup_join
 from gemtally.sinks.tables import write_new_table
 from gemtally.sources.tables import WIRE_LINES
@@ -52,13 +52,13 @@ def load_strictly(lines: DataFrame, folder: SharedPath) -> DataFrame:
 
 def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable wire lines, each with the first reason that applies."""
-    screening = quarantine_lines(WIRE_LINES.read(spark, data_dir), (scratch_folder(spark, "wire") / "quarantine").uri)
-    return screening.rejected.drop("ingest_ts")
+    table = scratch_folder(spark, "wire") / "quarantine"
+    return quarantine_lines(WIRE_LINES.read_for_parsing(spark, data_dir), table.uri).rejected.drop("ingest_ts")
 
 
 def wire_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: how much of it loads before its first invalid line, and which line that is."""
-    return load_strictly(WIRE_LINES.read(spark, data_dir), scratch_folder(spark, "strict-load"))
+    return load_strictly(WIRE_LINES.read_for_parsing(spark, data_dir), scratch_folder(spark, "strict-load"))
 
 
 def wire_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def wire_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are first counted by layout, so that only the few distinct layouts are taken apart by key.
     """
     layouts = (
-        WIRE_LINES.read(spark, data_dir)
+        WIRE_LINES.read_for_parsing(spark, data_dir)
         .groupBy("feed_id", json_layout(F.col("payload")).alias("layout"))
         .agg(F.count("*").alias("lines"), F.min("ingest_ts").alias("first"), F.max("ingest_ts").alias("last"))
     )

@@ -20,10 +20,19 @@ class Limit:
 BLOCK_ROWS = Limit("spark.gemtally.blockRows", 100_000)
 # A lookup table with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = Limit("spark.gemtally.broadcastRows", 500_000)
-# A Markov chain with more states than this is solved by joins instead of as a matrix.
+# With more packs or states than this, joins take the place of a pack-by-pack matrix.
 MATRIX_STATES = Limit("spark.gemtally.matrixStates", 1_000)
-# Stored bytes per core that a replay hands to one micro-batch.
-REPLAY_BYTES_PER_CORE = Limit("spark.gemtally.replayBytesPerCore", 64 * 1024 * 1024)
+# Stored bytes per core that one micro-batch takes when a job works off stored input.
+BATCH_BYTES_PER_CORE = Limit("spark.gemtally.batchBytesPerCore", 64 * 1024 * 1024)
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The stored bytes that one micro-batch takes on this cluster."""
+    return BATCH_BYTES_PER_CORE.get(spark) * cores(spark)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ from contextlib import nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gemtally.storage import OwnFolders, SharedPath, cached
+from gemtally.storage import OwnFiles, SharedPath, cached
 
 _MANIFEST = "_parts.json"
 
@@ -30,7 +30,7 @@ class MergedTable:
 
     def __init__(self, folder: SharedPath, schema: str, part: Column) -> None:
         self._folder, self._schema, self._part = folder, schema, part
-        self._own = OwnFolders()
+        self._own = OwnFiles()
         self._superseded: list[SharedPath] = []
 
     def version(self) -> int:

@@ -45,6 +45,12 @@ def activity(purchases: DataFrame, ads: DataFrame) -> DataFrame:
     return shaped(purchases, PURCHASE, F.col("price")).unionByName(shaped(ads, AD, no_price))
 
 
+def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    """The activity rows of one kind, with their id and event time named as in that kind's own table."""
+    names = {"record_id": f"{kind}_id", "event_time": f"{kind}_time"}
+    return rows.where(F.col("kind") == kind).withColumnsRenamed(names)
+
+
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity(PURCHASES.read(spark, data_dir), ADS.read(spark, data_dir))
 

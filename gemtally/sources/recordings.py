@@ -51,7 +51,7 @@ def rejected_payments(decoded: DataFrame) -> DataFrame:
 
 
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_payments(decode_recordings(RECORDING_LINES.read(spark, data_dir)))
+    return valid_payments(decode_recordings(RECORDING_LINES.read_for_parsing(spark, data_dir)))
 
 
 def _fails(field: str, pattern: str) -> Column:

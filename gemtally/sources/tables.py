@@ -4,37 +4,60 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gemtally.settings import cores
+from gemtally.storage import SharedPath
+
+# Spark gives a task at least 4 MB of a file; a quarter of that in compressed text is worth several cores.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet file or folder ``<name>.parquet``; ``arrival`` is the timestamp that its rows came in by."""
+    """A Parquet file or folder ``<name>.parquet`` in a data folder.
+
+    ``arrival`` is the timestamp that its rows came in by. ``line_key`` names a row of a table that
+    holds text lines.
+    """
 
     name: str
     schema: str
     arrival: str | None = None
+    line_key: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def size(self, spark: SparkSession, data_dir: str) -> int:
+        """The stored bytes."""
+        return SharedPath(spark, self.path(data_dir)).size()
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        """The declared columns, without those that the names of partition folders would add."""
+        columns = (column.split()[0] for column in self.schema.split(","))
+        return spark.read.schema(self.schema).parquet(self.path(data_dir)).selectExpr(*columns)
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the Parquet file at ``path``, or the files that appear anywhere below it."""
+    def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like ``read``, but deal the lines to all cores if their files are too few to occupy them."""
+        lines = self.read(spark, data_dir)
+        is_narrow = _SMALLEST_SPLIT // 4 < self.size(spark, data_dir) < _SMALLEST_SPLIT * cores(spark) // 2
+        return lines.repartition(cores(spark), *self.line_key) if is_narrow else lines
+
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+        """Stream the table's files, including those that appear later, about ``batch_bytes`` at a time."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a plain path for a folder, whereas a pattern may also match a file.
-        parent, slash, name = path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        # A file stream takes a plain path for a folder that exists. A pattern may match a file, or nothing yet.
+        return reader.parquet(self.path(data_dir).removesuffix("parquet") + "{parquet}")
 
 
 WIRE_LINES = Table(
-    "wire_lines", "line_id bigint, feed_id bigint, ingest_ts timestamp, payload string", arrival="ingest_ts"
-)
-FEEDS = Table(
-    "feeds", "feed_id bigint, target_rate int, producers int, budget bigint, p_purchase double, p_ad double"
+    "wire_lines",
+    "line_id bigint, feed_id bigint, ingest_ts timestamp, payload string",
+    arrival="ingest_ts",
+    line_key=("line_id",),
 )
+FEEDS = Table("feeds", "feed_id bigint, target_rate int, producers int, budget bigint, p_purchase double, p_ad double")
 PURCHASES = Table(
     "purchases",
     "purchase_id bigint, user_id bigint, gem_pack_id bigint, price double, "
@@ -47,12 +70,17 @@ ADS = Table(
     arrival="process_time",
 )
 GEM_PACKS = Table("gem_packs", "gem_pack_id bigint, list_price double")
-RECORDING_LINES = Table("recording_lines", "recording_id bigint, line_no bigint, csv_text string")
+RECORDING_LINES = Table(
+    "recording_lines", "recording_id bigint, line_no bigint, csv_text string", line_key=("recording_id", "line_no")
+)
 BENCH_RUNS = Table(
-    "bench_runs",
-    "run_id bigint, job_mode string, build_no int, workers int, target_rate int, started_at timestamp",
+    "bench_runs", "run_id bigint, job_mode string, build_no int, workers int, target_rate int, started_at timestamp"
+)
+RESULT_LINES = Table(
+    "result_lines",
+    "run_id bigint, file_name string, line_no bigint, payload string",
+    line_key=("run_id", "file_name", "line_no"),
 )
-RESULT_LINES = Table("result_lines", "run_id bigint, file_name string, line_no bigint, payload string")
 JOIN_CHANGES = Table(
     "join_changes",
     "run_id bigint, change_no bigint, change_kind string, user_id bigint, gem_pack_id bigint, "

@@ -40,7 +40,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def recording_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files named ``<recording_id>.csv`` below ``path``, shaped like the table ``recording_lines``."""
     recording_id = _id_in_path(r"/([0-9]+)\.csv(?:[./]|$)", "<recording_id>.csv")
-    return numbered_lines(spark, path).select(recording_id, "line_no", "text").toDF("recording_id", "line_no", "csv_text")
+    lines = numbered_lines(spark, path).select(recording_id, "line_no", "text")
+    return lines.toDF("recording_id", "line_no", "csv_text")
 
 
 def result_files(spark: SparkSession, path: str, run_id: int) -> DataFrame:

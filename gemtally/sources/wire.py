@@ -8,9 +8,15 @@ and on streamed lines alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gemtally.functions.duckdb_sql import (
+    floor_time_sql,
+    json_int_sql,
+    json_members_sql,
+    json_number_sql,
+    json_token_sql,
+)
 from gemtally.functions.json_text import NumberField, is_blank, numbers_to_json, with_json_numbers
-from gemtally.functions.json_text_sql import json_int_sql, json_members_sql, json_number_sql, json_token_sql
-from gemtally.functions.times import MILLISECOND, floor_time, floor_time_sql, from_epoch_seconds
+from gemtally.functions.times import MILLISECOND, floor_time, from_epoch_seconds
 from gemtally.sources.activity import AD, PURCHASE, USER_AND_PACK, is_ad, is_purchase
 
 # The keys of a record, in the order in which producers write them.

@@ -76,20 +76,29 @@ class SharedPath:
         self._file_system.setTimes(self._path, epoch_ms, -1)
 
 
-class OwnFolders:
-    """The folders that this run has written, which are the only ones it may remove."""
+class OwnFiles:
+    """The files and folders that this run has written, which are the only ones it may remove."""
 
     def __init__(self) -> None:
         self._written: set[str] = set()
 
-    def add(self, folder: SharedPath) -> None:
-        self._written.add(folder.uri)
+    def add(self, path: SharedPath) -> None:
+        self._written.add(path.uri)
 
-    def retire(self, folder: SharedPath) -> None:
-        """Remove ``folder`` if this run wrote it; leave it alone otherwise."""
-        if folder.uri in self._written:
-            self._written.remove(folder.uri)
-            folder._file_system.delete(folder._path, True)
+    def make_folder(self, folder: SharedPath) -> None:
+        if not folder.exists():
+            folder.make_folder()
+            self.add(folder)
+
+    def write_text(self, file: SharedPath, text: str) -> None:
+        file.write_text(text)
+        self.add(file)
+
+    def retire(self, path: SharedPath) -> None:
+        """Remove ``path`` if this run wrote it; leave it alone otherwise."""
+        if path.uri in self._written:
+            self._written.remove(path.uri)
+            path._file_system.delete(path._path, True)
 
 
 def shared_root(spark: SparkSession) -> SharedPath:

@@ -3,27 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemtally.functions.times import WEEK, period_no
 from gemtally.operators.purchase_ads import JOINED_TIMES, change_sign
-from gemtally.sinks.merged_table import MergedTable, hash_part
+from gemtally.sinks.merged_table import MergedTable
 from gemtally.sources.activity import USER_AND_PACK
 from gemtally.sources.tables import JOIN_CHANGES
-from gemtally.streaming.replay import replay
+from gemtally.storage import cached
+from gemtally.streaming.replay import drain
 from gemtally.streaming.run import StreamRun
 
+CHANGE_KEY = ["run_id", "change_no"]
 JOINED_ROW = ["run_id", *USER_AND_PACK, *JOINED_TIMES]
 
 
-def _balances(run: StreamRun) -> MergedTable:
-    """Inserts minus deletes per joined row. A negative balance is a delete that awaits its insert."""
-    times = ", ".join(f"{name} timestamp" for name in JOINED_TIMES)
-    schema = f"run_id bigint, user_id bigint, gem_pack_id bigint, {times}, copies bigint"
-    return MergedTable(run.folder / "balances", schema, part=hash_part("run_id"))
-
-
 def merge_changelogs(changes: DataFrame, run: StreamRun) -> None:
     """Apply each change once, in whatever order it comes; changes of unknown kind go to ``quarantine``.
 
-    A change may be delivered again at any later time, so the numbers seen are never forgotten.
+    A change may be delivered again at any later time, so the numbers seen can never be forgotten.
+    They are kept in the table ``seen`` rather than in a state store that would grow without end.
     """
     table = _balances(run)
 
@@ -31,11 +28,14 @@ def merge_changelogs(changes: DataFrame, run: StreamRun) -> None:
         return rows.groupBy(*JOINED_ROW).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run.append("quarantine", batch.where(change_sign().isNull()), batch_id)
-        signed = batch.where(change_sign().isNotNull()).select(*JOINED_ROW, change_sign().alias("copies"))
-        table.merge(signed, batch_id, fold)
+        unseen = _unseen(batch, run.read("seen", before=batch_id)) if batch_id else batch.distinct()
+        with cached(unseen):
+            run.append("seen", unseen.select(*CHANGE_KEY, "process_time"), batch_id)
+            run.append("quarantine", unseen.where(change_sign().isNull()), batch_id)
+            signed = unseen.where(change_sign().isNotNull()).select(*JOINED_ROW, change_sign().alias("copies"))
+            table.merge(signed, batch_id, fold)
 
-    run.execute(changes.dropDuplicates(["run_id", "change_no"]), write_batch, cache=True)
+    run.execute(changes, write_batch)
 
 
 def joined_rows(run: StreamRun) -> DataFrame:
@@ -43,9 +43,23 @@ def joined_rows(run: StreamRun) -> DataFrame:
     return _balances(run).read().where(F.col("copies") > 0)
 
 
+def _balances(run: StreamRun) -> MergedTable:
+    """Inserts minus deletes per joined row. A negative balance is a delete that awaits its insert."""
+    times = ", ".join(f"{name} timestamp" for name in JOINED_TIMES)
+    schema = f"run_id bigint, user_id bigint, gem_pack_id bigint, {times}, copies bigint"
+    return MergedTable(run.folder / "balances", schema, part=period_no("process_time", WEEK))
+
+
+def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each new change once. A copy has its original's times, so only that period of ``seen`` is read."""
+    period = batch.agg(F.unix_micros(F.min("process_time")), F.unix_micros(F.max("process_time"))).first()
+    candidates = seen.where(F.col("process_time").between(*(F.timestamp_micros(F.lit(end)) for end in period)))
+    return batch.distinct().join(candidates, CHANGE_KEY, "left_anti")
+
+
 def changelog_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each join run, rebuilt from its collected change log."""
-    return joined_rows(replay(spark, data_dir, [JOIN_CHANGES], merge_changelogs))
+    return joined_rows(drain(spark, data_dir, [JOIN_CHANGES], merge_changelogs, at_once=True))
 
 
 CHANGELOG_MERGE_STREAM_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.functions.times import micros, shift_time
-from gemtally.storage import OwnFolders, cached
+from gemtally.storage import OwnFiles, cached
 from gemtally.streaming.run import END_OF_INPUT_US, StreamRun, end_of_input
 
 
@@ -46,7 +46,7 @@ def run_holding(stream: DataFrame, arrival: str, run: StreamRun, take_step: Call
     Held rows are stored under the batch's number, so a batch that is repeated after a crash starts
     from the same ones. At the end of the input the frontier lies beyond all rows.
     """
-    own = OwnFolders()
+    own = OwnFiles()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stale, previous, current = (run.state / "held" / (batch_id - age) for age in (2, 1, 0))
@@ -67,7 +67,12 @@ def run_holding(stream: DataFrame, arrival: str, run: StreamRun, take_step: Call
 
 
 def run_looking_back(
-    stream: DataFrame, arrival: str, memory_s: float, run: StreamRun, output: str, pick: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    arrival: str,
+    memory_s: float,
+    run: StreamRun,
+    output: str,
+    pick: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Run a batch filter over a stream, given that it judges a row by the ``memory_s`` up to its arrival.
 

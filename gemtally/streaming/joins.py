@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemtally.functions.times import WINDOW_SECONDS
+from gemtally.operators.joins import narrowed_to, spread_join
 from gemtally.operators.purchase_ads import (
     INSERT,
     JOINED_TIMES,
@@ -17,7 +18,7 @@ from gemtally.operators.purchase_ads import (
 from gemtally.operators.revenue import line_revenue
 from gemtally.operators.windows import Tumbling
 from gemtally.plans.joins import SQL_WINDOW_JOIN_SQL
-from gemtally.sources.activity import USER_AND_PACK, has_user_and_pack
+from gemtally.sources.activity import AD, PURCHASE, USER_AND_PACK, activity, of_kind
 from gemtally.sources.tables import ADS, PURCHASES, WIRE_LINES
 from gemtally.sources.wire import (
     VALID_RECORDS_SQL,
@@ -29,9 +30,8 @@ from gemtally.sources.wire import (
 )
 from gemtally.streaming.holding import Step, run_holding
 from gemtally.streaming.records import store_typed
-from gemtally.streaming.replay import replay
+from gemtally.streaming.replay import drain, replay
 from gemtally.streaming.run import StreamRun
-from gemtally.streaming.watermarks import clock_window, with_clock, with_window_bounds
 
 
 def join_lines(lines: DataFrame, run: StreamRun, strict: bool = False) -> None:
@@ -52,7 +52,8 @@ def join_lines(lines: DataFrame, run: StreamRun, strict: bool = False) -> None:
         if batch_id == 0:
             changes = as_changes(join_ads(purchases, ads), INSERT)
         else:
-            changes = join_delta(run.read("purchases", before=batch_id), run.read("ads", before=batch_id), purchases, ads)
+            past = (narrowed_to(run.read(it, before=batch_id), batch, USER_AND_PACK) for it in ("purchases", "ads"))
+            changes = join_delta(*past, purchases, ads)
         store_typed(batch, batch_id, run)
         run.append("changes", changes, batch_id)
 
@@ -91,21 +92,36 @@ def serve_all_modes(lines: DataFrame, run: StreamRun, size_s: float = WINDOW_SEC
     run_holding(decode_lines(lines, strict), "ingest_ts", run, take_step)
 
 
+def count_outputs(run: StreamRun) -> DataFrame:
+    """Per window, what the three outputs of ``serve_all_modes`` hold."""
+    one = F.lit(1).cast("long")
+    records = run.read("records").select("window_start", one.alias("records"))
+    revenue = run.read("revenue").select("window_start", one.alias("revenue_rows"), "revenue")
+    joined = run.read("joined").select("window_start", one.alias("join_rows"))
+    rows = records.unionByName(revenue, allowMissingColumns=True).unionByName(joined, allowMissingColumns=True)
+    return rows.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in rows.columns[1:])).fillna(0)
+
+
 def join_typed_streams(purchases: DataFrame, ads: DataFrame, run: StreamRun, size_s: float = WINDOW_SECONDS) -> None:
-    """Join two typed streams within arrival windows by Spark's stream-stream join; append to ``joined``.
+    """Join two typed streams within arrival windows and append to ``joined``, as early as can be.
 
-    A pair is emitted as soon as both rows are there instead of when the window closes. The price is
-    that every row goes through the state store, one task per user, pack and window.
+    A pair is emitted as soon as both rows are there, a purchase without an ad when its window closes.
     """
-    left = with_clock(purchases, "process_time", run).select(*PURCHASE_COLUMNS, clock_window(size_s))
-    right = with_clock(ads.where(has_user_and_pack()), "process_time", run).select(*ad_columns(), clock_window(size_s))
+    window, keys = Tumbling(size_s), [*USER_AND_PACK, "window_start"]
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The two end marks match each other; they are the only row without a time.
-        joined = with_window_bounds(batch.where(F.col("process_time").isNotNull()))
-        run.append("joined", joined.select("purchase_id", "ad_id", *USER_AND_PACK, "window_start", *JOINED_TIMES), batch_id)
+    def take_step(step: Step) -> DataFrame:
+        rows = step.with_held(step.arrived.withColumns({"window_start": window.start, "is_new": F.lit(True)}))
+        bought, seen = (
+            of_kind(rows, kind).select(*columns, "window_start", F.col("is_new").alias(f"is_new_{kind}"))
+            for kind, columns in ((PURCHASE, PURCHASE_COLUMNS), (AD, ad_columns()))
+        )
+        is_new_pair = F.col("is_new_purchase") | F.col("is_new_ad")
+        is_due = F.when(F.col("ad_id").isNull(), window.end <= step.frontier).otherwise(is_new_pair)
+        joined = spread_join(bought, seen, keys).where(is_due)
+        step.append("joined", joined.select("purchase_id", "ad_id", *keys, *JOINED_TIMES))
+        return rows.where(window.end > step.frontier).withColumn("is_new", F.lit(False))
 
-    run.execute(left.join(right, [*USER_AND_PACK, "window"], "left"), write_batch)
+    run_holding(activity(purchases, ads).drop("price"), "process_time", run, take_step)
 
 
 def _split_at_frontier(step: Step, window: Tumbling) -> tuple[DataFrame, DataFrame]:
@@ -119,28 +135,24 @@ def _join_windows(records: DataFrame, size_s: float) -> DataFrame:
 
 
 def join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the wire lines through the unwindowed join and return what stands after all its changes."""
-    changes = replay(spark, data_dir, [WIRE_LINES], join_lines).read("changes")
+    """Every purchase among the wire lines with all ads of its user and pack, once all changes are applied."""
+    changes = drain(spark, data_dir, [WIRE_LINES], join_lines, at_once=True).read("changes")
     return apply_join_changes(changes).select(*USER_AND_PACK, *JOINED_TIMES)
 
 
 def window_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the wire lines through the join within 4-second windows."""
+    """Every purchase among the wire lines with the ads of its user, pack and 4-second arrival window."""
     joined = replay(spark, data_dir, [WIRE_LINES], join_line_windows).read("joined")
     return joined.select(*USER_AND_PACK, "window_start", *JOINED_TIMES)
 
 
 def all_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the wire lines into all three outputs and count each of them per window."""
-    run = replay(spark, data_dir, [WIRE_LINES], serve_all_modes)
-    records = run.read("records").groupBy("window_start").agg(F.count("*").alias("records"))
-    revenue = run.read("revenue").groupBy("window_start").agg(F.count("*").alias("revenue_rows"), F.sum("revenue").alias("revenue"))
-    joined = run.read("joined").groupBy("window_start").agg(F.count("*").alias("join_rows"))
-    return records.join(revenue, "window_start", "left").join(joined, "window_start", "left").fillna(0)
+    """Records, revenue and joined rows from one reading of the wire lines, counted per window."""
+    return count_outputs(replay(spark, data_dir, [WIRE_LINES], serve_all_modes))
 
 
 def typed_window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay purchases and ads as two streams through the stream-stream join within 4-second windows."""
+    """The typed purchase and ad streams joined within 4-second arrival windows, pair by pair as they meet."""
     return replay(spark, data_dir, [PURCHASES, ADS], join_typed_streams).read("joined")
 
 

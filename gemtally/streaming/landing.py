@@ -1,40 +1,80 @@
 """Landing received lines durably, as the ``wire_lines`` table that all other jobs read."""
 
+import threading
+import uuid
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.sources.tables import WIRE_LINES
-from gemtally.streaming.run import StreamRun
+from gemtally.storage import OwnFiles
+from gemtally.streaming.run import Job, StreamRun, Until
 
 LANDED = f"{WIRE_LINES.name}.parquet"
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
 
-def land_lines(received: DataFrame, run: StreamRun) -> None:
+def land_lines(received: DataFrame, run: StreamRun, can_reread: bool = True) -> None:
     """Give each received line the next ``line_id`` and store it unchanged, whatever it holds.
 
-    ``run.folder`` can afterwards be used as a folder of tables, and ``landed_lines`` follows it live.
+    ``run.folder`` can be used as a folder of tables, also while lines are still landing. Clear
+    ``can_reread`` for a source that starts afresh when it is opened again, as a TCP connection does:
+    each call then takes a new checkpoint and numbers its batches and lines on from the last.
     """
+    next_ids, own = run.state / "next-line-id", OwnFiles()
+    earlier_batches = 0
+    if not can_reread:
+        earlier_batches = max((int(it.name) for it in next_ids.glob("[0-9]*")), default=0)
+        run = replace(run, checkpoint=f"connection-{uuid.uuid4().hex}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        before, after = (run.state / "lines-landed" / batches for batches in (batch_id, batch_id + 1))
-        if after.exists():
+        number = earlier_batches + batch_id
+        if (next_ids / (number + 1)).exists():
             # Other jobs may already have read this batch's files, so a repeat must not write new ones.
             return
-        sizes = dict(batch.groupBy(F.spark_partition_id()).count().collect())
-        counts = (sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))
-        *first_ids, next_id = accumulate(counts, initial=int(before.read_text()) if batch_id else 0)
-        row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
-        line_id = F.lit(first_ids)[F.spark_partition_id()] + row_in_task
-        run.append(LANDED, batch.select(line_id.alias("line_id"), "feed_id", "ingest_ts", "payload"), batch_id)
-        after.write_text(str(next_id))
+        lines, next_id = _numbered(batch, int((next_ids / number).read_text()) if number else 0)
+        run.append(LANDED, lines, number)
+        own.write_text(next_ids / (number + 1), str(next_id))
+        own.retire(next_ids / (number - 1))
 
     run.execute(received, write_batch, cache=True)
 
 
-def landed_lines(landing: StreamRun) -> DataFrame:
-    """Stream the lines that ``land_lines`` has stored and goes on to store."""
-    return WIRE_LINES.stream(landing.spark, (landing.folder / LANDED).uri)
+def run_on_received(received: DataFrame, run: StreamRun, job: Job, can_reread: bool = True) -> None:
+    """Land ``received`` lines in the folder ``landed`` of ``run``, and run ``job`` on them as they land."""
+    landing = replace(run, folder=run.folder / "landed", console_rows=0)
+    lines = WIRE_LINES.stream(run.spark, landing.folder.uri)
+    if run.until is not Until.STOPPED:
+        land_lines(received, replace(landing, until=Until.CAUGHT_UP), can_reread)
+        job(lines, run)
+        return
+
+    one_ended = threading.Event()
+
+    def is_done() -> bool:
+        return one_ended.is_set() or (run.is_done is not None and run.is_done())
+
+    with ThreadPoolExecutor() as threads:
+        both = [
+            threads.submit(land_lines, received, replace(landing, is_done=one_ended.is_set), can_reread),
+            threads.submit(job, lines, replace(run, is_done=is_done)),
+        ]
+        try:
+            wait(both, return_when=FIRST_COMPLETED)
+        finally:
+            one_ended.set()
+    for outcome in both:
+        outcome.result()
+
+
+def _numbered(batch: DataFrame, first_id: int) -> tuple[DataFrame, int]:
+    """``batch`` with consecutive line ids in the order of receipt, without a shuffle; and the next free id."""
+    sizes = dict(batch.groupBy(F.spark_partition_id()).count().collect())
+    counts = (sizes.get(task, 0) for task in range(max(sizes, default=0) + 1))
+    *first_ids, next_id = accumulate(counts, initial=first_id)
+    line_id = F.lit(first_ids)[F.spark_partition_id()] + F.monotonically_increasing_id() % 2**_ROW_BITS
+    return batch.select(line_id.alias("line_id"), "feed_id", "ingest_ts", "payload"), next_id

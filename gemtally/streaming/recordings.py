@@ -47,7 +47,7 @@ def total_recordings(lines: DataFrame, run: StreamRun, size_s: int = WINDOW_SECO
 def recording_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per recording, pack and window of four ticks, every valid line being a purchase."""
     run = StreamRun(scratch_folder(spark, "recording-revenue"))
-    total_recordings(RECORDING_LINES.read(spark, data_dir), run)
+    total_recordings(RECORDING_LINES.read_for_parsing(spark, data_dir), run)
     return run.read("totals")
 
 

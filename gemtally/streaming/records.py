@@ -14,7 +14,7 @@ from gemtally.sources.wire import (
     typed_ads,
     typed_purchases,
 )
-from gemtally.streaming.replay import replay
+from gemtally.streaming.replay import drain
 from gemtally.streaming.run import StreamRun
 
 
@@ -52,16 +52,21 @@ def name_typed_tables(run: StreamRun, database: str | None = None) -> None:
         run.spark.sql(f"CREATE OR REPLACE {scope} VIEW {prefix}typed_{output} AS {query}")
 
 
+def typed_records(run: StreamRun) -> DataFrame:
+    """Name the two tables of ``split_lines`` and read them back together, one row per valid line."""
+    name_typed_tables(run)
+    records = activity(run.spark.table("typed_purchases"), run.spark.table("typed_ads"))
+    return records.select(records["record_id"].alias("line_id"), "*").drop("record_id")
+
+
 def passthrough_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the wire lines through the pass-through mode and return the decoded records."""
-    return replay(spark, data_dir, [WIRE_LINES], pass_through).read("records")
+    """Every wire line that is JSON, streamed through and decoded as far as its fields allow."""
+    return drain(spark, data_dir, [WIRE_LINES], pass_through).read("records")
 
 
 def typed_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the wire lines into the two typed tables and read both back by name."""
-    name_typed_tables(replay(spark, data_dir, [WIRE_LINES], split_lines))
-    records = activity(spark.table("typed_purchases"), spark.table("typed_ads"))
-    return records.select(records["record_id"].alias("line_id"), "*").drop("record_id")
+    """The valid wire lines, streamed into a purchase table and an ad table and read back by name."""
+    return typed_records(drain(spark, data_dir, [WIRE_LINES], split_lines))
 
 
 PASSTHROUGH_JOB_SQL = f"""

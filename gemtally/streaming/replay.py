@@ -1,12 +1,13 @@
-"""Running a streaming job over stored tables, as if their rows were arriving again.
+"""Running a streaming job over stored tables.
 
 Stored rows are in no particular order, and a job that has closed a window can't take more rows for
-it. So tables that are too large for one micro-batch are first sliced by arrival time, and the slices
-are handed to the job one after the other. Its state then never exceeds one slice.
+it. So ``replay`` first slices tables that are too large for one micro-batch by arrival time, and
+hands the slices to the job one after the other; its state then never exceeds one slice. A job to
+which the order doesn't matter is spared that pass by ``drain``.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -14,17 +15,24 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.settings import REPLAY_BYTES_PER_CORE
+from gemtally.settings import batch_bytes
 from gemtally.sources.tables import Table
 from gemtally.storage import SharedPath, scratch_folder
-from gemtally.streaming.run import StreamRun, Until
+from gemtally.streaming.run import Job, StreamRun, Until
 
-# Takes one stream per table and then a StreamRun.
-Job = Callable[..., None]
+
+def drain(spark: SparkSession, data_dir: str, tables: Sequence[Table], job: Job, at_once: bool = False) -> StreamRun:
+    """Stream the files of ``tables`` as they lie through ``job``, into a scratch folder; return the run.
+
+    Set ``at_once`` for a job that goes over its whole past with every micro-batch.
+    """
+    run = StreamRun(scratch_folder(spark, "stream"), Until.CAUGHT_UP)
+    job(*(table.stream(spark, data_dir, None if at_once else batch_bytes(spark)) for table in tables), run)
+    return run
 
 
 def replay(spark: SparkSession, data_dir: str, tables: Sequence[Table], job: Job) -> StreamRun:
-    """Replay ``tables`` through ``job`` into a scratch folder, and return the run to read outputs from."""
+    """Stream ``tables`` in arrival order through ``job``, into a scratch folder; return the run."""
     run = StreamRun(scratch_folder(spark, "replay"))
     replay_into(run, data_dir, tables, job)
     return run
@@ -39,10 +47,10 @@ def replay_into(run: StreamRun, data_dir: str, tables: Sequence[Table], job: Job
         plan.write_text(str(_slice(spark, data_dir, tables, sliced)))
     slices = int(plan.read_text())
     if slices == 1:
-        job(*(table.stream(spark, table.path(data_dir)) for table in tables), final_run)
+        job(*(table.stream(spark, data_dir) for table in tables), final_run)
         return
 
-    streams = [table.stream(spark, (released / table.name).uri) for table in tables]
+    streams = [table.stream(spark, released.uri) for table in tables]
     for number in range(slices):
         waiting = sliced.glob(f"*/slice={number}")
         for folder in waiting:
@@ -54,12 +62,11 @@ def replay_into(run: StreamRun, data_dir: str, tables: Sequence[Table], job: Job
 
 def _slice(spark: SparkSession, data_dir: str, tables: Sequence[Table], folder: SharedPath) -> int:
     """Cut all tables at the same arrival times into slices of about one micro-batch; return how many."""
-    stored_bytes = sum(SharedPath(spark, table.path(data_dir)).size() for table in tables)
-    wanted = math.ceil(stored_bytes / (REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism))
+    wanted = math.ceil(sum(table.size(spark, data_dir) for table in tables) / batch_bytes(spark))
     if wanted <= 1:
         return 1
     timed = {
-        table.name: table.read(spark, data_dir).withColumn("_arrival", F.unix_micros(table.arrival).cast("double"))
+        table: table.read(spark, data_dir).withColumn("_arrival", F.unix_micros(table.arrival).cast("double"))
         for table in tables
     }
     arrivals = reduce(DataFrame.union, (rows.select("_arrival") for rows in timed.values()))
@@ -67,7 +74,7 @@ def _slice(spark: SparkSession, data_dir: str, tables: Sequence[Table], folder:
     if not cuts:
         return 1
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_arrival", outputCol="slice")
-    for name, rows in timed.items():
+    for table, rows in timed.items():
         numbered = slicer.transform(rows).withColumn("slice", F.col("slice").cast("int")).drop("_arrival")
-        numbered.hint("rebalance", "slice").write.partitionBy("slice").mode("overwrite").parquet((folder / name).uri)
+        numbered.hint("rebalance", "slice").write.partitionBy("slice").mode("overwrite").parquet(table.path(folder.uri))
     return len(cuts) + 1

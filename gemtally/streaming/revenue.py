@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite
-from gemtally.functions.times import DAY, HOUR, MINUTE, WINDOW_SECONDS, floor_time, floor_time_sql, period_no, shift_time
+from gemtally.functions.times import HOUR, MINUTE, WEEK, WINDOW_SECONDS, floor_time, period_no, shift_time
 from gemtally.operators.revenue import NEWEST_TIMES_SQL, SALES_SQL, has_pack, sales, summed_sales, window_revenue
 from gemtally.operators.windows import Tumbling
 from gemtally.sinks.merged_table import MergedTable
 from gemtally.sources.tables import PURCHASES
 from gemtally.streaming.holding import Step, run_holding
-from gemtally.streaming.replay import replay
+from gemtally.streaming.replay import drain, replay
 from gemtally.streaming.run import StreamRun
 from gemtally.streaming.watermarks import clock_window, with_clock, with_window_bounds
 
@@ -18,7 +19,9 @@ PACK_AND_WINDOW = ["gem_pack_id", "window_start"]
 LEADERBOARD_PLACES = 5
 
 
-def total_by_event_time(purchases: DataFrame, run: StreamRun, size_s: float = WINDOW_SECONDS, wait_s: float = MINUTE) -> None:
+def total_by_event_time(
+    purchases: DataFrame, run: StreamRun, size_s: float = WINDOW_SECONDS, wait_s: float = MINUTE
+) -> None:
     """Append event-time window totals to ``totals``, and purchases that missed their window to ``late``.
 
     A window closes when the arrival clock is ``wait_s`` past its end. Unlike an event-time watermark,
@@ -38,6 +41,14 @@ def total_by_event_time(purchases: DataFrame, run: StreamRun, size_s: float = WI
     run_holding(windowed, "process_time", run, take_step)
 
 
+def with_late_sales(run: StreamRun) -> DataFrame:
+    """The totals of ``total_by_event_time`` beside the ``late_purchases`` and ``late_revenue`` of each window."""
+    late_sales = ["late_purchases", "late_revenue"]
+    late = run.read("late").select(*PACK_AND_WINDOW, *_one_sale()).toDF(*PACK_AND_WINDOW, *late_sales)
+    both = run.read("totals").unionByName(late, allowMissingColumns=True).fillna(0)
+    return both.groupBy(*PACK_AND_WINDOW).agg(*summed_sales(), *(F.sum(name).alias(name) for name in late_sales))
+
+
 def fire_partials(purchases: DataFrame, run: StreamRun, size_s: float = WINDOW_SECONDS) -> None:
     """Fire and purge with every micro-batch: append its totals per window to ``partials`` and keep nothing."""
 
@@ -60,14 +71,14 @@ def total_sliding(purchases: DataFrame, run: StreamRun, size_s: float = HOUR, sl
         .groupBy("gem_pack_id", clock_window(size_s, slide_s))
         .agg(*sales(), F.max("process_time").alias("max_process_time"))
     )
-    shaped = with_window_bounds(totals).select(*PACK_AND_WINDOW, "window_end", "purchases", "revenue", "max_process_time")
-    run.write(shaped, "totals")
+    columns = [*PACK_AND_WINDOW, "window_end", "purchases", "revenue", "max_process_time"]
+    run.write(with_window_bounds(totals).select(*columns), "totals")
 
 
 def hourly_ranking(run: StreamRun) -> MergedTable:
     """Every pack's sales and place per hour. Packs off the podium are kept, since they may yet climb."""
     schema = "hour_start timestamp, place int, gem_pack_id bigint, purchases bigint, revenue double"
-    return MergedTable(run.folder / "ranking", schema, part=period_no("hour_start", DAY))
+    return MergedTable(run.folder / "ranking", schema, part=period_no("hour_start", WEEK))
 
 
 def rank_packs(purchases: DataFrame, run: StreamRun) -> None:
@@ -84,6 +95,11 @@ def rank_packs(purchases: DataFrame, run: StreamRun) -> None:
     run.execute(changes, lambda batch, batch_id: table.merge(batch, batch_id, fold))
 
 
+def leaderboard(run: StreamRun, places: int = LEADERBOARD_PLACES) -> DataFrame:
+    """The first ``places`` of each hour, as far as ``rank_packs`` has got."""
+    return hourly_ranking(run).read().where(F.col("place") <= places)
+
+
 def _one_sale() -> list[Column]:
     """A single purchase in the form of a partial total."""
     return [F.lit(1).cast("long").alias("purchases"), F.coalesce(finite("price"), F.lit(0.0)).alias("revenue")]
@@ -91,16 +107,12 @@ def _one_sale() -> list[Column]:
 
 def event_time_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late sales per pack and 4-second event-time window, waiting one minute for stragglers."""
-    run = replay(spark, data_dir, [PURCHASES], total_by_event_time)
-    late = run.read("late").select(*PACK_AND_WINDOW, *_one_sale()).toDF(*PACK_AND_WINDOW, "late_purchases", "late_revenue")
-    both = run.read("totals").unionByName(late, allowMissingColumns=True).fillna(0)
-    late_sales = (F.sum(name).alias(name) for name in ("late_purchases", "late_revenue"))
-    return both.groupBy(*PACK_AND_WINDOW).agg(*summed_sales(), *late_sales)
+    return with_late_sales(replay(spark, data_dir, [PURCHASES], total_by_event_time))
 
 
 def partial_fire_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per pack and 4-second arrival window, added up from stored partial firings."""
-    return fold_partials(replay(spark, data_dir, [PURCHASES], fire_partials).read("partials"))
+    return fold_partials(drain(spark, data_dir, [PURCHASES], fire_partials).read("partials"))
 
 
 def sliding_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +122,15 @@ def sliding_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_packs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five packs with the most revenue in each hour."""
-    ranking = hourly_ranking(replay(spark, data_dir, [PURCHASES], rank_packs)).read()
-    return ranking.where(F.col("place") <= LEADERBOARD_PLACES)
+    return leaderboard(drain(spark, data_dir, [PURCHASES], rank_packs))
 
 
 EVENT_TIME_REVENUE_STREAM_SQL = f"""
 SELECT gem_pack_id, window_start,
-       count(*) FILTER (NOT late) AS purchases, coalesce(sum(price) FILTER (NOT late AND isfinite(price)), 0) AS revenue,
-       count(*) FILTER (late) AS late_purchases, coalesce(sum(price) FILTER (late AND isfinite(price)), 0) AS late_revenue
+       count(*) FILTER (NOT late) AS purchases,
+       coalesce(sum(price) FILTER (NOT late AND isfinite(price)), 0) AS revenue,
+       count(*) FILTER (late) AS late_purchases,
+       coalesce(sum(price) FILTER (late AND isfinite(price)), 0) AS late_revenue
 FROM (SELECT *, {floor_time_sql("purchase_time", 4)} AS window_start,
              epoch_us(process_time) >= epoch_us(window_start) + 64000000 AS late
       FROM purchases WHERE gem_pack_id IS NOT NULL)
@@ -138,7 +151,8 @@ GROUP BY ALL
 """
 
 TOP_PACKS_STREAM_SQL = f"""
-SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY round(revenue, 2) DESC, gem_pack_id)::INT AS place,
+SELECT hour_start,
+       row_number() OVER (PARTITION BY hour_start ORDER BY round(revenue, 2) DESC, gem_pack_id)::INT AS place,
        gem_pack_id, purchases, revenue
 FROM (SELECT {floor_time_sql("process_time", 3600)} AS hour_start, gem_pack_id, {SALES_SQL}
       FROM purchases WHERE gem_pack_id IS NOT NULL GROUP BY ALL)

@@ -6,7 +6,7 @@ Every job takes input streams and a ``StreamRun``. Calling it again with the sam
 import logging
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from enum import Enum
@@ -14,10 +14,10 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import NumericType
 
 from gemtally.session import session_settings
-from gemtally.storage import SharedPath, cached
+from gemtally.settings import cores
+from gemtally.storage import OwnFiles, SharedPath, cached
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,12 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _POLL_SECONDS = 0.25
+# Starting a query changes the session's settings for a moment, so threads take turns.
+_STARTING = threading.Lock()
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -59,7 +62,8 @@ class StreamRun:
     ``interval_s``   the pause between micro-batches of a live run
     ``console_rows`` how many rows of each batch of each output to print as well
     ``one_batch``    promises that the source takes all waiting input at once, which saves a restart
-    ``is_done``      asked after each micro-batch whether a live run is over for good
+    ``is_done``      asked a few times a second whether a live run should stop
+    ``checkpoint``   the name of the checkpoint within the ``state`` folder
     """
 
     folder: SharedPath
@@ -70,6 +74,7 @@ class StreamRun:
     console_rows: int = 0
     one_batch: bool = False
     is_done: Callable[[], bool] | None = None
+    checkpoint: str = "checkpoint"
 
     @property
     def spark(self) -> SparkSession:
@@ -80,15 +85,20 @@ class StreamRun:
         """The folder for everything that a restart needs and readers don't."""
         return self.folder / "_state"
 
-    def append(self, output: str, rows: DataFrame, batch_id: int, file_format: str = "parquet", by: str = "") -> None:
+    def append(
+        self, output: str, rows: DataFrame, batch_id: int, file_format: str = "parquet", by: Sequence[str] = ()
+    ) -> None:
         """Add one micro-batch to an output. A batch that is repeated after a crash replaces itself."""
+        # A live run would otherwise pile up empty files. The first batch is kept for its schema.
+        if self.until is Until.STOPPED and batch_id > 0 and rows.isEmpty():
+            return
         target = (self.folder / output / f"batch_id={batch_id}").uri
-        rows.write.format(file_format).partitionBy(*by.split()).mode("overwrite").save(target)
+        rows.write.format(file_format).partitionBy(*by).mode("overwrite").save(target)
         if self.console_rows:
             written = self.spark.read.format(file_format).schema(rows.schema).load(target)
             if not written.isEmpty():
                 print(f"{output}, batch {batch_id}")
-                written.show(self.console_rows, truncate=100)
+                written.show(self.console_rows, truncate=160)
 
     def finished_batches(self) -> int:
         """How many micro-batches have reached all of the job's outputs."""
@@ -100,41 +110,37 @@ class StreamRun:
         return rows.where(F.col("batch_id") < (self.finished_batches() if before is None else before)).drop("batch_id")
 
     def with_end_mark(self, rows: DataFrame, clock: str) -> DataFrame:
-        """``rows``, followed at the end of the input by one row whose ``clock`` lies after all others.
+        """``rows``, followed at the end of the input by one row of nulls whose ``clock`` lies after all others.
 
-        The mark moves the watermark past every open window. Its numbers are 0 rather than null, so
-        that it gets through the not-null filters that Catalyst derives from join keys.
+        The mark moves the watermark past every open window, and its own window never closes.
         """
         marks = self.spark.readStream.text((self.state / "end-marks" / "mark-*").uri)
-        zeros = (F.lit(0).cast(it.dataType).alias(it.name) for it in rows.schema if isinstance(it.dataType, NumericType))
-        return rows.unionByName(marks.select(end_of_input().alias(clock), *zeros), allowMissingColumns=True)
+        return rows.unionByName(marks.select(end_of_input().alias(clock)), allowMissingColumns=True)
 
     def execute(self, stream: DataFrame, write_batch: BatchWriter, cache: bool = False) -> None:
         """Hand each micro-batch of ``stream`` to ``write_batch``, for as long as ``until`` says.
 
         Set ``cache`` if ``write_batch`` uses its batch more than once.
         """
-        done = threading.Event()
+        finished, own = self.state / "finished", OwnFiles()
 
         def write_and_record(batch: DataFrame, batch_id: int) -> None:
-            if done.is_set():
-                return
             with cached(batch) if cache else nullcontext():
                 write_batch(batch, batch_id)
-            (self.state / "finished" / batch_id).make_folder()
-            if self.is_done is not None and self.is_done():
-                done.set()
+            own.make_folder(finished / batch_id)
+            own.retire(finished / (batch_id - 2))
 
         if self.until is not Until.END or not self.one_batch:
-            self._follow(self._start(stream, write_and_record), done)
+            self._follow(self._start(stream, write_and_record))
         if self.until is Until.END:
             # A new mark each time: a run that crashed just after reading one still gets a closing batch.
             (self.state / "end-marks" / f"mark-{uuid.uuid4().hex}").write_text("end\n")
-            self._follow(self._start(stream, write_and_record), done)
+            self._follow(self._start(stream, write_and_record))
 
     def write(self, stream: DataFrame, output: str) -> None:
         """Run a job that has just one output."""
-        self.execute(stream, lambda batch, batch_id: self.append(output, batch, batch_id))
+        is_live = self.until is Until.STOPPED
+        self.execute(stream, lambda batch, batch_id: self.append(output, batch, batch_id), cache=is_live)
 
     def report_late(self, message: str) -> None:
         if not self.allow_late:
@@ -147,17 +153,18 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, settings | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
-            return writer.option("checkpointLocation", (self.state / "checkpoint").uri).start()
+        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores(self.spark)}
+        with _STARTING:
+            settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+            with session_settings(self.spark, settings | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+                return writer.option("checkpointLocation", (self.state / self.checkpoint).uri).start()
 
-    def _follow(self, query: StreamingQuery, done: threading.Event) -> None:
+    def _follow(self, query: StreamingQuery) -> None:
         """Wait for ``query``. Spark drops rows behind a watermark without a word, so watch for that."""
         checked, has_ended = -1, False
         try:
             while not has_ended:
-                has_ended = query.awaitTermination(_POLL_SECONDS) or done.is_set()
+                has_ended = query.awaitTermination(_POLL_SECONDS) or (self.is_done is not None and self.is_done())
                 latest = query.lastProgress
                 if latest is not None and latest.stateOperators and (has_ended or latest.batchId > checked):
                     checked = self._check_for_dropped_rows(query, checked)
@@ -174,5 +181,9 @@ class StreamRun:
         return checked
 
 
+# Takes one stream per input table and then a StreamRun.
+Job = Callable[..., None]
+
+
 def end_of_input() -> Column:
     return F.timestamp_micros(F.lit(END_OF_INPUT_US))

@@ -1,9 +1,11 @@
 """Noticing when a feed goes silent, and how large the burst is with which it catches up."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gemtally.functions.times import WINDOW_SECONDS, millis_between, period_no, shift_time
+from gemtally.functions.times import WINDOW_SECONDS, micros, micros_between, millis_between, period_no, shift_time
 from gemtally.operators.joins import lookup_join
 from gemtally.sources.tables import WIRE_LINES
 from gemtally.streaming.holding import Step, run_holding
@@ -30,7 +32,7 @@ def find_stalls(arrivals: DataFrame, gap_s: float = WINDOW_SECONDS) -> DataFrame
         .withColumn("second", F.explode(F.array(second, second + 1)))
     )
     lines = arrivals.select("feed_id", "ingest_ts", period_no("ingest_ts", CATCH_UP_SECONDS).alias("second"))
-    catches_up = (F.col("ingest_ts") >= F.col("resumed_at")) & (F.col("ingest_ts") < shift_time("resumed_at", CATCH_UP_SECONDS))
+    catches_up = micros_between("resumed_at", "ingest_ts").between(0, micros(CATCH_UP_SECONDS) - 1)
     return (
         lookup_join(lines, stalls, ["feed_id", "second"], "inner")
         .where(catches_up)
@@ -57,7 +59,8 @@ def report_stalls(lines: DataFrame, run: StreamRun, gap_s: float = WINDOW_SECOND
 
 def feed_stalls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than four seconds within a feed."""
-    return replay(spark, data_dir, [WIRE_LINES], report_stalls).read("stalls")
+    arrivals = replace(WIRE_LINES, schema="feed_id bigint, ingest_ts timestamp")
+    return replay(spark, data_dir, [arrivals], report_stalls).read("stalls")
 
 
 FEED_STALLS_STREAM_SQL = """

@@ -9,12 +9,12 @@ from gemtally.functions.times import HOUR, MINUTE
 from gemtally.sinks.merged_table import MergedTable, hash_part
 from gemtally.sources.activity import ACTIVITY_SQL, REVENUE_SQL, activity, is_ad, is_purchase, kind_counts
 from gemtally.sources.tables import ADS, PURCHASES
-from gemtally.streaming.replay import replay
+from gemtally.streaming.replay import drain, replay
 from gemtally.streaming.run import StreamRun
 from gemtally.streaming.watermarks import CLOCK, clock_window, duration, with_clock, with_window_bounds
 
 
-def user_totals(run: StreamRun) -> MergedTable:
+def _user_table(run: StreamRun) -> MergedTable:
     """One row per user. ``last_purchase`` keeps its time and id so that a late purchase can't displace it."""
     schema = (
         "user_id bigint, purchases bigint, ads bigint, revenue double, first_seen timestamp, last_seen timestamp, "
@@ -25,7 +25,7 @@ def user_totals(run: StreamRun) -> MergedTable:
 
 def upsert_user_totals(purchases: DataFrame, ads: DataFrame, run: StreamRun) -> None:
     """Keep ``user_totals`` current, in whatever order rows come."""
-    table = user_totals(run)
+    table = _user_table(run)
     purchase = F.struct("event_time", "record_id", F.col("gem_pack_id").cast("long").alias("gem_pack_id"))
     changes = activity(purchases, ads).where(F.col("user_id").isNotNull()).select(
         F.col("user_id").cast("long"),
@@ -51,6 +51,11 @@ def upsert_user_totals(purchases: DataFrame, ads: DataFrame, run: StreamRun) ->
     run.execute(changes, lambda batch, batch_id: table.merge(batch, batch_id, fold))
 
 
+def user_totals(run: StreamRun) -> DataFrame:
+    """One current row per user, as far as ``upsert_user_totals`` has got."""
+    return _user_table(run).read().withColumn("last_pack_id", F.col("last_purchase.gem_pack_id")).drop("last_purchase")
+
+
 def sessionize(purchases: DataFrame, ads: DataFrame, run: StreamRun, gap_s: float = 30 * MINUTE) -> None:
     """Append each user's play session to ``sessions`` once more than ``gap_s`` has passed without a row."""
     rows = activity(purchases, ads).where(F.col("user_id").isNotNull())
@@ -69,18 +74,18 @@ def sessionize(purchases: DataFrame, ads: DataFrame, run: StreamRun, gap_s: floa
 
 def count_active_buyers(purchases: DataFrame, run: StreamRun, size_s: float = HOUR) -> None:
     """Append each window's purchases and estimated buyers to ``buyers``; its state is one small sketch."""
+    buyers = F.hll_sketch_estimate(distinct_sketch("user_id"))
     counts = (
         with_clock(purchases.where(F.col("user_id").isNotNull()), "process_time", run)
         .groupBy(clock_window(size_s))
-        .agg(F.count("*").alias("purchases"), F.hll_sketch_estimate(distinct_sketch("user_id")).alias("buyers_estimate"))
+        .agg(F.count("*").alias("purchases"), buyers.alias("buyers_estimate"))
     )
     run.write(with_window_bounds(counts), "buyers")
 
 
 def user_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's purchases, ad views, spend, first and last arrival, and the latest pack bought."""
-    totals = user_totals(replay(spark, data_dir, [PURCHASES, ADS], upsert_user_totals)).read()
-    return totals.withColumn("last_pack_id", F.col("last_purchase.gem_pack_id")).drop("last_purchase")
+    return user_totals(drain(spark, data_dir, [PURCHASES, ADS], upsert_user_totals, at_once=True))
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +108,12 @@ FROM ({ACTIVITY_SQL}) WHERE user_id IS NOT NULL GROUP BY ALL
 
 USER_SESSIONS_STREAM_SQL = f"""
 WITH gaps AS (
-    SELECT *, epoch_us(process_time) - epoch_us(lag(process_time) OVER (PARTITION BY user_id ORDER BY process_time)) AS gap
-    FROM ({ACTIVITY_SQL}) WHERE user_id IS NOT NULL),
+    SELECT *, epoch_us(process_time) - epoch_us(lag(process_time) OVER history) AS gap
+    FROM ({ACTIVITY_SQL}) WHERE user_id IS NOT NULL
+    WINDOW history AS (PARTITION BY user_id ORDER BY process_time)),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY process_time) AS session_no FROM gaps)
+    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY process_time) AS session_no
+    FROM gaps)
 SELECT user_id, min(process_time) AS session_start, max(process_time) AS session_end,
        count(*) FILTER (kind = 'ad') AS ads, count(*) FILTER (kind = 'purchase') AS purchases, {REVENUE_SQL} AS revenue
 FROM numbered GROUP BY user_id, session_no

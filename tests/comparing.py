@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, regardless of row order."""
 
+import sys
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,21 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(query: Callable) -> str | None:
+    """The constant beside a query that states its result, if it has one."""
+    return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
+
+
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    return duck(data_dir).sql(sql).fetchall()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples with nulls first."""
+    found = map(tuple, rows.select(*columns or rows.columns).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows; doubles may differ by the order in which they were summed."""
     actual, expected = _sorted(actual), _sorted(expected)
