@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from gemtally import catalog
 from gemtally.cli import batch_commands, stream_commands
 from gemtally.session import build_session
+from gemtally.streaming.run import LateRowsError
 
 DEFAULT_COMMAND = "run"
 
@@ -34,8 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     if args.command == "list":
         _print_catalog()
-    else:
+        return
+    try:
         args.action(build_session(f"gemtally {args.command}"), args)
+    except (FileNotFoundError, LateRowsError) as mistake:
+        raise SystemExit(str(mistake)) from None
 
 
 def _print_catalog() -> None:

@@ -1,7 +1,7 @@
 """Commands that run a batch load or report. Each load can be repeated without doubling rows."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from gemtally.cli.options import OFFSET, OUTPUT, SEED, STRICT, TABLES, WINDOW, o
 from gemtally.functions.times import start_of_day
 from gemtally.operators.windows import Tumbling
 from gemtally.plans import audiences, backfill, joins, recordings, results, revenue, wire_quality
+from gemtally.sinks.merged_table import current_rows
 from gemtally.sources.feeds import check_weights
 from gemtally.sources.tables import ADS, PURCHASES, RECORDING_LINES, RESULT_LINES, WIRE_LINES, Table
 from gemtally.sources.text import recording_files, result_files
@@ -28,13 +29,19 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL over purchases, ads, windowed_purchases and windowed_ads."""
+    """Run Spark SQL over purchases and ads, and over their windowed_ and salted_ forms."""
     _deliver(joins.run_sql(spark, args.source, args.text, Tumbling(args.window_seconds, args.offset_seconds)), args)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Print or copy the current rows of a table that a job keeps by merging."""
+    _deliver(current_rows(SharedPath(spark, args.source)), args)
+
+
 def backfill_results(spark: SparkSession, args: Namespace) -> None:
     """Recompute the JSON result files for stored lines, replacing the hours they cover."""
     lines, folder = WIRE_LINES.read_for_parsing(spark, args.source), SharedPath(spark, args.output)
+    lines = backfill.lines_of_hours(lines, Tumbling(args.window_seconds, args.offset_seconds), args.since, args.before)
     backfill.backfill_results(lines, folder, args.window_seconds, args.offset_seconds, args.strict)
 
 
@@ -127,11 +134,16 @@ _DAYS = (
     option("--since", "the first UTC day of arrival to take, as YYYY-MM-DD", type=date.fromisoformat),
     option("--before", "the first UTC day to leave out, such as one that isn't complete yet", type=date.fromisoformat),
 )
+_HOURS = (
+    option("--since", "the first UTC hour to recompute, as YYYY-MM-DDTHH", type=datetime.fromisoformat),
+    option("--before", "the first UTC hour to leave out", type=datetime.fromisoformat),
+)
 
 COMMANDS = {
     "report": (report, option("name", "the report's name"), TABLES, *_DELIVERY),
     "sql": (sql, option("text", "the query"), TABLES, *_DELIVERY, WINDOW, OFFSET),
-    "backfill": (backfill_results, TABLES, OUTPUT, WINDOW, OFFSET, STRICT),
+    "export": (export, option("--source", "the folder that holds version=N folders", required=True), *_DELIVERY),
+    "backfill": (backfill_results, TABLES, OUTPUT, WINDOW, OFFSET, STRICT, *_HOURS),
     "quarantine": (quarantine, TABLES, OUTPUT),
     "strict-load": (strict_load, TABLES, OUTPUT),
     "load-recordings": (load_recordings, *_RECORDINGS),

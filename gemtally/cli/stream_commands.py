@@ -30,7 +30,7 @@ def run_mode(spark: SparkSession, args: Namespace) -> None:
     """Aggregate revenue per window, join purchases to ads, or pass the decoded records through."""
     modes = {
         "aggregation": partial(aggregate_lines, size_s=args.window_seconds, offset_s=args.offset_seconds),
-        "join": join_lines,
+        "join": partial(join_lines, show_schemas=True),
     }
     _run(spark, args, partial(modes.get(args.mode, pass_through), strict=args.strict))
 
@@ -79,9 +79,9 @@ def _run(spark: SparkSession, args: Namespace, job: Job, tables: Sequence[Table]
     elif args.replay:
         replay_into(run, args.source, tables, job)
     else:
-        missing = [it.path(args.source) for it in tables if not SharedPath(spark, it.path(args.source)).exists()]
-        if missing and run.until is Until.END:
-            raise SystemExit(f"there is no {missing[0]}")
+        if run.until is Until.END:
+            for table in tables:
+                table.require(spark, args.source)
         job(*(table.stream(spark, args.source) for table in tables), run)
     return run
 

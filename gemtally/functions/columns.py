@@ -1,5 +1,6 @@
 """General column helpers."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -23,6 +24,11 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly ``columns`` in such a way that later filters read them instead of recomputing them.
 

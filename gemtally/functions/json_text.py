@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gemtally.functions.columns import with_computed_once
+from gemtally.functions.columns import let, record, with_computed_once
 from gemtally.functions.numbers import finite
 
 _WHITE_SPACE = " \t\r\n"
@@ -23,7 +23,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_PLAIN_NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)"
+_NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)"
 # Everything up to the next run of digits that is not inside a string, then that run.
 _UP_TO_DIGITS = r'\G((?:[^"1-9]++|"(?:[^"\\]++|\\.)*+")*+)[1-9][0-9]*+'
 
@@ -39,7 +39,7 @@ class NumberField:
 
 
 def is_blank(text: Column) -> Column:
-    return text.isNull() | (F.btrim(text, F.lit(_WHITE_SPACE)) == "")
+    return text.isNull() | (_trimmed(text) == "")
 
 
 def with_json_numbers(rows: DataFrame, text: str, fields: Sequence[NumberField]) -> DataFrame:
@@ -50,10 +50,10 @@ def with_json_numbers(rows: DataFrame, text: str, fields: Sequence[NumberField])
     type. An optional field also gets the flags ``has_<column>`` and ``<column>_is_null``.
 
     Most lines list just these keys, in this order, with plain numbers. One regular expression reads
-    those in less than half the time, and only the others go through the JSON parser.
+    those in a fraction of the time, and only the others go through the JSON parser.
     """
-    plain, members, tokens, values, finite_values = _reading_steps(text, tuple(fields))
-    staged = rows.withColumns(plain).withColumns(members).withColumns(tokens).drop(*plain, *members)
+    plain, parsed, tokens, values, finite_values = _reading_steps(text, tuple(fields))
+    staged = rows.withColumns(plain).withColumns(parsed).withColumns(tokens).drop(*plain, *parsed)
     return with_computed_once(staged, **values).drop(*tokens).withColumns(finite_values)
 
 
@@ -94,12 +94,10 @@ def numbers_to_json(fields: Sequence[NumberField]) -> Column:
 @cache
 def _reading_steps(text: str, fields: tuple[NumberField, ...]) -> list[dict[str, Column]]:
     """The successive projections of ``with_json_numbers``. Building them takes thousands of calls to the JVM."""
-    line, plain, members = F.col(text), F.col("_plain"), F.col("_members")
+    line, plain, parsed = F.col(text), F.col("_plain"), F.col("_parsed")
     is_plain = plain != "," * (len(fields) - 1)
-    tokens = F.when(is_plain, F.split(plain, ",")).otherwise(
-        F.array(*(_last_token(members, F.lit(f" {field.key}")) for field in fields))
-    )
-    kind = F.when(is_plain | members.isNotNull(), "object").otherwise(_other_kind(line))
+    tokens = F.when(is_plain, F.split(plain, ",")).otherwise(parsed["tokens"])
+    kind = F.when(is_plain, "object").otherwise(parsed["kind"])
     values = {"json_kind": F.col("_kind")}
     for place, field in enumerate(fields):
         token = F.col("_tokens")[place]
@@ -109,7 +107,7 @@ def _reading_steps(text: str, fields: tuple[NumberField, ...]) -> list[dict[str,
             values[f"{field.column}_is_null"] = token == "null"
     return [
         {"_plain": _plain_values(line, fields)},
-        {"_members": F.when(~is_plain, _object_members(line))},
+        {"_parsed": F.when(line.isNull() | ~is_plain, _kind_and_tokens(line, fields))},
         {"_tokens": tokens, "_kind": kind},
         values,
         {field.column: finite(field.column) for field in fields if field.type == "double"},
@@ -120,12 +118,24 @@ def _plain_values(text: Column, fields: Sequence[NumberField]) -> Column:
     """The fields' numbers joined by commas if ``text`` has the usual layout, else only the commas."""
     members = []
     for place, field in enumerate(fields):
-        member = f'{", ?+" if place else ""}"{re.escape(field.key)}": ?+{_PLAIN_NUMBER}'
+        member = f'{", ?+" if place else ""}"{re.escape(field.key)}": ?+{_NUMBER}'
         members.append(f"(?:{member})?" if field.optional else member)
     pattern = rf"\A(?:\{{{''.join(members)}\}}\z|(?s:.*+))"
     return F.regexp_replace(text, pattern, ",".join(f"${place + 1}" for place in range(len(fields))))
 
 
+def _kind_and_tokens(text: Column, fields: Sequence[NumberField]) -> Column:
+    """By the JSON parser: the ``kind`` of value that ``text`` is, and the ``tokens`` of the fields."""
+
+    def from_members(members: Column) -> Column:
+        return record(
+            kind=F.when(members.isNotNull(), "object").otherwise(_other_kind(text)),
+            tokens=F.array(*(_last_token(members, F.lit(f" {field.key}")) for field in fields)),
+        )
+
+    return let(_object_members(text), from_members)
+
+
 def _parse_alone(text: Column, value_type: str, closing: str) -> Column:
     """Parse ``[text, closing]`` into the array ``pair``; ``corrupt`` is set on any syntax error."""
     for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
@@ -134,8 +144,13 @@ def _parse_alone(text: Column, value_type: str, closing: str) -> Column:
     return F.from_json(document, f"pair array<{value_type}>, corrupt string", _STRICT)
 
 
-def _first_character(text: Column) -> Column:
-    return F.left(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(1))
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
+def _is_enclosed(text: Column, opening: str, closing: str) -> Column:
+    """A cheap test that keeps most broken lines from the parser, which pays for each with an exception."""
+    return _trimmed(text).like(f"{opening}%{closing}")
 
 
 def _object_members(text: Column) -> Column:
@@ -145,23 +160,21 @@ def _object_members(text: Column) -> Column:
         pair = parsed["pair"]
         return F.when(parsed["corrupt"].isNull() & F.map_contains_key(F.get(pair, 1), "end"), pair[0])
 
-    parsed = F.array(_parse_alone(text, "map<string,string>", '{"end":null}'))
-    return F.when(_first_character(text) == "{", F.transform(parsed, members_if_closed)[0])
+    parsed = _parse_alone(text, "map<string,string>", '{"end":null}')
+    return F.when(_is_enclosed(text, "{", "}"), let(parsed, members_if_closed))
 
 
 def _other_kind(text: Column) -> Column:
     """The kind of a JSON value that is not an object; null if ``text`` is not exactly one such value."""
-    first = _first_character(text)
-    parsed = F.array(_parse_alone(text, "string", '"end"'))
-    is_closed = F.exists(parsed, lambda it: it["corrupt"].isNull() & (F.get(it["pair"], 1) == "end"))
-    kind = (
-        F.when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
+    parsed = _parse_alone(text, "string", '"end"')
+    is_closed = let(parsed, lambda it: it["corrupt"].isNull() & (F.get(it["pair"], 1) == "end"))
+    return (
+        F.when(_trimmed(text).isin("true", "false"), "boolean")
+        .when(_trimmed(text) == "null", "null")
+        .when(_trimmed(text).rlike(rf"\A{_NUMBER}\z"), "number")
+        .when(_is_enclosed(text, "[", "]") & is_closed, "array")
+        .when(_is_enclosed(text, '"', '"') & is_closed, "string")
     )
-    return F.when((first != "{") & is_closed, kind)
 
 
 def _last_token(members: Column, key: Column) -> Column:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gemtally.functions.columns import all_present
 from gemtally.operators.skew import SAMPLE_SEED, hot_keys
-from gemtally.settings import BLOCK_ROWS, BROADCAST_ROWS
+from gemtally.settings import BLOCK_ROWS, BROADCAST_ROWS, shuffle_partitions
 
+# The columns that ``salted`` adds.
+SALT, IS_SOLE_COPY = "salt", "is_sole_copy"
 # Dense enough to notice a key whose two sides are small but whose product is not.
 _SAMPLES_PER_BLOCK = 1_000
 
@@ -34,20 +36,33 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(wanted.select(*keys).distinct()), list(keys), "left_semi")
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """The ``left`` or ``inner`` join on ``keys``, with each hot key spread over a grid of tasks.
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", right_is_unique: bool = False
+) -> DataFrame:
+    """The ``left`` or ``inner`` join on ``keys``, with hot keys spread over many tasks by ``salted``."""
+    if how not in ("left", "inner"):
+        raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
+    left, right = salted(left, right, keys, right_is_unique)
+    joined = left.join(right.withColumn("_met", F.lit(True)), [*keys, SALT], how)
+    return joined.where(F.col("_met") | F.col(IS_SOLE_COPY)).drop(SALT, IS_SOLE_COPY, "_met")
+
+
+def salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_is_unique: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with the further key ``SALT``, which spreads each hot key over a grid of tasks.
 
     A hot key's left rows are dealt to the grid's rows and copied across its columns, its right rows
-    the other way about, so that each pair meets in exactly one cell. Rows are dealt by a hash of all
-    their columns, which a retried task repeats; keep an id among them if many are otherwise equal.
+    the other way about, so that each pair meets in exactly one cell. A left row is only copied if
+    its key has right rows, so it is unmatched if it meets none and ``IS_SOLE_COPY``.
+
+    Rows are dealt by a hash of all their columns, which a retried task repeats; keep an id among them
+    if many are otherwise equal. ``right_is_unique`` promises one right row per key and saves sampling them.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    keys = list(keys)
     right = right.where(all_present(*keys))
-    grids = _grids(left, right, keys)
+    grids = _grids(left, right.limit(0) if right_is_unique else right, keys)
     if grids is None:
-        return left.join(right, keys, how)
+        return left.withColumns({SALT: F.lit(0), IS_SOLE_COPY: F.lit(True)}), right.withColumn(SALT, F.lit(0))
 
     def placed(side: DataFrame, dealt: str, copied: str) -> DataFrame:
         return (
@@ -55,17 +70,16 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
             .fillna(1, ["_rows", "_columns"])
             .withColumn(dealt, F.pmod(F.xxhash64(*side.columns), F.col(f"{dealt}s")))
             .withColumn(copied, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{copied}s") - 1)))
+            .withColumn(SALT, F.col("_row") * F.col("_columns") + F.col("_column"))
         )
 
-    partners = placed(right, "_column", "_row").select(*right.columns, "_row", "_column", F.lit(True).alias("_met"))
-    joined = placed(left, "_row", "_column").join(partners, [*keys, "_row", "_column"], how)
-    # A grid with several columns has right rows, so a cell without any doesn't mean "unmatched".
-    return joined.where(F.col("_met") | (F.col("_columns") == 1)).drop(
-        "_key", "_rows", "_columns", "_row", "_column", "_met"
-    )
+    lefts = placed(left, "_row", "_column").select(*left.columns, SALT, (F.col("_columns") == 1).alias(IS_SOLE_COPY))
+    rights = placed(right, "_column", "_row").select(*right.columns, SALT)
+    # Spark sizes tasks by their input, so left to itself it would merge small cells that yield many pairs.
+    return lefts.repartition(shuffle_partitions(left.sparkSession), *keys, SALT), rights
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """For each hot key, the grid shape that copies the fewest rows; None if no key is hot."""
     fraction = min(1.0, _SAMPLES_PER_BLOCK / BLOCK_ROWS.get(left.sparkSession))
 
@@ -80,10 +94,14 @@ def _grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | No
         sampled(left, True)
         .unionByName(sampled(right, False))
         .groupBy(*keys)
-        .agg((lefts * rights).alias("load"), (lefts / rights).alias("_ratio"))
+        .agg(
+            (lefts * rights).alias("load"),
+            (lefts / rights).alias("_ratio"),
+            F.some(~F.col("_is_left")).alias("_has_right"),
+        )
     )
     if hot is None:
         return None
     blocks = F.col("blocks")
-    rows = F.least(blocks, F.ceil(F.sqrt(blocks * F.col("_ratio"))))
+    rows = F.when(F.col("_has_right"), F.least(blocks, F.ceil(F.sqrt(blocks * F.col("_ratio"))))).otherwise(blocks)
     return hot.keys.select(F.struct(*keys).alias("_key"), rows.alias("_rows"), F.ceil(blocks / rows).alias("_columns"))

@@ -42,7 +42,7 @@ def join_changes(purchases: DataFrame, ads: DataFrame) -> DataFrame:
     appears = record(change_kind=INSERT, changed_at=F.col("process_time"))
     disappears = record(change_kind=DELETE, changed_at=F.col("first_ad"))
     unmatched = (
-        spread_join(purchases.select(*PURCHASE_COLUMNS), first_ads, USER_AND_PACK)
+        spread_join(purchases.select(*PURCHASE_COLUMNS), first_ads, USER_AND_PACK, right_is_unique=True)
         .where(F.col("first_ad").isNull() | (F.col("first_ad") > F.col("process_time")))
         .select(*PURCHASE_COLUMNS, F.inline(F.array(appears, disappears)))
         .where(F.col("changed_at").isNotNull())
@@ -56,7 +56,8 @@ def join_delta(old_purchases: DataFrame, old_ads: DataFrame, purchases: DataFram
     first_advertised = ads.select(*USER_AND_PACK).distinct().join(
         old_ads.select(*USER_AND_PACK).distinct(), USER_AND_PACK, "left_anti"
     )
-    deletes = spread_join(old_purchases.select(*PURCHASE_COLUMNS), first_advertised, USER_AND_PACK, "inner")
+    waiting = old_purchases.select(*PURCHASE_COLUMNS)
+    deletes = spread_join(waiting, first_advertised, USER_AND_PACK, "inner", right_is_unique=True)
     return as_changes(inserts, INSERT).unionByName(as_changes(deletes, DELETE), allowMissingColumns=True)
 
 

@@ -133,25 +133,26 @@ class Sequences:
             columns = {name: value.within(keys, order) for name, value in values.items()}
             return replace(self, blocked=self.blocked.withColumns(columns))
 
-        block = (*keys, _BLOCK)
+        block, is_cut = (*keys, _BLOCK), F.col(_BLOCK).isNotNull()
         carried = {name: f"_carried_{name}" for name in values}
         from_others = (it.over_blocks(name).within(keys, [_BLOCK]).alias(carried[name]) for name, it in values.items())
         carries = (
-            self.blocked.where(F.col(_BLOCK).isNotNull())
+            self.blocked.where(is_cut)
             .groupBy(*block)
             .agg(*(value.summary(order).alias(name) for name, value in values.items()))
             .select(F.struct(*block).alias("_into"), *from_others)
         )
         # One row per block of a hot group, and hot_keys bounds those by the number of tasks.
-        joined = self.blocked.join(F.broadcast(carries), F.struct(*block) == F.col("_into"), "left")
+        joined = self.blocked.join(F.broadcast(carries), F.when(is_cut, F.struct(*block)) == F.col("_into"), "left")
         columns = {name: value.continued(F.col(carried[name]), block, order) for name, value in values.items()}
         return replace(self, blocked=joined.withColumns(columns).drop("_into", *carried.values()))
 
 
 def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's block number, null outside hot groups; leave ``rows`` as is if no group is hot."""
-    # Without keys, a column that is always false keeps the join below an equi-join; a literal would not.
-    group, place = F.struct(*keys) if keys else F.isnull(order[0]), F.struct(*order)
+    # A hash is the cheapest join key, and a group that shares a hot group's is merely cut alike.
+    # Without keys, a column that is always false keeps the join an equi-join; a literal would not.
+    group, place = F.xxhash64(*keys or [F.isnull(order[0])]), F.struct(*order)
     cuts = _cuts(rows, group, place)
     if cuts is None:
         return rows

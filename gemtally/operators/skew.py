@@ -1,5 +1,6 @@
 """Finding the keys that are too much work for one task."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,6 @@ def hot_keys(loads: DataFrame) -> HotKeys | None:
     heaviest = loads.where(F.col("load") > block_rows).orderBy(F.desc("load")).limit(most_blocks).toArrow()
     if heaviest.num_rows == 0:
         return None
-    block_load = max(block_rows, sum(heaviest["load"].to_pylist()) / most_blocks)
+    block_load = max(math.ceil(block_rows / BLOCKS_PER_TASK), sum(heaviest["load"].to_pylist()) / most_blocks)
     keys = spark.createDataFrame(heaviest).withColumn("blocks", F.ceil(F.col("load") / block_load))
     return HotKeys(keys.where(F.col("blocks") > 1), block_load)

@@ -95,7 +95,7 @@ def ad_frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
     ads = ADS.read(spark, data_dir).where(has_user_and_pack()).drop("process_time")
     has_bought = F.col("bought_at").isNotNull()
     return (
-        spread_join(ads, first_purchases, USER_AND_PACK)
+        spread_join(ads, first_purchases, USER_AND_PACK, right_is_unique=True)
         .where(~has_bought | (F.col("ad_time") <= F.col("bought_at")))
         .groupBy(*USER_AND_PACK)
         .agg(F.count("*").alias("exposures"), F.max(has_bought).alias("has_bought"))

@@ -1,9 +1,11 @@
 """The aggregation over stored wire lines, in batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.functions.times import WINDOW_SECONDS, hour_folder
+from gemtally.functions.times import HOUR, WINDOW_SECONDS, floor_time, hour_folder, micros
 from gemtally.operators.revenue import line_revenue, line_totals
 from gemtally.operators.windows import Tumbling
 from gemtally.sinks.result_lines import result_lines, with_latencies
@@ -21,18 +23,34 @@ def backfill_results(
     """Write JSON result lines to hourly folders under ``results``, and invalid lines under ``quarantine``.
 
     Each window counts as emitted at its end, which makes the files repeatable. A rerun replaces the
-    hours it writes to and leaves the others, so pass all lines of the windows that end in those hours.
+    hours it writes to and leaves the others, so pass whole hours, as ``lines_of_hours`` picks them.
     Invalid lines pass through the aggregation as groups of their own, so the input is read once.
     """
     window = Tumbling(size_s, offset_s, "ingest_ts")
     decoded = decode_lines(lines, strict).where(is_purchase() | F.col("rejected").isNotNull())
     with cached(decoded.groupBy("gem_pack_id", window.end.alias("end"), "rejected").agg(*line_totals())) as groups:
         results = result_lines(accepted_lines(groups), F.col("end"))
-        replace_partitions(results, (folder / "results").uri, "hour_folder", file_format="text")
+        replace_partitions(results, (folder / "results").uri, "hour_folder", file_format="json")
         rejected = rejected_lines(groups).withColumn("hour_folder", hour_folder(window.end))
         replace_partitions(rejected, (folder / "quarantine").uri, "hour_folder")
 
 
+def lines_of_hours(lines: DataFrame, window: Tumbling, since: datetime | None, before: datetime | None) -> DataFrame:
+    """The lines behind the result folders from the hour of ``since`` up to that of ``before``.
+
+    A window is filed under the hour of its end, so an hour's lines begin before the hour does. Times
+    without a zone are UTC.
+    """
+
+    def first_arrival(time: datetime) -> Column:
+        hour_s = int(time.replace(tzinfo=time.tzinfo or UTC).timestamp() // HOUR) * HOUR
+        return floor_time(F.timestamp_micros(F.lit(micros(hour_s) - 1)), window.size_s, window.offset_s)
+
+    if since:
+        lines = lines.where(F.col("ingest_ts") >= first_arrival(since))
+    return lines.where(F.col("ingest_ts") < first_arrival(before)) if before else lines
+
+
 def aggregation_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the result files for all wire lines and read them back."""
     folder = scratch_folder(spark, "backfill")

@@ -1,12 +1,12 @@
 """How feeds behaved against their settings: budget, pace, mix, throughput and backlog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemtally.functions.columns import record
 from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import floor_div
-from gemtally.functions.times import WINDOW_SECONDS, floor_time, micros, micros_between, period_no
+from gemtally.functions.times import MINUTE, WINDOW_SECONDS, floor_time, micros, micros_between, period_no
 from gemtally.operators.joins import lookup_join
 from gemtally.operators.sequences import FROM_HERE, MIN, SUM, Running, Sequences, position
 from gemtally.sources.activity import kind_counts
@@ -19,8 +19,28 @@ from gemtally.storage import materialize
 MIX_DEVIATIONS = 4
 
 
-def _arrival_order(spark: SparkSession, data_dir: str) -> Sequences:
-    return Sequences.of(WIRE_LINES.read(spark, data_dir).drop("payload"), ["feed_id"], ["ingest_ts", "line_id"])
+def within_budget(lines: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Each feed's first lines, as many as its budget allows, with their ``seq_no`` from 1.
+
+    A count per minute first tells in which minute a budget runs out, so that the lines after it,
+    which in a long history are nearly all, are neither shuffled nor sorted.
+    """
+    minute = period_no("ingest_ts", MINUTE)
+    sent_before = F.sum("count").over(Window.partitionBy("feed_id").orderBy("minute")) - F.col("count")
+    last_minutes = (
+        lookup_join(lines.groupBy("feed_id", minute.alias("minute")).count(), feeds, ["feed_id"])
+        .withColumn("sent_before", sent_before)
+        .where(F.col("sent_before") < budget())
+        .groupBy("feed_id", budget().alias("budget"))
+        .agg(F.max("minute").alias("last_minute"))
+    )
+    budgeted = lookup_join(lines, materialize(last_minutes, "budget-ends"), ["feed_id"], "inner")
+    numbered = _in_arrival_order(budgeted.where(minute <= F.col("last_minute"))).scan(seq_no=position())
+    return numbered.rows.where(F.col("seq_no") <= F.col("budget")).select(*lines.columns, "seq_no")
+
+
+def _in_arrival_order(lines: DataFrame) -> Sequences:
+    return Sequences.of(lines, ["feed_id"], ["ingest_ts", "line_id"])
 
 
 def _with_settings(rows: DataFrame, data_dir: str) -> DataFrame:
@@ -29,13 +49,13 @@ def _with_settings(rows: DataFrame, data_dir: str) -> DataFrame:
 
 def feed_budget_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's first lines in arrival order, as many as its budget allows, numbered from 1."""
-    numbered = _with_settings(_arrival_order(spark, data_dir).scan(seq_no=position()).rows, data_dir)
-    return numbered.where(F.col("seq_no") <= budget()).select("line_id", "feed_id", "ingest_ts", "seq_no")
+    return within_budget(WIRE_LINES.read(spark, data_dir).drop("payload"), FEEDS.read(spark, data_dir))
 
 
 def feed_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line, the second in which its feed's set rate would send it, and how far it came behind."""
-    numbered = _arrival_order(spark, data_dir).scan(place=position(), began=Running(MIN, "ingest_ts"))
+    lines = WIRE_LINES.read(spark, data_dir).drop("payload")
+    numbered = _in_arrival_order(lines).scan(place=position(), began=Running(MIN, "ingest_ts"))
     planned = floor_div(F.col("place") - 1, effective_rate())
     actual = floor_div(micros_between("began", "ingest_ts"), micros(1))
     return _with_settings(numbered.rows, data_dir).select(

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from gemtally.functions.columns import record
 from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite
-from gemtally.functions.times import DAY, HOUR, MINUTE, WEEK, floor_time, period_no, start_of_day, utc_day
+from gemtally.functions.times import DAY, HOUR, MINUTE, floor_time, period_no, start_of_day, utc_day
 from gemtally.operators.joins import lookup_join
 from gemtally.operators.revenue import SALES_SQL, has_pack, newest, sales, summed_sales
-from gemtally.sinks.merged_table import MergedTable
+from gemtally.sinks.merged_table import MergedTable, week_part
 from gemtally.sinks.tables import replace_partitions
 from gemtally.sources.activity import REVENUE_SQL
 from gemtally.sources.tables import GEM_PACKS, PURCHASES
-from gemtally.storage import SharedPath, scratch_folder
+from gemtally.storage import SharedPath, materialize, scratch_folder
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 # A surge is a minute with at least so many purchases, and so many times the mean of the minutes before.
@@ -61,7 +61,7 @@ def _hourly_table(folder: SharedPath) -> MergedTable:
         "gem_pack_id bigint, hour_start timestamp, purchases bigint, revenue double, "
         "load_days array<date>, first_revenue double"
     )
-    return MergedTable(folder, schema, part=period_no("hour_start", WEEK))
+    return MergedTable(folder, schema, part=week_part("hour_start"))
 
 
 def merge_loads(purchases: DataFrame, folder: SharedPath, loads_per_merge: int = 31) -> list[date]:
@@ -146,8 +146,8 @@ def revenue_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     The list of hours and each pack's running sums grow with the calendar only, by 8,760 rows a year.
     """
     purchases = PURCHASES.read(spark, data_dir).withColumn("hour_start", floor_time("process_time", HOUR))
-    sold = purchases.groupBy("gem_pack_id", "hour_start").agg(*sales())
-    trading_hours = purchases.agg(F.collect_set("hour_start")).scalar()
+    sold = materialize(purchases.groupBy("gem_pack_id", "hour_start").agg(*sales()), "hourly-sales")
+    trading_hours = sold.agg(F.collect_set("hour_start")).scalar()
     calendar = GEM_PACKS.read(spark, data_dir).withColumn("hours", trading_hours)
     hourly = calendar.select("gem_pack_id", F.explode("hours").alias("hour_start"))
     history = Window.partitionBy("gem_pack_id").orderBy(period_no("hour_start", HOUR))

@@ -7,9 +7,12 @@ from contextlib import nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gemtally.functions.times import WEEK, period_no
 from gemtally.storage import OwnFiles, SharedPath, cached
 
 _MANIFEST = "_parts.json"
+# Tells for each part of a table in which version it was last written.
+Manifest = dict[int, int]
 
 
 def hash_part(*keys: str, parts: int = 16) -> Column:
@@ -17,14 +20,20 @@ def hash_part(*keys: str, parts: int = 16) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(parts))
 
 
+def week_part(time: str, parts: int = 520) -> Column:
+    """One part per week, starting over after ``parts`` weeks so that wrong clocks can't add any."""
+    return F.pmod(period_no(time, WEEK), F.lit(parts))
+
+
 class MergedTable:
     """A table in parts, of which each change rewrites only those that it touches.
 
     Change number N writes its parts to ``version=N`` and then a manifest that tells in which version
     each part now lies. Readers follow the latest manifest, so they never see half a change, and a
-    change whose number already has a manifest is skipped.
+    change whose number already has a manifest is skipped. Superseded parts are removed only if this
+    run wrote them.
 
-    ``part`` is an integer expression over the table's key, such as a day number or ``hash_part``. It
+    ``part`` is an integer expression over the table's key, such as ``week_part`` or ``hash_part``. It
     must stay the same for the life of the table, which has one writer at a time.
     """
 
@@ -35,59 +44,73 @@ class MergedTable:
 
     def version(self) -> int:
         """The number of the latest complete change, or -1 before the first."""
-        return max((_number(it.parent) for it in self._folder.glob(f"version=*/{_MANIFEST}")), default=-1)
+        return _latest(self._folder)[0]
 
     def read(self) -> DataFrame:
-        return self._read(self._manifest())
+        return self._read(_latest(self._folder)[1])
 
     def merge(self, changes: DataFrame, version: int, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``fold`` of the union of ``changes`` and the stored rows of the parts they touch."""
-        latest = self.version()
+        latest, manifest = _latest(self._folder)
         if version <= latest:
             return
-        with cached(changes) if latest >= 0 else nullcontext():
-            self._rewrite(changes, version, lambda stored: fold(stored.unionByName(changes, allowMissingColumns=True)))
+        with cached(changes) if manifest else nullcontext():
+            touched = self._touched(manifest, changes)
+            rows = fold(self._read(touched).unionByName(changes, allowMissingColumns=True))
+            self._commit(rows, version, manifest, touched)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that agree with a row of ``keys``."""
-        self._rewrite(
-            keys, self.version() + 1, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
-        )
+        latest, manifest = _latest(self._folder)
+        touched = self._touched(manifest, keys)
+        others = self._read(touched).join(keys, keys.columns, "left_anti")
+        self._commit(others.unionByName(rows), latest + 1, manifest, touched)
 
-    def _rewrite(self, touching: DataFrame, version: int, update: Callable[[DataFrame], DataFrame]) -> None:
-        manifest = self._manifest()
-        touched = touching.select(self._part).distinct().collect() if manifest else []
-        replaced = {part: manifest.pop(part) for (part,) in touched if part in manifest}
+    def _touched(self, manifest: Manifest, rows: DataFrame) -> Manifest:
+        parts = rows.select(self._part).distinct().collect() if manifest else []
+        return {part: manifest[part] for (part,) in parts if part in manifest}
 
+    def _commit(self, rows: DataFrame, version: int, manifest: Manifest, replaced: Manifest) -> None:
         target = self._folder / f"version={version}"
-        rows = update(self._read(replaced)).withColumn("part", self._part)
-        rows.hint("rebalance", "part").write.partitionBy("part").mode("overwrite").parquet(target.uri)
+        by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
+        by_part.write.partitionBy("part").mode("overwrite").parquet(target.uri)
         written = {_number(folder): version for folder in target.glob("part=*")}
-        (target / _MANIFEST).write_text(json.dumps(manifest | written))
+        kept = {part: home for part, home in manifest.items() if part not in replaced}
+        (target / _MANIFEST).write_text(json.dumps(kept | written))
 
         # What a change supersedes stays until the next one, for readers that have already started.
         for folder in self._superseded:
             self._own.retire(folder)
-        for folder in (target, *self._part_folders(written)):
+        for folder in (target, *_part_folders(self._folder, written)):
             self._own.add(folder)
-        emptied = set(replaced.values()) - set(manifest.values())
-        self._superseded = self._part_folders(replaced) + [self._folder / f"version={it}" for it in emptied]
-
-    def _manifest(self) -> dict[int, int]:
-        version = self.version()
-        if version < 0:
-            return {}
-        listed = json.loads((self._folder / f"version={version}" / _MANIFEST).read_text())
-        return {int(part): home for part, home in listed.items()}
+        emptied = [self._folder / f"version={home}" for home in set(replaced.values()) - set(kept.values())]
+        self._superseded = _part_folders(self._folder, replaced) + emptied
 
-    def _part_folders(self, manifest: dict[int, int]) -> list[SharedPath]:
-        return [self._folder / f"version={home}/part={part}" for part, home in manifest.items()]
-
-    def _read(self, manifest: dict[int, int]) -> DataFrame:
+    def _read(self, manifest: Manifest) -> DataFrame:
         spark = self._folder.spark
         if not manifest:
             return spark.createDataFrame([], self._schema).limit(0)
-        return spark.read.schema(self._schema).parquet(*(folder.uri for folder in self._part_folders(manifest)))
+        return spark.read.schema(self._schema).parquet(*(it.uri for it in _part_folders(self._folder, manifest)))
+
+
+def current_rows(folder: SharedPath) -> DataFrame:
+    """The rows of the ``MergedTable`` in ``folder``, for readers that don't know its schema."""
+    parts = _part_folders(folder, _latest(folder)[1])
+    if not parts:
+        raise FileNotFoundError(f"{folder.uri} holds no merged rows")
+    return folder.spark.read.parquet(*(part.uri for part in parts))
+
+
+def _latest(folder: SharedPath) -> tuple[int, Manifest]:
+    version = max((_number(it.parent) for it in folder.glob(f"version=*/{_MANIFEST}")), default=-1)
+    if version < 0:
+        return version, {}
+    listed = json.loads((folder / f"version={version}" / _MANIFEST).read_text())
+    return version, {int(part): home for part, home in listed.items()}
+
+
+def _part_folders(folder: SharedPath, manifest: Manifest) -> list[SharedPath]:
+    return [folder / f"version={home}/part={part}" for part, home in manifest.items()]
 
 
 def _number(folder: SharedPath) -> int:

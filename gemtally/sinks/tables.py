@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gemtally.operators.joins import narrowed_to
 from gemtally.storage import SharedPath
 
 
@@ -19,10 +20,15 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str, file_form
 
 
 def append_missing(rows: DataFrame, table: SharedPath, keys: Sequence[str]) -> DataFrame:
-    """Append, in few large files, the ``rows`` whose key a Parquet table lacks; return the whole table."""
+    """Append, in few large files, the ``rows`` whose key a Parquet table lacks; return the whole table.
+
+    Put the coarsest key first: only the stored rows that agree in it are shuffled for the comparison.
+    """
     reader = rows.sparkSession.read.schema(rows.schema)
-    missing = rows.join(reader.parquet(table.uri), list(keys), "left_anti") if table.exists() else rows
-    missing.hint("rebalance", *keys).write.mode("append").parquet(table.uri)
+    if table.exists():
+        stored = narrowed_to(reader.parquet(table.uri), rows.select(keys[0]).distinct(), keys[:1])
+        rows = rows.join(stored, list(keys), "left_anti")
+    rows.hint("rebalance", *keys).write.mode("append").parquet(table.uri)
     return reader.parquet(table.uri)
 
 

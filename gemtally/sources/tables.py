@@ -1,5 +1,6 @@
 """The stored input tables and their declared schemas."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gemtally.settings import cores
 from gemtally.storage import SharedPath
 
-# Spark gives a task at least 4 MB of a file; a quarter of that in compressed text is worth several cores.
+# Spark gives a task at least 4 MB of a file, but far less compressed text is worth a task to parse.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
+_TEXT_PER_TASK = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,11 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def require(self, spark: SparkSession, data_dir: str) -> None:
+        """Fail unless the table exists. A stream would take a missing table for one that is still empty."""
+        if not SharedPath(spark, self.path(data_dir)).exists():
+            raise FileNotFoundError(f"there is no {self.path(data_dir)}")
+
     def size(self, spark: SparkSession, data_dir: str) -> int:
         """The stored bytes."""
         return SharedPath(spark, self.path(data_dir)).size()
@@ -37,10 +44,14 @@ class Table:
         return spark.read.schema(self.schema).parquet(self.path(data_dir)).selectExpr(*columns)
 
     def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Like ``read``, but deal the lines to all cores if their files are too few to occupy them."""
-        lines = self.read(spark, data_dir)
-        is_narrow = _SMALLEST_SPLIT // 4 < self.size(spark, data_dir) < _SMALLEST_SPLIT * cores(spark) // 2
-        return lines.repartition(cores(spark), *self.line_key) if is_narrow else lines
+        return self.dealt_out(self.read(spark, data_dir), data_dir)
+
+    def dealt_out(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        """This table's ``rows``, over more tasks if they are text in too few files to occupy the cluster."""
+        spark = rows.sparkSession
+        size = self.size(spark, data_dir) if self.line_key else 0
+        tasks = min(cores(spark), size // _TEXT_PER_TASK)
+        return rows.repartition(tasks, *self.line_key) if tasks > 2 * math.ceil(size / _SMALLEST_SPLIT) else rows
 
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
         """Stream the table's files, including those that appear later, about ``batch_bytes`` at a time."""

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.functions.times import WEEK, period_no
 from gemtally.operators.purchase_ads import JOINED_TIMES, change_sign
-from gemtally.sinks.merged_table import MergedTable
+from gemtally.sinks.merged_table import MergedTable, week_part
 from gemtally.sources.activity import USER_AND_PACK
 from gemtally.sources.tables import JOIN_CHANGES
 from gemtally.storage import cached
@@ -47,7 +46,7 @@ def _balances(run: StreamRun) -> MergedTable:
     """Inserts minus deletes per joined row. A negative balance is a delete that awaits its insert."""
     times = ", ".join(f"{name} timestamp" for name in JOINED_TIMES)
     schema = f"run_id bigint, user_id bigint, gem_pack_id bigint, {times}, copies bigint"
-    return MergedTable(run.folder / "balances", schema, part=period_no("process_time", WEEK))
+    return MergedTable(run.folder / "balances", schema, part=week_part("process_time"))
 
 
 def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gemtally.functions.times import micros, shift_time
 from gemtally.storage import OwnFiles, cached
-from gemtally.streaming.run import END_OF_INPUT_US, StreamRun, end_of_input
+from gemtally.streaming.run import END_OF_INPUT_US, IS_MARK, StreamRun
 
 
 @dataclass(frozen=True)
@@ -53,17 +53,17 @@ def run_holding(stream: DataFrame, arrival: str, run: StreamRun, take_step: Call
         passed = int((previous / "_frontier").read_text()) if batch_id else -END_OF_INPUT_US
         held = batch.sparkSession.read.parquet(previous.uri) if batch_id and passed < END_OF_INPUT_US else None
         frontier = _advance(batch, arrival, passed, run)
-        arrived = batch.where(F.col(arrival) < end_of_input())
+        arrived = batch.where(~F.col(IS_MARK)).drop(IS_MARK)
         with ExitStack() as caches:
             to_hold = take_step(Step(run, batch_id, arrived, held, F.timestamp_micros(F.lit(frontier)), caches))
             if frontier < END_OF_INPUT_US:
                 to_hold.hint("rebalance").write.mode("overwrite").parquet(current.uri)
         if not (current / "_frontier").exists():
             (current / "_frontier").write_text(str(frontier))
-        own.add(current)
+            own.add(current)
         own.retire(stale)
 
-    run.execute(run.with_end_mark(stream, arrival), write_batch, cache=True)
+    run.execute(run.with_marks(stream, arrival), write_batch, cache=True)
 
 
 def run_looking_back(
@@ -90,9 +90,10 @@ def run_looking_back(
 
 def _advance(batch: DataFrame, arrival: str, passed: int, run: StreamRun) -> int:
     """The frontier after ``batch``, in epoch microseconds, given the one before it."""
-    oldest, newest = batch.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-    if oldest is None:
+    instant = F.unix_micros(arrival)
+    oldest, newest = batch.agg(F.min(F.when(~F.col(IS_MARK), instant)), F.max(instant)).first()
+    if newest is None:
         return passed
-    if oldest < passed:
+    if oldest is not None and oldest < passed:
         run.report_late(f"a row came in {(passed - oldest) / 1e6} seconds after its time had been settled")
     return newest if newest == END_OF_INPUT_US else max(passed, newest - micros(run.delay_s))

@@ -34,16 +34,16 @@ from gemtally.streaming.replay import drain, replay
 from gemtally.streaming.run import StreamRun
 
 
-def join_lines(lines: DataFrame, run: StreamRun, strict: bool = False) -> None:
+def join_lines(lines: DataFrame, run: StreamRun, strict: bool = False, show_schemas: bool = False) -> None:
     """Join without a time limit, and append the inserts and deletes of each micro-batch to ``changes``.
 
     A purchase without an ad is inserted with null ad columns, and that row is deleted when its first
     ad arrives. Nothing ever expires, so the past is kept in the tables ``purchases`` and ``ads``
-    rather than in keyed state, where one hot key would fill one task. A console run also prints the
-    schemas of the two tables.
+    rather than in keyed state, where one hot key would fill one task. ``show_schemas`` prints the
+    schemas of the two first.
     """
     decoded = decode_lines(lines, strict)
-    if run.console_rows:
+    if show_schemas:
         typed_purchases(decoded).printSchema()
         typed_ads(decoded).printSchema()
 

@@ -1,7 +1,9 @@
 """Landing received lines durably, as the ``wire_lines`` table that all other jobs read."""
 
 import threading
+import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import replace
 from itertools import accumulate
@@ -9,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gemtally.functions.times import micros
 from gemtally.sources.tables import WIRE_LINES
 from gemtally.storage import OwnFiles
 from gemtally.streaming.run import Job, StreamRun, Until
@@ -16,6 +19,7 @@ from gemtally.streaming.run import Job, StreamRun, Until
 LANDED = f"{WIRE_LINES.name}.parquet"
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
+_STAMPING_MARGIN_S = 1
 
 
 def land_lines(received: DataFrame, run: StreamRun, can_reread: bool = True) -> None:
@@ -45,7 +49,10 @@ def land_lines(received: DataFrame, run: StreamRun, can_reread: bool = True) ->
 
 
 def run_on_received(received: DataFrame, run: StreamRun, job: Job, can_reread: bool = True) -> None:
-    """Land ``received`` lines in the folder ``landed`` of ``run``, and run ``job`` on them as they land."""
+    """Land ``received`` lines in the folder ``landed`` of ``run``, and run ``job`` on them as they land.
+
+    In a live run the job's windows close by the wall clock, also when no further line comes.
+    """
     landing = replace(run, folder=run.folder / "landed", console_rows=0)
     lines = WIRE_LINES.stream(run.spark, landing.folder.uri)
     if run.until is not Until.STOPPED:
@@ -58,9 +65,10 @@ def run_on_received(received: DataFrame, run: StreamRun, job: Job, can_reread: b
     def is_done() -> bool:
         return one_ended.is_set() or (run.is_done is not None and run.is_done())
 
+    landing = replace(landing, is_done=one_ended.is_set, when_idle=_wall_clock(run))
     with ThreadPoolExecutor() as threads:
         both = [
-            threads.submit(land_lines, received, replace(landing, is_done=one_ended.is_set), can_reread),
+            threads.submit(land_lines, received, landing, can_reread),
             threads.submit(job, lines, replace(run, is_done=is_done)),
         ]
         try:
@@ -71,6 +79,20 @@ def run_on_received(received: DataFrame, run: StreamRun, job: Job, can_reread: b
         outcome.result()
 
 
+def _wall_clock(run: StreamRun) -> Callable[[float], None]:
+    """For an idle landing: mark the time that has passed, ever more rarely as the silence lasts."""
+    marked_at = 0.0
+
+    def mark(idle_s: float) -> None:
+        nonlocal marked_at
+        if time.time() - marked_at >= max(run.interval_s, idle_s / 4):
+            marked_at = time.time()
+            # The landing found nothing at most one interval ago; a line may have been stamped since.
+            run.mark(micros(marked_at - run.interval_s - _STAMPING_MARGIN_S))
+
+    return mark
+
+
 def _numbered(batch: DataFrame, first_id: int) -> tuple[DataFrame, int]:
     """``batch`` with consecutive line ids in the order of receipt, without a shuffle; and the next free id."""
     sizes = dict(batch.groupBy(F.spark_partition_id()).count().collect())

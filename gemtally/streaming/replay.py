@@ -27,7 +27,7 @@ def drain(spark: SparkSession, data_dir: str, tables: Sequence[Table], job: Job,
     Set ``at_once`` for a job that goes over its whole past with every micro-batch.
     """
     run = StreamRun(scratch_folder(spark, "stream"), Until.CAUGHT_UP)
-    job(*(table.stream(spark, data_dir, None if at_once else batch_bytes(spark)) for table in tables), run)
+    job(*_stored_streams(spark, data_dir, tables, None if at_once else batch_bytes(spark)), run)
     return run
 
 
@@ -47,7 +47,7 @@ def replay_into(run: StreamRun, data_dir: str, tables: Sequence[Table], job: Job
         plan.write_text(str(_slice(spark, data_dir, tables, sliced)))
     slices = int(plan.read_text())
     if slices == 1:
-        job(*(table.stream(spark, data_dir) for table in tables), final_run)
+        job(*_stored_streams(spark, data_dir, tables), final_run)
         return
 
     streams = [table.stream(spark, released.uri) for table in tables]
@@ -60,6 +60,14 @@ def replay_into(run: StreamRun, data_dir: str, tables: Sequence[Table], job: Job
     job(*streams, final_run)
 
 
+def _stored_streams(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], limit: int | None = None
+) -> list[DataFrame]:
+    for table in tables:
+        table.require(spark, data_dir)
+    return [table.dealt_out(table.stream(spark, data_dir, limit), data_dir) for table in tables]
+
+
 def _slice(spark: SparkSession, data_dir: str, tables: Sequence[Table], folder: SharedPath) -> int:
     """Cut all tables at the same arrival times into slices of about one micro-batch; return how many."""
     wanted = math.ceil(sum(table.size(spark, data_dir) for table in tables) / batch_bytes(spark))

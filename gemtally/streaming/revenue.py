@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite
-from gemtally.functions.times import HOUR, MINUTE, WEEK, WINDOW_SECONDS, floor_time, period_no, shift_time
+from gemtally.functions.times import HOUR, MINUTE, WINDOW_SECONDS, floor_time, shift_time
 from gemtally.operators.revenue import NEWEST_TIMES_SQL, SALES_SQL, has_pack, sales, summed_sales, window_revenue
 from gemtally.operators.windows import Tumbling
-from gemtally.sinks.merged_table import MergedTable
+from gemtally.sinks.merged_table import MergedTable, week_part
 from gemtally.sources.tables import PURCHASES
 from gemtally.streaming.holding import Step, run_holding
 from gemtally.streaming.replay import drain, replay
@@ -78,7 +78,7 @@ def total_sliding(purchases: DataFrame, run: StreamRun, size_s: float = HOUR, sl
 def hourly_ranking(run: StreamRun) -> MergedTable:
     """Every pack's sales and place per hour. Packs off the podium are kept, since they may yet climb."""
     schema = "hour_start timestamp, place int, gem_pack_id bigint, purchases bigint, revenue double"
-    return MergedTable(run.folder / "ranking", schema, part=period_no("hour_start", WEEK))
+    return MergedTable(run.folder / "ranking", schema, part=week_part("hour_start"))
 
 
 def rank_packs(purchases: DataFrame, run: StreamRun) -> None:

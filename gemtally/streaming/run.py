@@ -5,13 +5,14 @@ Every job takes input streams and a ``StreamRun``. Calling it again with the sam
 
 import logging
 import threading
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # The arrival time of the mark that follows the last row, in epoch microseconds: about the year 100,000.
 END_OF_INPUT_US = 3 * 10**18
+IS_MARK = "_is_mark"
 
 # Used where the session has made no choice of its own. RocksDB keeps large state off the heap, and
 # merging sessions before the shuffle turns a hot user's rows into a few per task.
@@ -39,6 +41,8 @@ _POLL_SECONDS = 0.25
 _STARTING = threading.Lock()
 
 BatchWriter = Callable[[DataFrame, int], None]
+# Takes one stream per input table and then a StreamRun.
+Job = Callable[..., None]
 
 
 class Until(Enum):
@@ -63,6 +67,7 @@ class StreamRun:
     ``console_rows`` how many rows of each batch of each output to print as well
     ``one_batch``    promises that the source takes all waiting input at once, which saves a restart
     ``is_done``      asked a few times a second whether a live run should stop
+    ``when_idle``    told as often, while no input is waiting, for how many seconds that has been so
     ``checkpoint``   the name of the checkpoint within the ``state`` folder
     """
 
@@ -74,6 +79,7 @@ class StreamRun:
     console_rows: int = 0
     one_batch: bool = False
     is_done: Callable[[], bool] | None = None
+    when_idle: Callable[[float], None] | None = None
     checkpoint: str = "checkpoint"
 
     @property
@@ -109,13 +115,15 @@ class StreamRun:
         rows = self.spark.read.format(file_format).load((self.folder / output).uri)
         return rows.where(F.col("batch_id") < (self.finished_batches() if before is None else before)).drop("batch_id")
 
-    def with_end_mark(self, rows: DataFrame, clock: str) -> DataFrame:
-        """``rows``, followed at the end of the input by one row of nulls whose ``clock`` lies after all others.
+    def mark(self, instant_us: int) -> None:
+        """Tell the job that it has been given all rows that arrive before this epoch microsecond."""
+        (self.state / "marks" / f"mark-{uuid.uuid4().hex}").write_text(str(instant_us))
 
-        The mark moves the watermark past every open window, and its own window never closes.
-        """
-        marks = self.spark.readStream.text((self.state / "end-marks" / "mark-*").uri)
-        return rows.unionByName(marks.select(end_of_input().alias(clock)), allowMissingColumns=True)
+    def with_marks(self, rows: DataFrame, arrival: str) -> DataFrame:
+        """``rows`` and the run's marks, which move time on where no row does; ``IS_MARK`` tells them apart."""
+        marks = self.spark.readStream.text((self.state / "marks" / "mark-*").uri)
+        timed = marks.select(F.timestamp_micros(F.col("value").cast("long")).alias(arrival), F.lit(True).alias(IS_MARK))
+        return rows.withColumn(IS_MARK, F.lit(False)).unionByName(timed, allowMissingColumns=True)
 
     def execute(self, stream: DataFrame, write_batch: BatchWriter, cache: bool = False) -> None:
         """Hand each micro-batch of ``stream`` to ``write_batch``, for as long as ``until`` says.
@@ -129,12 +137,13 @@ class StreamRun:
                 write_batch(batch, batch_id)
             own.make_folder(finished / batch_id)
             own.retire(finished / (batch_id - 2))
+            log.info("batch %d is in %s", batch_id, self.folder.uri)
 
         if self.until is not Until.END or not self.one_batch:
             self._follow(self._start(stream, write_and_record))
         if self.until is Until.END:
             # A new mark each time: a run that crashed just after reading one still gets a closing batch.
-            (self.state / "end-marks" / f"mark-{uuid.uuid4().hex}").write_text("end\n")
+            self.mark(END_OF_INPUT_US)
             self._follow(self._start(stream, write_and_record))
 
     def write(self, stream: DataFrame, output: str) -> None:
@@ -161,13 +170,17 @@ class StreamRun:
 
     def _follow(self, query: StreamingQuery) -> None:
         """Wait for ``query``. Spark drops rows behind a watermark without a word, so watch for that."""
-        checked, has_ended = -1, False
+        checked, has_ended, busy_at = -1, False, time.monotonic()
         try:
             while not has_ended:
                 has_ended = query.awaitTermination(_POLL_SECONDS) or (self.is_done is not None and self.is_done())
                 latest = query.lastProgress
                 if latest is not None and latest.stateOperators and (has_ended or latest.batchId > checked):
                     checked = self._check_for_dropped_rows(query, checked)
+                if self.when_idle is not None and _is_idle(query):
+                    self.when_idle(time.monotonic() - busy_at)
+                else:
+                    busy_at = time.monotonic()
         finally:
             query.stop()
 
@@ -181,9 +194,7 @@ class StreamRun:
         return checked
 
 
-# Takes one stream per input table and then a StreamRun.
-Job = Callable[..., None]
-
-
-def end_of_input() -> Column:
-    return F.timestamp_micros(F.lit(END_OF_INPUT_US))
+def _is_idle(query: StreamingQuery) -> bool:
+    """Whether the query's last look at its sources found nothing new."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]

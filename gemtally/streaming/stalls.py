@@ -59,7 +59,7 @@ def report_stalls(lines: DataFrame, run: StreamRun, gap_s: float = WINDOW_SECOND
 
 def feed_stalls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than four seconds within a feed."""
-    arrivals = replace(WIRE_LINES, schema="feed_id bigint, ingest_ts timestamp")
+    arrivals = replace(WIRE_LINES, schema="feed_id bigint, ingest_ts timestamp", line_key=())
     return replay(spark, data_dir, [arrivals], report_stalls).read("stalls")
 
 

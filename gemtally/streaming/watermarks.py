@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.functions.times import DAY, MILLISECOND, micros, shift_time
-from gemtally.streaming.run import StreamRun
+from gemtally.streaming.run import IS_MARK, StreamRun
 
 CLOCK = "_clock"
 # Spark's watermark starts at the epoch and would drop earlier rows, so the clock runs 2,000 years ahead.
@@ -12,13 +12,15 @@ _CLOCK_LEAD_S = 730_485 * DAY
 
 
 def with_clock(rows: DataFrame, arrival: str, run: StreamRun) -> DataFrame:
-    """Add the watermarked column ``CLOCK``, which follows ``arrival`` and runs out when the input ends.
+    """Add the watermarked column ``CLOCK``, which follows ``arrival`` and the marks of the run.
 
-    Filter before calling this: a later filter could remove the mark that ends the input.
+    Filter before calling this: Catalyst would move a later filter ahead of the watermark, where it
+    could remove the marks. The one filter here stays in place because it mentions the clock.
     """
-    clocked = run.with_end_mark(rows.withColumn(CLOCK, shift_time(arrival, _CLOCK_LEAD_S)), CLOCK)
+    clocked = run.with_marks(rows, arrival).withColumn(CLOCK, shift_time(arrival, _CLOCK_LEAD_S))
     # The extra millisecond keeps the newest instant open, since the next batch may have more of it.
-    return clocked.withWatermark(CLOCK, duration(run.delay_s + MILLISECOND))
+    watermarked = clocked.withWatermark(CLOCK, duration(run.delay_s + MILLISECOND))
+    return watermarked.where(F.col(CLOCK) == F.when(~F.col(IS_MARK), F.col(CLOCK))).drop(IS_MARK)
 
 
 def clock_window(size_s: float, slide_s: float | None = None, offset_s: float = 0) -> Column:

@@ -6,6 +6,8 @@ import pytest
 
 from gemtally import catalog, cli
 from gemtally.sources.tables import WIRE_LINES
+from gemtally.streaming.run import StreamRun
+from gemtally.streaming.users import user_totals
 from tests.building import SECOND, ad_line, purchase_line, write_table
 from tests.comparing import tuples
 
@@ -111,6 +113,29 @@ def test_command_writes_its_output(gemtally, awkward_dir, folder, command, writt
     assert (folder / written).exists()
 
 
+def test_a_backfill_takes_whole_hours_by_the_end_of_their_windows(gemtally, tmp_path, folder):
+    arrivals = [3_595, 3_596, 3_600, 7_195, 7_196]
+    write_table(tmp_path, WIRE_LINES, [(at, 1, at * SECOND, purchase_line(1, 7, 1, 0)) for at in arrivals])
+    gemtally(f"backfill --source {tmp_path} --output {folder.uri} --since 1970-01-01T01 --before 1970-01-01T02")
+    written = folder.spark.read.json(f"{folder.uri}/results/hour_folder=*/*.json")
+    assert tuples(written, "end") == [(3_600,), (3_604,), (7_196,)]
+
+
+def test_a_merged_table_can_be_exported(gemtally, awkward_dir, folder):
+    gemtally(f"stream user-totals --source {awkward_dir} --output {folder.uri} --until caught-up")
+    gemtally(f"export --source {folder.uri}/users --output {folder.uri}/copy")
+    assert stored(folder, "copy", "user_id", "revenue") == tuples(user_totals(StreamRun(folder)), "user_id", "revenue")
+
+
+def test_the_last_windows_of_received_lines_are_closed_from_what_has_landed(gemtally, tmp_path, folder):
+    (tmp_path / "sent").mkdir()
+    (tmp_path / "sent" / "lines.txt").write_text(purchase_line(1, 7, 2.5, 0))
+    gemtally(f"--source text:{tmp_path}/sent --output {folder.uri} --until caught-up")
+    assert stored(folder, "totals") == []
+    gemtally(f"--source {folder.uri}/landed --output {folder.uri}")
+    assert stored(folder, "totals", "gem_pack_id", "revenue") == [(7, 2.5)]
+
+
 def test_a_rollup_takes_only_the_chosen_days(gemtally, awkward_dir, folder):
     gemtally(f"rollup --source {awkward_dir} --output {folder.uri} --since 2025-03-04 --before 2025-03-05")
     assert [day.name for day in folder.glob("grain=day/day=*")] == ["day=2025-03-04"]

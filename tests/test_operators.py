@@ -51,13 +51,7 @@ def largest_share(rows):
 
 @pytest.fixture
 def many_tasks(spark):
-    settings = {
-        BLOCK_ROWS.key: 500,
-        "spark.sql.shuffle.partitions": 16,
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, {BLOCK_ROWS.key: 500, "spark.sql.shuffle.partitions": 16}):
         yield
 
 
@@ -89,7 +83,8 @@ def test_split_sequences_equal_plain_windows(spark, as_if_huge, keys):
 def test_a_hot_sequence_is_spread_over_the_tasks(spark, many_tasks):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 999))
     numbered = Sequences.of(rows, ["key"], ["id"]).scan(place=position()).rows
-    assert largest_share(numbered.where(F.col("place") > 0)) < 0.15
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_share(numbered.where(F.col("place") > 0)) < 0.15
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

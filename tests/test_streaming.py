@@ -3,13 +3,14 @@
 import json
 import time
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gemtally.sources.tables import ADS, PURCHASES, WIRE_LINES
-from gemtally.sources.text import text_file_lines
+from gemtally.sources.text import socket_lines, text_file_lines
 from gemtally.sources.wire import VALID_RECORDS_SQL
 from gemtally.streaming.ad_outcomes import decide_ads
 from gemtally.streaming.aggregation import aggregate_lines
@@ -143,6 +144,11 @@ def test_a_line_for_a_closed_window_is_an_error_unless_a_delay_allows_for_it(inb
         job(lines, run)
 
 
+def test_socket_and_file_lines_have_one_shape(spark, tmp_path):
+    # Nothing connects before a query starts. The landing tests below use files in a connection's place.
+    assert socket_lines(spark, "sender.invalid", 9999).dtypes == text_file_lines(spark, str(tmp_path)).dtypes
+
+
 def test_each_new_connection_numbers_its_lines_on_from_the_last(spark, run, tmp_path):
     for connection, text in enumerate(["a\n\nb\n", "c\n"]):
         sent = tmp_path / f"connection-{connection}"
@@ -172,6 +178,20 @@ def test_a_live_job_follows_lines_as_they_land(spark, run, tmp_path):
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize(("job", "output"), [(aggregate_lines, "totals"), (join_line_windows, "joined")])
+def test_a_live_window_closes_by_the_wall_clock_when_nothing_follows(spark, run, tmp_path, job, output):
+    sent, deadline = tmp_path / "sent", time.time() + 120
+    sent.mkdir()
+    (sent / "lines.txt").write_text(purchase_line(1, 7, 2.5, 0))
+
+    def has_fired():
+        return time.time() > deadline or (run.finished_batches() > 0 and not run.read(output).isEmpty())
+
+    live = replace(run, until=Until.STOPPED, interval_s=0.1, is_done=has_fired)
+    run_on_received(text_file_lines(spark, str(sent)), live, partial(job, size_s=1))
+    assert tuples(run.read(output), "gem_pack_id") == [(7,)]
+
+
 def test_a_load_test_keeps_its_rate_and_fires_every_purchase_once(spark, small_dir, run):
     lines = WIRE_LINES.read(spark, small_dir)
     measure_latency(lines, run, rate=lines.count() // 3 + 1, size_s=1)
