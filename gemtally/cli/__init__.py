@@ -1,6 +1,7 @@
 """The command line: ``python -m gemtally [COMMAND] --source ... [--output ...]``."""
 
 import argparse
+import signal
 import sys
 from collections.abc import Sequence
 
@@ -36,10 +37,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _print_catalog()
         return
+    spark = build_session(f"gemtally {args.command}")
+    # Every job survives a crash, so Ctrl-C may simply end the process instead of unwinding through Spark.
+    handler = signal.signal(signal.SIGINT, signal.SIG_DFL)
     try:
-        args.action(build_session(f"gemtally {args.command}"), args)
+        args.action(spark, args)
     except (FileNotFoundError, LateRowsError) as mistake:
         raise SystemExit(str(mistake)) from None
+    finally:
+        signal.signal(signal.SIGINT, handler)
 
 
 def _print_catalog() -> None:

@@ -1,5 +1,6 @@
 """Commands that run a streaming job. The same command with the same output folder resumes it."""
 
+import json
 from argparse import Namespace
 from collections.abc import Sequence
 from functools import partial
@@ -24,6 +25,7 @@ from gemtally.streaming.run import Job, StreamRun, Until
 
 TCP, TEXT = "tcp://", "text:"
 CONSOLE_ROWS = 20
+_FIXED_FOR_A_RUN = ("command", "job", "mode", "replay", "window_seconds", "offset_seconds")
 
 
 def run_mode(spark: SparkSession, args: Namespace) -> None:
@@ -88,7 +90,7 @@ def _run(spark: SparkSession, args: Namespace, job: Job, tables: Sequence[Table]
 
 def _stream_run(spark: SparkSession, args: Namespace) -> StreamRun:
     usual_end = Until.STOPPED if args.source.startswith(TCP) else Until.END
-    return StreamRun(
+    run = StreamRun(
         folder=SharedPath(spark, args.output) if args.output else scratch_folder(spark, "console"),
         until=Until(args.until) if args.until else usual_end,
         delay_s=args.delay_seconds,
@@ -96,6 +98,17 @@ def _stream_run(spark: SparkSession, args: Namespace) -> StreamRun:
         interval_s=args.interval_seconds,
         console_rows=args.console or (0 if args.output else CONSOLE_ROWS),
     )
+    _claim(run, {name: value for name, value in vars(args).items() if name in _FIXED_FOR_A_RUN})
+    return run
+
+
+def _claim(run: StreamRun, settings: dict[str, object]) -> None:
+    """Note which job the folder belongs to. Another would take over its checkpoint and skip or mix up rows."""
+    note = run.state / "job.json"
+    if not note.exists():
+        note.write_text(json.dumps(settings))
+    elif json.loads(note.read_text()) != settings:
+        raise SystemExit(f"{run.folder.uri} belongs to the job {note.read_text()}; choose another --output")
 
 
 def _received_lines(spark: SparkSession, args: Namespace) -> DataFrame | None:

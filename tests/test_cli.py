@@ -136,6 +136,14 @@ def test_the_last_windows_of_received_lines_are_closed_from_what_has_landed(gemt
     assert stored(folder, "totals", "gem_pack_id", "revenue") == [(7, 2.5)]
 
 
+@pytest.mark.parametrize("change", ["--mode join", "--window-seconds 5", "--replay"])
+def test_an_output_folder_serves_one_job_only(gemtally, lines_dir, folder, change):
+    command = f"--mode records --source {lines_dir} --output {folder.uri} --until caught-up"
+    gemtally(command)
+    with pytest.raises(SystemExit, match="belongs to the job"):
+        gemtally(f"{command} {change}")
+
+
 def test_a_rollup_takes_only_the_chosen_days(gemtally, awkward_dir, folder):
     gemtally(f"rollup --source {awkward_dir} --output {folder.uri} --since 2025-03-04 --before 2025-03-05")
     assert [day.name for day in folder.glob("grain=day/day=*")] == ["day=2025-03-04"]
