@@ -23,8 +23,14 @@ class StreamingJob:
     job: Job
     tables: tuple[Table, ...]
 
+    @property
+    def parameters(self) -> dict[str, float]:
+        """The job's own settings, such as a window size in seconds, with their defaults."""
+        listed = inspect.signature(self.job).parameters.values()
+        return {it.name: it.default for it in listed if it.default is not it.empty}
 
-# The jobs that need no options of their own; the others have a command each.
+
+# The jobs of the command 'stream'. Those that decode wire lines have a command each.
 STREAMING_JOBS = {
     "active-buyers": StreamingJob(users.count_active_buyers, (PURCHASES,)),
     "ad-outcomes": StreamingJob(ad_outcomes.decide_ads, (PURCHASES, ADS)),

@@ -1,6 +1,7 @@
 """The command line: ``python -m gemtally [COMMAND] --source ... [--output ...]``."""
 
 import argparse
+import inspect
 import signal
 import sys
 from collections.abc import Sequence
@@ -25,7 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for add_option in options:
             add_option(command)
-    commands.add_parser("list", help="Describe the reports and the jobs of the 'stream' command.")
+    listing = commands.add_parser("list", help="Describe the reports and the jobs of the 'stream' command.")
+    listing.add_argument("name", nargs="?", help="a report or job to describe in full")
     return parser
 
 
@@ -35,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         arguments.insert(0, DEFAULT_COMMAND)
     args = build_parser().parse_args(arguments)
     if args.command == "list":
-        _print_catalog()
+        _print_catalog(args.name)
         return
     spark = build_session(f"gemtally {args.command}")
     # Every job survives a crash, so Ctrl-C may simply end the process instead of unwinding through Spark.
@@ -48,8 +50,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         signal.signal(signal.SIGINT, handler)
 
 
-def _print_catalog() -> None:
-    jobs = {name: entry.job for name, entry in catalog.STREAMING_JOBS.items()}
-    for command, functions in (("report", catalog.queries()), ("stream", jobs)):
-        for name, function in functions.items():
-            print(f"{command} {name:30} {catalog.summary(function)}")
+def _print_catalog(name: str | None) -> None:
+    """One line for each report and job, or all that is known about the one with this ``name``."""
+    queries, jobs = catalog.queries(), catalog.STREAMING_JOBS
+    if name in queries:
+        print(inspect.getdoc(queries[name]))
+    elif name in jobs:
+        print(inspect.getdoc(jobs[name].job), f"Settings: {jobs[name].parameters}", sep="\n\n")
+    elif name:
+        raise SystemExit(f"there is no report or job {name!r}")
+    else:
+        for query_name, query in queries.items():
+            print(f"report {query_name:30} {catalog.summary(query)}")
+        for job_name, entry in jobs.items():
+            print(f"stream {job_name:30} {catalog.summary(entry.job)}")

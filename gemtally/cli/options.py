@@ -20,6 +20,11 @@ def positive(text: str) -> float:
     return float(text)
 
 
+def named_number(text: str) -> tuple[str, float]:
+    name, _, number = text.partition("=")
+    return name, positive(number)
+
+
 TABLES = option("--source", "a folder of Parquet tables", required=True)
 OUTPUT = option("--output", "the folder to write to", required=True)
 WINDOW = option("--window-seconds", "the window size", type=positive, default=WINDOW_SECONDS)

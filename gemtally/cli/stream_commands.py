@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from gemtally.catalog import STREAMING_JOBS
-from gemtally.cli.options import OFFSET, OUTPUT, STRICT, TABLES, WINDOW, option, positive
+from gemtally.cli.options import OFFSET, OUTPUT, STRICT, TABLES, WINDOW, named_number, option, positive
 from gemtally.functions.times import WINDOW_SECONDS
 from gemtally.sources.feeds import DEFAULT_RATE
 from gemtally.sources.tables import WIRE_LINES, Table
@@ -25,7 +25,7 @@ from gemtally.streaming.run import Job, StreamRun, Until
 
 TCP, TEXT = "tcp://", "text:"
 CONSOLE_ROWS = 20
-_FIXED_FOR_A_RUN = ("command", "job", "mode", "replay", "window_seconds", "offset_seconds")
+_FIXED_FOR_A_RUN = ("command", "job", "mode", "replay", "set", "window_seconds", "offset_seconds")
 
 
 def run_mode(spark: SparkSession, args: Namespace) -> None:
@@ -54,8 +54,10 @@ def typed_tables(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the other streaming jobs; 'list' describes them."""
-    chosen = STREAMING_JOBS[args.job]
-    _run(spark, args, chosen.job, chosen.tables)
+    chosen, settings = STREAMING_JOBS[args.job], dict(args.set or [])
+    if not settings.keys() <= chosen.parameters.keys():
+        raise SystemExit(f"the settings of {args.job} are {chosen.parameters}")
+    _run(spark, args, partial(chosen.job, **settings), chosen.tables)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -104,10 +106,10 @@ def _stream_run(spark: SparkSession, args: Namespace) -> StreamRun:
 
 def _claim(run: StreamRun, settings: dict[str, object]) -> None:
     """Note which job the folder belongs to. Another would take over its checkpoint and skip or mix up rows."""
-    note = run.state / "job.json"
+    note, described = run.state / "job.json", json.dumps(settings, sort_keys=True)
     if not note.exists():
-        note.write_text(json.dumps(settings))
-    elif json.loads(note.read_text()) != settings:
+        note.write_text(described)
+    elif json.loads(note.read_text()) != json.loads(described):
         raise SystemExit(f"{run.folder.uri} belongs to the job {note.read_text()}; choose another --output")
 
 
@@ -147,7 +149,12 @@ COMMANDS = {
     "window-join": (window_join, *_RUNNING, WINDOW, STRICT),
     "all-modes": (all_modes, *_RUNNING, WINDOW, STRICT),
     "typed-tables": (typed_tables, *_RUNNING, STRICT, option("--database", "the database that keeps the two names")),
-    "stream": (stream, option("job", "the job's name", choices=list(STREAMING_JOBS)), *_RUNNING),
+    "stream": (
+        stream,
+        option("job", "the job's name", choices=list(STREAMING_JOBS)),
+        option("--set", "change one of the job's settings", type=named_number, action="append", metavar="NAME=NUMBER"),
+        *_RUNNING,
+    ),
     "ingest": (ingest, *_RUNNING),
     "load-test": (
         load_test,

@@ -9,8 +9,9 @@ line is exactly one value, and every value comes back as text in which strings b
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def with_json_numbers(rows: DataFrame, text: str, fields: Sequence[NumberField])
     Most lines list just these keys, in this order, with plain numbers. One regular expression reads
     those in a fraction of the time, and only the others go through the JSON parser.
     """
-    plain, parsed, tokens, values, finite_values = _reading_steps(text, tuple(fields))
+    plain, parsed, tokens, values, finite_values = _reading_steps(rows.sparkSession.sparkContext, text, tuple(fields))
     staged = rows.withColumns(plain).withColumns(parsed).withColumns(tokens).drop(*plain, *parsed)
     return with_computed_once(staged, **values).drop(*tokens).withColumns(finite_values)
 
@@ -91,9 +92,12 @@ def numbers_to_json(fields: Sequence[NumberField]) -> Column:
     return F.to_json(members, {"ignoreNullFields": "false"})
 
 
-@cache
-def _reading_steps(text: str, fields: tuple[NumberField, ...]) -> list[dict[str, Column]]:
-    """The successive projections of ``with_json_numbers``. Building them takes thousands of calls to the JVM."""
+@lru_cache(maxsize=8)
+def _reading_steps(context: SparkContext, text: str, fields: tuple[NumberField, ...]) -> list[dict[str, Column]]:
+    """The successive projections of ``with_json_numbers``.
+
+    Building them takes thousands of calls to the JVM, so they are kept for the ``context`` they live in.
+    """
     line, plain, parsed = F.col(text), F.col("_plain"), F.col("_parsed")
     is_plain = plain != "," * (len(fields) - 1)
     tokens = F.when(is_plain, F.split(plain, ",")).otherwise(parsed["tokens"])

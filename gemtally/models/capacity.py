@@ -33,7 +33,11 @@ def least_squares_fit(rows: DataFrame, target: Column, inputs: Sequence[Column])
 
 
 def latency_capacity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's typical processing latency against a power law of rate and workers fitted over all runs."""
+    """Each run's typical processing latency against a power law of rate and workers fitted over all runs.
+
+    Use the fit to size a cluster. A ``slowdown`` well above 1 marks a run that was slower than its
+    settings explain. The typical latency is the geometric mean.
+    """
     measured = (
         read_results(spark, data_dir)
         .where(F.col("processing_latency") > 0)

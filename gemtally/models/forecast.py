@@ -50,7 +50,11 @@ def forecast_day(purchases: DataFrame, catalogue: DataFrame, first_day: int, tar
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast for the last day in the data, learned from the days before it, beside the actual revenue."""
+    """The forecast for the last day in the data, learned from the days before it, beside the actual revenue.
+
+    Every catalogue pack has a row for each of the 24 hours. Comparing the two columns shows how far to
+    trust tomorrow's forecast.
+    """
     purchases, day = PURCHASES.read(spark, data_dir), period_no("process_time", DAY)
     first_day, last_day = purchases.agg(F.min(day), F.max(day)).first()
     forecast = forecast_day(purchases, GEM_PACKS.read(spark, data_dir), first_day or 0, last_day or 0)

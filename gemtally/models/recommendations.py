@@ -93,7 +93,11 @@ def _pick_by_joins(owned: DataFrame, pull: DataFrame, pack_count: int, places: i
 
 
 def pack_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five new packs for each buyer, learned from all but the last three days."""
+    """Five new packs for each buyer, learned from all but the last three days.
+
+    These are the packs to advertise, best ``place`` first. The last days are held out so that the picks
+    can be checked against what was really bought.
+    """
     purchases, catalogue = PURCHASES.read(spark, data_dir), GEM_PACKS.read(spark, data_dir)
     listed = lookup_join(purchases.where(has_user_and_pack()), catalogue, ["gem_pack_id"], "inner")
     return recommend(with_holdout(listed).where("is_training"), catalogue)

@@ -76,7 +76,11 @@ def _nearest(centres: list[Point]) -> Column:
 
 
 def spender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's purchases, spend and ads, and which of five segments they fall in."""
+    """Each buyer's purchases, spend and ads, and which of five segments they fall in.
+
+    Segments let offers differ between, say, heavy spenders and users who see many ads but rarely buy.
+    Spend counts positive prices only.
+    """
     buyers = (
         read_activity(spark, data_dir)
         .where(F.col("user_id").isNotNull())

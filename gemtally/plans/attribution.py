@@ -50,7 +50,11 @@ def share_credit(purchases: DataFrame, ads: DataFrame, lookback_s: float = DAY)
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with the latest ad that its user saw for its pack in the 24 hours up to it."""
+    """Each purchase with the latest ad that its user saw for its pack in the 24 hours up to it.
+
+    The simplest way to credit ads. It goes by event times, ties go to the greater ad id, and
+    ``candidates`` counts all ads of that day. Purchases without one stay, with nulls.
+    """
     purchases = PURCHASES.read(spark, data_dir).select("purchase_id", *USER_AND_PACK, "purchase_time")
     lead = millis_between("latest.ad_time", "purchase_time").alias("lead_ms")
     return with_leading_ads(purchases, ADS.read(spark, data_dir)).select(
@@ -59,12 +63,20 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue credited to each ad when every purchase is shared among the ads of the day before it."""
+    """The revenue credited to each ad when every purchase is shared among the ads of the day before it.
+
+    Summing prices over the plain join would count a purchase once per ad; these credits add up to the
+    advertised revenue exactly once. Refunds and free packs are left out.
+    """
     return share_credit(PURCHASES.read(spark, data_dir), ADS.read(spark, data_dir))
 
 
 def ad_conversion_by_pack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pack and day: ads, viewers, and the ads followed by a purchase within each horizon."""
+    """Per pack and day: ads, viewers, and the ads followed by a purchase within each horizon.
+
+    Tells which packs' ads work and how fast. It goes by event times, one purchase may convert several
+    ads, and the rate is that within 24 hours.
+    """
     followed = with_next_event(
         ADS.read(spark, data_dir).where(has_user_and_pack()).drop("process_time"),
         PURCHASES.read(spark, data_dir).drop("price", "process_time"),

@@ -52,13 +52,21 @@ def write_user_sample(spark: SparkSession, data_dir: str, sample_dir: str, share
 
 
 def approx_rolling_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of users that each pack's ads reached per day and over seven days."""
+    """The estimated number of users that each pack's ads reached per day and over seven days.
+
+    Distinct counts can't be added across days, but the stored sketches can be united, so longer periods
+    never read the ads again. Estimates are off by about 1%.
+    """
     summaries = store_daily_reach(ADS.read(spark, data_dir), (scratch_folder(spark, "reach") / "daily").uri)
     return rolling_reach(summaries, days=7).withColumnRenamed("reach", "reach_7d")
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with about half a percent or more of all purchases or of all ads."""
+    """The accounts with about half a percent or more of all purchases or of all ads.
+
+    These are shared accounts and bots, and the keys that skew joins. A sketch of fixed size finds them
+    without a count for every user.
+    """
     top = F.call_function("approx_top_k", F.col("user_id"), F.lit(math.ceil(2 / HEAVY_SHARE)), F.lit(_TRACKED_USERS))
     return (
         read_activity(spark, data_dir)
@@ -71,7 +79,11 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pack, the estimated users who saw its ads, who bought it, and who did both; without a join."""
+    """Per pack, the estimated users who saw its ads, who bought it, and who did both; without a join.
+
+    A cheap first look at how well ads are aimed. Estimates are off by about 1% of the pack's whole
+    audience.
+    """
     viewers, buyers = (set_sketch(F.when(kind, F.col("user_id"))) for kind in (is_ad(), is_purchase()))
     sizes = [F.theta_sketch_estimate(it) for it in (viewers, buyers, F.theta_intersection(viewers, buyers))]
     return (
@@ -87,7 +99,11 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_consistent_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rows of a tenth of the users, and count each of those users' rows in what was written."""
+    """Write the rows of a tenth of the users, and count each of those users' rows in what was written.
+
+    Sampling rows would tear purchases from their ads; sampling users keeps every match, so the sample
+    serves for small load tests.
+    """
     sample_dir = scratch_folder(spark, "user-sample").uri
     write_user_sample(spark, data_dir, sample_dir)
     return read_activity(spark, sample_dir).groupBy("user_id").agg(*kind_counts())

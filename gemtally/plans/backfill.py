@@ -52,7 +52,11 @@ def lines_of_hours(lines: DataFrame, window: Tumbling, since: datetime | None, b
 
 
 def aggregation_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the result files for all wire lines and read them back."""
+    """Recompute the result files for all wire lines and read them back.
+
+    Use it after an outage or a correction of stored lines. The latencies are measured from each window's
+    end, not from the clock, so that a rerun writes the same numbers.
+    """
     folder = scratch_folder(spark, "backfill")
     backfill_results(WIRE_LINES.read_for_parsing(spark, data_dir), folder)
     return read_result_files(spark, (folder / "results").uri).select(
@@ -66,7 +70,11 @@ def aggregation_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per pack and 4-second arrival window, with the latencies of firing exactly at its end."""
+    """Revenue per pack and 4-second arrival window, with the latencies of firing exactly at its end.
+
+    No job can do better, so these are the floor against which to read a load test's latencies. Nothing
+    is written.
+    """
     totals = line_revenue(decode_lines(WIRE_LINES.read_for_parsing(spark, data_dir)), Tumbling(time="ingest_ts"))
     return with_latencies(totals, F.col("window_end")).drop("end_s")
 

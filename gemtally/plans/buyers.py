@@ -16,7 +16,11 @@ from gemtally.storage import materialize
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day's first-time buyers: how many buy on each later day, and their spend per head so far."""
+    """For each day's first-time buyers: how many buy on each later day, and their spend per head so far.
+
+    Shows whether new buyers come back. Days go by arrival, and an age on which no member bought has no
+    row.
+    """
     user_days = (
         PURCHASES.read(spark, data_dir)
         .where(F.col("user_id").isNotNull())
@@ -41,7 +45,10 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For two packs with a common buyer: their buyers, and how much more they share than chance would give."""
+    """For two packs with a common buyer: their buyers, and how much more they share than chance would give.
+
+    Use it to choose bundles and ad targets. A ``lift`` of 1 is what independent tastes would give.
+    """
     bought = PURCHASES.read(spark, data_dir).where(has_user_and_pack())
     owned = materialize(bought.select(*USER_AND_PACK).distinct(), "owned-packs")
     users = owned.select("user_id").distinct().count()

@@ -48,12 +48,20 @@ def _with_settings(rows: DataFrame, data_dir: str) -> DataFrame:
 
 
 def feed_budget_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's first lines in arrival order, as many as its budget allows, numbered from 1."""
+    """Each feed's first lines in arrival order, as many as its budget allows, numbered from 1.
+
+    Makes runs of different lengths comparable. Broken and repeated lines use up budget too, and a feed
+    without settings has the default budget.
+    """
     return within_budget(WIRE_LINES.read(spark, data_dir).drop("payload"), FEEDS.read(spark, data_dir))
 
 
 def feed_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each line, the second in which its feed's set rate would send it, and how far it came behind."""
+    """For each line, the second in which its feed's set rate would send it, and how far it came behind.
+
+    A growing ``behind_s`` means that the sender or the network couldn't hold the rate. Seconds count
+    from the feed's first line.
+    """
     lines = WIRE_LINES.read(spark, data_dir).drop("payload")
     numbered = _in_arrival_order(lines).scan(place=position(), began=Running(MIN, "ingest_ts"))
     planned = floor_div(F.col("place") - 1, effective_rate())
@@ -69,7 +77,11 @@ def feed_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_mix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each feed's purchase and ad weights make sense, and whether its traffic follows them."""
+    """Whether each feed's purchase and ad weights make sense, and whether its traffic follows them.
+
+    Catches misconfigured senders before their load test is believed. The status is the first that
+    applies of unlisted, bad_weights, silent, off_mix and ok; only valid lines count.
+    """
     counts = decode_lines(WIRE_LINES.read_for_parsing(spark, data_dir)).groupBy("feed_id").agg(*kind_counts())
     listed = FEEDS.read(spark, data_dir).withColumn("is_listed", F.lit(True))
     p, q = (F.coalesce(weight, F.lit(DEFAULT_WEIGHT)) for weight in ("p_purchase", "p_ad"))
@@ -89,7 +101,11 @@ def feed_mix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and bytes that each feed delivered per window, and their share of its set rate."""
+    """The lines and bytes that each feed delivered per window, and their share of its set rate.
+
+    ``attained`` is 1 when a feed is on target. Every line counts, valid or not, with one byte for its
+    line end.
+    """
     line_bytes = F.coalesce(F.octet_length("payload"), F.lit(0)) + 1
     delivered = (
         WIRE_LINES.read(spark, data_dir)

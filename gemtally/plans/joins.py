@@ -63,23 +63,39 @@ def _if_advertised(value: str) -> Column:
 
 
 def purchase_ad_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase with all ads that its user saw for its pack, whenever that was."""
+    """Every purchase with all ads that its user saw for its pack, whenever that was.
+
+    The stored-history form of the join job. A purchase without an ad, or with a null user or pack, keeps
+    one row with null ad columns.
+    """
     return join_ads(PURCHASES.read(spark, data_dir), ADS.read(spark, data_dir))
 
 
 def sql_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase with the ads of its user, pack and 4-second arrival window, asked for in SQL."""
+    """Every purchase with the ads of its user, pack and 4-second arrival window, asked for in SQL.
+
+    A template for analysts' own queries through ``run_sql``. A purchase without an ad in its window
+    keeps one row with null ad columns.
+    """
     return run_sql(spark, data_dir, SAME_WINDOW_JOIN)
 
 
 def join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and deletes that the unwindowed join emits as the stored rows arrive."""
+    """The inserts and deletes that the unwindowed join emits as the stored rows arrive.
+
+    A downstream copy that applies them in the order of ``changed_at`` equals the join at every moment.
+    ``+I`` inserts a row, and ``-D`` takes back an unmatched purchase when its first ad arrives.
+    """
     changes = join_changes(PURCHASES.read(spark, data_dir), ADS.read(spark, data_dir))
     return changes.select("change_kind", "purchase_id", "ad_id", *USER_AND_PACK, "changed_at")
 
 
 def join_coverage_by_pack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pack: the purchases that the unwindowed and the same-window join match, and the rows of each."""
+    """Per pack: the purchases that the unwindowed and the same-window join match, and the rows of each.
+
+    Shows what switching to the cheaper windowed join would give up. It works from counts per key, so
+    neither join is run.
+    """
     per_window = (
         read_activity(spark, data_dir)
         .where(has_user_and_pack() | (is_purchase() & has_pack()))
@@ -108,7 +124,11 @@ def join_coverage_by_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred user and pack pairs with the most rows in the unwindowed join, and their share of it."""
+    """The hundred user and pack pairs with the most rows in the unwindowed join, and their share of it.
+
+    Run it before the join to see whether a few accounts will make up most of its output. It multiplies
+    counts, so no pair is formed.
+    """
     keys = (
         read_activity(spark, data_dir)
         .where(has_user_and_pack())

@@ -47,7 +47,11 @@ def journey_steps(rows: DataFrame) -> DataFrame:
 
 
 def ad_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that an ad journey ends in a purchase, and what is left of it without each pack's ads."""
+    """The chance that an ad journey ends in a purchase, and what is left of it without each pack's ads.
+
+    A journey is a user's ads on one day up to the first purchase. The further ``rate_without`` lies
+    below ``base_rate``, the more a pack's ads are worth.
+    """
     steps = materialize(journey_steps(read_activity(spark, data_dir)), "journey-steps")
     counts = materialize(steps.groupBy("source", "target").agg(F.count("*").alias("steps")), "step-counts")
     entered = counts.where(F.col("target") != BUY).select(F.col("target").alias("source"), "steps")
@@ -70,7 +74,10 @@ def ad_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packs ranked by PageRank over buyers' moves from one pack to a different one."""
+    """Packs ranked by PageRank over buyers' moves from one pack to a different one.
+
+    A high ``score`` marks the packs that buyers drift towards. Scores add up to 1.
+    """
     bought = PURCHASES.read(spark, data_dir).where(has_user_and_pack())
     in_order = Sequences.of(bought, ["user_id"], ["purchase_time", "purchase_id"]).scan(before=Previous("gem_pack_id"))
     counted = in_order.rows.groupBy("before", "gem_pack_id").count()

@@ -54,7 +54,11 @@ def spike_episodes(results: DataFrame, above_s: float) -> DataFrame:
 
 
 def run_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minimum, mean, exact percentiles and maximum of both latencies for every run."""
+    """Minimum, mean, exact percentiles and maximum of both latencies for every run.
+
+    The summary of a load test, with one row each for the metrics event and processing. A percentile is
+    the smallest latency with at least that share of results at or below it.
+    """
     metrics = (record(metric=metric, latency=F.col(f"{metric}_latency")) for metric in ("event", "processing"))
     results = _stored_results(spark, data_dir, "event_latency", "processing_latency")
     latencies = results.select("run_id", "line_no", F.inline(F.array(*metrics)))
@@ -72,7 +76,11 @@ def run_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latency_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both latencies through each run in 20-second steps, and the pack that lags most in each step."""
+    """Both latencies through each run in 20-second steps, and the pack that lags most in each step.
+
+    Tells warm-up from overload. Steps count from the run's first result, and the slowest pack goes by
+    processing latency.
+    """
     results = _stored_results(spark, data_dir, "gem_pack_id", "end_s", "event_latency", "processing_latency")
     starts = results.groupBy("run_id").agg(F.min("end_s").alias("start_s"))
     slowest = F.min(F.struct(-F.col("processing_latency"), "gem_pack_id"))["gem_pack_id"]
@@ -90,7 +98,11 @@ def run_latency_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sustainable_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per build and cluster size: the highest tested rate, below any that failed, with steady latency."""
+    """Per build and cluster size: the highest tested rate, below any that failed, with steady latency.
+
+    The capacity figure of a build. A run is steady if its event-time latency rose by at most
+    a twentieth of a second per second; runs that are too short or lack a setting aren't judged.
+    """
     judged = (
         read_results(spark, data_dir)
         .groupBy("run_id")
@@ -117,13 +129,21 @@ def sustainable_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a pack's results lagged by more than one window, and whether they ended."""
+    """The stretches in which a pack's results lagged by more than one window, and whether they ended.
+
+    An episode that never ``recovered`` means overload; short ones point to pauses such as garbage
+    collection.
+    """
     results = _stored_results(spark, data_dir, "file_name", "gem_pack_id", "end_s", "event_latency")
     return spike_episodes(results, above_s=WINDOW_SECONDS)
 
 
 def build_latency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each build's 95th percentile of event-time latency against the build before it under the same load."""
+    """Each build's 95th percentile of event-time latency against the build before it under the same load.
+
+    A build has ``regressed`` if it is more than a fifth slower than the last one tested with the same
+    workers and rate. Runs with equal settings are pooled.
+    """
     results = _stored_results(spark, data_dir, "event_latency")
     pooled = lookup_join(results, _described_runs(spark, data_dir), ["run_id"], "inner")
     builds = Window.partitionBy("workers", "target_rate").orderBy("build_no")

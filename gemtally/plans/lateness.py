@@ -27,7 +27,11 @@ def with_watermark(rows: DataFrame, keys: Sequence[str], id_column: str, event_t
 
 
 def time_domain_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows in which revenue by event time and by arrival differ because purchases moved."""
+    """The windows in which revenue by event time and by arrival differ because purchases moved.
+
+    Explains why the live figures disagree with reports by event time. ``moved_out`` were made in the
+    window but arrived in another, ``moved_in`` the reverse.
+    """
     made, arrived = Tumbling(time="purchase_time").start, Tumbling(time="process_time").start
     both = F.array(record(window_start=made, by_arrival=False), record(window_start=arrived, by_arrival=True))
     by_arrival, has_moved = F.col("by_arrival"), F.col("has_moved")
@@ -47,7 +51,11 @@ def time_domain_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_purchase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases that event-time windows would lose under a watermark without any delay."""
+    """The purchases that event-time windows would lose under a watermark without any delay.
+
+    A purchase is listed if, when it arrived, some earlier arrival already had an event time at or past
+    the end of its window. ``overdue_ms`` is the delay that it missed by.
+    """
     watched = with_watermark(PURCHASES.read(spark, data_dir), [], "purchase_id", "purchase_time")
     overdue = millis_between("window_end", "watermark_ts").alias("overdue_ms")
     return watched.where(F.col("window_end") <= F.col("watermark_ts")).select(
@@ -56,7 +64,10 @@ def late_purchase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of purchases and of ads that each of the ``CANDIDATE_DELAYS_S`` would still lose."""
+    """The share of purchases and of ads that each of the ``CANDIDATE_DELAYS_S`` would still lose.
+
+    Choose a watermark's delay from it. Each kind is taken as one sequence in the order of arrival.
+    """
 
     def losses(delay_s: int) -> Column:
         is_lost = micros_between("window_end", "watermark_ts") >= micros(delay_s)
@@ -72,7 +83,11 @@ def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per kind and day of arrival: estimated percentiles and the exact maximum of the lag behind the event."""
+    """Per kind and day of arrival: estimated percentiles and the exact maximum of the lag behind the event.
+
+    Tracks the health of the way from device to server. Wrong clocks are not filtered, so lags may be
+    negative or absurd.
+    """
     lag, percents = millis_between("event_time", "process_time"), (50, 95, 99)
     quantiles = F.percentile_approx(lag, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (

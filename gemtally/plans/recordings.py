@@ -126,7 +126,11 @@ def release_schedule(payments: DataFrame, per_second: int) -> DataFrame:
 
 
 def recording_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all recordings, and list every line with its status and, if valid, its typed values."""
+    """Load all recordings, and list every line with its status and, if valid, its typed values.
+
+    The status is ok, or the first fault among no_time_column, bad_user, bad_pack, bad_price and
+    bad_tick. An empty price is allowed and becomes null.
+    """
     folder = scratch_folder(spark, "recordings")
     load_recordings(RECORDING_LINES.read_for_parsing(spark, data_dir), folder)
     valid = payments_table(folder).read().withColumn("status", F.lit(OK))
@@ -134,19 +138,31 @@ def recording_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recording_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid recorded payment as a wire line, four in five of them purchases."""
+    """Every valid recorded payment as a wire line, four in five of them purchases.
+
+    Gives load tests the bursts of real traffic. The draw depends only on the recording and the line
+    number, so every run labels a line the same way.
+    """
     wire = write_replay(RECORDING_LINES.read_for_parsing(spark, data_dir), scratch_folder(spark, "recording-replay"))
     price = F.col("price").alias("recorded_price")
     return wire.select("recording_id", "line_no", "tick", "user_id", "gem_pack_id", price, "kind", "payload")
 
 
 def recording_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load that replaying each recording would offer, second by second."""
+    """The load that replaying each recording would offer, second by second.
+
+    Check it before a replay to see the peaks. Every second from 0 to the last valid tick has a row, with
+    zeros if it is silent.
+    """
     return load_per_tick(read_payments(spark, data_dir))
 
 
 def recording_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each recorded payment is released, and how long it waits, at five per second and recording."""
+    """When each recorded payment is released, and how long it waits, at five per second and recording.
+
+    Shows how much a limit would delay a bursty recording. Payments queue by tick and then line number,
+    and none is dropped.
+    """
     return release_schedule(read_payments(spark, data_dir), per_second=5)
 
 

@@ -28,12 +28,20 @@ def archive_results(lines: DataFrame, folder: SharedPath) -> DataFrame:
 
 
 def result_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all collected result files into one compact typed table and read it back."""
+    """Load all collected result files into one compact typed table and read it back.
+
+    Runs leave many small JSON files that are slow to query. ``max_event_s`` and ``max_ingest_s`` are
+    recovered from each line's end and latencies.
+    """
     return archive_results(RESULT_LINES.read_for_parsing(spark, data_dir), scratch_folder(spark, "result-archive"))
 
 
 def result_window_refold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One total per run, pack and window. A line's window is the one that holds its newest arrival."""
+    """One total per run, pack and window. A line's window is the one that holds its newest arrival.
+
+    Result lines don't name their window and may be partial firings, so they must be folded before they
+    are compared with other figures.
+    """
     window_start = F.floor(F.col("max_ingest_s") / WINDOW_SECONDS) * WINDOW_SECONDS
     return (
         with_newest_times(read_results(spark, data_dir))

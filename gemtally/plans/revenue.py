@@ -110,7 +110,11 @@ def hourly_revenue(folder: SharedPath) -> DataFrame:
 
 
 def price_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with its catalogue price, which also fills a missing price, and how the two compare."""
+    """Each purchase with its catalogue price, which also fills a missing price, and how the two compare.
+
+    Finds discounts and overcharges. The status is unknown_pack, filled (the price was null or not
+    finite), at_list, below_list or above_list.
+    """
     paid, listed = finite("price"), F.col("list_price")
     status = (
         F.when(listed.isNull(), "unknown_pack")
@@ -129,12 +133,20 @@ def price_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sales and buyers by minute, hour and day, and read them back."""
+    """Store sales and buyers by minute, hour and day, and read them back.
+
+    Dashboards read this table instead of the purchases. ``all_packs`` tells the overall rows from those
+    of the null pack. Buyers are exact, and so can't be added up across rows.
+    """
     return store_rollup(PURCHASES.read(spark, data_dir), (scratch_folder(spark, "revenue") / "rollup").uri).drop("day")
 
 
 def revenue_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table after all daily loads, showing how late arrivals corrected each hour."""
+    """The hourly table after all daily loads, showing how late arrivals corrected each hour.
+
+    Hours go by the time of purchase and loads by the day of arrival. Compare ``first_revenue`` with
+    ``revenue`` to see how far off the first published figure was.
+    """
     folder = scratch_folder(spark, "hourly-revenue")
     merge_loads(PURCHASES.read(spark, data_dir), folder)
     return hourly_revenue(folder)
@@ -160,7 +172,11 @@ def revenue_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes in which a pack sold more than ten times its mean over the hour before."""
+    """The minutes in which a pack sold more than ten times its mean over the hour before.
+
+    Finds flash sales and pricing errors. A surge needs at least three purchases, and minutes without any
+    count as zero in the mean.
+    """
     minutes = (
         PURCHASES.read(spark, data_dir)
         .where(has_pack())

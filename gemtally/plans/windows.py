@@ -47,19 +47,31 @@ def buying_profile(purchases: DataFrame, group: list[str]) -> DataFrame:
 
 
 def tumble_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase and ad with its 4-second arrival window."""
+    """Every purchase and ad with its 4-second arrival window.
+
+    The starting point for windowed queries of your own. Nothing is filtered, and a row exactly on a
+    boundary opens the next window.
+    """
     return tumble(read_activity(spark, data_dir).drop("price", "event_time"), Tumbling())
 
 
 def offset_window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per pack in each of the ``REPORT_WINDOWS``."""
+    """Sales per pack in each of the ``REPORT_WINDOWS``.
+
+    For business days and hours that don't begin on the clock's marks; ``window_revenue`` takes any
+    others. The newest times are never earlier than 1970.
+    """
     totals = window_revenue(PURCHASES.read(spark, data_dir), *REPORT_WINDOWS)
     size_s = F.lit([window.size_s for window in REPORT_WINDOWS])[F.col("setting")].cast("long")
     return totals.select(size_s.alias("size_s"), "*").drop("setting")
 
 
 def whole_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``buying_profile`` of each pack and hour."""
+    """The ``buying_profile`` of each pack and hour.
+
+    An example of a calculation that needs all rows of a window, in order; ``per_window`` runs any other.
+    A purchase without a user breaks a streak.
+    """
     purchases = PURCHASES.read(spark, data_dir).where(has_pack())
     return per_window(purchases, ["gem_pack_id"], Tumbling(HOUR), buying_profile)
 

@@ -51,13 +51,21 @@ def load_strictly(lines: DataFrame, folder: SharedPath) -> DataFrame:
 
 
 def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unusable wire lines, each with the first reason that applies."""
+    """The unusable wire lines, each with the first reason that applies.
+
+    Senders can be told what to fix while the jobs run on. In order, the reasons are empty, malformed,
+    not_object, bad_user, bad_pack, bad_time and bad_price.
+    """
     table = scratch_folder(spark, "wire") / "quarantine"
     return quarantine_lines(WIRE_LINES.read_for_parsing(spark, data_dir), table.uri).rejected.drop("ingest_ts")
 
 
 def wire_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: how much of it loads before its first invalid line, and which line that is."""
+    """Per feed: how much of it loads before its first invalid line, and which line that is.
+
+    For consumers who would rather stop than skip. Lines are taken by arrival and then id, and a feed
+    that stops doesn't hold up the others.
+    """
     return load_strictly(WIRE_LINES.read_for_parsing(spark, data_dir), scratch_folder(spark, "strict-load"))
 
 

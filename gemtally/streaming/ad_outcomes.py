@@ -49,7 +49,11 @@ def decide_ads(purchases: DataFrame, ads: DataFrame, run: StreamRun, life_s: flo
 
 
 def ad_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every ad, the first purchase of its user and pack within ten minutes, or that it expired."""
+    """For every ad, the first purchase of its user and pack within ten minutes, or that it expired.
+
+    Gives the ad server quick feedback. Times are those of arrival, both ends of the ten minutes count,
+    and one purchase may convert several ads.
+    """
     return replay(spark, data_dir, [PURCHASES, ADS], decide_ads).read("outcomes")
 
 

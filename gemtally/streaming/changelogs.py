@@ -57,7 +57,11 @@ def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def changelog_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of each join run, rebuilt from its collected change log."""
+    """The result of each join run, rebuilt from its collected change log.
+
+    Repeated changes count once and the order doesn't matter: a delete that overtook its insert still
+    cancels it. ``copies`` tells how often a row stands.
+    """
     return joined_rows(drain(spark, data_dir, [JOIN_CHANGES], merge_changelogs, at_once=True))
 
 

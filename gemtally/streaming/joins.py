@@ -135,24 +135,40 @@ def _join_windows(records: DataFrame, size_s: float) -> DataFrame:
 
 
 def join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase among the wire lines with all ads of its user and pack, once all changes are applied."""
+    """Every purchase among the wire lines with all ads of its user and pack, once all changes are applied.
+
+    Shows which buyers were ever advertised the pack, before or after buying. A purchase without an ad
+    keeps one row with null ad times. Repeated lines give repeated rows.
+    """
     changes = drain(spark, data_dir, [WIRE_LINES], join_lines, at_once=True).read("changes")
     return apply_join_changes(changes).select(*USER_AND_PACK, *JOINED_TIMES)
 
 
 def window_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase among the wire lines with the ads of its user, pack and 4-second arrival window."""
+    """Every purchase among the wire lines with the ads of its user, pack and 4-second arrival window.
+
+    The join to run for good, since it forgets each window once it has closed. A purchase without an ad
+    in its window keeps one row with null ad times.
+    """
     joined = replay(spark, data_dir, [WIRE_LINES], join_line_windows).read("joined")
     return joined.select(*USER_AND_PACK, "window_start", *JOINED_TIMES)
 
 
 def all_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, revenue and joined rows from one reading of the wire lines, counted per window."""
+    """Records, revenue and joined rows from one reading of the wire lines, counted per window.
+
+    Cheaper than running three jobs, and the counts show that the outputs agree. A window with only ads
+    has records but no revenue or joined rows.
+    """
     return count_outputs(replay(spark, data_dir, [WIRE_LINES], serve_all_modes))
 
 
 def typed_window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed purchase and ad streams joined within 4-second arrival windows, pair by pair as they meet."""
+    """The typed purchase and ad streams joined within 4-second arrival windows, pair by pair as they meet.
+
+    For consumers of already typed streams who can't wait for a window to close. A null user or pack
+    matches nothing.
+    """
     return replay(spark, data_dir, [PURCHASES, ADS], join_typed_streams).read("joined")
 
 

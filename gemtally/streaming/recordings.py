@@ -45,7 +45,11 @@ def total_recordings(lines: DataFrame, run: StreamRun, size_s: int = WINDOW_SECO
 
 
 def recording_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per recording, pack and window of four ticks, every valid line being a purchase."""
+    """Sales per recording, pack and window of four ticks, every valid line being a purchase.
+
+    Gives the totals that a replay of the recording ought to produce, without waiting for it.
+    ``window_tick`` is a window's first tick.
+    """
     run = StreamRun(scratch_folder(spark, "recording-revenue"))
     total_recordings(RECORDING_LINES.read_for_parsing(spark, data_dir), run)
     return run.read("totals")

@@ -60,12 +60,20 @@ def typed_records(run: StreamRun) -> DataFrame:
 
 
 def passthrough_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wire line that is JSON, streamed through and decoded as far as its fields allow."""
+    """Every wire line that is JSON, streamed through and decoded as far as its fields allow.
+
+    For seeing what a feed really sends. Arrays, bare values and objects with unusable fields all stay,
+    with nulls where a field has the wrong type; ``json_kind`` tells what each line was.
+    """
     return drain(spark, data_dir, [WIRE_LINES], pass_through).read("records")
 
 
 def typed_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid wire lines, streamed into a purchase table and an ad table and read back by name."""
+    """The valid wire lines, streamed into a purchase table and an ad table and read back by name.
+
+    Later queries can then skip the JSON. Both times are cut to milliseconds, and every line ends up in
+    exactly one of the two tables or the quarantine.
+    """
     return typed_records(drain(spark, data_dir, [WIRE_LINES], split_lines))
 
 

@@ -2,8 +2,8 @@
 
 Stored rows are in no particular order, and a job that has closed a window can't take more rows for
 it. So ``replay`` first slices tables that are too large for one micro-batch by arrival time, and
-hands the slices to the job one after the other; its state then never exceeds one slice. A job to
-which the order doesn't matter is spared that pass by ``drain``.
+hands the slices to the job one after the other; its state then never exceeds one slice. That costs a
+shuffle of the input, which ``drain`` spares the jobs that keep only totals or don't mind the order.
 """
 
 import math
@@ -24,9 +24,10 @@ from gemtally.streaming.run import Job, StreamRun, Until
 def drain(spark: SparkSession, data_dir: str, tables: Sequence[Table], job: Job, at_once: bool = False) -> StreamRun:
     """Stream the files of ``tables`` as they lie through ``job``, into a scratch folder; return the run.
 
-    Set ``at_once`` for a job that goes over its whole past with every micro-batch.
+    ``at_once`` puts all files in one micro-batch. That suits a job that goes over its whole past with
+    every batch, and it lets a job with windows see all rows before it closes any.
     """
-    run = StreamRun(scratch_folder(spark, "stream"), Until.CAUGHT_UP)
+    run = StreamRun(scratch_folder(spark, "stream"), Until.END if at_once else Until.CAUGHT_UP, one_batch=at_once)
     job(*_stored_streams(spark, data_dir, tables, None if at_once else batch_bytes(spark)), run)
     return run
 

@@ -11,7 +11,7 @@ from gemtally.operators.windows import Tumbling
 from gemtally.sinks.merged_table import MergedTable, week_part
 from gemtally.sources.tables import PURCHASES
 from gemtally.streaming.holding import Step, run_holding
-from gemtally.streaming.replay import drain, replay
+from gemtally.streaming.replay import drain
 from gemtally.streaming.run import StreamRun
 from gemtally.streaming.watermarks import clock_window, with_clock, with_window_bounds
 
@@ -106,22 +106,36 @@ def _one_sale() -> list[Column]:
 
 
 def event_time_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time and late sales per pack and 4-second event-time window, waiting one minute for stragglers."""
-    return with_late_sales(replay(spark, data_dir, [PURCHASES], total_by_event_time))
+    """On-time and late sales per pack and 4-second event-time window, waiting one minute for stragglers.
+
+    Books revenue when it was made rather than when it came in. Every purchase with a pack counts once,
+    as on time or as late, however the stream is cut into batches.
+    """
+    return with_late_sales(drain(spark, data_dir, [PURCHASES], total_by_event_time, at_once=True))
 
 
 def partial_fire_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per pack and 4-second arrival window, added up from stored partial firings."""
+    """Sales per pack and 4-second arrival window, added up from stored partial firings.
+
+    Readers get figures with every micro-batch and the job keeps no state. The sums don't depend on when
+    the firings happened.
+    """
     return fold_partials(drain(spark, data_dir, [PURCHASES], fire_partials).read("partials"))
 
 
 def sliding_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pack's sales over the last hour, renewed every quarter hour."""
-    return replay(spark, data_dir, [PURCHASES], total_sliding).read("totals")
+    """Each pack's sales over the last hour, renewed every quarter hour.
+
+    A smoother trend than tumbling hours give. Each purchase counts in four windows, by its arrival.
+    """
+    return drain(spark, data_dir, [PURCHASES], total_sliding, at_once=True).read("totals")
 
 
 def top_packs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five packs with the most revenue in each hour."""
+    """The five packs with the most revenue in each hour.
+
+    Feeds a leaderboard. Revenue is compared in whole cents, and ties go to the lower pack id.
+    """
     return leaderboard(drain(spark, data_dir, [PURCHASES], rank_packs))
 
 

@@ -53,12 +53,21 @@ def alert_on_bursts(purchases: DataFrame, run: StreamRun, count: int = 5, within
 
 
 def purchase_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases that remain when copies sent within an hour of the previous one are removed."""
+    """The purchases that remain when copies sent within an hour of the previous one are removed.
+
+    Clients resend when they miss an answer, which would count revenue twice. The first copy always
+    stays, and so does one that follows more than an hour of silence. A price that isn't finite becomes
+    null.
+    """
     return replay(spark, data_dir, [PURCHASES], drop_resends).read("kept")
 
 
 def purchase_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases with which an account reaches five within a minute."""
+    """The purchases with which an account reaches five within a minute.
+
+    Such bursts point to card testing or a stuck client, so resends count. ``oldest_recent`` is the first
+    arrival of that minute.
+    """
     return replay(spark, data_dir, [PURCHASES], alert_on_bursts).read("alerts")
 
 

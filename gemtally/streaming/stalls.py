@@ -1,18 +1,17 @@
 """Noticing when a feed goes silent, and how large the burst is with which it catches up."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemtally.functions.times import WINDOW_SECONDS, micros, micros_between, millis_between, period_no, shift_time
 from gemtally.operators.joins import lookup_join
-from gemtally.sources.tables import WIRE_LINES
+from gemtally.sources.tables import WIRE_LINES, Table
 from gemtally.streaming.holding import Step, run_holding
-from gemtally.streaming.replay import replay
+from gemtally.streaming.replay import drain
 from gemtally.streaming.run import StreamRun
 
 CATCH_UP_SECONDS = 1
+_ARRIVALS = Table(WIRE_LINES.name, "feed_id bigint, ingest_ts timestamp", arrival="ingest_ts")
 
 
 def find_stalls(arrivals: DataFrame, gap_s: float = WINDOW_SECONDS) -> DataFrame:
@@ -58,9 +57,12 @@ def report_stalls(lines: DataFrame, run: StreamRun, gap_s: float = WINDOW_SECOND
 
 
 def feed_stalls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of more than four seconds within a feed."""
-    arrivals = replace(WIRE_LINES, schema="feed_id bigint, ingest_ts timestamp", line_key=())
-    return replay(spark, data_dir, [arrivals], report_stalls).read("stalls")
+    """Every silence of more than four seconds within a feed.
+
+    Points to network or sender trouble. ``catch_up_lines`` counts the lines in the first second after
+    the silence; the time before a feed's first line and after its last is no stall.
+    """
+    return drain(spark, data_dir, [_ARRIVALS], report_stalls, at_once=True).read("stalls")
 
 
 FEED_STALLS_STREAM_SQL = """

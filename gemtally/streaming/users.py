@@ -84,18 +84,29 @@ def count_active_buyers(purchases: DataFrame, run: StreamRun, size_s: float = HO
 
 
 def user_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's purchases, ad views, spend, first and last arrival, and the latest pack bought."""
+    """Each user's purchases, ad views, spend, first and last arrival, and the latest pack bought.
+
+    A profile table for support and targeting. The latest pack goes by the time of purchase, so a late
+    arrival can't displace a newer one.
+    """
     return user_totals(drain(spark, data_dir, [PURCHASES, ADS], upsert_user_totals, at_once=True))
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's play sessions, which end after more than 30 minutes without an ad or a purchase."""
+    """Each user's play sessions, which end after more than 30 minutes without an ad or a purchase.
+
+    Gives revenue and ad load per visit. Sessions have no greatest length, and those still open at the
+    end of the input are included.
+    """
     return replay(spark, data_dir, [PURCHASES, ADS], sessionize).read("sessions")
 
 
 def approx_active_buyers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's exact number of purchases and estimated number of distinct buyers."""
-    counts = replay(spark, data_dir, [PURCHASES], count_active_buyers).read("buyers")
+    """Each hour's exact number of purchases and estimated number of distinct buyers.
+
+    The estimate is off by about 1% and needs at most 16 KB per open hour, however many users there are.
+    """
+    counts = drain(spark, data_dir, [PURCHASES], count_active_buyers, at_once=True).read("buyers")
     return counts.select(F.col("window_start").alias("hour_start"), "purchases", "buyers_estimate")
 
 

@@ -5,7 +5,7 @@ import shlex
 import pytest
 
 from gemtally import catalog, cli
-from gemtally.sources.tables import WIRE_LINES
+from gemtally.sources.tables import PURCHASES, WIRE_LINES
 from gemtally.streaming.run import StreamRun
 from gemtally.streaming.users import user_totals
 from tests.building import SECOND, ad_line, purchase_line, write_table
@@ -144,6 +144,13 @@ def test_an_output_folder_serves_one_job_only(gemtally, lines_dir, folder, chang
         gemtally(f"{command} {change}")
 
 
+def test_a_streaming_job_takes_settings(gemtally, tmp_path, folder):
+    write_table(tmp_path, PURCHASES, [(number, 1, 1, 1.0, 0, number * SECOND) for number in range(3)])
+    assert "'count': 5" in gemtally("list burst-alerts")
+    gemtally(f"stream burst-alerts --source {tmp_path} --output {folder.uri} --replay --set count=3")
+    assert stored(folder, "alerts", "purchase_id") == [(2,)]
+
+
 def test_a_rollup_takes_only_the_chosen_days(gemtally, awkward_dir, folder):
     gemtally(f"rollup --source {awkward_dir} --output {folder.uri} --since 2025-03-04 --before 2025-03-05")
     assert [day.name for day in folder.glob("grain=day/day=*")] == ["day=2025-03-04"]
@@ -165,6 +172,8 @@ def test_every_report_and_job_is_listed_with_a_description(gemtally):
         ("run --source no-such-folder", "there is no no-such-folder/wire_lines.parquet"),
         ("run --source tcp://host", "lacks a host or a port"),
         ("ingest --source tables", "ingest reads from"),
+        ("stream sessions --source tables --set pause=5", "the settings of sessions are {'gap_s': 1800}"),
+        ("list nothing", "no report or job"),
     ],
 )
 def test_mistakes_are_explained(gemtally, command, complaint):
