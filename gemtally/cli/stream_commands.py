@@ -70,8 +70,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def load_test(spark: SparkSession, args: Namespace) -> None:
     """Offer stored lines at a set rate and measure the real latency of each firing."""
-    run = StreamRun(SharedPath(spark, args.output))
-    measure_latency(WIRE_LINES.read(spark, args.source), run, args.rate, args.window_seconds, args.budget)
+    run, rate = StreamRun(SharedPath(spark, args.output)), None if args.recorded_pace else args.rate
+    measure_latency(WIRE_LINES.read(spark, args.source), run, rate, args.window_seconds, args.budget)
 
 
 def _run(spark: SparkSession, args: Namespace, job: Job, tables: Sequence[Table] = (WIRE_LINES,)) -> StreamRun:
@@ -161,6 +161,7 @@ COMMANDS = {
         TABLES,
         OUTPUT,
         option("--rate", "lines per second", type=int, default=DEFAULT_RATE),
+        option("--recorded-pace", "keep the gaps between the lines' arrivals instead", action="store_true"),
         option("--budget", "stop after so many lines instead of offering all", type=int),
         option("--window-seconds", "the window size", type=int, default=WINDOW_SECONDS),
     ),

@@ -23,7 +23,7 @@ BROADCAST_ROWS = Limit("spark.gemtally.broadcastRows", 500_000)
 # With more packs or states than this, joins take the place of a pack-by-pack matrix.
 MATRIX_STATES = Limit("spark.gemtally.matrixStates", 1_000)
 # Stored bytes per core that one micro-batch takes when a job works off stored input.
-BATCH_BYTES_PER_CORE = Limit("spark.gemtally.batchBytesPerCore", 64 * 1024 * 1024)
+BATCH_BYTES_PER_CORE = Limit("spark.gemtally.batchBytesPerCore", 256 * 1024 * 1024)
 
 
 def cores(spark: SparkSession) -> int:

@@ -20,7 +20,7 @@ from gemtally.streaming.live_latency import measure_latency
 from gemtally.streaming.records import pass_through, split_lines
 from gemtally.streaming.revenue import fire_partials
 from gemtally.streaming.run import LateRowsError, StreamRun, Until
-from tests.building import MINUTE, SECOND, ad_line, purchase_line, write_table
+from tests.building import MINUTE, SECOND, ad_line, frame, purchase_line, write_table
 from tests.comparing import fetch, tuples
 
 
@@ -202,3 +202,12 @@ def test_a_load_test_keeps_its_rate_and_fires_every_purchase_once(spark, small_d
     assert firings.where("end_s < cast(window_end AS double) OR processing_latency <= 0").isEmpty()
     with pytest.raises(ValueError, match="can't be resumed"):
         measure_latency(lines, run)
+
+
+def test_a_load_test_can_keep_the_recorded_pace_up_to_a_budget(spark, run):
+    recorded = [(number, 1, at * SECOND, purchase_line(1, 7, 1, at - 9)) for number, at in enumerate([50, 50, 52, 900])]
+    measure_latency(frame(spark, WIRE_LINES.schema, recorded), run, rate=None, size_s=1, budget=3)
+    burst, straggler = run.read("firings").orderBy("window_start").collect()
+    assert (burst.revenue, straggler.revenue) == (2, 1)
+    assert (straggler.window_start - burst.window_start).total_seconds() == 2
+    assert burst.event_latency - burst.processing_latency == pytest.approx(9, abs=1e-3)
