@@ -38,7 +38,7 @@ def expected_visits(steps: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _solve_as_matrix(steps: DataFrame, starts: DataFrame, states: pd.Index) -> DataFrame:
-    """Solve one linear system per scenario, each in a task."""
+    """Solve one linear system per scenario, each in a task. ``MATRIX_STATES`` bounds the matrix."""
     listed = steps.toArrow().to_pandas()
     inflow = np.zeros((len(states), len(states)))
     inflow[states.get_indexer(listed["target"]), states.get_indexer(listed["source"])] = listed["chance"]

@@ -50,6 +50,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
+    """Finish a graph that has been counted and has at most ``BLOCK_ROWS`` edges."""
+
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy(np.int64) for batch in batches)])
         nodes, places = np.unique(pairs, return_inverse=True)

@@ -80,7 +80,7 @@ def salted(
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """For each hot key, the grid shape that copies the fewest rows; None if no key is hot."""
+    """For each hot key, the grid shape that copies the fewest rows; ``hot_keys`` bounds their number."""
     fraction = min(1.0, _SAMPLES_PER_BLOCK / BLOCK_ROWS.get(left.sparkSession))
 
     def sampled(side: DataFrame, is_left: bool) -> DataFrame:

@@ -21,6 +21,7 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows whether new buyers come back. Days go by arrival, and an age on which no member bought has no
     row.
     """
+    # Reducing to days first leaves even the busiest account one row a day for the window.
     user_days = (
         PURCHASES.read(spark, data_dir)
         .where(F.col("user_id").isNotNull())

@@ -183,6 +183,7 @@ def purchase_surges(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("gem_pack_id", floor_time("process_time", MINUTE).alias("minute_start"))
         .agg(*sales(), F.count_distinct("user_id").alias("buyers"))
     )
+    # One row per minute, however much the pack sells.
     history = Window.partitionBy("gem_pack_id").orderBy(period_no("minute_start", MINUTE))
     prior = F.coalesce(F.sum("purchases").over(history.rangeBetween(-SURGE_HISTORY_MINUTES, -1)), F.lit(0))
     is_far_above = F.col("purchases") * SURGE_HISTORY_MINUTES > F.col("prior_purchases") * SURGE_FACTOR

@@ -24,6 +24,8 @@ BROADCAST_ROWS = Limit("spark.gemtally.broadcastRows", 500_000)
 MATRIX_STATES = Limit("spark.gemtally.matrixStates", 1_000)
 # Stored bytes per core that one micro-batch takes when a job works off stored input.
 BATCH_BYTES_PER_CORE = Limit("spark.gemtally.batchBytesPerCore", 256 * 1024 * 1024)
+# A job that never forgets merges the files of its past after so many micro-batches.
+COMPACT_BATCHES = Limit("spark.gemtally.compactBatches", 30)
 
 
 def cores(spark: SparkSession) -> int:

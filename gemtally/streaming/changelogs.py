@@ -8,6 +8,7 @@ from gemtally.sinks.merged_table import MergedTable, week_part
 from gemtally.sources.activity import USER_AND_PACK
 from gemtally.sources.tables import JOIN_CHANGES
 from gemtally.storage import cached
+from gemtally.streaming.past import Past
 from gemtally.streaming.replay import drain
 from gemtally.streaming.run import StreamRun
 
@@ -21,13 +22,13 @@ def merge_changelogs(changes: DataFrame, run: StreamRun) -> None:
     A change may be delivered again at any later time, so the numbers seen can never be forgotten.
     They are kept in the table ``seen`` rather than in a state store that would grow without end.
     """
-    table = _balances(run)
+    table, seen = _balances(run), Past(run, "seen", order=["process_time", *CHANGE_KEY])
 
     def fold(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*JOINED_ROW).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        unseen = _unseen(batch, run.read("seen", before=batch_id)) if batch_id else batch.distinct()
+        unseen = _unseen(batch, seen.before(batch_id)) if batch_id else batch.distinct()
         with cached(unseen):
             run.append("seen", unseen.select(*CHANGE_KEY, "process_time"), batch_id)
             run.append("quarantine", unseen.where(change_sign().isNull()), batch_id)

@@ -29,6 +29,7 @@ from gemtally.sources.wire import (
     typed_purchases,
 )
 from gemtally.streaming.holding import Step, run_holding
+from gemtally.streaming.past import Past
 from gemtally.streaming.records import store_typed
 from gemtally.streaming.replay import drain, replay
 from gemtally.streaming.run import StreamRun
@@ -46,14 +47,15 @@ def join_lines(lines: DataFrame, run: StreamRun, strict: bool = False, show_sche
     if show_schemas:
         typed_purchases(decoded).printSchema()
         typed_ads(decoded).printSchema()
+    pasts = [Past(run, f"{kind}s", order=[*USER_AND_PACK, f"{kind}_id"]) for kind in (PURCHASE, AD)]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         purchases, ads = typed_purchases(batch), typed_ads(batch)
         if batch_id == 0:
             changes = as_changes(join_ads(purchases, ads), INSERT)
         else:
-            past = (narrowed_to(run.read(it, before=batch_id), batch, USER_AND_PACK) for it in ("purchases", "ads"))
-            changes = join_delta(*past, purchases, ads)
+            old_purchases, old_ads = (narrowed_to(past.before(batch_id), batch, USER_AND_PACK) for past in pasts)
+            changes = join_delta(old_purchases, old_ads, purchases, ads)
         store_typed(batch, batch_id, run)
         run.append("changes", changes, batch_id)
 

@@ -84,6 +84,7 @@ def hourly_ranking(run: StreamRun) -> MergedTable:
 def rank_packs(purchases: DataFrame, run: StreamRun) -> None:
     """Keep ``hourly_ranking`` current, in whatever order purchases come."""
     table = hourly_ranking(run)
+    # Ranks totals, of which an hour has one per pack.
     by_revenue = Window.partitionBy("hour_start").orderBy(F.round("revenue", 2).desc(), "gem_pack_id")
 
     def fold(rows: DataFrame) -> DataFrame:

@@ -110,10 +110,10 @@ class StreamRun:
         """How many micro-batches have reached all of the job's outputs."""
         return max((int(mark.name) + 1 for mark in (self.state / "finished").glob("*")), default=0)
 
-    def read(self, output: str, file_format: str = "parquet", before: int | None = None) -> DataFrame:
-        """An output's batches numbered below ``before``; by default those that all outputs have."""
+    def read(self, output: str, file_format: str = "parquet") -> DataFrame:
+        """An output as far as all outputs have got, so that they agree even after a crash between two writes."""
         rows = self.spark.read.format(file_format).load((self.folder / output).uri)
-        return rows.where(F.col("batch_id") < (self.finished_batches() if before is None else before)).drop("batch_id")
+        return rows.where(F.col("batch_id") < self.finished_batches()).drop("batch_id")
 
     def mark(self, instant_us: int) -> None:
         """Tell the job that it has been given all rows that arrive before this epoch microsecond."""

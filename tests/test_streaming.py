@@ -9,6 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from gemtally.operators.purchase_ads import apply_join_changes
+from gemtally.session import session_settings
+from gemtally.settings import COMPACT_BATCHES
 from gemtally.sources.tables import ADS, PURCHASES, WIRE_LINES
 from gemtally.sources.text import socket_lines, text_file_lines
 from gemtally.sources.wire import VALID_RECORDS_SQL
@@ -87,6 +90,16 @@ def test_the_join_retracts_an_unmatched_purchase_at_its_first_ad_only(inbox, run
     assert tuples(changes, "batch_id", "change_kind", "ad_id") == expected
 
 
+def test_the_join_still_finds_a_past_that_has_been_compacted(spark, inbox, run):
+    for payload in (purchase_line(1, 1, 1, 0), ad_line(2, 1, 1), purchase_line(2, 1, 1, 2), "", ad_line(1, 1, 4)):
+        inbox.send((0, payload))
+    with session_settings(spark, {COMPACT_BATCHES.key: 2}):
+        join_lines(WIRE_LINES.stream(spark, inbox.path, batch_bytes=1), run)
+        join_lines(inbox.send((0, purchase_line(1, 1, 1, 5))), run)
+    assert tuples(apply_join_changes(run.read("changes")), "purchase_id", "ad_id") == [(0, 4), (2, 1), (5, 4)]
+    assert [copy.name for copy in (run.state / "past" / "ads").glob("*")] == ["4"]
+
+
 def test_the_window_join_forgets_closed_windows(inbox, run):
     lines = inbox.send((0, purchase_line(1, 1, 1, 0)), (9, ad_line(1, 1, 9)), (10, ad_line(1, 1, 10)))
     join_line_windows(lines, run, size_s=10)
