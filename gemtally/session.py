@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from gemtally.settings import cores, shuffle_partitions
+
 TUNING = {
     # Unlike the default INT96, this type has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,7 +20,11 @@ TUNING = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's tuning; ``settings`` and ``spark-submit`` supply the rest."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    # Spark's default of 200 would leave most of a large cluster idle.
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None and 2 * cores(spark) > shuffle_partitions(spark):
+        spark.conf.set("spark.sql.shuffle.partitions", 2 * cores(spark))
+    return spark
 
 
 @contextmanager

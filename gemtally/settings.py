@@ -29,7 +29,10 @@ COMPACT_BATCHES = Limit("spark.gemtally.compactBatches", 30)
 
 
 def cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    """The cores to plan for. Under dynamic allocation few may be there yet, so a shuffle's width stands in."""
+    present = spark.sparkContext.defaultParallelism
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(present, shuffle_partitions(spark)) if can_grow else present
 
 
 def batch_bytes(spark: SparkSession) -> int:

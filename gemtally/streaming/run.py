@@ -123,7 +123,9 @@ class StreamRun:
         """``rows`` and the run's marks, which move time on where no row does; ``IS_MARK`` tells them apart."""
         marks = self.spark.readStream.text((self.state / "marks" / "mark-*").uri)
         timed = marks.select(F.timestamp_micros(F.col("value").cast("long")).alias(arrival), F.lit(True).alias(IS_MARK))
-        return rows.withColumn(IS_MARK, F.lit(False)).unionByName(timed, allowMissingColumns=True)
+        # Spark looks for new input in plan order. With the marks first, none overtakes a row written before it.
+        both = timed.unionByName(rows.withColumn(IS_MARK, F.lit(False)), allowMissingColumns=True)
+        return both.select(*rows.columns, IS_MARK)
 
     def execute(self, stream: DataFrame, write_batch: BatchWriter, cache: bool = False) -> None:
         """Hand each micro-batch of ``stream`` to ``write_batch``, for as long as ``until`` says.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gemtally.functions.times import start_of_day
 from gemtally.plans import audiences, backfill, recordings, results, revenue, wire_quality
 from gemtally.session import session_settings
+from gemtally.settings import cores
 from gemtally.sinks.merged_table import MergedTable
 from gemtally.sources.recordings import PAYMENTS_SQL
 from gemtally.sources.tables import ADS, PURCHASES, RECORDING_LINES, RESULT_LINES, WIRE_LINES
@@ -200,3 +201,10 @@ def test_a_cluster_must_name_its_shared_folder(spark):
         pytest.raises(RuntimeError, match="spark.checkpoint.dir"),
     ):
         shared_root(spark)
+
+
+def test_a_cluster_that_can_grow_is_not_sized_by_its_first_executors(spark):
+    settings = {"spark.dynamicAllocation.enabled": "true", "spark.sql.shuffle.partitions": "800"}
+    assert cores(spark) == spark.sparkContext.defaultParallelism
+    with patch.object(spark.conf, "get", settings.get):
+        assert cores(spark) == 800
