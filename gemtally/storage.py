@@ -5,9 +5,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gemtally.session import session_settings
+
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -35,6 +42,11 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_uri(self) -> str:
+        """The address with its scheme and host, as libraries other than Spark need it."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -58,11 +70,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet, so that it appears whole or not at all."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = draft._file_system.create(draft._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -108,11 +123,15 @@ def shared_root(spark: SparkSession) -> SharedPath:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gemtally-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return SharedPath(spark, root)
 
 
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="gemtally-")).as_uri()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     """Make a new, uniquely named shared folder that lasts until the application ends."""
     folder = shared_root(spark) / f"gemtally-{label}-{uuid.uuid4().hex}"
@@ -137,3 +156,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = (scratch_folder(spark, label) / "rows").uri
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """The intermediate tables of one calculation. They are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self._label = spark, label
+        self._own = OwnFiles()
+        self._folders: dict[DataFrame, SharedPath] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a table of this workspace, and free the shuffle files it took."""
+        folder = scratch_folder(self._spark, self._label)
+        self._own.add(folder)
+        with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+            rows.write.parquet((folder / "rows").uri)
+        table = rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").uri)
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, then remove the ``table`` that they supersede."""
+        successor = self.store(rows)
+        self.release(table)
+        return successor
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._own.retire(self._folders.pop(table))
