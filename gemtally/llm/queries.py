@@ -27,7 +27,12 @@ RECORD_OVERHEAD_BYTES = 8
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

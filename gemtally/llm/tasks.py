@@ -1,24 +1,18 @@
 """Running this package's Python inside Spark tasks, on Arrow data and in pieces of bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gemtally.functions.columns import ColumnOrName, as_column
-from gemtally.storage import scratch_folder
+from gemtally.shipping import ship_library
 
 # A task works on about so many bytes of text at a time; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
@@ -39,7 +33,7 @@ def clean_text(text: ColumnOrName) -> Column:
 
 def map_chunks(values: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """One result per value, computed chunk by chunk. The row's other columns stay in the JVM."""
-    _ship_library(SparkSession.active().sparkContext)
+    ship_library(SparkSession.active())
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -50,7 +44,7 @@ def map_chunks(values: Column, compute: Callable[[pa.Array], pa.Array], result_t
 
 def map_records(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """Stream each partition through ``convert``, for work that writes or reads files record by record."""
-    _ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -71,21 +65,3 @@ def map_records(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[di
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return rows.mapInArrow(in_batches, schema)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Send the library to the executors once, so that it need not be installed there.
-
-    A library that was imported from an archive came through ``--py-files`` and is there already.
-    """
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    shipped = scratch_folder(SparkSession.active(), "library") / f"{package.name}-{uuid.uuid4().hex}.zip"
-    shipped.write_bytes(content.getvalue())
-    context.addPyFile(shipped.full_uri)

@@ -23,7 +23,7 @@ TOXIC_SCORE = 0.3
 
 _VERDICT = "score double, expected_words double, spans array<struct<start bigint, end bigint, probability double>>"
 # The shares of a document's second highest and highest marginal in its score.
-_SCORE_SHARES = np.array([2 / 3, 1 / 3])
+_SCORE_SHARES = np.array([0.75, 0.25])
 # So many of a toxic document's words are taken to explain its label.
 _TELLING_WORDS = 2
 # A toxic feature is taken to be so many times more frequent in toxic documents than in clean ones.
@@ -77,11 +77,13 @@ def with_toxicity(
 ) -> DataFrame:
     """Add ``score``, ``predicted``, ``expected_words`` and ``spans``, in place of columns with those names.
 
-    ``score`` is a weighted mean of the text's two highest marginals: one certain word gives a third, two give 1,
-    and length alone adds nothing. ``predicted`` is 1 from ``least_score`` on, and ``expected_words`` sums all
-    marginals. ``spans`` are the runs of words that are more likely toxic than not, as half-open offsets in code
-    points. Null and wordless texts score 0. Only the text counts, so repeated rows are judged alike, and an
-    empty table gives an empty result.
+    ``score`` is a weighted mean of the text's two highest marginals: one certain word gives 0.25, two give 1,
+    and length alone adds nothing. ``predicted`` is 1 from ``least_score`` on; lower that to let a single word
+    decide. ``expected_words`` sums all marginals. ``spans`` are the runs of words that are more likely toxic
+    than not, as half-open offsets in code points.
+
+    Null and wordless texts score 0. Only the text counts, so repeated rows are judged alike, and an empty
+    table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
     verdict = map_chunks(clean_text(text_column), lambda texts: judge_texts(texts, shared.value), _VERDICT)
@@ -126,7 +128,8 @@ class WordEvidence:
         self._is_cue = np.zeros(_COUNTERS, bool)
         for words, is_toxic in labelled():
             counters = _counters(words)
-            evidence = self._unopposed(self._evidence(counters))
+            # A shorter prefix covers more innocent words, so it has to explain clearly more to be preferred.
+            evidence = self._unopposed(self._evidence(counters)) - np.arange(len(counters))[:, None]
             best, strength = evidence.argmax(0), evidence.max(0)
             for text in np.flatnonzero(is_toxic):
                 entries = words.codes[words.bounds[text] : words.bounds[text + 1]]
