@@ -4,10 +4,6 @@ A pack's score is the sum, over the user's packs, of the share of that pack's bu
 weighted by the logarithm of how often the user bought that pack. Ties go to the more popular pack.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +11,13 @@ from gemtally.models.holdout import with_holdout
 from gemtally.operators.cooccurrence import shared_buyers
 from gemtally.operators.joins import lookup_join
 from gemtally.operators.sequences import Sequences, position
-from gemtally.settings import MATRIX_STATES
 from gemtally.sources.activity import USER_AND_PACK, has_user_and_pack
 from gemtally.sources.tables import GEM_PACKS, PURCHASES
 from gemtally.storage import materialize
 
+# Scores are whole billionths, so that their sums and ties don't depend on the order of adding.
+_SCORE_UNITS = 10**9
+
 
 def recommend(purchases: DataFrame, catalogue: DataFrame, places: int = 5) -> DataFrame:
     """Each buyer's best ``places`` unbought packs as user_id, place and gem_pack_id.
@@ -34,11 +32,7 @@ def recommend(purchases: DataFrame, catalogue: DataFrame, places: int = 5) -> Da
     owned = numbered.select("user_id", F.col("number").alias("gem_pack_id"), "weight")
     shared = lookup_join(shared_buyers(owned), packs.select(F.col("number").alias("pack_a"), "buyers"), ["pack_a"])
     pull = shared.select("pack_a", "pack_b", (F.col("buyers_both") / F.col("buyers")).alias("pull"))
-    pack_count = packs.count()
-    if pack_count <= MATRIX_STATES.get(purchases.sparkSession):
-        picks = _pick_by_matrix(owned, pull, pack_count, places)
-    else:
-        picks = _pick_by_joins(owned, materialize(pull, "pack-pull"), pack_count, places)
+    picks = _pick(owned, materialize(pull, "pack-pull"), packs.count(), places)
     return lookup_join(picks, packs, ["number"]).select("user_id", "place", "gem_pack_id")
 
 
@@ -50,37 +44,16 @@ def _by_popularity(bought: DataFrame, catalogue: DataFrame) -> DataFrame:
     return ranked.rows.select("gem_pack_id", "buyers", (F.col("rank") - 1).alias("number"))
 
 
-def _pick_by_matrix(owned: DataFrame, pull: DataFrame, pack_count: int, places: int) -> DataFrame:
-    """For a small catalogue, which also bounds each basket: one matrix product per batch of users."""
-    listed, matrix = pull.toArrow().to_pandas(), np.zeros((pack_count, pack_count))
-    matrix[listed["pack_a"], listed["pack_b"]] = listed["pull"]
-
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for users in batches:
-            weights = np.zeros((len(users), pack_count))
-            rows = np.repeat(np.arange(len(users)), users["packs"].map(len))
-            weights[rows, np.concatenate(users["packs"].to_list())] = np.concatenate(users["weights"].to_list())
-            scores = np.where(weights > 0, -1, weights @ matrix)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            row, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            user_ids = users["user_id"].to_numpy()[row]
-            yield pd.DataFrame({"user_id": user_ids, "place": place + 1, "number": best[row, place]})
-
-    baskets = owned.groupBy("user_id").agg(F.collect_list(F.struct("gem_pack_id", "weight")).alias("basket"))
-    arrays = baskets.select("user_id", "basket.gem_pack_id", "basket.weight").toDF("user_id", "packs", "weights")
-    return arrays.mapInPandas(pick, "user_id bigint, place int, number bigint")
-
-
-def _pick_by_joins(owned: DataFrame, pull: DataFrame, pack_count: int, places: int) -> DataFrame:
-    """For any catalogue. A pack without a score can only be picked if it is among the most popular."""
+def _pick(owned: DataFrame, pull: DataFrame, pack_count: int, places: int) -> DataFrame:
+    """A pack without a score can only be picked if it is among the most popular."""
     pulled = lookup_join(owned.withColumnRenamed("gem_pack_id", "pack_a"), pull, ["pack_a"], "inner").select(
         "user_id",
         F.col("pack_b").alias("number"),
-        (F.col("weight") * F.col("pull")).alias("score"),
+        F.round(F.col("weight") * F.col("pull") * _SCORE_UNITS).cast("long").alias("score"),
         (F.col("pack_a") == F.col("pack_b")).alias("is_owned"),
     )
     enough = F.sequence(F.lit(0).cast("long"), F.least(F.col("count") + places, F.lit(pack_count)) - 1)
-    popular = owned.groupBy("user_id").count().select("user_id", F.explode(enough), F.lit(0.0), F.lit(False))
+    popular = owned.groupBy("user_id").count().select("user_id", F.explode(enough), F.lit(0), F.lit(False))
     return (
         pulled.union(popular)
         .groupBy("user_id", "number")

@@ -1,16 +1,15 @@
 """Random walks over a Markov chain, the common core of PageRank and of removal effects."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gemtally.operators.joins import lookup_join
-from gemtally.settings import MATRIX_STATES
-from gemtally.storage import materialize
+from gemtally.operators.joins import broadcast_if_small, lookup_join
+from gemtally.storage import Workspace, materialize
 
-# Walking stops when what is still under way is this small beside the visits of the least visited state.
+# Walking stops when the visits still to come are known to this share of each state's visits.
 _TOLERANCE = 1e-8
+_STEPS_PER_LEG = 8
+_SCENARIO_STATE = ["blocked", "state"]
 
 
 def step_chances(counts: DataFrame) -> DataFrame:
@@ -27,50 +26,55 @@ def expected_visits(steps: DataFrame, starts: DataFrame) -> DataFrame:
     over, and must stop sooner or later. One walker sets out from each ``state`` in ``starts``. Rows of
     ``starts`` with the same ``blocked`` form one scenario, in which entering that state stops a walker.
     States are strings, and those that a scenario can't reach get no row.
+
+    All walkers move by joins, in legs of several steps with one stored table each.
     """
-    steps = materialize(steps, "chain")
-    limit = MATRIX_STATES.get(steps.sparkSession)
-    states = steps.select(F.explode(F.array("source", "target"))).union(starts.select("state")).distinct()
-    few_states = [state for (state,) in states.limit(limit + 1).collect()]
-    if len(few_states) <= limit:
-        return _solve_as_matrix(steps, starts, pd.Index(sorted(few_states)))
-    return _walk_by_joins(steps, starts)
+    with Workspace(steps.sparkSession, "walk") as space:
+        steps = space.store(steps.select("source", "target", "chance"))
+        states = steps.select("target").union(starts.select("state")).distinct()
+        # A move from each state to itself carries its counts along, so that a step reads the walk only once.
+        stays = states.select("target", "target", F.lit(0.0), F.lit(1.0))
+        moves = broadcast_if_small(space.store(steps.withColumn("carries", F.lit(0.0)).union(stays)))
 
+        walkers = (F.count("*").cast("double").alias(name) for name in ("moving", "visits"))
+        walk = space.store(starts.groupBy(*_SCENARIO_STATE).agg(*walkers).withColumn("gained", F.lit(0.0)))
+        while True:
+            leg = walk.withColumns({"gained_before": F.col("gained"), "gained": F.lit(0.0)})
+            for _ in range(_STEPS_PER_LEG):
+                leg = _step(leg, moves)
+            walk = space.replace(walk, _with_outlook(leg))
+            if walk.where(~F.col("is_known")).isEmpty():
+                visits = (F.col("visits") + F.col("to_come")).alias("visits")
+                return materialize(walk.select(*_SCENARIO_STATE, visits), "visits")
 
-def _solve_as_matrix(steps: DataFrame, starts: DataFrame, states: pd.Index) -> DataFrame:
-    """Solve one linear system per scenario, each in a task. ``MATRIX_STATES`` bounds the matrix."""
-    listed = steps.toArrow().to_pandas()
-    inflow = np.zeros((len(states), len(states)))
-    inflow[states.get_indexer(listed["target"]), states.get_indexer(listed["source"])] = listed["chance"]
 
-    def solve(walkers: pd.DataFrame) -> pd.DataFrame:
-        blocked = walkers["blocked"].iloc[0]
-        setting_out = np.bincount(states.get_indexer(walkers["state"]), minlength=len(states))
-        reached = fresh = setting_out > 0
-        while fresh.any():
-            fresh = inflow[:, fresh].any(axis=1) & ~reached & (states != blocked)
-            reached = reached | fresh
-        visits = np.linalg.solve(np.eye(reached.sum()) - inflow[np.ix_(reached, reached)], setting_out[reached])
-        return pd.DataFrame({"blocked": blocked, "state": states[reached], "visits": visits})
+def _step(walk: DataFrame, moves: DataFrame) -> DataFrame:
+    moved, carries = F.col("moving") * F.col("chance"), F.col("carries")
+    sums = {
+        "moving": moved,
+        "gained": moved + carries * F.col("gained"),
+        "visits": moved + carries * F.col("visits"),
+        "gained_before": carries * F.col("gained_before"),
+    }
+    return (
+        walk.withColumnRenamed("state", "source")
+        .join(moves, "source")
+        .where((carries > 0) | ((moved > 0) & (F.col("target") != F.col("blocked"))))
+        .groupBy("blocked", F.col("target").alias("state"))
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    )
 
-    return starts.groupBy("blocked").applyInPandas(solve, "blocked string, state string, visits double")
 
+def _with_outlook(walk: DataFrame) -> DataFrame:
+    """Add the visits that are at least ``to_come``, and whether the total thereby ``is_known`` well enough.
 
-def _walk_by_joins(steps: DataFrame, starts: DataFrame) -> DataFrame:
-    """Move all walkers one step per pass until next to none are left."""
-    scenario_state = ["blocked", "state"]
-    arrivals = starts.select(*scenario_state, F.lit(1.0).alias("moving"), F.lit(1.0).alias("visits"))
-    while True:
-        sums = (F.sum(name).alias(name) for name in ("moving", "visits"))
-        walk = materialize(arrivals.groupBy(*scenario_state).agg(*sums), "walk")
-        under_way = walk.groupBy("blocked").agg((F.sum("moving") > _TOLERANCE * F.min("visits")).alias("matters"))
-        if under_way.where("matters").isEmpty():
-            return walk.drop("moving")
-        moved = F.col("moving") * F.col("chance")
-        walkers = walk.where(F.col("moving") > 0).withColumnRenamed("state", "source")
-        arrivals = (
-            lookup_join(walkers, steps, ["source"], "inner")
-            .where((F.col("target") != F.col("blocked")) & (moved > 0))
-            .select("blocked", F.col("target").alias("state"), moved.alias("moving"), moved.alias("visits"))
-            .unionByName(walk.withColumn("moving", F.lit(0.0)))
-        )
+    If every state gained between ``least`` and ``most`` times as much in this leg as in the one before, the
+    same holds for all later legs. So two geometric series enclose the rest, long before the walkers have stopped.
+    """
+    scenario, gained = Window.partitionBy("blocked"), F.col("gained")
+    ratio = F.when(F.col("gained_before") > 0, gained / F.col("gained_before")).when(gained > 0, 1.0)
+    least, most = (F.coalesce(extreme(ratio).over(scenario), F.lit(0.0)) for extreme in (F.min, F.max))
+    to_come = F.when(least < 1, gained * least / (1 - least)).otherwise(0.0)
+    is_enclosed = F.when(most < 1, gained * most / (1 - most) - to_come <= _TOLERANCE * F.col("visits"))
+    have_stopped = F.sum("moving").over(scenario) <= _TOLERANCE * F.min("visits").over(scenario)
+    return walk.withColumns({"to_come": to_come, "is_known": have_stopped | is_enclosed.otherwise(False)})

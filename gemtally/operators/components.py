@@ -1,66 +1,43 @@
 """Connected components of a graph."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.functions.columns import record
 from gemtally.operators.joins import lookup_join
-from gemtally.settings import BLOCK_ROWS
-from gemtally.storage import materialize
+from gemtally.storage import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with its ``component``, the id of one of its members.
 
-    ``edges`` has the bigint columns ``a`` and ``b``. While there are too many for one task, every
-    node merges into its neighbour with the least hash. That shrinks the graph by a constant factor
-    per pass, however long its chains are (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). What is left is finished in memory.
+    ``edges`` has the bigint columns ``a`` and ``b``. Until none is left, every node merges into its
+    neighbour with the least hash. That shrinks the graph by a constant factor per pass, however long its
+    chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, merges = _simple(edges), []
-    while edges.count() > BLOCK_ROWS.get(edges.sparkSession):
-        leaders = _leaders(edges, seed=len(merges))
-        for end in ("a", "b"):
-            edges = lookup_join(edges, leaders.toDF(end, f"new_{end}"), [end])
-        edges = _simple(edges.select("new_a", "new_b").toDF("a", "b"))
-        merges.append(leaders)
-
-    labels = materialize(_label_in_one_task(edges), "components")
-    for leaders in reversed(merges):
-        labelled = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"])
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(labelled.select("node", component), "components")
-    return labels
+    with Workspace(edges.sparkSession, "components") as space:
+        edges, merges = space.store(_simple(edges)), []
+        while not merges or not edges.isEmpty():
+            leaders, merged = space.store(_leaders(edges, seed=len(merges))), edges
+            for end in ("a", "b"):
+                merged = lookup_join(merged, leaders.toDF(end, f"new_{end}"), [end])
+            edges = space.replace(edges, _simple(merged.select("new_a", "new_b").toDF("a", "b")))
+            merges.append(leaders)
+
+        labels = merges.pop()
+        for leaders in reversed(merges):
+            labelled = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"])
+            labels = space.replace(labels, labelled.select("node", F.coalesce("component", "leader").alias("leader")))
+        return materialize(labels.toDF("node", "component"), "components")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, and none from a node to itself."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    return materialize(ordered.distinct(), "edges")
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
+    return ordered.toDF("a", "b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     choices = (record(node=F.col(node), leader=F.col(leader)) for node in "ab" for leader in "ab")
     chosen = F.min(F.struct(F.xxhash64(F.lit(seed), "leader"), "leader"))["leader"]
-    return materialize(edges.select(F.inline(F.array(*choices))).groupBy("node").agg(chosen.alias("leader")), "leaders")
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    """Finish a graph that has been counted and has at most ``BLOCK_ROWS`` edges."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy(np.int64) for batch in batches)])
-        nodes, places = np.unique(pairs, return_inverse=True)
-        a, b = places.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, "node bigint, component bigint")
+    return edges.select(F.inline(F.array(*choices))).groupBy("node").agg(chosen.alias("leader"))

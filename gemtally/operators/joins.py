@@ -26,6 +26,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return spread_join(rows, lookup, keys, how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """``lookup``, counted once and marked for broadcast if it is small, for a caller that joins it many times."""
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS.get(lookup.sparkSession) else lookup
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` without those whose key ``wanted`` lacks if ``wanted`` is small, else all ``rows``.
 

@@ -51,14 +51,24 @@ def join_changes(purchases: DataFrame, ads: DataFrame) -> DataFrame:
 
 
 def join_delta(old_purchases: DataFrame, old_ads: DataFrame, purchases: DataFrame, ads: DataFrame) -> DataFrame:
-    """The inserts and deletes that bring the join of the old rows up to date with a batch of new ones."""
-    inserts = join_ads(purchases, old_ads.unionByName(ads)).unionByName(join_ads(old_purchases, ads, how="inner"))
-    first_advertised = ads.select(*USER_AND_PACK).distinct().join(
-        old_ads.select(*USER_AND_PACK).distinct(), USER_AND_PACK, "left_anti"
-    )
-    waiting = old_purchases.select(*PURCHASE_COLUMNS)
-    deletes = spread_join(waiting, first_advertised, USER_AND_PACK, "inner", right_is_unique=True)
-    return as_changes(inserts, INSERT).unionByName(as_changes(deletes, DELETE), allowMissingColumns=True)
+    """The inserts and deletes that bring the join of the old rows up to date with a batch of new ones.
+
+    It takes one join, in which old rows never meet: new purchases meet all ads, and old purchases meet
+    the new ads and, if those are their key's first, a blank ad that deletes their unmatched row.
+    """
+
+    def aged(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.withColumn("_is_new", F.lit(is_new))
+
+    old_ads, ads = (as_changes(rows.select(*ad_columns()), INSERT) for rows in (old_ads, ads))
+    advertised = aged(old_ads, False).union(aged(ads, True)).groupBy(*USER_AND_PACK)
+    first_advertised = advertised.agg(F.every("_is_new").alias("_is_new")).where("_is_new")
+    for_old = ads.unionByName(as_changes(first_advertised, DELETE), allowMissingColumns=True)
+    bought = aged(old_purchases, False).unionByName(aged(purchases, True)).select(*PURCHASE_COLUMNS, "_is_new")
+    seen = aged(for_old, False).unionByName(aged(old_ads.union(ads), True))
+    changes = spread_join(bought, seen, [*USER_AND_PACK, "_is_new"]).where("_is_new OR change_kind IS NOT NULL")
+    kind = F.coalesce("change_kind", F.lit(INSERT)).alias("change_kind")
+    return changes.select(kind, "purchase_id", "ad_id", *USER_AND_PACK, *JOINED_TIMES)
 
 
 def as_changes(rows: DataFrame, kind: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gemtally.functions.columns import ColumnOrName, as_column, with_computed_once
-from gemtally.operators.skew import SAMPLE_SEED, hot_keys
+from gemtally.operators.skew import BLOCKS_PER_TASK, SAMPLE_SEED, hot_keys
 from gemtally.settings import BLOCK_ROWS
+from gemtally.storage import cached, materialize
 
 _SAMPLES_PER_BLOCK = 32
 _BLOCK = "_block"
@@ -126,6 +127,10 @@ class Sequences:
     def rows(self) -> DataFrame:
         return self.blocked.drop(_BLOCK)
 
+    def stored(self) -> "Sequences":
+        """Store the rows if a group was cut. Each scan then reads its input twice, so do this ahead of several."""
+        return replace(self, blocked=materialize(self.blocked, "blocks")) if _BLOCK in self.blocked.columns else self
+
     def scan(self, **values: Running | Previous) -> "Sequences":
         """Add one column per keyword. A further scan can use them and needs no further shuffle."""
         keys, order = self.keys, self.order
@@ -174,22 +179,22 @@ def _cuts(rows: DataFrame, group: Column, place: Column) -> tuple[DataFrame, int
     There is about one cut per block, so their number is bounded by the number of tasks.
     """
     spark = rows.sparkSession
-    fraction = min(1.0, _SAMPLES_PER_BLOCK / BLOCK_ROWS.get(spark))
-    sample = rows.sample(fraction, SAMPLE_SEED)
-    hot = hot_keys(sample.groupBy(group.alias("_group")).agg((F.count("*") / fraction).alias("load")))
-    if hot is None:
-        return None
-    samples_per_block = min(_SAMPLES_PER_BLOCK, int(hot.block_load))
-    cuts = (
-        rows.sample(samples_per_block / hot.block_load, SAMPLE_SEED)
-        .select(group.alias("_group"), place.alias("_place"))
-        .join(F.broadcast(hot.keys), "_group", "left_semi")
-        .withColumn("_no", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
-        .where(F.col("_no") % samples_per_block == 0)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        .toArrow()
-    )
+    # Dense enough for the smallest blocks, so that one pass over the rows serves to find groups and to cut them.
+    fraction = min(1.0, _SAMPLES_PER_BLOCK * BLOCKS_PER_TASK / BLOCK_ROWS.get(spark))
+    with cached(rows.sample(fraction, SAMPLE_SEED).select(group.alias("_group"), place.alias("_place"))) as sample:
+        hot = hot_keys(sample.groupBy("_group").agg((F.count("*") / fraction).alias("load")))
+        if hot is None:
+            return None
+        samples_per_block = min(_SAMPLES_PER_BLOCK, int(hot.block_load))
+        cuts = (
+            sample.sample(min(1.0, samples_per_block / hot.block_load / fraction), SAMPLE_SEED + 1)
+            .join(F.broadcast(hot.keys), "_group", "left_semi")
+            .withColumn("_no", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
+            .where(F.col("_no") % samples_per_block == 0)
+            .groupBy("_group")
+            .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+            .toArrow()
+        )
     if cuts.num_rows == 0:
         return None
     return spark.createDataFrame(cuts), max(len(group_cuts) for group_cuts in cuts["_cuts"])

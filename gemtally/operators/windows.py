@@ -1,15 +1,21 @@
 """Tumbling time windows, and calculations of the caller's own over all rows of a window."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gemtally.functions.columns import ColumnOrName
 from gemtally.functions.times import MILLISECOND, WINDOW_SECONDS, floor_time, micros, shift_time
-from gemtally.settings import BLOCK_ROWS
+from gemtally.shipping import ship_library
 
 # Takes the windowed rows and the columns that name a group; returns the groups' results.
 WindowCalculation = Callable[[DataFrame, list[str]], DataFrame]
@@ -50,19 +56,44 @@ def per_window(rows: DataFrame, keys: Sequence[str], window: Tumbling, calculati
     """Run ``calculation`` over the rows of each key and window.
 
     The calculation gets all groups at once as a DataFrame, so it can spread a large window over
-    many tasks. ``in_pandas`` adapts a function that needs one whole window in memory.
+    many tasks. ``in_pandas`` adapts a function that needs to see the rows of one window in turn.
     """
     return calculation(tumble(rows, window), [*keys, "window_start"])
 
 
-def in_pandas(function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> WindowCalculation:
-    """A calculation that hands each window to ``function``. It refuses windows too large for one task."""
+def in_pandas(
+    function: Callable[[Iterator[pd.DataFrame]], Iterable[dict]], schema: str, order: Sequence[str] = ()
+) -> WindowCalculation:
+    """A calculation that streams each group through ``function``, in pieces and sorted by ``order``.
+
+    ``function`` returns rows of ``schema``, to which the group's columns are added. Spark sorts on disk
+    and hands over one Arrow batch at a time, so a group of any size needs only the memory that
+    ``function`` keeps. It does take one task.
+    """
 
     def calculation(rows: DataFrame, group: list[str]) -> DataFrame:
-        limit = BLOCK_ROWS.get(rows.sparkSession)
-        too_large = rows.groupBy(*group).count().where(F.col("count") > limit).first()
-        if too_large is not None:
-            raise ValueError(f"{too_large} exceeds {BLOCK_ROWS.key}; raise that or calculate with DataFrames")
-        return rows.groupBy(*group).applyInPandas(function, schema)
+        ship_library(rows.sparkSession)
+        result_type = StructType([*rows.select(*group).schema, *StructType.fromDDL(schema)])
+        arrow_type = to_arrow_schema(result_type)
+
+        def calculate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, pieces in groupby(_pieces(batches, group), itemgetter(0)):
+                _, key, first = next(pieces)
+                results = function(chain([first], map(itemgetter(2), pieces)))
+                yield pa.RecordBatch.from_pylist([key | result for result in results], arrow_type)
+
+        opens_group = F.lag(F.lit(False), default=True).over(Window.partitionBy(*group).orderBy(*order or group))
+        return rows.withColumn("_opens_group", opens_group).mapInArrow(calculate, result_type)
 
     return calculation
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[tuple[int, dict, pd.DataFrame]]:
+    """Sorted batches cut where a group opens: the group's number, its key, and its rows within one batch."""
+    number = 0
+    for batch in batches:
+        opens_group = batch["_opens_group"].to_numpy(zero_copy_only=False)
+        keys, rows = batch.select(group), batch.drop_columns("_opens_group").to_pandas()
+        for start, end in pairwise(sorted({0, *np.flatnonzero(opens_group), len(rows)})):
+            number += int(opens_group[start])
+            yield number, keys.slice(start, 1).to_pylist()[0], rows.iloc[start:end]

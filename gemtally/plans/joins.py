@@ -7,7 +7,6 @@ from gemtally.functions.columns import record
 from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite_sum
 from gemtally.functions.times import DAY, HOUR, MINUTE, floor_time, micros, micros_between
-from gemtally.operators.joins import salted
 from gemtally.operators.purchase_ads import join_ads, join_changes
 from gemtally.operators.revenue import has_pack
 from gemtally.operators.sequences import FROM_HERE, MAX, MIN, Running, Sequences
@@ -29,27 +28,22 @@ CANDIDATE_WINDOWS_S = (1, 4, 15, MINUTE, 10 * MINUTE, HOUR, DAY)
 SAME_WINDOW_JOIN = """
 SELECT p.purchase_id, a.ad_id, p.user_id, p.gem_pack_id, p.window_start,
        p.purchase_time, p.process_time, a.ad_time, a.process_time AS ad_process_time
-FROM salted_purchases p
-LEFT JOIN salted_ads a
-  ON a.user_id = p.user_id AND a.gem_pack_id = p.gem_pack_id AND a.window_start = p.window_start AND a.salt = p.salt
-WHERE a.ad_id IS NOT NULL OR p.is_sole_copy
+FROM windowed_purchases p
+LEFT JOIN windowed_ads a ON a.user_id = p.user_id AND a.gem_pack_id = p.gem_pack_id AND a.window_start = p.window_start
 """
 
 
 def run_sql(spark: SparkSession, data_dir: str, text: str, window: Tumbling = Tumbling()) -> DataFrame:
-    """Run Spark SQL over the tables ``purchases`` and ``ads``, which also come in two prepared forms.
+    """Run Spark SQL over the tables ``purchases`` and ``ads``.
 
     ``windowed_purchases`` and ``windowed_ads`` add ``window_start``, ``window_end`` and ``window_time``.
-    ``salted_purchases`` and ``salted_ads`` are for joining those two on user, pack and window when a
-    key may be hot; ``SAME_WINDOW_JOIN`` shows how. They cost a sampling pass if the text names them.
+    In a join on the window, as in ``SAME_WINDOW_JOIN``, a hot user's rows spread over their windows, and
+    adaptive execution splits a window that is still too large.
     """
-    views = {table.name: table.read(spark, data_dir) for table in (PURCHASES, ADS)}
-    windowed = [tumble(rows, window) for rows in views.values()]
-    views["windowed_purchases"], views["windowed_ads"] = windowed
-    if "salted_" in text.lower():
-        views["salted_purchases"], views["salted_ads"] = salted(*windowed, [*USER_AND_PACK, "window_start"])
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    for table in (PURCHASES, ADS):
+        rows = table.read(spark, data_dir)
+        rows.createOrReplaceTempView(table.name)
+        tumble(rows, window).createOrReplaceTempView(f"windowed_{table.name}")
     return spark.sql(text)
 
 

@@ -24,7 +24,7 @@ def page_rank(packs: DataFrame, moves: DataFrame, damping: float = DAMPING) -> D
     its score evenly.
     """
     steps = step_chances(moves).withColumn("chance", F.col("chance") * damping)
-    visits = materialize(expected_visits(steps, packs.select("state", F.lit(NOTHING).alias("blocked"))), "visits")
+    visits = expected_visits(steps, packs.select("state", F.lit(NOTHING).alias("blocked")))
     return visits.select("state", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
 
 
@@ -60,7 +60,7 @@ def ad_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scenarios = counts.select(F.explode(F.array("target", F.lit(NOTHING))).alias("blocked")).distinct()
     visits = expected_visits(step_chances(counts.unionByName(quits)), scenarios.withColumn("state", F.lit(START)))
-    rates = materialize(visits.where(F.col("state") == BUY).select("blocked", "visits"), "buy-rates")
+    rates = visits.where(F.col("state") == BUY).select("blocked", "visits")
     base_rate = rates.where(F.col("blocked") == NOTHING).agg(F.sum("visits")).scalar()
     return (
         steps.where(F.col("target") != BUY)

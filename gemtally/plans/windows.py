@@ -24,16 +24,15 @@ REPORT_WINDOWS = (
 
 def buying_profile(purchases: DataFrame, group: list[str]) -> DataFrame:
     """A window calculation: purchases, median price, longest pause and longest streak of one buyer."""
-    continues_streak = F.col("user_id").eqNullSafe(F.col("user_before"))
-    in_order = (
-        Sequences.of(purchases, group, ["process_time", "purchase_id"])
-        .scan(place=position(), time_before=Previous("process_time"), user_before=Previous("user_id"))
-        .scan(streak_start=Running(MAX, F.when(~continues_streak, F.col("place"))))
-    )
+    order, continues_streak = ["process_time", "purchase_id"], F.col("user_id").eqNullSafe(F.col("user_before"))
+    needed = purchases.select(*dict.fromkeys([*group, *order, "user_id", "price"]))
+    arrivals = Sequences.of(needed, group, order).stored()
+    numbered = arrivals.scan(place=position(), time_before=Previous("process_time"), user_before=Previous("user_id"))
+    in_order = numbered.stored().scan(streak_start=Running(MAX, F.when(~continues_streak, F.col("place"))))
     streak = F.when(F.col("user_id").isNotNull(), F.col("place") - F.col("streak_start") + 1).otherwise(0)
     pause = millis_between("time_before", "process_time")
     rhythm = in_order.rows.select(*group, pause.alias("pause"), streak.alias("streak"))
-    prices = with_ranks(purchases.select(*group, "purchase_id", finite("price").alias("price")), group, "price")
+    prices = with_ranks(arrivals.rows.select(*group, "purchase_id", finite("price").alias("price")), group, "price")
     return (
         rhythm.unionByName(prices, allowMissingColumns=True)
         .groupBy(*group)

@@ -20,12 +20,12 @@ class Limit:
 BLOCK_ROWS = Limit("spark.gemtally.blockRows", 100_000)
 # A lookup table with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = Limit("spark.gemtally.broadcastRows", 500_000)
-# With more packs or states than this, joins take the place of a pack-by-pack matrix.
-MATRIX_STATES = Limit("spark.gemtally.matrixStates", 1_000)
 # Stored bytes per core that one micro-batch takes when a job works off stored input.
 BATCH_BYTES_PER_CORE = Limit("spark.gemtally.batchBytesPerCore", 256 * 1024 * 1024)
-# A job that never forgets merges the files of its past after so many micro-batches.
-COMPACT_BATCHES = Limit("spark.gemtally.compactBatches", 30)
+# A replay releases its input in at least so many slices of arrival time.
+LEAST_SLICES = Limit("spark.gemtally.leastSlices", 3)
+# A job that never forgets merges so many batches of its past into one, then so many of those, and so on.
+COMPACT_BATCHES = Limit("spark.gemtally.compactBatches", 8)
 
 
 def cores(spark: SparkSession) -> int:

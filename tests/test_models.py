@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gemtally.models import capacity, conversion, forecast, recommendations, segments
 from gemtally.session import session_settings
-from gemtally.settings import MATRIX_STATES
 from gemtally.sources.results import RESULTS_SQL
 from gemtally.sources.tables import ADS, GEM_PACKS, PURCHASES
 from gemtally.streaming.ad_outcomes import AD_OUTCOME_STREAM_SQL
@@ -145,14 +144,28 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dir):
     assert tested < 200 or hits > rival_hits
 
 
-def test_a_large_catalogue_gets_the_same_recommendations(spark):
+def test_recommendations_follow_their_scores_and_ties_go_to_the_more_popular_pack(spark):
     baskets = {1: [10, 10, 10, 20], 2: [10, 30], 3: [10, 30, 40], 4: [50], 5: [20, 20, 40], 6: range(10, 90, 10)}
+    buyers = {pack: {user for user, packs in baskets.items() if pack in packs} for pack in range(10, 110, 10)}
+
+    def best(packs):
+        def score(pack):
+            shares = {own: len(buyers[own] & buyers[pack]) / len(buyers[own]) for own in packs}
+            return sum(np.log1p(packs.count(own)) * share for own, share in shares.items())
+
+        return sorted(buyers.keys() - packs, key=lambda pack: (-round(score(pack), 7), -len(buyers[pack]), pack))[:5]
+
     bought = [(user, pack) for user, packs in baskets.items() for pack in packs]
     purchases = frame(spark, "user_id bigint, gem_pack_id bigint", bought)
-    catalogue = frame(spark, "gem_pack_id bigint", zip(range(10, 110, 10)))
-    by_matrix = tuples(recommendations.recommend(purchases, catalogue))
-    with session_settings(spark, {MATRIX_STATES.key: 0}):
-        assert tuples(recommendations.recommend(purchases, catalogue)) == by_matrix
+    expected = [(user, *pick) for user, packs in baskets.items() for pick in enumerate(best(packs), 1)]
+    assert tuples(recommendations.recommend(purchases, frame(spark, "gem_pack_id bigint", zip(buyers)))) == expected
+
+
+def test_recommendations_do_not_depend_on_the_partitioning(spark, medium_dir):
+    usual = tuples(recommendations.pack_recommendations(spark, medium_dir))
+    scattered = {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, scattered):
+        assert tuples(recommendations.pack_recommendations(spark, medium_dir)) == usual
 
 
 @on("awkward", "small", "medium")

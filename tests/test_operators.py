@@ -1,10 +1,9 @@
 """The building blocks against their plain or brute-force forms, and how evenly they spread a hot key."""
 
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 from random import Random
 
-import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from gemtally.operators.chains import expected_visits
 from gemtally.operators.components import connected_components
 from gemtally.operators.cooccurrence import shared_buyers
+from gemtally.operators.disorder import event_disorder
 from gemtally.operators.joins import lookup_join, narrowed_to, spread_join
 from gemtally.operators.nearby import aggregate_nearby
 from gemtally.operators.ranges import explode_range
@@ -29,7 +29,7 @@ from gemtally.operators.sequences import (
 )
 from gemtally.operators.windows import Tumbling, in_pandas, per_window, tumble
 from gemtally.session import session_settings
-from gemtally.settings import BLOCK_ROWS, MATRIX_STATES
+from gemtally.settings import BLOCK_ROWS
 from tests.building import SECOND, frame
 from tests.comparing import assert_same_rows, tuples
 
@@ -140,13 +140,17 @@ def test_shared_buyers_equal_a_count_of_all_pairs(spark):
     assert tuples(shared_buyers(owned)) == sorted((*pair, buyers) for pair, buyers in pairs.items())
 
 
-@pytest.mark.parametrize("matrix_states", [0, 10], ids=["by joins", "as a matrix"])
-def test_expected_visits_of_a_chain_with_a_loop(spark, matrix_states):
+def test_walkers_that_hardly_ever_stop_are_not_followed_to_the_end(spark):
+    steps = frame(spark, "source string, target string, chance double", [("a", "b", 1.0), ("b", "a", 0.9999)])
+    visits = tuples(expected_visits(steps, frame(spark, "state string, blocked string", [("a", "none")])), "visits")
+    assert visits == [(pytest.approx(10_000, rel=1e-7),)] * 2
+
+
+def test_expected_visits_of_a_chain_with_a_loop(spark):
     chances = [("a", "b", 0.5), ("a", "c", 0.25), ("b", "b", 0.1), ("b", "c", 0.45), ("d", "a", 1.0)]
     steps = frame(spark, "source string, target string, chance double", chances)
     starts = frame(spark, "state string, blocked string", [("a", "none"), ("a", "b")])
-    with session_settings(spark, {MATRIX_STATES.key: matrix_states}):
-        visits = {(row.blocked, row.state): row.visits for row in expected_visits(steps, starts).collect()}
+    visits = {(row.blocked, row.state): row.visits for row in expected_visits(steps, starts).collect()}
     expected = {("none", "a"): 1, ("none", "b"): 0.5 / 0.9, ("none", "c"): 0.5, ("b", "a"): 1, ("b", "c"): 0.25}
     assert visits == pytest.approx(expected, rel=1e-7)
 
@@ -173,9 +177,28 @@ def test_a_window_needs_a_positive_size():
         Tumbling(0)
 
 
-def test_a_pandas_function_gets_whole_windows_unless_one_is_too_large(spark):
-    rows = frame(spark, "key int, at timestamp, value double", [(1, n * SECOND, float(n * n)) for n in range(6)])
-    spread = in_pandas(lambda it: pd.DataFrame({"spread": [it["value"].max() - it["value"].min()]}), "spread double")
-    assert tuples(per_window(rows, ["key"], Tumbling(time="at"), spread)) == [(9.0,), (9.0,)]
-    with session_settings(spark, {BLOCK_ROWS.key: 3}), pytest.raises(ValueError, match=BLOCK_ROWS.key):
-        per_window(rows, ["key"], Tumbling(time="at"), spread)
+def test_a_pandas_function_gets_a_window_of_any_size_in_ordered_pieces(spark, as_if_huge):
+    def described(pieces):
+        values = [piece["value"].tolist() for piece in pieces]
+        yield {"values": sum(values, []), "largest_piece": max(map(len, values))}
+
+    keys = [None, 2**63 - 1]
+    rows = frame(spark, "key bigint, at timestamp, value int", [(keys[n % 2], SECOND, -n) for n in range(200)])
+    calculation = in_pandas(described, "values array<int>, largest_piece int", order=["value"])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = tuples(per_window(rows, ["key"], Tumbling(time="at"), calculation), "key", "values", "largest_piece")
+    assert found == [(keys[0], list(range(-198, 1, 2)), 7), (keys[1], list(range(-199, 0, 2)), 7)]
+
+
+def test_disorder_equals_a_count_of_all_pairs_and_a_search_of_all_subsequences(spark):
+    draw = Random(8)
+    windows = {size: [float(draw.randrange(40) + place // 9) for place in range(size)] for size in (1, 2, 30, 700)}
+    rows = [(size, place // 3, place, time) for size, times in windows.items() for place, time in enumerate(times)]
+    expected = []
+    for size, times in windows.items():
+        longest = []
+        for time in times:
+            longest.append(1 + max((length for length, other in zip(longest, times) if other <= time), default=0))
+        expected.append((size, size, sum(a > b for a, b in combinations(times, 2)), size - max(longest)))
+    records = frame(spark, "key int, ingest_ts timestamp, line_id bigint, event_s double", draw.sample(rows, len(rows)))
+    assert tuples(event_disorder(records, ["key"])) == expected
