@@ -10,18 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gemtally import models, plans, streaming
 from gemtally.sources.tables import ADS, JOIN_CHANGES, PURCHASES, WIRE_LINES, Table
-from gemtally.streaming import ad_outcomes, changelogs, joins, revenue, screening, stalls, users
-from gemtally.streaming.run import Job
+from gemtally.streaming import (
+    ad_outcomes,
+    changelogs,
+    clock_firing,
+    closed_windows,
+    joins,
+    revenue,
+    screening,
+    stalls,
+    users,
+)
+from gemtally.streaming.run import Job, StreamRun
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A job and the tables whose streams it takes, in the order of its arguments."""
+    """A job and the tables whose streams it takes, in the order of its arguments.
+
+    A job that keeps only totals takes its input in any order and has a function that adds its ``totals`` up.
+    """
 
     job: Job
     tables: tuple[Table, ...]
+    totals: Callable[[StreamRun], DataFrame] | None = None
 
     @property
     def parameters(self) -> dict[str, float]:
@@ -30,21 +44,23 @@ class StreamingJob:
         return {it.name: it.default for it in listed if it.default is not it.empty}
 
 
-# The jobs of the command 'stream'. Those that decode wire lines have a command each.
+# The jobs of the command 'stream'.
 STREAMING_JOBS = {
-    "active-buyers": StreamingJob(users.count_active_buyers, (PURCHASES,)),
+    "active-buyers": StreamingJob(users.count_active_buyers, (PURCHASES,), users.active_buyers),
     "ad-outcomes": StreamingJob(ad_outcomes.decide_ads, (PURCHASES, ADS)),
     "burst-alerts": StreamingJob(screening.alert_on_bursts, (PURCHASES,)),
-    "changelog-merge": StreamingJob(changelogs.merge_changelogs, (JOIN_CHANGES,)),
+    "changelog-merge": StreamingJob(changelogs.merge_changelogs, (JOIN_CHANGES,), changelogs.joined_rows),
+    "clock-firing": StreamingJob(clock_firing.fire_by_clock, (WIRE_LINES,), clock_firing.current_firings),
     "dedup": StreamingJob(screening.drop_resends, (PURCHASES,)),
-    "event-time-revenue": StreamingJob(revenue.total_by_event_time, (PURCHASES,)),
+    "disorder": StreamingJob(closed_windows.measure_disorder, (WIRE_LINES,)),
+    "event-time-revenue": StreamingJob(revenue.total_by_event_time, (PURCHASES,), revenue.with_late_sales),
     "feed-stalls": StreamingJob(stalls.report_stalls, (WIRE_LINES,)),
-    "partial-fire": StreamingJob(revenue.fire_partials, (PURCHASES,)),
+    "partial-fire": StreamingJob(revenue.fire_partials, (PURCHASES,), revenue.fired_totals),
     "sessions": StreamingJob(users.sessionize, (PURCHASES, ADS)),
-    "sliding-revenue": StreamingJob(revenue.total_sliding, (PURCHASES,)),
-    "top-packs": StreamingJob(revenue.rank_packs, (PURCHASES,)),
+    "sliding-revenue": StreamingJob(revenue.total_sliding, (PURCHASES,), revenue.sliding_totals),
+    "top-packs": StreamingJob(revenue.rank_packs, (PURCHASES,), revenue.leaderboard),
     "typed-window-join": StreamingJob(joins.join_typed_streams, (PURCHASES, ADS)),
-    "user-totals": StreamingJob(users.upsert_user_totals, (PURCHASES, ADS)),
+    "user-totals": StreamingJob(users.upsert_user_totals, (PURCHASES, ADS), users.user_totals),
 }
 
 

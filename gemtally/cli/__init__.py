@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from gemtally import catalog
 from gemtally.cli import batch_commands, stream_commands
 from gemtally.session import build_session
-from gemtally.streaming.run import LateRowsError
 
 DEFAULT_COMMAND = "run"
 
@@ -44,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     handler = signal.signal(signal.SIGINT, signal.SIG_DFL)
     try:
         args.action(spark, args)
-    except (FileNotFoundError, LateRowsError) as mistake:
+    except FileNotFoundError as mistake:
         raise SystemExit(str(mistake)) from None
     finally:
         signal.signal(signal.SIGINT, handler)

@@ -11,11 +11,13 @@ from gemtally.cli.options import OFFSET, OUTPUT, SEED, STRICT, TABLES, WINDOW, o
 from gemtally.functions.times import start_of_day
 from gemtally.operators.windows import Tumbling
 from gemtally.plans import audiences, backfill, joins, recordings, results, revenue, wire_quality
-from gemtally.sinks.merged_table import current_rows
+from gemtally.sinks.console import print_rows
 from gemtally.sources.feeds import check_weights
 from gemtally.sources.tables import ADS, PURCHASES, RECORDING_LINES, RESULT_LINES, WIRE_LINES, Table
 from gemtally.sources.text import recording_files, result_files
+from gemtally.sources.wire import decode_lines, rejected_lines
 from gemtally.storage import SharedPath
+from gemtally.streaming.aggregation import window_totals
 from gemtally.streaming.recordings import total_recordings
 from gemtally.streaming.run import StreamRun
 
@@ -29,13 +31,13 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL over purchases and ads, and over their windowed_ and salted_ forms."""
+    """Run Spark SQL over purchases and ads, and over their windowed_ forms."""
     _deliver(joins.run_sql(spark, args.source, args.text, Tumbling(args.window_seconds, args.offset_seconds)), args)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Print or copy the current rows of a table that a job keeps by merging."""
-    _deliver(current_rows(SharedPath(spark, args.source)), args)
+    """Print or copy the current totals of a job whose output folder holds them in parts."""
+    _deliver(_TOTALS[args.job](StreamRun(SharedPath(spark, args.source))), args)
 
 
 def backfill_results(spark: SparkSession, args: Namespace) -> None:
@@ -51,9 +53,16 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
     print(f"{screening.accepted_count} lines accepted, {screening.rejected_count} rejected")
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Win back records from invalid lines that were glued together, quoted numbers or gave milliseconds."""
+    rejected = rejected_lines(decode_lines(WIRE_LINES.read_for_parsing(spark, args.source)))
+    wire_quality.repair_lines(rejected, SharedPath(spark, args.output))
+
+
 def strict_load(spark: SparkSession, args: Namespace) -> None:
     """Load each feed up to its first invalid line, and show where each stopped."""
-    wire_quality.load_strictly(WIRE_LINES.read_for_parsing(spark, args.source), SharedPath(spark, args.output)).show()
+    lines = WIRE_LINES.read_for_parsing(spark, args.source)
+    print_rows(wire_quality.load_strictly(lines, SharedPath(spark, args.output)))
 
 
 def load_recordings(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +119,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.option("header", True).save(args.output, args.format)
     else:
-        rows.show(args.rows, truncate=False)
+        print_rows(rows, args.rows)
 
 
 def _recording_lines(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,10 +133,15 @@ def _chosen_days(spark: SparkSession, table: Table, args: Namespace) -> DataFram
     return rows.where(arrival < start_of_day(args.before)) if args.before else rows
 
 
+_TOTALS = {
+    "aggregation": window_totals,
+    "merge-loads": lambda run: revenue.hourly_revenue(run.folder),
+    **{name: entry.totals for name, entry in catalog.STREAMING_JOBS.items() if entry.totals},
+}
 _DELIVERY = (
-    option("--output", "a new folder for the result; without it the first rows are printed"),
+    option("--output", "a new folder for the result; without it the rows are printed"),
     option("--format", "the format of the result", choices=["parquet", "json", "csv"], default="parquet"),
-    option("--rows", "how many rows to print", type=int, default=20),
+    option("--rows", "print just so many rows", type=int),
 )
 _RECORDINGS = (TABLES, OUTPUT, option("--csv", "the source holds files named <recording_id>.csv", action="store_true"))
 _DAYS = (
@@ -142,9 +156,15 @@ _HOURS = (
 COMMANDS = {
     "report": (report, option("name", "the report's name"), TABLES, *_DELIVERY),
     "sql": (sql, option("text", "the query"), TABLES, *_DELIVERY, WINDOW, OFFSET),
-    "export": (export, option("--source", "the folder that holds version=N folders", required=True), *_DELIVERY),
+    "export": (
+        export,
+        option("job", "the job that wrote the folder", choices=list(_TOTALS)),
+        option("--source", "that job's output folder", required=True),
+        *_DELIVERY,
+    ),
     "backfill": (backfill_results, TABLES, OUTPUT, WINDOW, OFFSET, STRICT, *_HOURS),
     "quarantine": (quarantine, TABLES, OUTPUT),
+    "repair": (repair, TABLES, OUTPUT),
     "strict-load": (strict_load, TABLES, OUTPUT),
     "load-recordings": (load_recordings, *_RECORDINGS),
     "replay-recordings": (

@@ -1,7 +1,7 @@
 """Commands that run a streaming job. The same command with the same output folder resumes it."""
 
 import json
-from argparse import Namespace
+from argparse import BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import urlsplit
@@ -11,30 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from gemtally.catalog import STREAMING_JOBS
 from gemtally.cli.options import OFFSET, OUTPUT, STRICT, TABLES, WINDOW, named_number, option, positive
 from gemtally.functions.times import WINDOW_SECONDS
+from gemtally.operators.windows import Tumbling
+from gemtally.settings import batch_bytes
 from gemtally.sources.feeds import DEFAULT_RATE
 from gemtally.sources.tables import WIRE_LINES, Table
 from gemtally.sources.text import socket_lines, text_file_lines
 from gemtally.storage import SharedPath, scratch_folder
 from gemtally.streaming.aggregation import aggregate_lines
+from gemtally.streaming.closed_windows import MATCHES_PER_PACK, run_stream_sql
 from gemtally.streaming.joins import join_line_windows, join_lines, serve_all_modes
 from gemtally.streaming.landing import land_lines, run_on_received
 from gemtally.streaming.live_latency import measure_latency
 from gemtally.streaming.records import name_typed_tables, pass_through, split_lines
-from gemtally.streaming.replay import replay_into
+from gemtally.streaming.replay import drain_into, is_replay, replay_into
 from gemtally.streaming.run import Job, StreamRun, Until
 
 TCP, TEXT = "tcp://", "text:"
-CONSOLE_ROWS = 20
-_FIXED_FOR_A_RUN = ("command", "job", "mode", "replay", "set", "window_seconds", "offset_seconds")
+_FIXED_FOR_A_RUN = ("command", "job", "mode", "replay", "set", "text", "window_seconds", "offset_seconds")
 
 
 def run_mode(spark: SparkSession, args: Namespace) -> None:
     """Aggregate revenue per window, join purchases to ads, or pass the decoded records through."""
-    modes = {
-        "aggregation": partial(aggregate_lines, size_s=args.window_seconds, offset_s=args.offset_seconds),
-        "join": partial(join_lines, show_schemas=True),
-    }
-    _run(spark, args, partial(modes.get(args.mode, pass_through), strict=args.strict))
+    if args.mode == "aggregation":
+        job = partial(aggregate_lines, size_s=args.window_seconds, offset_s=args.offset_seconds)
+    else:
+        job = partial(join_lines, show_schemas=True) if args.mode == "join" else pass_through
+    _run(spark, args, partial(job, strict=args.strict), needs_order=args.mode == "join")
 
 
 def window_join(spark: SparkSession, args: Namespace) -> None:
@@ -47,9 +49,15 @@ def all_modes(spark: SparkSession, args: Namespace) -> None:
     _run(spark, args, partial(serve_all_modes, size_s=args.window_seconds, strict=args.strict))
 
 
+def stream_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the streamed purchases and ads of each window as it closes."""
+    window = Tumbling(args.window_seconds, args.offset_seconds, "ingest_ts")
+    _run(spark, args, partial(run_stream_sql, text=args.text or MATCHES_PER_PACK, window=window, strict=args.strict))
+
+
 def typed_tables(spark: SparkSession, args: Namespace) -> None:
     """Split the lines into a purchase table and an ad table, and name the two."""
-    name_typed_tables(_run(spark, args, partial(split_lines, strict=args.strict)), args.database)
+    name_typed_tables(_run(spark, args, partial(split_lines, strict=args.strict), needs_order=False), args.database)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -57,7 +65,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     chosen, settings = STREAMING_JOBS[args.job], dict(args.set or [])
     if not settings.keys() <= chosen.parameters.keys():
         raise SystemExit(f"the settings of {args.job} are {chosen.parameters}")
-    _run(spark, args, partial(chosen.job, **settings), chosen.tables)
+    _run(spark, args, partial(chosen.job, **settings), chosen.tables, needs_order=chosen.totals is None)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -65,7 +73,9 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     received = _received_lines(spark, args)
     if received is None:
         raise SystemExit(f"ingest reads from {TCP}HOST:PORT or {TEXT}FOLDER")
-    land_lines(received, _stream_run(spark, args), can_reread=not args.source.startswith(TCP))
+    run = _stream_run(spark, args)
+    _claim(run, args)
+    land_lines(received, run, can_reread=not args.source.startswith(TCP))
 
 
 def load_test(spark: SparkSession, args: Namespace) -> None:
@@ -74,38 +84,42 @@ def load_test(spark: SparkSession, args: Namespace) -> None:
     measure_latency(WIRE_LINES.read(spark, args.source), run, rate, args.window_seconds, args.budget)
 
 
-def _run(spark: SparkSession, args: Namespace, job: Job, tables: Sequence[Table] = (WIRE_LINES,)) -> StreamRun:
+def _run(
+    spark: SparkSession, args: Namespace, job: Job, tables: Sequence[Table] = (WIRE_LINES,), needs_order: bool = True
+) -> StreamRun:
     run, received = _stream_run(spark, args), _received_lines(spark, args)
+    if args.replay is None:
+        is_new_or_replay = is_replay(run) or not (run.state / run.checkpoint).exists()
+        args.replay = needs_order and received is None and run.until is Until.END and is_new_or_replay
+    _claim(run, args)
     if received is not None:
         if tables != (WIRE_LINES,) or args.replay:
             raise SystemExit("this job, and --replay, need a folder of tables as the source")
         run_on_received(received, run, job, can_reread=not args.source.startswith(TCP))
     elif args.replay:
         replay_into(run, args.source, tables, job)
+    elif run.until is Until.END:
+        drain_into(run, args.source, tables, job)
     else:
-        if run.until is Until.END:
-            for table in tables:
-                table.require(spark, args.source)
-        job(*(table.stream(spark, args.source) for table in tables), run)
+        job(*(table.stream(spark, args.source, batch_bytes(spark)) for table in tables), run)
     return run
 
 
 def _stream_run(spark: SparkSession, args: Namespace) -> StreamRun:
     usual_end = Until.STOPPED if args.source.startswith(TCP) else Until.END
-    run = StreamRun(
+    return StreamRun(
         folder=SharedPath(spark, args.output) if args.output else scratch_folder(spark, "console"),
         until=Until(args.until) if args.until else usual_end,
         delay_s=args.delay_seconds,
-        allow_late=args.allow_late,
+        silence_s=args.silence_seconds,
         interval_s=args.interval_seconds,
-        console_rows=args.console or (0 if args.output else CONSOLE_ROWS),
+        console_rows=args.console or (0 if args.output else None),
     )
-    _claim(run, {name: value for name, value in vars(args).items() if name in _FIXED_FOR_A_RUN})
-    return run
 
 
-def _claim(run: StreamRun, settings: dict[str, object]) -> None:
+def _claim(run: StreamRun, args: Namespace) -> None:
     """Note which job the folder belongs to. Another would take over its checkpoint and skip or mix up rows."""
+    settings = {name: value for name, value in vars(args).items() if name in _FIXED_FOR_A_RUN}
     note, described = run.state / "job.json", json.dumps(settings, sort_keys=True)
     if not note.exists():
         note.write_text(described)
@@ -129,12 +143,17 @@ _RUNNING = (
     option("--source", f"a folder of Parquet tables, {TCP}HOST:PORT, or {TEXT}FOLDER of text files", required=True),
     option("--output", "the folder for outputs and checkpoint; without it rows are printed and nothing is kept"),
     option("--until", "when to return; by default a TCP source is followed", choices=[it.value for it in Until]),
-    option("--replay", "slice large stored tables by arrival time and run them to their end", action="store_true"),
-    option("--console", "print so many rows of each batch", type=int, metavar="ROWS"),
+    option("--replay", "order stored tables by arrival; by default if the job needs it", action=BooleanOptionalAction),
+    option("--console", "print just so many rows of each batch, also beside --output", type=int, metavar="ROWS"),
     option("--feed-id", "the feed that received lines are filed under", type=int, default=0),
     option("--interval-seconds", "the pause between micro-batches of a live run", type=positive, default=1),
-    option("--delay-seconds", "how far arrival stamps may run backwards", type=float, default=0),
-    option("--allow-late", "warn about rows later than that instead of failing", action="store_true"),
+    option("--delay-seconds", "how far arrival stamps may run backwards", type=float, default=StreamRun.delay_s),
+    option(
+        "--silence-seconds",
+        "how long followed tables may be silent before the wall clock closes windows",
+        type=float,
+        default=StreamRun.silence_s,
+    ),
 )
 
 COMMANDS = {
@@ -148,6 +167,14 @@ COMMANDS = {
     ),
     "window-join": (window_join, *_RUNNING, WINDOW, STRICT),
     "all-modes": (all_modes, *_RUNNING, WINDOW, STRICT),
+    "stream-sql": (
+        stream_sql,
+        option("text", "the query; by default it counts matched and unmatched purchases per pack", nargs="?"),
+        *_RUNNING,
+        WINDOW,
+        OFFSET,
+        STRICT,
+    ),
     "typed-tables": (typed_tables, *_RUNNING, STRICT, option("--database", "the database that keeps the two names")),
     "stream": (
         stream,

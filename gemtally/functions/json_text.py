@@ -27,6 +27,8 @@ _STRICT = {
 _NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)"
 # Everything up to the next run of digits that is not inside a string, then that run.
 _UP_TO_DIGITS = r'\G((?:[^"1-9]++|"(?:[^"\\]++|\\.)*+")*+)[1-9][0-9]*+'
+# Everything up to and including the next brace that is not inside a string.
+_UP_TO_BRACE = r'\G(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+[{}]'
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class NumberField:
     column: str
     type: str = "double"
     optional: bool = False
+    may_be_quoted: bool = False
 
 
 def is_blank(text: Column) -> Column:
@@ -81,6 +84,25 @@ def explode_json_members(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def glued_objects(text: Column) -> Column:
+    """The strict JSON objects that ``text`` consists of, apart from white space; null if it holds anything else."""
+
+    def with_stretch(so_far: Column, stretch: Column) -> Column:
+        depth = so_far["depth"] + F.when(stretch.endswith("{"), 1).otherwise(-1)
+        read = so_far["read"] + F.length(stretch)
+        cuts = F.when(depth == 0, F.array_append(so_far["cuts"], read)).otherwise(so_far["cuts"])
+        return record(depth=depth, read=read, cuts=cuts)
+
+    def between(cuts: Column) -> Column:
+        pieces = F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, at: text.substr(cuts[at] + 1, end - cuts[at]))
+        is_whole = is_blank(F.substr(text, F.element_at(cuts, -1) + 1))
+        return F.when(is_whole & F.forall(pieces, lambda piece: _object_members(piece).isNotNull()), pieces)
+
+    stretches = F.regexp_extract_all(text, F.lit(_UP_TO_BRACE), 0)
+    start = record(depth=0, read=0, cuts=F.array(F.lit(0)))
+    return F.aggregate(stretches, start, with_stretch, lambda scanned: between(scanned["cuts"]))
+
+
 def json_layout(text: Column) -> Column:
     """``text`` with its numbers' digits collapsed: same validity, keys and value kinds, few variants."""
     return F.regexp_replace(text, _UP_TO_DIGITS, r"$1\1")
@@ -105,6 +127,8 @@ def _reading_steps(context: SparkContext, text: str, fields: tuple[NumberField,
     values = {"json_kind": F.col("_kind")}
     for place, field in enumerate(fields):
         token = F.col("_tokens")[place]
+        if field.may_be_quoted:
+            token = F.regexp_replace(token, rf"\A {_NUMBER}\z", "$1")
         values[field.column] = F.when(_is_number(token), token.try_cast(field.type))
         if field.optional:
             values[f"has_{field.column}"] = token != ""

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemtally.functions.times import HOUR, WINDOW_SECONDS, floor_time, hour_folder, micros
-from gemtally.operators.revenue import line_revenue, line_totals
+from gemtally.operators.revenue import has_pack, line_revenue, line_totals
 from gemtally.operators.windows import Tumbling
 from gemtally.sinks.result_lines import result_lines, with_latencies
 from gemtally.sinks.tables import replace_partitions
 from gemtally.sources.activity import is_purchase
 from gemtally.sources.results import read_result_files
 from gemtally.sources.tables import WIRE_LINES
-from gemtally.sources.wire import VALID_RECORDS_SQL, accepted_lines, decode_lines, rejected_lines
+from gemtally.sources.wire import VALID_RECORDS_SQL, decode_lines, rejected_lines
 from gemtally.storage import SharedPath, cached, scratch_folder
 
 
@@ -23,16 +23,18 @@ def backfill_results(
     """Write JSON result lines to hourly folders under ``results``, and invalid lines under ``quarantine``.
 
     Each window counts as emitted at its end, which makes the files repeatable. A rerun replaces the
-    hours it writes to and leaves the others, so pass whole hours, as ``lines_of_hours`` picks them.
-    Invalid lines pass through the aggregation as groups of their own, so the input is read once.
+    hours that it has lines for, in both outputs and also with nothing, and leaves the others. So pass
+    whole hours, as ``lines_of_hours`` picks them. Invalid lines, and all ads of a window together, pass
+    through the aggregation as groups of their own, so the input is read once.
     """
-    window = Tumbling(size_s, offset_s, "ingest_ts")
-    decoded = decode_lines(lines, strict).where(is_purchase() | F.col("rejected").isNotNull())
-    with cached(decoded.groupBy("gem_pack_id", window.end.alias("end"), "rejected").agg(*line_totals())) as groups:
-        results = result_lines(accepted_lines(groups), F.col("end"))
-        replace_partitions(results, (folder / "results").uri, "hour_folder", file_format="json")
+    window, pack = Tumbling(size_s, offset_s, "ingest_ts"), F.when(is_purchase(), F.col("gem_pack_id"))
+    grouped = decode_lines(lines, strict).groupBy(pack.alias("gem_pack_id"), window.end.alias("end"), "rejected")
+    with cached(grouped.agg(*line_totals())) as groups:
+        hours = groups.select(hour_folder("end").alias("hour_folder"))
+        results = result_lines(groups.where(has_pack()), F.col("end"))
+        replace_partitions(results, (folder / "results").uri, "hour_folder", file_format="json", covered=hours)
         rejected = rejected_lines(groups).withColumn("hour_folder", hour_folder(window.end))
-        replace_partitions(rejected, (folder / "quarantine").uri, "hour_folder")
+        replace_partitions(rejected, (folder / "quarantine").uri, "hour_folder", covered=hours)
 
 
 def lines_of_hours(lines: DataFrame, window: Tumbling, since: datetime | None, before: datetime | None) -> DataFrame:

@@ -1,72 +1,77 @@
 """Loading CSV recordings, and planning and preparing their replay."""
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemtally.functions.numbers import floor_div, uniform_draw
 from gemtally.functions.times import HOUR
+from gemtally.operators.joins import lookup_join
 from gemtally.operators.ranges import explode_range
 from gemtally.operators.sequences import MAX, SUM, Previous, Running, Sequences, position
-from gemtally.sinks.merged_table import MergedTable, hash_part
+from gemtally.sinks.tables import replace_partitions
 from gemtally.sources.activity import AD, PURCHASE
 from gemtally.sources.feeds import check_weights
-from gemtally.sources.recordings import (
-    CHECKED_RECORDINGS_SQL,
-    OK,
-    PAYMENTS_SQL,
-    decode_recordings,
-    read_payments,
-    rejected_payments,
-    valid_payments,
-)
-from gemtally.sources.tables import RECORDING_LINES, WIRE_LINES
+from gemtally.sources.recordings import CHECKED_RECORDINGS_SQL, OK, PAYMENTS_SQL, decode_recordings, read_payments
+from gemtally.sources.tables import RECORDING_LINES, WIRE_LINES, Table
 from gemtally.sources.wire import encode_record
 from gemtally.storage import SharedPath, cached, materialize, scratch_folder
 
 _LINE = "recording_id bigint, line_no bigint"
+# A replayed line's id has so many low bits for its line number, and the others for its recording.
+_LINE_BITS = 40
 
 
-def payments_table(folder: SharedPath) -> MergedTable:
-    schema = f"{_LINE}, user_id int, gem_pack_id int, price double, tick bigint"
-    return MergedTable(folder / "payments", schema, hash_part("recording_id"))
+def load_recordings(lines: DataFrame, folder: SharedPath) -> None:
+    """Store valid and invalid lines in their two tables, in place of any earlier rows of these recordings.
 
+    One pass writes both, as ``recordings/table=payments`` and ``recordings/table=quarantine``, with a
+    folder per recording. Only invalid lines keep their text.
+    """
+    is_valid = F.col("status") == OK
+    table, text = F.when(is_valid, "payments").otherwise("quarantine"), F.when(~is_valid, F.col("csv_text"))
+    decoded = decode_recordings(lines).withColumns({"table": table, "csv_text": text})
+    path, recordings = (folder / "recordings").uri, lines.select("recording_id")
+    replace_partitions(decoded, path, "table", "recording_id", covered=recordings)
 
-def quarantine_table(folder: SharedPath) -> MergedTable:
-    return MergedTable(folder / "quarantine", f"{_LINE}, status string, csv_text string", hash_part("recording_id"))
 
+def stored_payments(folder: SharedPath) -> DataFrame:
+    """The valid lines that ``load_recordings`` has stored."""
+    return _stored(folder, Table("payments", f"{_LINE}, user_id int, gem_pack_id int, price double, tick bigint"))
 
-def load_recordings(lines: DataFrame, folder: SharedPath) -> None:
-    """Store valid and invalid lines in their two tables, in place of any earlier rows of these recordings."""
-    recordings = lines.select("recording_id").distinct()
-    with cached(decode_recordings(lines)) as decoded:
-        payments_table(folder).replace(recordings, valid_payments(decoded))
-        quarantine_table(folder).replace(recordings, rejected_payments(decoded))
+
+def quarantined_lines(folder: SharedPath) -> DataFrame:
+    """The invalid lines that ``load_recordings`` has stored."""
+    return _stored(folder, Table("quarantine", f"{_LINE}, status string, csv_text string"))
+
+
+def _stored(folder: SharedPath, table: Table) -> DataFrame:
+    both = folder.spark.read.schema(f"{table.schema}, table string").parquet((folder / "recordings").uri)
+    return both.where(F.col("table") == table.name).select(*table.columns)
 
 
 def write_replay(
     lines: DataFrame, folder: SharedPath, p_purchase: float = 0.8, p_ad: float = 0.2, start_s: float = 0, seed: int = 1
 ) -> DataFrame:
-    """Turn recorded payments into a ``wire_lines`` table in ``folder`` and return it; each recording is a feed.
+    """Load recordings into ``folder`` and turn them into a ``wire_lines`` table there; each recording is a feed.
 
-    A payment becomes a purchase or an ad by a repeatable weighted draw, at ``start_s`` plus its tick.
-    The files follow one another in tick order by name and by modification time, which is the order
-    in which a file stream takes them. A rerun replaces the hours of ticks that it covers.
+    A payment becomes a purchase or an ad by a repeatable weighted draw, and arrives at ``start_s`` plus its
+    tick. The table has a folder per hour of ticks, named in order, and ``streaming.replay`` releases it to a
+    job in tick order. A rerun replaces the recordings that it is given and keeps the others. Returns the table.
     """
     check_weights(p_purchase, p_ad)
-    table = SharedPath(folder.spark, WIRE_LINES.path(folder.uri))
-    with cached(decode_recordings(lines)) as decoded:
-        quarantine_table(folder).replace(lines.select("recording_id").distinct(), rejected_payments(decoded))
-        payments = valid_payments(decoded).withColumn("tick_hour", _tick_hour())
-        in_order = payments.orderBy("tick_hour", "tick", "recording_id", "line_no")
-        wire = _as_wire_lines(in_order, p_purchase, start_s, seed)
-        writer = wire.write.partitionBy("tick_hour").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table.uri)
-    files, now_ms = table.glob("tick_hour=*/part-*"), time.time_ns() // 1_000_000
-    for place, file in enumerate(files):
-        file.set_modified(now_ms - len(files) + place)
-    return folder.spark.read.schema(wire.schema).parquet(table.uri)
+    load_recordings(lines, folder)
+    with cached(lines.select("recording_id").distinct()) as recordings:
+        payments = lookup_join(stored_payments(folder), recordings, ["recording_id"], "inner")
+        wire = _as_wire_lines(payments.withColumn("tick_hour", _tick_hour()), p_purchase, start_s, seed)
+        return replace_partitions(wire, WIRE_LINES.path(folder.uri), "tick_hour", "recording_id", covered=recordings)
+
+
+def _line_id() -> Column:
+    """A repeatable id from recording and line number, in their order. Numbers too large for it get a negative hash."""
+    recording, line = F.col("recording_id"), F.col("line_no")
+    fits = recording.between(0, 2 ** (63 - _LINE_BITS) - 1) & line.between(0, 2**_LINE_BITS - 1)
+    hashed = F.xxhash64(recording, line).bitwiseOR(-(2**63))
+    return F.when(fits, F.shiftleft(recording, _LINE_BITS).bitwiseOR(line)).otherwise(hashed)
 
 
 def _tick_hour() -> Column:
@@ -81,7 +86,7 @@ def _as_wire_lines(payments: DataFrame, p_purchase: float, start_s: float, seed:
     )
     return labelled.withColumns(
         {
-            "line_id": F.col("line_no"),
+            "line_id": _line_id(),
             "feed_id": F.col("recording_id"),
             "ingest_ts": F.timestamp_seconds("event_s"),
             "payload": encode_record(),
@@ -133,8 +138,8 @@ def recording_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "recordings")
     load_recordings(RECORDING_LINES.read_for_parsing(spark, data_dir), folder)
-    valid = payments_table(folder).read().withColumn("status", F.lit(OK))
-    return quarantine_table(folder).read().drop("csv_text").unionByName(valid, allowMissingColumns=True)
+    valid = stored_payments(folder).withColumn("status", F.lit(OK))
+    return quarantined_lines(folder).drop("csv_text").unionByName(valid, allowMissingColumns=True)
 
 
 def recording_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from gemtally.sinks.tables import append_missing
 from gemtally.sources.results import LINE_KEY, RESULTS_SQL, decode_results, distinct_results, read_results
 from gemtally.sources.tables import RESULT_LINES
 from gemtally.sources.wire import MAX_EPOCH_SECONDS
-from gemtally.storage import SharedPath, cached, scratch_folder
+from gemtally.storage import SharedPath, Workspace, scratch_folder
 
 
 def with_newest_times(results: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def with_newest_times(results: DataFrame) -> DataFrame:
 
 def archive_results(lines: DataFrame, folder: SharedPath) -> DataFrame:
     """Add the lines not yet stored to ``results``, or to ``quarantine`` if unusable; return all results."""
-    with cached(decode_results(lines)) as decoded:
+    text_if_unusable = F.when(~F.col("is_result"), F.col("payload"))
+    with Workspace(folder.spark, "results") as space:
+        decoded = space.store(decode_results(lines).withColumn("payload", text_if_unusable))
         unusable = decoded.where(~F.col("is_result")).select(*LINE_KEY, "payload").distinct()
         append_missing(unusable, folder / "quarantine", LINE_KEY)
         return append_missing(with_newest_times(distinct_results(decoded)), folder / "results", LINE_KEY)

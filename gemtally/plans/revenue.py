@@ -1,6 +1,6 @@
 """Revenue tables and reports for dashboards."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gemtally.functions.columns import record
 from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite
-from gemtally.functions.times import DAY, HOUR, MINUTE, floor_time, period_no, start_of_day, utc_day
+from gemtally.functions.times import DAY, HOUR, MINUTE, floor_time, period_no, utc_day
 from gemtally.operators.joins import lookup_join
 from gemtally.operators.revenue import SALES_SQL, has_pack, newest, sales, summed_sales
 from gemtally.sinks.merged_table import MergedTable, week_part
@@ -21,6 +21,11 @@ GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 # A surge is a minute with at least so many purchases, and so many times the mean of the minutes before.
 SURGE_PURCHASES, SURGE_FACTOR, SURGE_HISTORY_MINUTES = 3, 10, 60
 
+# What names a load: its day, its first and last arrival in epoch microseconds, and a checksum of its rows.
+_LOAD = "load_day date, first_us bigint, last_us bigint, checksum bigint"
+_LOAD_COLUMNS = ["load_day", "first_us", "last_us", "checksum"]
+_LOAD_PARTS = 3_650
+
 
 def roll_up(purchases: DataFrame) -> DataFrame:
     """Sales and exact buyers per minute, hour and day, for each pack and for all packs.
@@ -56,56 +61,51 @@ def store_rollup(purchases: DataFrame, path: str) -> DataFrame:
 
 
 def _hourly_table(folder: SharedPath) -> MergedTable:
-    """Sales per pack and hour of event time. ``load_days`` lists the loads that a row contains."""
-    schema = (
-        "gem_pack_id bigint, hour_start timestamp, purchases bigint, revenue double, "
-        "load_days array<date>, first_revenue double"
-    )
-    return MergedTable(folder, schema, part=week_part("hour_start"))
+    """What each load adds to the sales of a pack and hour of event time. A day's loads share a part."""
+    schema = f"gem_pack_id bigint, hour_start timestamp, purchases bigint, revenue double, {_LOAD}"
+    return MergedTable(folder, schema, part=F.pmod(F.unix_date("load_day"), F.lit(_LOAD_PARTS)))
 
 
 def merge_loads(purchases: DataFrame, folder: SharedPath, loads_per_merge: int = 31) -> list[date]:
-    """Merge the days of arrivals that the table in ``folder`` lacks, oldest first, and return those days.
+    """Merge the new and changed days of arrivals into the table in ``folder``, oldest first; return those days.
 
-    The table itself records which days it has, so a day is never added twice and a stopped run picks
-    up where it was. Pass only days that are complete.
+    The table keeps each load's span of arrivals and a checksum. So a load that it has changes nothing, and
+    a stopped run picks up where it was. Any other load replaces those whose span it overlaps: a day that
+    was merged while still incomplete may be passed again whole, or only from where it left off.
     """
-    table = _hourly_table(folder)
+    table, arrival = _hourly_table(folder), F.unix_micros("process_time")
     arrivals = purchases.where(has_pack()).withColumn("load_day", utc_day("process_time"))
-    merged = table.read().select(F.explode("load_days"))
-    missing = sorted(day for (day,) in arrivals.select("load_day").distinct().subtract(merged).collect())
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("gem_pack_id", "hour_start").agg(
-            *summed_sales(),
-            F.sort_array(F.flatten(F.collect_list("load_days"))).alias("load_days"),
-            F.min_by("first_revenue", F.array_min("load_days")).alias("first_revenue"),
-        )
+    checksum = F.bit_xor(F.xxhash64("purchase_id", "gem_pack_id", "price", "purchase_time"))
+    given = arrivals.groupBy("load_day").agg(F.min(arrival), F.max(arrival), checksum).toDF(*_LOAD_COLUMNS)
+    stored = set(table.read().select(*_LOAD_COLUMNS).distinct().collect())
+    missing = sorted(set(given.collect()) - stored)
 
     for first in range(0, len(missing), loads_per_merge):
-        days = missing[first : first + loads_per_merge]
-        in_period = F.col("process_time").between(start_of_day(days[0]), start_of_day(days[-1] + timedelta(days=1)))
-        loads = (
-            arrivals.where(in_period & F.col("load_day").isin(days))
+        loads = missing[first : first + loads_per_merge]
+        superseded = [
+            old for old in stored if any(old.first_us <= new.last_us and new.first_us <= old.last_us for new in loads)
+        ]
+        period = (F.timestamp_micros(F.lit(instant)) for instant in (loads[0].first_us, loads[-1].last_us))
+        added = (
+            arrivals.where(F.col("process_time").between(*period))
             .groupBy("gem_pack_id", floor_time("purchase_time", HOUR).alias("hour_start"), "load_day")
             .agg(*sales())
-            .withColumns({"load_days": F.array("load_day"), "first_revenue": F.col("revenue")})
+            .join(F.broadcast(folder.spark.createDataFrame(loads, _LOAD)), "load_day")
         )
-        table.merge(loads.drop("load_day"), table.version() + 1, fold)
-    return missing
+        table.replace(folder.spark.createDataFrame(loads + superseded, _LOAD), added)
+    return [load.load_day for load in missing]
 
 
 def hourly_revenue(folder: SharedPath) -> DataFrame:
-    """The table of ``merge_loads``, with the loads that touched each hour and what the first of them said."""
-    return _hourly_table(folder).read().select(
-        "gem_pack_id",
-        "hour_start",
-        "purchases",
-        "revenue",
-        F.size("load_days").cast("long").alias("loads"),
-        F.array_min("load_days").alias("first_load"),
-        F.array_max("load_days").alias("last_load"),
-        "first_revenue",
+    """The table of ``merge_loads``, with the days that touched each hour and what the first of them said."""
+    pack_and_hour = ["gem_pack_id", "hour_start"]
+    by_day = _hourly_table(folder).read().groupBy(*pack_and_hour, "load_day").agg(*summed_sales())
+    return by_day.groupBy(*pack_and_hour).agg(
+        *summed_sales(),
+        F.count("*").alias("loads"),
+        F.min("load_day").alias("first_load"),
+        F.max("load_day").alias("last_load"),
+        F.min_by("revenue", "load_day").alias("first_revenue"),
     )
 
 

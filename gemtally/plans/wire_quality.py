@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from gemtally.functions.duckdb_sql import json_members_sql
 from gemtally.functions.json_text import explode_json_members, json_layout
 from gemtally.operators.joins import lookup_join
-from gemtally.sinks.tables import write_new_table
+from gemtally.sinks.tables import append_missing, write_new_table
 from gemtally.sources.tables import WIRE_LINES
-from gemtally.sources.wire import CHECKED_LINES_SQL, accepted_lines, decode_lines, rejected_lines
-from gemtally.storage import SharedPath, materialize, scratch_folder
+from gemtally.sources.wire import (
+    CHECKED_LINES_SQL,
+    WIRE_FIELDS,
+    accepted_lines,
+    decode_lines,
+    mend_lines,
+    rejected_lines,
+)
+from gemtally.storage import SharedPath, Workspace, materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,29 @@ def load_strictly(lines: DataFrame, folder: SharedPath) -> DataFrame:
     return write_new_table(report.select("feed_id", *counts, "stop_line_id", "stop_ts"), (folder / "report").uri)
 
 
+def repair_lines(rejected: DataFrame, folder: SharedPath) -> DataFrame:
+    """Add what can be won back from quarantined lines to the typed table ``records``, and return that table.
+
+    Lines that are not wholly recovered go to ``quarantine`` unchanged. A rerun adds nothing twice to either.
+    """
+    with Workspace(folder.spark, "repair") as space:
+        pieces = space.store(mend_lines(rejected))
+        unrecovered = pieces.where(F.col("kind").isNull()).select(*rejected.columns).distinct()
+        append_missing(unrecovered, folder / "quarantine", ["line_id"])
+        fields = (field.column for field in WIRE_FIELDS)
+        records = pieces.where(F.col("kind").isNotNull()).select("line_id", "piece_no", "ingest_ts", "kind", *fields)
+        return append_missing(records, folder / "records", ["line_id", "piece_no"])
+
+
+def quarantine_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases and ads won back from invalid lines that were glued, quoted numbers or gave milliseconds.
+
+    One row per recovered object; ``piece_no`` is its place among the objects of its line.
+    """
+    rejected = rejected_lines(decode_lines(WIRE_LINES.read_for_parsing(spark, data_dir)))
+    return repair_lines(rejected, scratch_folder(spark, "repair"))
+
+
 def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable wire lines, each with the first reason that applies.
 

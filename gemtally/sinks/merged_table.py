@@ -15,11 +15,6 @@ _MANIFEST = "_parts.json"
 Manifest = dict[int, int]
 
 
-def hash_part(*keys: str, parts: int = 16) -> Column:
-    """Deal keys to ``parts`` parts. More parts make a small merge cheaper; a part can be any size."""
-    return F.pmod(F.xxhash64(*keys), F.lit(parts))
-
-
 def week_part(time: str, parts: int = 520) -> Column:
     """One part per week, starting over after ``parts`` weeks so that wrong clocks can't add any."""
     return F.pmod(period_no(time, WEEK), F.lit(parts))
@@ -33,8 +28,8 @@ class MergedTable:
     change whose number already has a manifest is skipped. Superseded parts are removed only if this
     run wrote them.
 
-    ``part`` is an integer expression over the table's key, such as ``week_part`` or ``hash_part``. It
-    must stay the same for the life of the table, which has one writer at a time.
+    ``part`` is an integer expression over the table's key, such as ``week_part``. It must
+    stay the same for the life of the table, which has one writer at a time.
     """
 
     def __init__(self, folder: SharedPath, schema: str, part: Column) -> None:
@@ -93,14 +88,6 @@ class MergedTable:
         return spark.read.schema(self._schema).parquet(*(it.uri for it in _part_folders(self._folder, manifest)))
 
 
-def current_rows(folder: SharedPath) -> DataFrame:
-    """The rows of the ``MergedTable`` in ``folder``, for readers that don't know its schema."""
-    parts = _part_folders(folder, _latest(folder)[1])
-    if not parts:
-        raise FileNotFoundError(f"{folder.uri} holds no merged rows")
-    return folder.spark.read.parquet(*(part.uri for part in parts))
-
-
 def _latest(folder: SharedPath) -> tuple[int, Manifest]:
     version = max((_number(it.parent) for it in folder.glob(f"version=*/{_MANIFEST}")), default=-1)
     if version < 0:

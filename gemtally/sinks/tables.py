@@ -8,17 +8,37 @@ from gemtally.operators.joins import narrowed_to
 from gemtally.storage import SharedPath
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet") -> DataFrame:
+def replace_partitions(
+    rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet", covered: DataFrame | None = None
+) -> DataFrame:
     """Write ``rows``, replacing the partitions they fall in and leaving the others; return the whole table.
 
+    ``covered`` holds values of some of the partition columns, numbers or plain names. All partitions with
+    those values are replaced, by nothing if ``rows`` has none for them.
+
     Rebalancing first gives each partition few, large files while still splitting a large partition
     over many tasks.
     """
+    old_files = [] if covered is None else _one_file_each(SharedPath(rows.sparkSession, path), partition_by, covered)
     writer = rows.hint("rebalance", *partition_by).write.format(file_format).partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    for survivor in filter(SharedPath.exists, old_files):
+        rows.drop(*partition_by).limit(0).write.format(file_format).mode("overwrite").save(survivor.parent.uri)
     return rows.sparkSession.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
 
 
+def _one_file_each(table: SharedPath, partition_by: Sequence[str], covered: DataFrame) -> list[SharedPath]:
+    """A file of every stored partition that is ``covered``. It will be gone if the partition is written anew."""
+    partitions = table.glob("/".join(f"{name}=*" for name in partition_by))
+    wanted = {tuple(map(str, row)) for row in covered.distinct().collect()} if partitions else set()
+
+    def is_covered(partition: SharedPath) -> bool:
+        values = dict(level.split("=", 1) for level in partition.uri.split("/")[-len(partition_by) :])
+        return tuple(values[name] for name in covered.columns) in wanted
+
+    return [file for partition in filter(is_covered, partitions) for file in partition.glob("part-*")[:1]]
+
+
 def append_missing(rows: DataFrame, table: SharedPath, keys: Sequence[str]) -> DataFrame:
     """Append, in few large files, the ``rows`` whose key a Parquet table lacks; return the whole table.
 

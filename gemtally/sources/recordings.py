@@ -46,10 +46,6 @@ def valid_payments(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == OK).drop("status", "csv_text")
 
 
-def rejected_payments(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("status") != OK).select("recording_id", "line_no", "status", "csv_text")
-
-
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_payments(decode_recordings(RECORDING_LINES.read_for_parsing(spark, data_dir)))
 

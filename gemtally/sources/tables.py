@@ -26,6 +26,10 @@ class Table:
     arrival: str | None = None
     line_key: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        return [column.split()[0] for column in self.schema.split(",")]
+
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
@@ -40,8 +44,7 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The declared columns, without those that the names of partition folders would add."""
-        columns = (column.split()[0] for column in self.schema.split(","))
-        return spark.read.schema(self.schema).parquet(self.path(data_dir)).selectExpr(*columns)
+        return spark.read.schema(self.schema).parquet(self.path(data_dir)).selectExpr(*self.columns)
 
     def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.dealt_out(self.read(spark, data_dir), data_dir)

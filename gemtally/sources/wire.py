@@ -5,6 +5,8 @@ same without the key ``price``; a null price still makes a purchase. Everything
 and on streamed lines alike.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from gemtally.functions.duckdb_sql import (
     json_number_sql,
     json_token_sql,
 )
-from gemtally.functions.json_text import NumberField, is_blank, numbers_to_json, with_json_numbers
+from gemtally.functions.json_text import NumberField, glued_objects, is_blank, numbers_to_json, with_json_numbers
 from gemtally.functions.times import MILLISECOND, floor_time, from_epoch_seconds
 from gemtally.sources.activity import AD, PURCHASE, USER_AND_PACK, is_ad, is_purchase
 
@@ -37,24 +39,34 @@ def decode_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     these are null, and the struct ``rejected`` holds the line and the reason. With ``strict`` an
     invalid line fails the query instead.
     """
-    bad_price = F.col("has_price") & ~F.col("price_is_null") & F.col("price").isNull()
-    reason = (
-        _reason_if_not_json()
-        .when(F.col("json_kind") != "object", "not_object")
-        .when(F.col("user_id").isNull(), "bad_user")
-        .when(F.col("gem_pack_id").isNull(), "bad_pack")
-        .when(F.col("event_s").isNull() | (F.abs("event_s") >= MAX_EPOCH_SECONDS), "bad_time")
-        .when(bad_price, "bad_price")
-    )
     is_valid = F.col("reason").isNull()
-    return _with_reason(lines, reason, strict).select(
+    return _with_reason(lines, _reason_if_invalid(), strict).select(
         *(name for name in lines.columns if name != "payload"),
-        F.when(is_valid, F.when(F.col("has_price"), PURCHASE).otherwise(AD)).alias("kind"),
+        F.when(is_valid, _kind()).alias("kind"),
         *(F.when(is_valid, F.col(field.column)).alias(field.column) for field in WIRE_FIELDS),
         _rejected(),
     )
 
 
+def mend_lines(lines: DataFrame) -> DataFrame:
+    """Split each line into the JSON objects glued together in it, and decode those leniently.
+
+    Numbers may be quoted, and a time too large for seconds is taken for milliseconds. Each object gives a
+    row with its ``piece_no``, from 1, and a line without any gives one row too. ``kind`` is null unless
+    the row is now a valid record.
+    """
+    pieces = lines.select("*", F.posexplode_outer(glued_objects(F.col("payload"))).alias("place", "piece"))
+    time, fields = F.col("event_s"), [replace(field, may_be_quoted=True) for field in WIRE_FIELDS]
+    in_seconds = F.when(F.abs(time) >= MAX_EPOCH_SECONDS, time / 1000).otherwise(time)
+    mended = with_json_numbers(pieces, "piece", fields).withColumn("event_s", in_seconds)
+    return mended.select(
+        *lines.columns,
+        (F.col("place") + 1).alias("piece_no"),
+        F.when(_reason_if_invalid().isNull(), _kind()).alias("kind"),
+        *(field.column for field in WIRE_FIELDS),
+    )
+
+
 def inspect_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Like ``decode_lines``, but reject only what is not JSON and show whichever fields are usable."""
     return _with_reason(lines, _reason_if_not_json(), strict).select(
@@ -87,6 +99,22 @@ def encode_record() -> Column:
     return F.when(is_purchase(), numbers_to_json(WIRE_FIELDS)).otherwise(numbers_to_json(ad_fields))
 
 
+def _kind() -> Column:
+    return F.when(F.col("has_price"), PURCHASE).otherwise(AD)
+
+
+def _reason_if_invalid() -> Column:
+    bad_price = F.col("has_price") & ~F.col("price_is_null") & F.col("price").isNull()
+    return (
+        _reason_if_not_json()
+        .when(F.col("json_kind") != "object", "not_object")
+        .when(F.col("user_id").isNull(), "bad_user")
+        .when(F.col("gem_pack_id").isNull(), "bad_pack")
+        .when(F.col("event_s").isNull() | (F.abs("event_s") >= MAX_EPOCH_SECONDS), "bad_time")
+        .when(bad_price, "bad_price")
+    )
+
+
 def _reason_if_not_json() -> Column:
     return F.when(F.col("json_kind").isNull(), F.when(is_blank(F.col("payload")), "empty").otherwise("malformed"))
 

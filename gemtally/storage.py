@@ -87,9 +87,6 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._file_system.setTimes(self._path, epoch_ms, -1)
-
 
 class OwnFiles:
     """The files and folders that this run has written, which are the only ones it may remove."""
@@ -100,11 +97,6 @@ class OwnFiles:
     def add(self, path: SharedPath) -> None:
         self._written.add(path.uri)
 
-    def make_folder(self, folder: SharedPath) -> None:
-        if not folder.exists():
-            folder.make_folder()
-            self.add(folder)
-
     def write_text(self, file: SharedPath, text: str) -> None:
         file.write_text(text)
         self.add(file)

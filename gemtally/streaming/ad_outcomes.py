@@ -37,15 +37,14 @@ def decide_ads(purchases: DataFrame, ads: DataFrame, run: StreamRun, life_s: flo
         )
 
     def take_step(step: Step) -> DataFrame:
-        rows = step.with_held(step.arrived)
+        rows = step.with_held(step.on_time().drop("price", "event_time"))
         is_decided = F.least(bought_at, expires_at) < step.frontier
         matched = step.reused(with_purchases(rows))
         step.append("outcomes", matched.where(is_decided).select(*outcome))
         unsettled_purchases = rows.where(is_purchase() & (F.col("process_time") >= step.frontier))
         return matched.where(~is_decided).drop("purchase").unionByName(unsettled_purchases)
 
-    stream = activity(purchases, ads).where(has_user_and_pack()).drop("price", "event_time")
-    run_holding(stream, "process_time", run, take_step)
+    run_holding(activity(purchases, ads).where(has_user_and_pack()), "process_time", run, take_step)
 
 
 def ad_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gemtally.functions.numbers import floor_div
 from gemtally.operators.purchase_ads import JOINED_TIMES, change_sign
-from gemtally.sinks.merged_table import MergedTable, week_part
 from gemtally.sources.activity import USER_AND_PACK
 from gemtally.sources.tables import JOIN_CHANGES
 from gemtally.storage import cached
@@ -14,6 +14,8 @@ from gemtally.streaming.run import StreamRun
 
 CHANGE_KEY = ["run_id", "change_no"]
 JOINED_ROW = ["run_id", *USER_AND_PACK, *JOINED_TIMES]
+# So many consecutive numbers of a run are stored together, since a batch tends to ask for them together.
+_NEIGHBOURING_CHANGES = 65_536
 
 
 def merge_changelogs(changes: DataFrame, run: StreamRun) -> None:
@@ -22,39 +24,34 @@ def merge_changelogs(changes: DataFrame, run: StreamRun) -> None:
     A change may be delivered again at any later time, so the numbers seen can never be forgotten.
     They are kept in the table ``seen`` rather than in a state store that would grow without end.
     """
-    table, seen = _balances(run), Past(run, "seen", order=["process_time", *CHANGE_KEY])
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*JOINED_ROW).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+    balances, seen = _balances(run), Past(run, "seen", ["run_id", floor_div("change_no", _NEIGHBOURING_CHANGES)])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        unseen = _unseen(batch, seen.before(batch_id)) if batch_id else batch.distinct()
+        unseen = batch.distinct()
+        if batch_id:
+            unseen = unseen.join(seen.before(batch_id, near=batch), CHANGE_KEY, "left_anti")
         with cached(unseen):
-            run.append("seen", unseen.select(*CHANGE_KEY, "process_time"), batch_id)
+            run.append("seen", unseen.select(*CHANGE_KEY), batch_id)
             run.append("quarantine", unseen.where(change_sign().isNull()), batch_id)
-            signed = unseen.where(change_sign().isNotNull()).select(*JOINED_ROW, change_sign().alias("copies"))
-            table.merge(signed, batch_id, fold)
+            run.append("balances", _balanced(unseen.withColumn("copies", change_sign())), batch_id)
+        seen.compact(batch_id)
+        balances.compact(batch_id)
 
     run.execute(changes, write_batch)
 
 
 def joined_rows(run: StreamRun) -> DataFrame:
     """The rows that stand after the changes merged so far, with their number of ``copies``."""
-    return _balances(run).read().where(F.col("copies") > 0)
+    return _balanced(_balances(run).before(run.finished_batches())).where(F.col("copies") > 0)
 
 
-def _balances(run: StreamRun) -> MergedTable:
-    """Inserts minus deletes per joined row. A negative balance is a delete that awaits its insert."""
-    times = ", ".join(f"{name} timestamp" for name in JOINED_TIMES)
-    schema = f"run_id bigint, user_id bigint, gem_pack_id bigint, {times}, copies bigint"
-    return MergedTable(run.folder / "balances", schema, part=week_part("process_time"))
+def _balances(run: StreamRun) -> Past:
+    return Past(run, "balances", JOINED_ROW, _balanced)
 
 
-def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each new change once. A copy has its original's times, so only that period of ``seen`` is read."""
-    period = batch.agg(F.unix_micros(F.min("process_time")), F.unix_micros(F.max("process_time"))).first()
-    candidates = seen.where(F.col("process_time").between(*(F.timestamp_micros(F.lit(end)) for end in period)))
-    return batch.distinct().join(candidates, CHANGE_KEY, "left_anti")
+def _balanced(rows: DataFrame) -> DataFrame:
+    """Inserts minus deletes per joined row. A negative balance is a delete that awaits its insert."""
+    return rows.groupBy(*JOINED_ROW).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
 
 
 def changelog_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +60,7 @@ def changelog_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated changes count once and the order doesn't matter: a delete that overtook its insert still
     cancels it. ``copies`` tells how often a row stands.
     """
-    return joined_rows(drain(spark, data_dir, [JOIN_CHANGES], merge_changelogs, at_once=True))
+    return joined_rows(drain(spark, data_dir, [JOIN_CHANGES], merge_changelogs))
 
 
 CHANGELOG_MERGE_STREAM_SQL = """

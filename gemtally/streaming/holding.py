@@ -1,31 +1,43 @@
-"""Streaming jobs that hold undecided rows over from one micro-batch to the next.
+"""Streaming jobs that hold undecided rows or partial totals over from one micro-batch to the next.
 
-Keyed state would send all rows of a hot key through one task, and every row through the state store.
-Here a micro-batch is joined by the rows held over, goes through the same skew-proof operators as a
-batch job, and only the few rows that later input can still affect are written out for the next one.
+Spark's own stateful operators send all rows of a hot key through one task, and drop a row behind the
+watermark before any code can save it. Here a micro-batch is joined by what was held over and goes
+through the same skew-proof operators as a batch job. A row that comes after its result was written is
+never lost: totals fire once more with what it adds, and other jobs put it in their output ``late``.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.functions.times import micros, shift_time
+from gemtally.operators.joins import lookup_join
 from gemtally.storage import OwnFiles, cached
 from gemtally.streaming.run import END_OF_INPUT_US, IS_MARK, StreamRun
+from gemtally.streaming.wall_clock import SilenceClock
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Step:
-    """One micro-batch. Every row with an arrival time before ``frontier`` has now been seen."""
+    """One micro-batch. Earlier steps decided the time before ``settled``; this one decides up to ``frontier``.
+
+    ``has_stragglers`` tells whether any of the rows that ``arrived`` is stamped before ``settled``.
+    """
 
     run: StreamRun
     batch_id: int
     arrived: DataFrame
     held: DataFrame | None
+    arrival: Column
+    settled: Column
     frontier: Column
+    has_stragglers: bool
     _caches: ExitStack
 
     def with_held(self, rows: DataFrame) -> DataFrame:
@@ -39,6 +51,37 @@ class Step:
     def append(self, output: str, rows: DataFrame) -> None:
         self.run.append(output, rows, self.batch_id)
 
+    def fire(self, output: str, totals: DataFrame, closes_at: Column) -> DataFrame:
+        """Append the ``totals`` whose time has come, and return the others."""
+        totals = self.reused(totals)
+        self.append(output, totals.where(closes_at <= self.frontier))
+        return totals.where(closes_at > self.frontier)
+
+    def on_time(self, is_late: Column | None = None) -> DataFrame:
+        """Append the arrived rows that are late, by default all stragglers, to ``late``; return the others."""
+        return self._set_aside(self.arrived, self.arrival < self.settled if is_late is None else is_late)
+
+    def on_time_by_key(self, keys: Sequence[str], decided_until: Column, remembered_s: float) -> DataFrame:
+        """Like ``on_time``, but accept a straggler that is later than all that was decided for its own key.
+
+        The held rows tell that by ``decided_until``, for the last ``remembered_s`` of settled time.
+        """
+        if not self.has_stragglers or self.held is None:
+            return self.on_time()
+        key = F.xxhash64(*keys).alias("_key")
+        decided = self.held.groupBy(key).agg(F.max(decided_until).alias("_decided"))
+        is_late = (self.arrival < shift_time(self.settled, -remembered_s)) | (self.arrival <= F.col("_decided"))
+        return self._set_aside(lookup_join(self.arrived.select("*", key), decided, ["_key"]), is_late)
+
+    def _set_aside(self, rows: DataFrame, is_late: Column) -> DataFrame:
+        if not self.has_stragglers:
+            return self.arrived
+        late = rows.where(is_late).select(*self.arrived.columns)
+        if count := late.count():
+            self.append("late", late)
+            log.warning("batch %d had %d rows for results already written; see 'late'", self.batch_id, count)
+        return rows.where(~is_late.eqNullSafe(True)).select(*self.arrived.columns)
+
 
 def run_holding(stream: DataFrame, arrival: str, run: StreamRun, take_step: Callable[[Step], DataFrame]) -> None:
     """Call ``take_step`` per micro-batch. It appends what is decided and returns the rows to hold over.
@@ -46,54 +89,36 @@ def run_holding(stream: DataFrame, arrival: str, run: StreamRun, take_step: Call
     Held rows are stored under the batch's number, so a batch that is repeated after a crash starts
     from the same ones. At the end of the input the frontier lies beyond all rows.
     """
-    own = OwnFiles()
+    own, clock = OwnFiles(), SilenceClock(run)
+    if run.finished_batches():
+        clock.heard(_frontier_before(run, run.finished_batches()) + micros(run.delay_s))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stale, previous, current = (run.state / "held" / (batch_id - age) for age in (2, 1, 0))
-        passed = int((previous / "_frontier").read_text()) if batch_id else -END_OF_INPUT_US
-        held = batch.sparkSession.read.parquet(previous.uri) if batch_id and passed < END_OF_INPUT_US else None
-        frontier = _advance(batch, arrival, passed, run)
-        arrived = batch.where(~F.col(IS_MARK)).drop(IS_MARK)
+        settled = _frontier_before(run, batch_id)
+        held = batch.sparkSession.read.parquet(previous.uri) if batch_id and settled < END_OF_INPUT_US else None
+        of_rows, of_marks = (F.when(F.col(IS_MARK) == is_mark, F.unix_micros(arrival)) for is_mark in (False, True))
+        oldest, newest, marked = batch.agg(F.min(of_rows), F.max(of_rows), F.max(of_marks)).first()
+        signs_of_time = [marked, newest] if run.is_ordered else [marked]
+        reached = (instant - micros(run.delay_s) for instant in signs_of_time if instant is not None)
+        frontier = marked if marked == END_OF_INPUT_US else max([settled, *reached])
+
+        times = (F.timestamp_micros(F.lit(instant)) for instant in (settled, frontier))
+        arrived, has_stragglers = batch.where(~F.col(IS_MARK)).drop(IS_MARK), oldest is not None and oldest < settled
         with ExitStack() as caches:
-            to_hold = take_step(Step(run, batch_id, arrived, held, F.timestamp_micros(F.lit(frontier)), caches))
+            to_hold = take_step(Step(run, batch_id, arrived, held, F.col(arrival), *times, has_stragglers, caches))
             if frontier < END_OF_INPUT_US:
                 to_hold.hint("rebalance").write.mode("overwrite").parquet(current.uri)
         if not (current / "_frontier").exists():
             (current / "_frontier").write_text(str(frontier))
             own.add(current)
         own.retire(stale)
+        if newest is not None:
+            clock.heard(newest)
 
-    run.execute(run.with_marks(stream, arrival), write_batch, cache=True)
-
-
-def run_looking_back(
-    stream: DataFrame,
-    arrival: str,
-    memory_s: float,
-    run: StreamRun,
-    output: str,
-    pick: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Run a batch filter over a stream, given that it judges a row by the ``memory_s`` up to its arrival.
-
-    ``pick`` may add columns but must keep those it is given. Each picked row is appended once.
-    """
-
-    def take_step(step: Step) -> DataFrame:
-        rows = step.with_held(step.arrived.withColumn("_is_pending", F.lit(True)))
-        is_settled = F.col(arrival) < step.frontier
-        step.append(output, pick(rows).where(F.col("_is_pending") & is_settled).drop("_is_pending"))
-        return rows.where(F.col(arrival) >= shift_time(step.frontier, -memory_s)).withColumn("_is_pending", ~is_settled)
-
-    run_holding(stream, arrival, run, take_step)
+    clocked = replace(run, when_idle=run.when_idle or clock.tick)
+    clocked.execute(run.with_marks(stream, arrival), write_batch, cache=True)
 
 
-def _advance(batch: DataFrame, arrival: str, passed: int, run: StreamRun) -> int:
-    """The frontier after ``batch``, in epoch microseconds, given the one before it."""
-    instant = F.unix_micros(arrival)
-    oldest, newest = batch.agg(F.min(F.when(~F.col(IS_MARK), instant)), F.max(instant)).first()
-    if newest is None:
-        return passed
-    if oldest is not None and oldest < passed:
-        run.report_late(f"a row came in {(passed - oldest) / 1e6} seconds after its time had been settled")
-    return newest if newest == END_OF_INPUT_US else max(passed, newest - micros(run.delay_s))
+def _frontier_before(run: StreamRun, batch_id: int) -> int:
+    return int((run.state / "held" / (batch_id - 1) / "_frontier").read_text()) if batch_id else -END_OF_INPUT_US

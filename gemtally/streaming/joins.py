@@ -28,10 +28,11 @@ from gemtally.sources.wire import (
     typed_ads,
     typed_purchases,
 )
+from gemtally.storage import cached
+from gemtally.streaming.closed_windows import closed_and_open
 from gemtally.streaming.holding import Step, run_holding
 from gemtally.streaming.past import Past
-from gemtally.streaming.records import store_typed
-from gemtally.streaming.replay import drain, replay
+from gemtally.streaming.replay import replay
 from gemtally.streaming.run import StreamRun
 
 
@@ -39,25 +40,26 @@ def join_lines(lines: DataFrame, run: StreamRun, strict: bool = False, show_sche
     """Join without a time limit, and append the inserts and deletes of each micro-batch to ``changes``.
 
     A purchase without an ad is inserted with null ad columns, and that row is deleted when its first
-    ad arrives. Nothing ever expires, so the past is kept in the tables ``purchases`` and ``ads``
-    rather than in keyed state, where one hot key would fill one task. ``show_schemas`` prints the
-    schemas of the two first.
+    ad arrives. Nothing ever expires, so the past is kept in the table ``records`` rather than in keyed
+    state, where one hot key would fill one task. ``show_schemas`` first prints the schemas of the typed
+    purchases and ads.
     """
     decoded = decode_lines(lines, strict)
     if show_schemas:
         typed_purchases(decoded).printSchema()
         typed_ads(decoded).printSchema()
-    pasts = [Past(run, f"{kind}s", order=[*USER_AND_PACK, f"{kind}_id"]) for kind in (PURCHASE, AD)]
+    past = Past(run, "records", USER_AND_PACK)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        purchases, ads = typed_purchases(batch), typed_ads(batch)
+        new = accepted_lines(batch)
+        run.append("records", new, batch_id)
+        run.append("quarantine", rejected_lines(batch), batch_id)
         if batch_id == 0:
-            changes = as_changes(join_ads(purchases, ads), INSERT)
-        else:
-            old_purchases, old_ads = (narrowed_to(past.before(batch_id), batch, USER_AND_PACK) for past in pasts)
-            changes = join_delta(old_purchases, old_ads, purchases, ads)
-        store_typed(batch, batch_id, run)
-        run.append("changes", changes, batch_id)
+            run.append("changes", as_changes(join_ads(*_typed(new)), INSERT), batch_id)
+            return
+        past.compact(batch_id)
+        with cached(narrowed_to(past.before(batch_id, near=new), new, USER_AND_PACK)) as old:
+            run.append("changes", join_delta(*_typed(old), *_typed(new)), batch_id)
 
     run.execute(decoded, write_batch, cache=True)
 
@@ -67,9 +69,8 @@ def join_line_windows(lines: DataFrame, run: StreamRun, size_s: float = WINDOW_S
     window = Tumbling(size_s, time="ingest_ts")
 
     def take_step(step: Step) -> DataFrame:
-        closed, still_open = _split_at_frontier(step, window)
+        closed, still_open = closed_and_open(step, window)
         step.append("joined", _join_windows(closed, size_s))
-        step.append("quarantine", rejected_lines(step.arrived))
         return still_open
 
     run_holding(decode_lines(lines, strict), "ingest_ts", run, take_step)
@@ -84,11 +85,10 @@ def serve_all_modes(lines: DataFrame, run: StreamRun, size_s: float = WINDOW_SEC
     window = Tumbling(size_s, time="ingest_ts")
 
     def take_step(step: Step) -> DataFrame:
-        closed, still_open = _split_at_frontier(step, window)
+        closed, still_open = closed_and_open(step, window)
         step.append("records", closed.withColumn("window_start", window.start))
         step.append("revenue", line_revenue(closed, window))
         step.append("joined", _join_windows(closed, size_s))
-        step.append("quarantine", rejected_lines(step.arrived))
         return still_open
 
     run_holding(decode_lines(lines, strict), "ingest_ts", run, take_step)
@@ -112,7 +112,8 @@ def join_typed_streams(purchases: DataFrame, ads: DataFrame, run: StreamRun, siz
     window, keys = Tumbling(size_s), [*USER_AND_PACK, "window_start"]
 
     def take_step(step: Step) -> DataFrame:
-        rows = step.with_held(step.arrived.withColumns({"window_start": window.start, "is_new": F.lit(True)}))
+        on_time = step.on_time(is_late=window.end <= step.settled)
+        rows = step.with_held(on_time.withColumns({"window_start": window.start, "is_new": F.lit(True)}))
         bought, seen = (
             of_kind(rows, kind).select(*columns, "window_start", F.col("is_new").alias(f"is_new_{kind}"))
             for kind, columns in ((PURCHASE, PURCHASE_COLUMNS), (AD, ad_columns()))
@@ -123,17 +124,15 @@ def join_typed_streams(purchases: DataFrame, ads: DataFrame, run: StreamRun, siz
         step.append("joined", joined.select("purchase_id", "ad_id", *keys, *JOINED_TIMES))
         return rows.where(window.end > step.frontier).withColumn("is_new", F.lit(False))
 
-    run_holding(activity(purchases, ads).drop("price"), "process_time", run, take_step)
+    run_holding(activity(purchases, ads), "process_time", run, take_step)
 
 
-def _split_at_frontier(step: Step, window: Tumbling) -> tuple[DataFrame, DataFrame]:
-    """The valid records of the windows that have closed, and those of the windows still open."""
-    records = step.with_held(accepted_lines(step.arrived))
-    return records.where(window.end <= step.frontier), records.where(window.end > step.frontier)
+def _typed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return typed_purchases(records), typed_ads(records)
 
 
 def _join_windows(records: DataFrame, size_s: float) -> DataFrame:
-    return join_ads(typed_purchases(records), typed_ads(records), Tumbling(size_s))
+    return join_ads(*_typed(records), Tumbling(size_s))
 
 
 def join_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +141,7 @@ def join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows which buyers were ever advertised the pack, before or after buying. A purchase without an ad
     keeps one row with null ad times. Repeated lines give repeated rows.
     """
-    changes = drain(spark, data_dir, [WIRE_LINES], join_lines, at_once=True).read("changes")
+    changes = replay(spark, data_dir, [WIRE_LINES], join_lines).read("changes")
     return apply_join_changes(changes).select(*USER_AND_PACK, *JOINED_TIMES)
 
 

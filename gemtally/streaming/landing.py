@@ -1,5 +1,6 @@
 """Landing received lines durably, as the ``wire_lines`` table that all other jobs read."""
 
+import math
 import threading
 import time
 import uuid
@@ -69,7 +70,7 @@ def run_on_received(received: DataFrame, run: StreamRun, job: Job, can_reread: b
     with ThreadPoolExecutor() as threads:
         both = [
             threads.submit(land_lines, received, landing, can_reread),
-            threads.submit(job, lines, replace(run, is_done=is_done)),
+            threads.submit(job, lines, replace(run, is_done=is_done, silence_s=math.inf)),
         ]
         try:
             wait(both, return_when=FIRST_COMPLETED)

@@ -1,37 +1,85 @@
-"""The whole past of an output, for jobs that never forget and look at it again with every micro-batch."""
+"""The whole past of an output, for jobs that never forget."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gemtally.functions.columns import ColumnOrName
 from gemtally.settings import COMPACT_BATCHES
-from gemtally.storage import OwnFiles
+from gemtally.storage import OwnFiles, SharedPath
 from gemtally.streaming.run import StreamRun
 
+_BUCKETS = 16_384
+
 
 class Past:
-    """The earlier batches of one of a run's outputs.
+    """The earlier batches of one of a run's outputs, merged in size tiers.
 
-    A live job would have to open more small files with every batch. So every so often the past is
-    copied into a few large ones, sorted by ``order``, and only the batches since then are read apart.
+    Every few batches are copied into one table, every few of those into a larger one, and so on, so a row
+    is rewritten a logarithmic number of times. ``fold`` may shrink the rows on the way. The copies are
+    sorted by a hash bucket of ``keys``, which lets Parquet skip all but the buckets that a batch asks for.
     """
 
-    def __init__(self, run: StreamRun, output: str, order: Sequence[str]) -> None:
-        self._output, self._copies, self._order = run.folder / output, run.state / "past" / output, order
+    def __init__(
+        self,
+        run: StreamRun,
+        output: str,
+        keys: Sequence[ColumnOrName],
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self._output, self._copies, self._fold = run.folder / output, run.state / "past" / output, fold
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
         self._own = OwnFiles()
+        self._superseded: list[SharedPath] = []
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of the batches numbered below ``batch_id``, which must be at least 1."""
-        spark = self._output.spark
-        copied = max((int(mark.parent.name) for mark in self._copies.glob("*/_complete")), default=0)
-        folders = [self._copies / copied, *(self._output / f"batch_id={it}" for it in range(copied, batch_id))]
-        rows = spark.read.parquet(*(folder.uri for folder in folders if folder.exists()))
-        if batch_id - copied < COMPACT_BATCHES.get(spark):
-            return rows
-
-        copy = self._copies / batch_id
-        rows.orderBy(*self._order).write.mode("overwrite").parquet(copy.uri)
+    def before(self, batch_id: int, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the batches below ``batch_id``, which is at least 1. Keys that ``near`` lacks may be missing."""
+        return self._read(*self._folders(0, batch_id), near)
+
+    def compact(self, batch_id: int) -> None:
+        """Merge the largest tier that is complete once ``batch_id`` begins."""
+        width, size = max(2, COMPACT_BATCHES.get(self._output.spark)), 1
+        while batch_id and batch_id % (size * width) == 0:
+            size *= width
+        copy = self._copies / f"{batch_id - size}-{batch_id}"
+        if size == 1 or (copy / "_complete").exists():
+            return
+        copies, batches = self._folders(batch_id - size, batch_id)
+        rows = self._fold(self._read(copies, batches)).withColumn("_bucket", self._bucket)
+        rows.orderBy("_bucket", F.hash(*rows.columns)).write.mode("overwrite").parquet(copy.uri)
         (copy / "_complete").write_text("")
         self._own.add(copy)
-        self._own.retire(self._copies / copied)
-        return spark.read.parquet(copy.uri)
+        # What a copy supersedes stays until the next one, for readers that have already started.
+        for folder in self._superseded:
+            self._own.retire(folder)
+        self._superseded = copies
+
+    def _folders(self, first: int, end: int) -> tuple[list[SharedPath], list[SharedPath]]:
+        """The fewest copies and single batches that make up the batches from ``first`` up to ``end``."""
+        spans = sorted(tuple(map(int, mark.parent.name.split("-"))) for mark in self._copies.glob("*-*/_complete"))
+        reach, copies, batches = {start: stop for start, stop in spans if stop <= end}, [], []
+        while first < end:
+            if first in reach:
+                copies.append(self._copies / f"{first}-{reach[first]}")
+            elif (batch := self._output / f"batch_id={first}").exists():
+                batches.append(batch)
+            first = reach.get(first, first + 1)
+        return copies, batches
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self._output.spark.read.parquet((self._output / "batch_id=0").uri).schema
+
+    def _read(self, copies: list[SharedPath], batches: list[SharedPath], near: DataFrame | None = None) -> DataFrame:
+        spark = self._output.spark
+        recent = spark.read.schema(self._schema).parquet(*(batch.uri for batch in batches))
+        if not copies:
+            return recent
+        merged = spark.read.parquet(*(copy.uri for copy in copies))
+        if near is not None:
+            touched = [bucket for (bucket,) in near.select(self._bucket).distinct().collect()]
+            merged = merged.where(f"_bucket IN ({', '.join(map(str, touched)) or -1})")
+        return recent.unionByName(merged.drop("_bucket"))

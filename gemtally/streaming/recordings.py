@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gemtally.functions.times import WINDOW_SECONDS
 from gemtally.operators.revenue import sales
-from gemtally.sources.recordings import PAYMENTS_SQL, decode_recordings, rejected_payments, valid_payments
+from gemtally.plans.recordings import load_recordings, stored_payments
+from gemtally.sources.recordings import PAYMENTS_SQL
 from gemtally.sources.tables import RECORDING_LINES, Table
-from gemtally.storage import cached, scratch_folder
+from gemtally.storage import scratch_folder
 from gemtally.streaming.replay import replay_into
 from gemtally.streaming.run import StreamRun
 from gemtally.streaming.watermarks import clock_window, with_clock, with_window_bounds
@@ -20,15 +21,14 @@ _PAYMENTS = Table(
 def total_recordings(lines: DataFrame, run: StreamRun, size_s: int = WINDOW_SECONDS) -> None:
     """Stream the valid lines in tick order and append window totals to ``totals``.
 
-    The lines are decoded in batch first, because each needs its recording's header. Invalid ones go
-    to ``quarantine``.
+    The lines are first loaded into the run's folder by ``load_recordings``, which quarantines the invalid
+    ones, because each needs its recording's header.
     """
     staged = run.state / "decoded"
     if not (staged / "_complete").exists():
-        with cached(decode_recordings(lines)) as decoded:
-            run.append("quarantine", rejected_payments(decoded), batch_id=0)
-            payments = valid_payments(decoded).withColumn("due_at", F.timestamp_seconds("tick"))
-            payments.drop("line_no", "user_id").write.mode("overwrite").parquet(_PAYMENTS.path(staged.uri))
+        load_recordings(lines, run.folder)
+        payments = stored_payments(run.folder).withColumn("due_at", F.timestamp_seconds("tick"))
+        payments.select(*_PAYMENTS.columns).write.mode("overwrite").parquet(_PAYMENTS.path(staged.uri))
         (staged / "_complete").write_text("")
 
     def total(payments: DataFrame, run: StreamRun) -> None:

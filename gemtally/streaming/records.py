@@ -14,6 +14,7 @@ from gemtally.sources.wire import (
     typed_ads,
     typed_purchases,
 )
+from gemtally.storage import SharedPath
 from gemtally.streaming.replay import drain
 from gemtally.streaming.run import StreamRun
 
@@ -42,16 +43,21 @@ def store_typed(decoded: DataFrame, batch_id: int, run: StreamRun) -> None:
 def name_typed_tables(run: StreamRun, database: str | None = None) -> None:
     """Make the output of ``split_lines`` available as ``typed_purchases`` and ``typed_ads``.
 
-    The names are views, so they show later batches too. They are kept in the catalogue's
-    ``database`` if one is given, and last for the session otherwise.
+    The names are views, so they show later batches too, once both tables have them. They are kept in the
+    catalogue's ``database`` if one is given, and last for the session otherwise.
     """
     scope, prefix = ("", f"{database}.") if database else ("TEMPORARY", "")
+    last_finished = f"SELECT max(CAST(value AS BIGINT)) FROM text.{_quoted(run.finished)}"
     for output in ("purchases", "ads"):
-        folder = (run.folder / output).uri.replace("`", "``")
-        query = f"SELECT * EXCEPT (batch_id) FROM parquet.`{folder}`"
+        batches = f"parquet.{_quoted(run.folder / output)}"
+        query = f"SELECT * EXCEPT (batch_id) FROM {batches} WHERE batch_id <= ({last_finished})"
         run.spark.sql(f"CREATE OR REPLACE {scope} VIEW {prefix}typed_{output} AS {query}")
 
 
+def _quoted(folder: SharedPath) -> str:
+    return f"`{folder.uri.replace('`', '``')}`"
+
+
 def typed_records(run: StreamRun) -> DataFrame:
     """Name the two tables of ``split_lines`` and read them back together, one row per valid line."""
     name_typed_tables(run)

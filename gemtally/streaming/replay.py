@@ -1,13 +1,13 @@
-"""Running a streaming job over stored tables.
+"""Running a streaming job over stored tables, in micro-batches of bounded size.
 
-Stored rows are in no particular order, and a job that has closed a window can't take more rows for
-it. So ``replay`` first slices tables that are too large for one micro-batch by arrival time, and
-hands the slices to the job one after the other; its state then never exceeds one slice. That costs a
-shuffle of the input, which ``drain`` spares the jobs that keep only totals or don't mind the order.
+Stored rows are in no particular order. ``drain`` takes the files as they lie and closes no window before
+the end, which suits jobs that keep only totals or nothing. ``replay`` first slices the tables by arrival
+time and releases one slice per micro-batch, so that jobs that hold rows can forget them as they go.
+That costs a shuffle of the input.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -15,20 +15,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.settings import batch_bytes
+from gemtally.settings import LEAST_SLICES, batch_bytes
 from gemtally.sources.tables import Table
 from gemtally.storage import SharedPath, scratch_folder
-from gemtally.streaming.run import Job, StreamRun, Until
+from gemtally.streaming.run import END_OF_INPUT_US, Job, StreamRun, Until
 
 
-def drain(spark: SparkSession, data_dir: str, tables: Sequence[Table], job: Job, at_once: bool = False) -> StreamRun:
-    """Stream the files of ``tables`` as they lie through ``job``, into a scratch folder; return the run.
-
-    ``at_once`` puts all files in one micro-batch. That suits a job that goes over its whole past with
-    every batch, and it lets a job with windows see all rows before it closes any.
-    """
-    run = StreamRun(scratch_folder(spark, "stream"), Until.END if at_once else Until.CAUGHT_UP, one_batch=at_once)
-    job(*_stored_streams(spark, data_dir, tables, None if at_once else batch_bytes(spark)), run)
+def drain(spark: SparkSession, data_dir: str, tables: Sequence[Table], job: Job) -> StreamRun:
+    """Stream the files of ``tables`` as they lie through ``job``, into a scratch folder; return the run."""
+    run = StreamRun(scratch_folder(spark, "stream"))
+    drain_into(run, data_dir, tables, job)
     return run
 
 
@@ -39,51 +35,61 @@ def replay(spark: SparkSession, data_dir: str, tables: Sequence[Table], job: Job
     return run
 
 
+def drain_into(run: StreamRun, data_dir: str, tables: Sequence[Table], job: Job) -> None:
+    """Drain ``tables`` through ``job`` to their end. After a stop, the same call carries on."""
+    for table in tables:
+        table.require(run.spark, data_dir)
+    streams = (table.dealt_out(table.stream(run.spark, data_dir, batch_bytes(run.spark)), data_dir) for table in tables)
+    job(*streams, replace(run, until=Until.END, is_ordered=False))
+
+
 def replay_into(run: StreamRun, data_dir: str, tables: Sequence[Table], job: Job) -> None:
     """Replay ``tables`` through ``job`` to their end. After a stop, the same call carries on."""
-    spark, sliced, released = run.spark, run.state / "sliced", run.state / "released"
-    final_run = replace(run, until=Until.END, one_batch=True)
-    plan = sliced / "_count"
-    if not plan.exists():
-        plan.write_text(str(_slice(spark, data_dir, tables, sliced)))
-    slices = int(plan.read_text())
-    if slices == 1:
-        job(*_stored_streams(spark, data_dir, tables), final_run)
-        return
-
-    streams = [table.stream(spark, released.uri) for table in tables]
-    for number in range(slices):
-        waiting = sliced.glob(f"*/slice={number}")
-        for folder in waiting:
-            folder.move_to(released / folder.parent.name / number)
-        if waiting and number < slices - 1:
-            job(*streams, replace(run, until=Until.CAUGHT_UP))
-    job(*streams, final_run)
-
-
-def _stored_streams(
-    spark: SparkSession, data_dir: str, tables: Sequence[Table], limit: int | None = None
-) -> list[DataFrame]:
-    for table in tables:
-        table.require(spark, data_dir)
-    return [table.dealt_out(table.stream(spark, data_dir, limit), data_dir) for table in tables]
+    sliced, released = run.state / "sliced", run.state / "released"
+    if not is_replay(run):
+        (sliced / "_slices").write_text(" ".join(_slice(data_dir, tables, sliced)))
+    streams = (table.dealt_out(table.stream(run.spark, released.uri), data_dir) for table in tables)
+    job(*streams, replace(run, until=Until.END, feed=_slice_by_slice(run, sliced, released)))
+
 
+def is_replay(run: StreamRun) -> bool:
+    """Whether a replay has begun in the run's folder."""
+    return (run.state / "sliced" / "_slices").exists()
 
-def _slice(spark: SparkSession, data_dir: str, tables: Sequence[Table], folder: SharedPath) -> int:
-    """Cut all tables at the same arrival times into slices of about one micro-batch; return how many."""
-    wanted = math.ceil(sum(table.size(spark, data_dir) for table in tables) / batch_bytes(spark))
-    if wanted <= 1:
-        return 1
+
+def _slice_by_slice(run: StreamRun, sliced: SharedPath, released: SharedPath) -> Callable[[int], None]:
+    names, has_ended = (sliced / "_slices").read_text().split(), False
+
+    def release(batch_id: int) -> None:
+        nonlocal has_ended
+        for folder in sliced.glob(f"*/{names[batch_id]}") if batch_id < len(names) else []:
+            folder.move_to(released / folder.parent.name / batch_id)
+        if batch_id >= len(names) - 1 and not has_ended:
+            has_ended = True
+            run.mark(END_OF_INPUT_US)
+
+    return release
+
+
+def _slice(data_dir: str, tables: Sequence[Table], folder: SharedPath) -> list[str]:
+    """Cut all tables at the same arrival times into slices of about one micro-batch; return their names in order."""
+    spark = folder.spark
+    for table in tables:
+        table.require(spark, data_dir)
+    stored_bytes = sum(table.size(spark, data_dir) for table in tables)
+    wanted = max(2, LEAST_SLICES.get(spark), math.ceil(stored_bytes / batch_bytes(spark)))
     timed = {
         table: table.read(spark, data_dir).withColumn("_arrival", F.unix_micros(table.arrival).cast("double"))
         for table in tables
     }
     arrivals = reduce(DataFrame.union, (rows.select("_arrival") for rows in timed.values()))
     cuts = sorted(set(arrivals.approxQuantile("_arrival", [it / wanted for it in range(1, wanted)], 0.1 / wanted)))
-    if not cuts:
-        return 1
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_arrival", outputCol="slice")
     for table, rows in timed.items():
+        if not cuts:
+            # Without any rows, one empty slice still lets the job write its outputs' schemas.
+            rows.write.mode("overwrite").parquet(f"{table.path(folder.uri)}/slice=0")
+            continue
+        slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_arrival", outputCol="slice")
         numbered = slicer.transform(rows).withColumn("slice", F.col("slice").cast("int")).drop("_arrival")
         numbered.hint("rebalance", "slice").write.partitionBy("slice").mode("overwrite").parquet(table.path(folder.uri))
-    return len(cuts) + 1
+    return sorted({written.name for written in folder.glob("*/slice=*")}, key=lambda name: (len(name), name))

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.functions.numbers import finite
 from gemtally.functions.times import HOUR, MINUTE, WINDOW_SECONDS, floor_time, shift_time
-from gemtally.operators.revenue import NEWEST_TIMES_SQL, SALES_SQL, has_pack, sales, summed_sales, window_revenue
+from gemtally.operators.revenue import NEWEST_TIMES_SQL, SALES_SQL, has_pack, summed_sales, window_revenue
 from gemtally.operators.windows import Tumbling
 from gemtally.sinks.merged_table import MergedTable, week_part
 from gemtally.sources.tables import PURCHASES
 from gemtally.streaming.holding import Step, run_holding
 from gemtally.streaming.replay import drain
 from gemtally.streaming.run import StreamRun
-from gemtally.streaming.watermarks import clock_window, with_clock, with_window_bounds
+from gemtally.streaming.watermarks import duration
 
 PACK_AND_WINDOW = ["gem_pack_id", "window_start"]
 LEADERBOARD_PLACES = 5
@@ -26,16 +26,15 @@ def total_by_event_time(
 
     A window closes when the arrival clock is ``wait_s`` past its end. Unlike an event-time watermark,
     that makes lateness a property of the row, and a device with a fast clock can't close windows early.
+    A purchase that was stamped in time but delivered after its window closed fires the window once more.
     """
     deadline = shift_time("window_start", size_s + wait_s)
     is_late = F.col("process_time") >= deadline
 
     def take_step(step: Step) -> DataFrame:
         parts = step.with_held(step.arrived.where(~is_late).select(*PACK_AND_WINDOW, *_one_sale()))
-        totals = parts.groupBy(*PACK_AND_WINDOW).agg(*summed_sales())
-        step.append("totals", totals.where(deadline <= step.frontier))
         step.append("late", step.arrived.where(is_late))
-        return totals.where(deadline > step.frontier)
+        return step.fire("totals", parts.groupBy(*PACK_AND_WINDOW).agg(*summed_sales()), deadline)
 
     windowed = purchases.where(has_pack()).withColumn("window_start", floor_time("purchase_time", size_s))
     run_holding(windowed, "process_time", run, take_step)
@@ -58,21 +57,37 @@ def fire_partials(purchases: DataFrame, run: StreamRun, size_s: float = WINDOW_S
     run.execute(purchases.where(has_pack()).drop("purchase_id", "user_id"), write_batch)
 
 
-def fold_partials(partials: DataFrame) -> DataFrame:
-    """Add up the firings of each pack and window."""
+def fired_totals(run: StreamRun) -> DataFrame:
+    """The firings of ``fire_partials``, added up per pack and window."""
     newest_times = (F.max(name).alias(name) for name in ("max_purchase_time", "max_process_time"))
-    return partials.groupBy(*PACK_AND_WINDOW).agg(*summed_sales(), *newest_times)
+    return run.read("partials").groupBy(*PACK_AND_WINDOW).agg(*summed_sales(), *newest_times)
 
 
 def total_sliding(purchases: DataFrame, run: StreamRun, size_s: float = HOUR, slide_s: float = 15 * MINUTE) -> None:
-    """Append the sales of each pack and sliding arrival window to ``totals`` when the window closes."""
-    totals = (
-        with_clock(purchases.where(has_pack()), "process_time", run)
-        .groupBy("gem_pack_id", clock_window(size_s, slide_s))
-        .agg(*sales(), F.max("process_time").alias("max_process_time"))
-    )
-    columns = [*PACK_AND_WINDOW, "window_end", "purchases", "revenue", "max_process_time"]
-    run.write(with_window_bounds(totals).select(*columns), "totals")
+    """Append the sales of each pack and sliding arrival window to ``totals`` when the window closes.
+
+    A purchase for a window that has closed fires it once more; ``sliding_totals`` adds the firings up.
+    """
+    window = F.window("process_time", duration(size_s), duration(slide_s)).alias("window")
+    bounds = {f"window_{side}": F.col(f"window.{side}") for side in ("start", "end")}
+
+    def take_step(step: Step) -> DataFrame:
+        sold = step.arrived.select("gem_pack_id", window, *_one_sale(), F.col("process_time").alias("max_process_time"))
+        parts = step.with_held(sold.withColumns(bounds).drop("window"))
+        return step.fire("totals", _sliding_added_up(parts), F.col("window_end"))
+
+    priced = purchases.where(has_pack()).select("gem_pack_id", "price", "process_time")
+    run_holding(priced, "process_time", run, take_step)
+
+
+def sliding_totals(run: StreamRun) -> DataFrame:
+    """One row per pack and window that ``total_sliding`` has closed."""
+    return _sliding_added_up(run.read("totals"))
+
+
+def _sliding_added_up(parts: DataFrame) -> DataFrame:
+    newest = F.max("max_process_time").alias("max_process_time")
+    return parts.groupBy(*PACK_AND_WINDOW, "window_end").agg(*summed_sales(), newest)
 
 
 def hourly_ranking(run: StreamRun) -> MergedTable:
@@ -112,7 +127,7 @@ def event_time_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Books revenue when it was made rather than when it came in. Every purchase with a pack counts once,
     as on time or as late, however the stream is cut into batches.
     """
-    return with_late_sales(drain(spark, data_dir, [PURCHASES], total_by_event_time, at_once=True))
+    return with_late_sales(drain(spark, data_dir, [PURCHASES], total_by_event_time))
 
 
 def partial_fire_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +136,7 @@ def partial_fire_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame
     Readers get figures with every micro-batch and the job keeps no state. The sums don't depend on when
     the firings happened.
     """
-    return fold_partials(drain(spark, data_dir, [PURCHASES], fire_partials).read("partials"))
+    return fired_totals(drain(spark, data_dir, [PURCHASES], fire_partials))
 
 
 def sliding_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +144,7 @@ def sliding_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A smoother trend than tumbling hours give. Each purchase counts in four windows, by its arrival.
     """
-    return drain(spark, data_dir, [PURCHASES], total_sliding, at_once=True).read("totals")
+    return sliding_totals(drain(spark, data_dir, [PURCHASES], total_sliding))
 
 
 def top_packs_stream(spark: SparkSession, data_dir: str) -> DataFrame:

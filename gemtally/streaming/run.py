@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gemtally.session import session_settings
 from gemtally.settings import cores
+from gemtally.sinks.console import print_rows
 from gemtally.storage import OwnFiles, SharedPath, cached
 
 log = logging.getLogger(__name__)
@@ -26,17 +27,17 @@ log = logging.getLogger(__name__)
 END_OF_INPUT_US = 3 * 10**18
 IS_MARK = "_is_mark"
 
-# Used where the session has made no choice of its own. RocksDB keeps large state off the heap, and
-# merging sessions before the shuffle turns a hot user's rows into a few per task.
+# Used where the session has made no choice of its own. RocksDB keeps large state off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _POLL_SECONDS = 0.25
+# Enough that a reader who has just listed them still finds them.
+_FINISHED_MARKS_KEPT = 16
 # Starting a query changes the session's settings for a moment, so threads take turns.
 _STARTING = threading.Lock()
 
@@ -53,19 +54,16 @@ class Until(Enum):
     END = "end"  # Once it has read what is there and closed all windows, because no more will come.
 
 
-class LateRowsError(RuntimeError):
-    """Rows came in further behind the arrival clock than the run's ``delay_s`` allows."""
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a job keeps its checkpoint and outputs, and how it is triggered.
 
     ``delay_s``      how far arrival stamps may run backwards, as they do between several receivers
-    ``allow_late``   warn about rows that are later than that instead of failing
+    ``is_ordered``   whether rows come in arrival order at all; if not, only marks move time on
+    ``silence_s``    how long a live input may be silent before the wall clock moves time on
     ``interval_s``   the pause between micro-batches of a live run
-    ``console_rows`` how many rows of each batch of each output to print as well
-    ``one_batch``    promises that the source takes all waiting input at once, which saves a restart
+    ``console_rows`` how many rows of each batch of each output to print as well; None prints all
+    ``feed``         called with each batch's number just before it, to deliver its input and, in the end, the mark
     ``is_done``      asked a few times a second whether a live run should stop
     ``when_idle``    told as often, while no input is waiting, for how many seconds that has been so
     ``checkpoint``   the name of the checkpoint within the ``state`` folder
@@ -73,11 +71,12 @@ class StreamRun:
 
     folder: SharedPath
     until: Until = Until.END
-    delay_s: float = 0
-    allow_late: bool = False
+    delay_s: float = 1
+    is_ordered: bool = True
+    silence_s: float = 10
     interval_s: float = 1
-    console_rows: int = 0
-    one_batch: bool = False
+    console_rows: int | None = 0
+    feed: Callable[[int], None] | None = None
     is_done: Callable[[], bool] | None = None
     when_idle: Callable[[float], None] | None = None
     checkpoint: str = "checkpoint"
@@ -91,6 +90,11 @@ class StreamRun:
         """The folder for everything that a restart needs and readers don't."""
         return self.folder / "_state"
 
+    @property
+    def finished(self) -> SharedPath:
+        """A folder with a text file for each of the latest finished batches, holding its number."""
+        return self.state / "finished"
+
     def append(
         self, output: str, rows: DataFrame, batch_id: int, file_format: str = "parquet", by: Sequence[str] = ()
     ) -> None:
@@ -100,15 +104,13 @@ class StreamRun:
             return
         target = (self.folder / output / f"batch_id={batch_id}").uri
         rows.write.format(file_format).partitionBy(*by).mode("overwrite").save(target)
-        if self.console_rows:
+        if self.console_rows != 0:
             written = self.spark.read.format(file_format).schema(rows.schema).load(target)
-            if not written.isEmpty():
-                print(f"{output}, batch {batch_id}")
-                written.show(self.console_rows, truncate=160)
+            print_rows(written, self.console_rows, title=f"{output}, batch {batch_id}")
 
     def finished_batches(self) -> int:
         """How many micro-batches have reached all of the job's outputs."""
-        return max((int(mark.name) + 1 for mark in (self.state / "finished").glob("*")), default=0)
+        return max((int(mark.name) + 1 for mark in self.finished.glob("[0-9]*")), default=0)
 
     def read(self, output: str, file_format: str = "parquet") -> DataFrame:
         """An output as far as all outputs have got, so that they agree even after a crash between two writes."""
@@ -132,37 +134,41 @@ class StreamRun:
 
         Set ``cache`` if ``write_batch`` uses its batch more than once.
         """
-        finished, own = self.state / "finished", OwnFiles()
+        own = OwnFiles()
 
         def write_and_record(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) if cache else nullcontext():
                 write_batch(batch, batch_id)
-            own.make_folder(finished / batch_id)
-            own.retire(finished / (batch_id - 2))
+            if not (self.finished / batch_id).exists():
+                own.write_text(self.finished / batch_id, str(batch_id))
+            own.retire(self.finished / (batch_id - _FINISHED_MARKS_KEPT))
             log.info("batch %d is in %s", batch_id, self.folder.uri)
+            if self.feed:
+                self.feed(batch_id + 1)
 
-        if self.until is not Until.END or not self.one_batch:
-            self._follow(self._start(stream, write_and_record))
-        if self.until is Until.END:
-            # A new mark each time: a run that crashed just after reading one still gets a closing batch.
-            self.mark(END_OF_INPUT_US)
-            self._follow(self._start(stream, write_and_record))
+        if self.feed:
+            self.feed(self.finished_batches())
+        query = self._start(stream, write_and_record)
+        try:
+            if self.until is Until.STOPPED:
+                self._follow(query)
+            elif self.until is Until.CAUGHT_UP:
+                query.awaitTermination()
+            else:
+                self._finish(query)
+        finally:
+            query.stop()
 
     def write(self, stream: DataFrame, output: str) -> None:
         """Run a job that has just one output."""
         is_live = self.until is Until.STOPPED
         self.execute(stream, lambda batch, batch_id: self.append(output, batch, batch_id), cache=is_live)
 
-    def report_late(self, message: str) -> None:
-        if not self.allow_late:
-            raise LateRowsError(f"{message}; deliver the input in arrival order or allow a longer delay")
-        log.warning(message)
-
     def _start(self, stream: DataFrame, write_batch: BatchWriter) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(write_batch)
         if self.until is Until.STOPPED:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
-        else:
+        elif self.until is Until.CAUGHT_UP:
             writer = writer.trigger(availableNow=True)
         defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores(self.spark)}
         with _STARTING:
@@ -170,30 +176,19 @@ class StreamRun:
             with session_settings(self.spark, settings | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
                 return writer.option("checkpointLocation", (self.state / self.checkpoint).uri).start()
 
-    def _follow(self, query: StreamingQuery) -> None:
-        """Wait for ``query``. Spark drops rows behind a watermark without a word, so watch for that."""
-        checked, has_ended, busy_at = -1, False, time.monotonic()
-        try:
-            while not has_ended:
-                has_ended = query.awaitTermination(_POLL_SECONDS) or (self.is_done is not None and self.is_done())
-                latest = query.lastProgress
-                if latest is not None and latest.stateOperators and (has_ended or latest.batchId > checked):
-                    checked = self._check_for_dropped_rows(query, checked)
-                if self.when_idle is not None and _is_idle(query):
-                    self.when_idle(time.monotonic() - busy_at)
-                else:
-                    busy_at = time.monotonic()
-        finally:
-            query.stop()
+    def _finish(self, query: StreamingQuery) -> None:
+        query.processAllAvailable()
+        if not self.feed:
+            self.mark(END_OF_INPUT_US)
+            query.processAllAvailable()
 
-    def _check_for_dropped_rows(self, query: StreamingQuery, checked: int) -> int:
-        """Look at the batches after number ``checked`` and return the last one looked at."""
-        for progress in query.recentProgress:
-            if progress.batchId > checked and "addBatch" in progress.durationMs:
-                checked = progress.batchId
-                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                    self.report_late(f"batch {checked} left out rows whose window had already closed")
-        return checked
+    def _follow(self, query: StreamingQuery) -> None:
+        busy_at = time.monotonic()
+        while not query.awaitTermination(_POLL_SECONDS) and not (self.is_done and self.is_done()):
+            if self.when_idle and _is_idle(query):
+                self.when_idle(time.monotonic() - busy_at)
+            else:
+                busy_at = time.monotonic()
 
 
 def _is_idle(query: StreamingQuery) -> bool:

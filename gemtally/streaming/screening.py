@@ -1,5 +1,7 @@
 """Screening the purchase stream for resends and for bursts that suggest card testing."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from gemtally.functions.times import HOUR, MINUTE, micros, shift_time
 from gemtally.operators.nearby import aggregate_nearby
 from gemtally.operators.sequences import MIN, SUM, Previous, Sequences
 from gemtally.sources.tables import PURCHASES
-from gemtally.streaming.holding import run_looking_back
+from gemtally.streaming.holding import Step, run_holding
 from gemtally.streaming.replay import replay
 from gemtally.streaming.run import StreamRun
 
@@ -43,13 +45,37 @@ def drop_resends(purchases: DataFrame, run: StreamRun, memory_s: float = HOUR) -
     ``dropDuplicatesWithinWatermark`` won't do: it keeps an arbitrary copy, and a further copy doesn't
     renew its memory.
     """
-    run_looking_back(purchases, "process_time", memory_s, run, "kept", lambda rows: without_resends(rows, memory_s))
+    _run_looking_back(purchases, ALIKE, memory_s, run, "kept", lambda rows: without_resends(rows, memory_s))
 
 
 def alert_on_bursts(purchases: DataFrame, run: StreamRun, count: int = 5, within_s: float = MINUTE) -> None:
     """Append the purchases that are ``in_bursts`` to ``alerts``."""
     known = purchases.where(F.col("user_id").isNotNull()).select("purchase_id", "user_id", "process_time")
-    run_looking_back(known, "process_time", within_s, run, "alerts", lambda rows: in_bursts(rows, count, within_s))
+    _run_looking_back(known, ["user_id"], within_s, run, "alerts", lambda rows: in_bursts(rows, count, within_s))
+
+
+def _run_looking_back(
+    purchases: DataFrame,
+    keys: Sequence[str],
+    memory_s: float,
+    run: StreamRun,
+    output: str,
+    pick: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Run a batch filter over a stream, given that it judges a row by its key's ``memory_s`` up to its arrival.
+
+    ``pick`` may add columns but must keep those it is given. Each picked row is appended once. Rows are held
+    twice as long, so a straggler of up to ``memory_s`` is late only if its key has a later row that was judged.
+    """
+    arrival, is_pending = F.col("process_time"), F.col("_is_pending")
+
+    def take_step(step: Step) -> DataFrame:
+        on_time = step.on_time_by_key(keys, F.when(~is_pending, arrival), memory_s)
+        rows, is_settled = step.with_held(on_time.withColumn("_is_pending", F.lit(True))), arrival < step.frontier
+        step.append(output, pick(rows).where(is_pending & is_settled).drop("_is_pending"))
+        return rows.where(arrival >= shift_time(step.frontier, -2 * memory_s)).withColumn("_is_pending", ~is_settled)
+
+    run_holding(purchases, "process_time", run, take_step)
 
 
 def purchase_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from gemtally.functions.times import WINDOW_SECONDS, micros, micros_between, mil
 from gemtally.operators.joins import lookup_join
 from gemtally.sources.tables import WIRE_LINES, Table
 from gemtally.streaming.holding import Step, run_holding
-from gemtally.streaming.replay import drain
+from gemtally.streaming.replay import replay
 from gemtally.streaming.run import StreamRun
 
 CATCH_UP_SECONDS = 1
@@ -47,7 +47,7 @@ def report_stalls(lines: DataFrame, run: StreamRun, gap_s: float = WINDOW_SECOND
     """
 
     def take_step(step: Step) -> DataFrame:
-        arrivals, settled = step.with_held(step.arrived), shift_time(step.frontier, -CATCH_UP_SECONDS)
+        arrivals, settled = step.with_held(step.on_time()), shift_time(step.frontier, -CATCH_UP_SECONDS)
         step.append("stalls", find_stalls(arrivals, gap_s).where(F.col("resumed_at") <= settled))
         is_settled = F.col("ingest_ts") <= settled
         last_lines = arrivals.where(is_settled).groupBy("feed_id").agg(F.max("ingest_ts").alias("ingest_ts"))
@@ -62,7 +62,7 @@ def feed_stalls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Points to network or sender trouble. ``catch_up_lines`` counts the lines in the first second after
     the silence; the time before a feed's first line and after its last is no stall.
     """
-    return drain(spark, data_dir, [_ARRIVALS], report_stalls, at_once=True).read("stalls")
+    return replay(spark, data_dir, [_ARRIVALS], report_stalls).read("stalls")
 
 
 FEED_STALLS_STREAM_SQL = """

@@ -1,30 +1,26 @@
 """What the purchase and ad streams say about users: totals, sessions and active buyers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gemtally.functions.numbers import finite_sum
 from gemtally.functions.sketches import distinct_sketch
-from gemtally.functions.times import HOUR, MINUTE
-from gemtally.sinks.merged_table import MergedTable, hash_part
+from gemtally.functions.times import HOUR, MINUTE, period_no, shift_time
+from gemtally.operators.windows import Tumbling
 from gemtally.sources.activity import ACTIVITY_SQL, REVENUE_SQL, activity, is_ad, is_purchase, kind_counts
 from gemtally.sources.tables import ADS, PURCHASES
+from gemtally.streaming.holding import Step, run_holding
+from gemtally.streaming.past import Past
 from gemtally.streaming.replay import drain, replay
 from gemtally.streaming.run import StreamRun
-from gemtally.streaming.watermarks import CLOCK, clock_window, duration, with_clock, with_window_bounds
-
-
-def _user_table(run: StreamRun) -> MergedTable:
-    """One row per user. ``last_purchase`` keeps its time and id so that a late purchase can't displace it."""
-    schema = (
-        "user_id bigint, purchases bigint, ads bigint, revenue double, first_seen timestamp, last_seen timestamp, "
-        "last_purchase struct<event_time: timestamp, record_id: bigint, gem_pack_id: bigint>"
-    )
-    return MergedTable(run.folder / "users", schema, part=hash_part("user_id"))
 
 
 def upsert_user_totals(purchases: DataFrame, ads: DataFrame, run: StreamRun) -> None:
-    """Keep ``user_totals`` current, in whatever order rows come."""
+    """Keep ``user_totals`` current, in whatever order rows come.
+
+    A batch adds one row to ``users`` for each user it has. A user's rows are folded as the table is
+    compacted and when it is read, so a small batch never rewrites a large table.
+    """
     table = _user_table(run)
     purchase = F.struct("event_time", "record_id", F.col("gem_pack_id").cast("long").alias("gem_pack_id"))
     changes = activity(purchases, ads).where(F.col("user_id").isNotNull()).select(
@@ -36,6 +32,26 @@ def upsert_user_totals(purchases: DataFrame, ads: DataFrame, run: StreamRun) ->
         F.col("process_time").alias("last_seen"),
         F.when(is_purchase(), purchase).alias("last_purchase"),
     )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        run.append("users", _per_user(batch), batch_id)
+        table.compact(batch_id)
+
+    run.execute(changes, write_batch)
+
+
+def user_totals(run: StreamRun) -> DataFrame:
+    """One current row per user, as far as ``upsert_user_totals`` has got."""
+    totals = _per_user(_user_table(run).before(run.finished_batches()))
+    return totals.withColumn("last_pack_id", F.col("last_purchase.gem_pack_id")).drop("last_purchase")
+
+
+def _user_table(run: StreamRun) -> Past:
+    return Past(run, "users", ["user_id"], _per_user)
+
+
+def _per_user(rows: DataFrame) -> DataFrame:
+    """``last_purchase`` keeps its time and id so that a late purchase can't displace it."""
     folds = {
         "purchases": F.sum,
         "ads": F.sum,
@@ -44,43 +60,70 @@ def upsert_user_totals(purchases: DataFrame, ads: DataFrame, run: StreamRun) ->
         "last_seen": F.max,
         "last_purchase": F.max,
     }
+    return rows.groupBy("user_id").agg(*(aggregate(name).alias(name) for name, aggregate in folds.items()))
 
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(*(aggregate(name).alias(name) for name, aggregate in folds.items()))
 
-    run.execute(changes, lambda batch, batch_id: table.merge(batch, batch_id, fold))
+def sessionize(purchases: DataFrame, ads: DataFrame, run: StreamRun, gap_s: float = 30 * MINUTE) -> None:
+    """Append each user's play session to ``sessions`` once more than ``gap_s`` has passed without a row.
 
+    A session is remembered for another ``gap_s``. Within that time, only a row that belongs to a session
+    already written goes to ``late``.
+    """
+    expires_at = shift_time("session_end", gap_s)
+    spans = [F.min("process_time").alias("session_start"), F.max("process_time").alias("session_end")]
+
+    def take_step(step: Step) -> DataFrame:
+        rows = step.on_time_by_key(["user_id"], F.when(F.col("is_written"), expires_at), gap_s)
+        # No gap fits into a period of its own length, so a hot user's rows shrink to one per period.
+        periods = rows.groupBy("user_id", period_no("process_time", gap_s).alias("period"))
+        pieces = periods.agg(*spans, *kind_counts(), finite_sum("price").alias("revenue")).drop("period")
+        sessions = step.reused(_joined_up(step.with_held(pieces.withColumn("is_written", F.lit(False))), gap_s))
+        has_ended = expires_at < step.frontier
+        step.append("sessions", sessions.where(has_ended & ~F.col("is_written")).drop("is_written"))
+        return sessions.where(shift_time(expires_at, gap_s) >= step.frontier).withColumn("is_written", has_ended)
+
+    run_holding(activity(purchases, ads).where(F.col("user_id").isNotNull()), "process_time", run, take_step)
+
+
+def _joined_up(pieces: DataFrame, gap_s: float) -> DataFrame:
+    """Merge the pieces of a user's sessions that overlap or lie at most ``gap_s`` apart."""
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
+    active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("follows_gap", shift_time(active_until, gap_s) < F.col("session_start"))
+    folds = {"session_start": F.min, "session_end": F.max, "ads": F.sum, "purchases": F.sum, "revenue": F.sum}
+    return (
+        marked.withColumn("session_no", F.count_if("follows_gap").over(in_order))
+        .groupBy("user_id", "session_no")
+        .agg(*(fold(name).alias(name) for name, fold in folds.items()), F.max("is_written").alias("is_written"))
+        .drop("session_no")
+    )
 
-def user_totals(run: StreamRun) -> DataFrame:
-    """One current row per user, as far as ``upsert_user_totals`` has got."""
-    return _user_table(run).read().withColumn("last_pack_id", F.col("last_purchase.gem_pack_id")).drop("last_purchase")
 
+def count_active_buyers(purchases: DataFrame, run: StreamRun, size_s: float = HOUR) -> None:
+    """Append each window's purchases and estimated buyers to ``buyers``; its state is one small sketch.
 
-def sessionize(purchases: DataFrame, ads: DataFrame, run: StreamRun, gap_s: float = 30 * MINUTE) -> None:
-    """Append each user's play session to ``sessions`` once more than ``gap_s`` has passed without a row."""
-    rows = activity(purchases, ads).where(F.col("user_id").isNotNull())
-    sessions = (
-        with_clock(rows, "process_time", run)
-        .groupBy("user_id", F.session_window(CLOCK, duration(gap_s)))
-        .agg(
-            F.min("process_time").alias("session_start"),
-            F.max("process_time").alias("session_end"),
-            *kind_counts(),
-            finite_sum("price").alias("revenue"),
-        )
-    )
-    run.write(sessions.select("user_id", "session_start", "session_end", "ads", "purchases", "revenue"), "sessions")
+    A purchase for a window that has closed fires it once more; ``active_buyers`` unites the sketches.
+    """
+    window = Tumbling(size_s)
 
+    def take_step(step: Step) -> DataFrame:
+        windows = step.arrived.groupBy(window.start.alias("window_start"), window.end.alias("window_end"))
+        parts = windows.agg(F.count("*").alias("purchases"), distinct_sketch("user_id").alias("sketch"))
+        return step.fire("buyers", _united(step.with_held(parts)), F.col("window_end")).drop("buyers_estimate")
 
-def count_active_buyers(purchases: DataFrame, run: StreamRun, size_s: float = HOUR) -> None:
-    """Append each window's purchases and estimated buyers to ``buyers``; its state is one small sketch."""
-    buyers = F.hll_sketch_estimate(distinct_sketch("user_id"))
-    counts = (
-        with_clock(purchases.where(F.col("user_id").isNotNull()), "process_time", run)
-        .groupBy(clock_window(size_s))
-        .agg(F.count("*").alias("purchases"), buyers.alias("buyers_estimate"))
-    )
-    run.write(with_window_bounds(counts), "buyers")
+    buyers = purchases.where(F.col("user_id").isNotNull()).select("user_id", "process_time")
+    run_holding(buyers, "process_time", run, take_step)
+
+
+def active_buyers(run: StreamRun) -> DataFrame:
+    """One row per window that ``count_active_buyers`` has closed."""
+    return _united(run.read("buyers")).select("window_start", "purchases", "buyers_estimate")
+
+
+def _united(parts: DataFrame) -> DataFrame:
+    summaries = F.sum("purchases").alias("purchases"), F.hll_union_agg("sketch").alias("sketch")
+    united = parts.groupBy("window_start", "window_end").agg(*summaries)
+    return united.withColumn("buyers_estimate", F.hll_sketch_estimate("sketch"))
 
 
 def user_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +132,7 @@ def user_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A profile table for support and targeting. The latest pack goes by the time of purchase, so a late
     arrival can't displace a newer one.
     """
-    return user_totals(drain(spark, data_dir, [PURCHASES, ADS], upsert_user_totals, at_once=True))
+    return user_totals(drain(spark, data_dir, [PURCHASES, ADS], upsert_user_totals))
 
 
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +149,8 @@ def approx_active_buyers_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
     The estimate is off by about 1% and needs at most 16 KB per open hour, however many users there are.
     """
-    counts = drain(spark, data_dir, [PURCHASES], count_active_buyers, at_once=True).read("buyers")
-    return counts.select(F.col("window_start").alias("hour_start"), "purchases", "buyers_estimate")
+    counts = active_buyers(drain(spark, data_dir, [PURCHASES], count_active_buyers))
+    return counts.withColumnRenamed("window_start", "hour_start")
 
 
 USER_TOTALS_UPSERT_STREAM_SQL = f"""

@@ -1,4 +1,7 @@
-"""Watermarks on arrival time, for Spark's own windowed aggregations, sessions and stream joins."""
+"""Watermarks on arrival time, for Spark's own windowed aggregations.
+
+Spark drops rows behind a watermark, so these suit only input whose order is certain, as a replay's is.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

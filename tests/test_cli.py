@@ -52,7 +52,24 @@ def test_the_aggregation_takes_a_window_size_and_offset(gemtally, lines_dir, fol
 def test_the_join_mode_prints_schemas_and_changes(gemtally, lines_dir):
     printed = gemtally(f"--mode join --source {lines_dir}")
     assert "|-- purchase_time: timestamp" in printed and "|-- ad_time: timestamp" in printed
-    assert printed.count("+I|") == 2
+    assert (printed.count("+I|"), printed.count("-D|")) == (3, 1)
+
+
+def test_the_console_shows_every_row_whole_unless_a_preview_is_asked_for(gemtally, tmp_path):
+    # Deliberately invalid lines, made up for the test.
+    payloads = [f"{'x' * 300} line {number}." for number in range(45)]
+    write_table(tmp_path, WIRE_LINES, [(number, number, 0, payload) for number, payload in enumerate(payloads)])
+    for command in ("--mode records", "report wire_quarantine"):
+        printed = gemtally(f"{command} --source {tmp_path}")
+        assert all(payload in printed for payload in payloads)
+    assert gemtally(f"--mode records --source {tmp_path} --console 3").count(" line ") == 3
+    assert len(gemtally(f"strict-load --source {tmp_path} --output {tmp_path}/loaded").splitlines()) == 1 + 45
+
+
+def test_sql_text_runs_over_the_streams(gemtally, lines_dir):
+    text = "SELECT price, ad_id FROM purchases LEFT JOIN ads USING (user_id, gem_pack_id, window_start)"
+    printed = gemtally(f"stream-sql '{text}' --source {lines_dir} --window-seconds 10")
+    assert "|2.5|1|" in printed and "|1.0|NULL|" in printed
 
 
 def test_any_other_mode_passes_records_through(gemtally, lines_dir, folder):
@@ -99,8 +116,10 @@ def test_csv_recordings_are_replayed_into_the_backfill(gemtally, tmp_path, folde
         ("stream sessions --replay", "sessions/batch_id=1"),
         ("load-test --rate 50 --budget 40 --window-seconds 1", "firings"),
         ("quarantine", "_SUCCESS"),
+        ("repair", "records"),
+        ("stream clock-firing --set wait_s=2.5", "firings"),
         ("strict-load", "report"),
-        ("load-recordings", "payments/version=0"),
+        ("load-recordings", "recordings/table=payments/recording_id=1"),
         ("recording-revenue", "totals"),
         ("merge-loads --before 2025-03-05", "version=0"),
         ("daily-reach", "ad_day=2025-03-03"),
@@ -123,7 +142,7 @@ def test_a_backfill_takes_whole_hours_by_the_end_of_their_windows(gemtally, tmp_
 
 def test_a_merged_table_can_be_exported(gemtally, awkward_dir, folder):
     gemtally(f"stream user-totals --source {awkward_dir} --output {folder.uri} --until caught-up")
-    gemtally(f"export --source {folder.uri}/users --output {folder.uri}/copy")
+    gemtally(f"export user-totals --source {folder.uri} --output {folder.uri}/copy")
     assert stored(folder, "copy", "user_id", "revenue") == tuples(user_totals(StreamRun(folder)), "user_id", "revenue")
 
 

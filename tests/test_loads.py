@@ -17,8 +17,9 @@ from gemtally.sinks.merged_table import MergedTable
 from gemtally.sources.recordings import PAYMENTS_SQL
 from gemtally.sources.tables import ADS, PURCHASES, RECORDING_LINES, RESULT_LINES, WIRE_LINES
 from gemtally.sources.text import numbered_lines
-from gemtally.storage import SharedPath, shared_root
-from gemtally.streaming.run import StreamRun, Until
+from gemtally.storage import SharedPath, Workspace, shared_root
+from gemtally.streaming.replay import replay_into
+from gemtally.streaming.run import StreamRun
 from tests.building import HOUR, SECOND, ad_line, frame, purchase_line
 from tests.comparing import assert_matches_sql, fetch, tuples
 
@@ -48,6 +49,14 @@ def test_a_backfill_replaces_only_the_hours_it_covers(spark, folder):
     assert tuples(spark.read.parquet((folder / "quarantine").uri), "payload", "reason") == [("cut", "malformed")]
 
 
+def test_an_hour_that_comes_out_empty_is_emptied_in_both_outputs(spark, folder):
+    lines = [(1, at, payload) for at in (0, HOUR) for payload in (purchase_line(1, 7, 1, 0), "cut")]
+    backfill.backfill_results(wire(spark, *lines), folder)
+    backfill.backfill_results(wire(spark, (1, 0, ad_line(1, 7, 0))), folder)
+    assert [line["end"] for lines in written_results(folder).values() for line in lines] == [3604]
+    assert tuples(spark.read.parquet((folder / "quarantine").uri), "line_id") == [(3,)]
+
+
 def test_a_strict_backfill_writes_nothing_if_a_line_is_invalid(spark, folder):
     with pytest.raises(Exception, match="invalid line 1 of feed 2: empty"):
         backfill.backfill_results(wire(spark, (1, 0, purchase_line(1, 1, 1, 1)), (2, 0, None)), folder, strict=True)
@@ -75,8 +84,8 @@ def test_loading_a_recording_again_replaces_its_rows(spark, folder):
 
     load(r1=["1,1,1,1", "bad", "2,2,2,2"], r2=["3,3,3,3", "bad"])
     load(r1=["4,4,4,4"])
-    assert tuples(recordings.payments_table(folder).read(), "recording_id", "user_id") == [(1, 4), (2, 3)]
-    assert tuples(recordings.quarantine_table(folder).read()) == [(2, 2, "bad_user", "bad")]
+    assert tuples(recordings.stored_payments(folder), "recording_id", "user_id") == [(1, 4), (2, 3)]
+    assert tuples(recordings.quarantined_lines(folder)) == [(2, 2, "bad_user", "bad")]
 
 
 @pytest.mark.parametrize("data_dir", ["awkward", "medium"], indirect=True)
@@ -100,13 +109,28 @@ def test_a_replay_is_repeatable_and_streams_in_tick_order(spark, awkward_dir, fo
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert tuples(recordings.write_replay(lines, folder, start_s=1_000)) == first
 
-    run = StreamRun(folder / "reader", Until.CAUGHT_UP)
-    file_by_file = WIRE_LINES.stream(spark, folder.uri, batch_bytes=1).select(F.unix_seconds("ingest_ts"))
-    run.execute(file_by_file, lambda batch, _: ticks.extend(second for (second,) in batch.collect()))
+    def note_ticks(replayed, run):
+        seconds = replayed.select(F.unix_seconds("ingest_ts"))
+        run.execute(seconds, lambda batch, _: ticks.extend(sorted(second for (second,) in batch.collect())))
+
+    run = StreamRun(folder / "reader")
+    replay_into(run, folder.uri, [WIRE_LINES], note_ticks)
     assert run.finished_batches() > 2
     assert ticks == sorted(ticks) and len(ticks) == len(first) and ticks[0] >= 1_000
 
 
+def test_replaying_one_recording_again_keeps_the_others_and_all_ids_differ(spark, folder):
+    def replay(ticks):
+        texts = {it: ["u,p,price,time", *(f"1,1,1,{tick}" for tick in ticks[it])] for it in ticks}
+        rows = [(recording, *line) for recording, lines in texts.items() for line in enumerate(lines)]
+        return recordings.write_replay(frame(spark, RECORDING_LINES.schema, rows), folder)
+
+    replay({1: [0, 4_000], 2: [0, 4_000], -1: [0], 2**62: [0]})
+    table = replay({1: [5]})
+    assert tuples(table, "recording_id", "tick") == [(-1, 0), (1, 5), (2, 0), (2, 4_000), (2**62, 0)]
+    assert len(set(tuples(WIRE_LINES.read(spark, folder.uri), "line_id"))) == 5
+
+
 @pytest.mark.parametrize("weights", [(0.8, 0.3), (1.5, -0.5), (math.nan, 0.5)])
 def test_a_replay_refuses_weights_that_are_no_probabilities(spark, awkward_dir, folder, weights):
     with pytest.raises(ValueError, match="add up to 1"):
@@ -158,6 +182,26 @@ def test_daily_loads_resume_after_a_stop_and_apply_once(spark, awkward_dir, fold
     assert_matches_sql(revenue.hourly_revenue(folder), revenue.REVENUE_LATE_UPSERT_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("second_load", [[0, 1], [1]], ids=["the whole day", "the rest of the day"])
+def test_a_day_merged_in_two_halves_equals_one_pass(spark, folder, second_load):
+    day = [(1, 1, 7, 1.0, 0, HOUR), (2, 1, 7, 10.0, 0, 20 * HOUR)]
+    for load in ([0], second_load, second_load):
+        revenue.merge_loads(frame(spark, PURCHASES.schema, [day[place] for place in load]), folder)
+    merged = tuples(revenue.hourly_revenue(folder), "purchases", "revenue", "loads", "first_revenue")
+    assert merged == [(2, 11.0, 1, 11.0)]
+
+
+def test_a_workspace_removes_its_superseded_tables_and_then_the_rest(spark):
+    def exists(files):
+        return all(SharedPath(spark, file).exists() for file in files)
+
+    with Workspace(spark, "test") as space:
+        first = space.store(spark.range(3))
+        second = space.replace(first, first.where("id > 0"))
+        assert not exists(first.inputFiles()) and second.count() == 2
+    assert not exists(second.inputFiles())
+
+
 def counters(folder):
     return MergedTable(folder, "key bigint, total bigint", part=F.col("key") % 2)
 

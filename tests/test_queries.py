@@ -5,7 +5,12 @@ import re
 import pytest
 
 from gemtally import catalog
+from gemtally.functions.times import HOUR
+from gemtally.operators.windows import Tumbling, per_window
+from gemtally.plans.windows import buying_profile
+from gemtally.sources.tables import PURCHASES
 from tests.comparing import assert_matches_sql, sql_of
+from tests.plans import executed_plans
 
 QUERIES = catalog.queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -14,11 +19,23 @@ STATED_BATCH = [name for name in STATED if ".streaming." not in QUERIES[name].__
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_without_cross_joins_or_python_rows(spark, small_dir, capsys, name):
-    result = QUERIES[name](spark, small_dir)
-    assert_matches_sql(result, sql_of(QUERIES[name]), small_dir)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+def test_query_matches_its_sql_without_cross_joins_or_python_rows(spark, small_dir, name):
+    with executed_plans() as plans:
+        assert_matches_sql(QUERIES[name](spark, small_dir), sql_of(QUERIES[name]), small_dir)
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
+def test_a_window_profile_reads_its_table_only_twice_when_keys_are_hot(spark, awkward_dir, as_if_huge):
+    reads, purchases = spark.sparkContext.accumulator(0), PURCHASES.read(spark, awkward_dir)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    watched = purchases.mapInArrow(counted, purchases.schema)
+    assert per_window(watched, ["gem_pack_id"], Tumbling(HOUR), buying_profile).collect()
+    assert reads.value == 2 * purchases.count()
 
 
 @pytest.mark.parametrize("name", STATED_BATCH)

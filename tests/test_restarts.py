@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gemtally.functions.duckdb_sql import floor_time_sql
 from gemtally.operators.purchase_ads import apply_join_changes
@@ -16,11 +17,14 @@ from gemtally.plans.wire_quality import WIRE_QUARANTINE_SQL
 from gemtally.session import session_settings
 from gemtally.settings import BATCH_BYTES_PER_CORE, cores
 from gemtally.sources.tables import ADS, JOIN_CHANGES, PURCHASES, WIRE_LINES
+from gemtally.sources.wire import VALID_RECORDS_SQL
 from gemtally.storage import OwnFiles
 from gemtally.streaming import (
     ad_outcomes,
     aggregation,
     changelogs,
+    clock_firing,
+    closed_windows,
     joins,
     recordings,
     records,
@@ -32,7 +36,7 @@ from gemtally.streaming import (
 from gemtally.streaming.replay import replay_into
 from gemtally.streaming.run import StreamRun, Until
 from tests.building import write_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, tuples
 
 
 def output(name):
@@ -43,6 +47,10 @@ def without_ids(read):
     return lambda run: read(run).drop("purchase_id", "ad_id")
 
 
+def count_matches_in_sql(lines, run):
+    closed_windows.run_stream_sql(lines, run, closed_windows.MATCHES_PER_PACK)
+
+
 LINES, BOTH = [WIRE_LINES], [PURCHASES, ADS]
 # The sketches are exact for as few buyers as these.
 ACTIVE_BUYERS_SQL = f"""
@@ -50,48 +58,55 @@ SELECT {floor_time_sql("process_time", 3600)} AS window_start, count(*) AS purch
        count(DISTINCT user_id) AS buyers_estimate
 FROM purchases WHERE user_id IS NOT NULL GROUP BY ALL
 """
+INVERSIONS_SQL = f"""
+WITH sold AS (FROM ({VALID_RECORDS_SQL}) WHERE kind = 'purchase')
+SELECT gem_pack_id, window_start, count(DISTINCT a.line_id) AS purchases,
+       count(*) FILTER ((a.ingest_ts, a.line_id) < (b.ingest_ts, b.line_id) AND a.event_s > b.event_s) AS inversions
+FROM sold a JOIN sold b USING (gem_pack_id, window_start) GROUP BY ALL
+"""
 
 # The job, its input, how its result is read, and what that must be.
 IN_ARRIVAL_ORDER = [
-    (aggregation.aggregate_lines, LINES, output("totals"), aggregation.AGGREGATION_JOB_SQL),
+    (aggregation.aggregate_lines, LINES, aggregation.window_totals, aggregation.AGGREGATION_JOB_SQL),
     (joins.join_line_windows, LINES, without_ids(output("joined")), joins.WINDOW_JOIN_JOB_SQL),
     (joins.serve_all_modes, LINES, joins.count_outputs, joins.ALL_MODES_JOB_SQL),
     (joins.join_typed_streams, BOTH, output("joined"), joins.TYPED_WINDOW_JOIN_STREAM_SQL),
     (stalls.report_stalls, LINES, output("stalls"), stalls.FEED_STALLS_STREAM_SQL),
     (revenue.total_by_event_time, [PURCHASES], revenue.with_late_sales, revenue.EVENT_TIME_REVENUE_STREAM_SQL),
-    (revenue.total_sliding, [PURCHASES], output("totals"), revenue.SLIDING_REVENUE_STREAM_SQL),
+    (revenue.total_sliding, [PURCHASES], revenue.sliding_totals, revenue.SLIDING_REVENUE_STREAM_SQL),
     (screening.drop_resends, [PURCHASES], output("kept"), screening.PURCHASE_DEDUP_STREAM_SQL),
     (screening.alert_on_bursts, [PURCHASES], output("alerts"), screening.PURCHASE_BURST_ALERTS_STREAM_SQL),
     (ad_outcomes.decide_ads, BOTH, output("outcomes"), ad_outcomes.AD_OUTCOME_STREAM_SQL),
     (users.sessionize, BOTH, output("sessions"), users.USER_SESSIONS_STREAM_SQL),
-    (
-        users.count_active_buyers,
-        [PURCHASES],
-        lambda run: run.read("buyers").select("window_start", "purchases", "buyers_estimate"),
-        ACTIVE_BUYERS_SQL,
-    ),
+    (users.count_active_buyers, [PURCHASES], users.active_buyers, ACTIVE_BUYERS_SQL),
+    (count_matches_in_sql, LINES, output("results"), closed_windows.STREAM_SQL_JOB_SQL),
+    (closed_windows.measure_disorder, LINES, lambda run: run.read("results").drop("displaced"), INVERSIONS_SQL),
+    (clock_firing.fire_by_clock, LINES, clock_firing.current_firings, clock_firing.CLOCK_FIRING_JOB_SQL),
 ]
 IN_ANY_ORDER = [
     (records.pass_through, LINES, output("records"), records.PASSTHROUGH_JOB_SQL),
     (records.split_lines, LINES, records.typed_records, records.TYPED_TABLES_JOB_SQL),
     (joins.join_lines, LINES, without_ids(lambda run: apply_join_changes(run.read("changes"))), joins.JOIN_JOB_SQL),
-    (
-        revenue.fire_partials,
-        [PURCHASES],
-        lambda run: revenue.fold_partials(run.read("partials")),
-        revenue.PARTIAL_FIRE_REVENUE_STREAM_SQL,
-    ),
+    (revenue.fire_partials, [PURCHASES], revenue.fired_totals, revenue.PARTIAL_FIRE_REVENUE_STREAM_SQL),
+    (aggregation.aggregate_lines, LINES, aggregation.window_totals, aggregation.AGGREGATION_JOB_SQL),
+    (clock_firing.fire_by_clock, LINES, clock_firing.current_firings, clock_firing.CLOCK_FIRING_JOB_SQL),
     (revenue.rank_packs, [PURCHASES], revenue.leaderboard, revenue.TOP_PACKS_STREAM_SQL),
     (users.upsert_user_totals, BOTH, users.user_totals, users.USER_TOTALS_UPSERT_STREAM_SQL),
     (changelogs.merge_changelogs, [JOIN_CHANGES], changelogs.joined_rows, changelogs.CHANGELOG_MERGE_STREAM_SQL),
 ]
-CASES = [pytest.param(*it, it in IN_ARRIVAL_ORDER, id=it[0].__name__) for it in IN_ARRIVAL_ORDER + IN_ANY_ORDER]
+CASES = [
+    *(pytest.param(*it, True, id=it[0].__name__) for it in IN_ARRIVAL_ORDER),
+    *(pytest.param(*it, False, id=f"{it[0].__name__} in any order") for it in IN_ANY_ORDER),
+]
 VALIDATING = {
     aggregation.aggregate_lines,
     joins.join_lines,
     joins.join_line_windows,
     joins.serve_all_modes,
     records.split_lines,
+    count_matches_in_sql,
+    closed_windows.measure_disorder,
+    clock_firing.fire_by_clock,
 }
 
 
@@ -138,7 +153,7 @@ def test_job_survives_crashes(spark, awkward_dir, tmp_path, folder, job, tables,
         job(*(table.stream(spark, inbox) for table in tables), replace(run, until=until))
 
     deliver()
-    with crash_after(OwnFiles, "make_folder"):  # All outputs are written, but Spark hasn't committed the batch.
+    with crash_after(OwnFiles, "write_text"):  # All outputs are written, but Spark hasn't committed the batch.
         start()
     start()
     deliver()
@@ -172,7 +187,7 @@ def test_streaming_query_splits_hot_keys(spark, awkward_dir, as_if_huge, query,
 def test_large_replay_goes_slice_by_slice_and_resumes(spark, awkward_dir, folder):
     run, stored = StreamRun(folder), sum(table.size(spark, awkward_dir) for table in BOTH)
     with session_settings(spark, {BATCH_BYTES_PER_CORE.key: stored // cores(spark) // 3}):
-        with crash_after(OwnFiles, "make_folder", calls=3):
+        with crash_after(OwnFiles, "write_text", calls=2):
             replay_into(run, awkward_dir, BOTH, users.sessionize)
         sessions_before_the_end = run.read("sessions").count()
         replay_into(run, awkward_dir, BOTH, users.sessionize)
@@ -181,7 +196,9 @@ def test_large_replay_goes_slice_by_slice_and_resumes(spark, awkward_dir, folder
 
 
 def test_recordings_are_released_in_tick_order(spark, awkward_dir):
-    with session_settings(spark, {BATCH_BYTES_PER_CORE.key: 400}):
-        totals = recordings.recording_revenue_stream(spark, awkward_dir)
+    totals = recordings.recording_revenue_stream(spark, awkward_dir)
+    batch_id = F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("int").alias("batch_id")
+    released = [tick for _, tick in tuples(totals.select(batch_id, "window_tick"))]
+    assert released == sorted(released)
     assert len({file.rpartition("/")[0] for file in totals.inputFiles()}) > 2
     assert_matches_sql(totals, recordings.RECORDING_REVENUE_STREAM_SQL, awkward_dir)

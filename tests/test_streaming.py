@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gemtally.operators.purchase_ads import apply_join_changes
+from gemtally.operators.windows import Tumbling
 from gemtally.session import session_settings
 from gemtally.settings import COMPACT_BATCHES
 from gemtally.sources.tables import ADS, PURCHASES, WIRE_LINES
@@ -17,14 +18,19 @@ from gemtally.sources.text import socket_lines, text_file_lines
 from gemtally.sources.wire import VALID_RECORDS_SQL
 from gemtally.streaming.ad_outcomes import decide_ads
 from gemtally.streaming.aggregation import aggregate_lines
+from gemtally.streaming.clock_firing import current_firings, fire_by_clock
+from gemtally.streaming.closed_windows import calculate_per_window
 from gemtally.streaming.joins import join_line_windows, join_lines, join_typed_streams
 from gemtally.streaming.landing import land_lines, run_on_received
 from gemtally.streaming.live_latency import measure_latency
-from gemtally.streaming.records import pass_through, split_lines
+from gemtally.streaming.past import Past
+from gemtally.streaming.records import name_typed_tables, pass_through, split_lines
 from gemtally.streaming.revenue import fire_partials
-from gemtally.streaming.run import LateRowsError, StreamRun, Until
+from gemtally.streaming.run import StreamRun, Until
+from gemtally.streaming.users import upsert_user_totals, user_totals
 from tests.building import MINUTE, SECOND, ad_line, frame, purchase_line, write_table
 from tests.comparing import fetch, tuples
+from tests.test_restarts import crash_after
 
 
 class Inbox:
@@ -54,7 +60,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def run(folder):
-    return StreamRun(folder, Until.CAUGHT_UP)
+    return StreamRun(folder, Until.CAUGHT_UP, delay_s=0)
 
 
 def held(run):
@@ -97,7 +103,7 @@ def test_the_join_still_finds_a_past_that_has_been_compacted(spark, inbox, run):
         join_lines(WIRE_LINES.stream(spark, inbox.path, batch_bytes=1), run)
         join_lines(inbox.send((0, purchase_line(1, 1, 1, 5))), run)
     assert tuples(apply_join_changes(run.read("changes")), "purchase_id", "ad_id") == [(0, 4), (2, 1), (5, 4)]
-    assert [copy.name for copy in (run.state / "past" / "ads").glob("*")] == ["4"]
+    assert [copy.name for copy in (run.state / "past" / "records").glob("*")] == ["0-2", "0-4"]
 
 
 def test_the_window_join_forgets_closed_windows(inbox, run):
@@ -145,16 +151,85 @@ def test_a_strict_job_fails_on_an_invalid_line(inbox, run, job):
     assert run.finished_batches() == 0
 
 
-@pytest.mark.parametrize("job", [aggregate_lines, join_line_windows])
-def test_a_line_for_a_closed_window_is_an_error_unless_a_delay_allows_for_it(inbox, run, job):
+def test_a_line_is_late_only_if_its_window_has_closed_and_no_delay_allows_for_it(inbox, run):
     patient = replace(run, folder=run.folder / "patient", delay_s=30)
-    lines = inbox.send((20, purchase_line(1, 1, 1, 0)))
+    lines = inbox.send((23, purchase_line(1, 1, 1, 0)))
+    join_line_windows(lines, run)
+    join_line_windows(lines, patient)
+    inbox.send((20, purchase_line(1, 1, 1, 0)), (19, purchase_line(1, 1, 1, 0)))
+    for each in (run, patient):
+        join_line_windows(lines, replace(each, until=Until.END))
+    assert tuples(run.read("joined"), "purchase_id") + tuples(run.read("late"), "line_id") == [(0,), (1,), (2,)]
+    assert run.read("late").count() == 1
+    assert tuples(patient.read("joined"), "purchase_id") == [(0,), (1,), (2,)]
+
+
+def test_an_ad_closes_a_window_and_a_straggler_fires_it_again(inbox, run):
+    aggregate_lines(inbox.send((1, purchase_line(1, 7, 1, 0)), (600, ad_line(1, 7, 0))), run)
+    assert tuples(run.read("totals"), "revenue") == [(1.0,)]
+    aggregate_lines(inbox.send((2, purchase_line(1, 7, 100, 0))), run)
+    assert tuples(run.read("results", "json"), "price") == [(1.0,), (100.0,)]
+
+
+def test_a_feeds_window_fires_on_its_next_line_and_is_corrected_by_stragglers(inbox, run):
+    def deliver(*lines):
+        fire_by_clock(inbox.send(*lines), replace(run, delay_s=60), wait_s=6)
+        return tuples(current_firings(run).selectExpr("revenue", "closing_line_id", "unix_seconds(due_at) AS due"))
+
+    assert deliver((1, purchase_line(1, 7, 1, 0))) == []
+    assert deliver((9, None)) == [(1.0, 1, 9)]
+    assert deliver((2, purchase_line(1, 7, 10, 0)), (5, ad_line(1, 7, 0))) == [(11.0, 3, 5)]
+    assert deliver((6, ad_line(1, 7, 0))) == [(11.0, 3, 5)]
+    assert run.read("firings").count() == 2
+
+
+@pytest.mark.parametrize(("job", "output"), [(aggregate_lines, "totals"), (fire_by_clock, "firings")])
+def test_the_wall_clock_closes_windows_of_a_silent_table_also_after_a_restart(inbox, run, job, output):
+    lines, deadline = inbox.send((3, purchase_line(1, 7, 2.5, 0))), time.time() + 120
     job(lines, run)
-    job(lines, patient)
-    inbox.send((0, purchase_line(1, 1, 1, 0)))
-    job(lines, patient)
-    with pytest.raises((LateRowsError, StreamingQueryException), match="allow a longer delay"):
-        job(lines, run)
+    assert run.read(output).isEmpty()
+
+    def has_fired():
+        return time.time() > deadline or not run.read(output).isEmpty()
+
+    job(lines, replace(run, until=Until.STOPPED, interval_s=0.1, silence_s=1, is_done=has_fired))
+    assert tuples(run.read(output), "revenue") == [(2.5,)]
+
+
+def test_a_caller_chooses_key_window_and_calculation_on_a_stream(inbox, run):
+    def dearest(rows, group):
+        return rows.groupBy(*group).agg(F.max("price").alias("price"))
+
+    for second, user, price in ((1, 1, 5), (9, 1, 8), (10, 2, 3), (11, 2, 4)):
+        lines = inbox.send((second, purchase_line(user, 7, price, 0)))
+        calculate_per_window(lines, run, ["user_id"], Tumbling(10, 1, "ingest_ts"), dearest)
+    assert tuples(run.read("results"), "user_id", "price") == [(1, 8.0), (2, 3.0)]
+
+
+def test_small_batches_neither_rewrite_nor_read_the_history(spark, inbox, run):
+    def written(folder):
+        return spark.read.parquet(folder.uri).count()
+
+    copies = run.state / "past" / "users"
+    with session_settings(spark, {COMPACT_BATCHES.key: 2}):
+        upsert_user_totals(*inbox.send_typed([(user, user, 0) for user in range(500)]), run)
+        for number in range(500, 506):
+            upsert_user_totals(*inbox.send_typed([(number, 1, 0)]), run)
+    assert written(run.folder / "users" / "batch_id=6") == written(copies / "4-6") == 1
+    assert written(copies / "0-4") == 500
+    assert Past(run, "users", ["user_id"]).before(6, near=frame(spark, "user_id bigint", [(2,)])).count() == 1
+    assert tuples(user_totals(run), "user_id", "purchases") == [(user, 7 if user == 1 else 1) for user in range(500)]
+
+
+def test_the_named_tables_agree_after_a_crash_between_their_writes(spark, inbox, run):
+    both = [(0, purchase_line(1, 7, 1, 0)), (0, ad_line(1, 7, 0))]
+    split_lines(inbox.send(*both), run)
+    name_typed_tables(run)
+    with crash_after(StreamRun, "append"):
+        split_lines(inbox.send(*both), run)
+    assert (spark.table("typed_purchases").count(), spark.table("typed_ads").count()) == (1, 1)
+    split_lines(inbox.send(), run)
+    assert (spark.table("typed_purchases").count(), spark.table("typed_ads").count()) == (2, 2)
 
 
 def test_socket_and_file_lines_have_one_shape(spark, tmp_path):
