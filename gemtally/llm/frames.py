@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from gemtally.storage import Workspace
 
-# As many salts as a long has bits, so that one number can tell which of them a group uses.
-_SALTS = 64
+_SALTS = f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})"
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -40,14 +39,25 @@ def with_group_summary(
     Groups are aggregated before the shuffle. Rows are then salted by ``spread_by``, and a summary is
     copied only to the salts that its group uses: a hot group spreads out and a small one costs nothing more.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    used = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_used")
-    groups = salted.groupBy(key).agg(used, *(value.alias(name) for name, value in summary.items()))
-    if having is not None:
-        groups = groups.where(having)
-    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    copies = copies.where(F.bit_get("_used", "_salt") == 1).drop("_used")
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salted = with_salt(rows, spread_by)
+    groups = salted.groupBy(key).agg(used_salts(), *(value.alias(name) for name, value in summary.items()))
+    return with_groups(salted, groups if having is None else groups.where(having), key, how)
+
+
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Give each row one bit of a long as its salt, so that one number can tell which salts a group uses."""
+    return rows.withColumn("_salt", F.expr(f"shiftleft(1L, pmod(hash(`{spread_by}`), 64))"))
+
+
+def used_salts() -> Column:
+    """Over salted rows, or over results of this aggregate: all their salts together."""
+    return F.bit_or("_salt").alias("_salt")
+
+
+def with_groups(salted: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join salted rows to their ``groups``, each of which is copied to its ``used_salts``."""
+    salts = F.filter(F.expr(_SALTS), lambda salt: salt.bitwiseAND(F.col("_salt")) != 0)
+    return salted.join(groups.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")
 
 
 def with_total_before(

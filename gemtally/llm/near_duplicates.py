@@ -19,10 +19,10 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gemtally.llm.frames import with_fields, with_group_summary
+from gemtally.llm.frames import used_salts, with_fields, with_group_summary, with_groups, with_salt
 from gemtally.llm.minhash import minima
 from gemtally.llm.stars import star_components
 from gemtally.llm.tasks import clean_text, map_chunks
@@ -86,8 +86,8 @@ def near_duplicate_groups(
     with Workspace(docs.sparkSession, "near-duplicates") as space:
         sketches = space.store(with_fields(texts, _sketch(similarity)).drop("text"))
         comparable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
-        originals = comparable.groupBy("fingerprint").agg(F.min("id"), F.first("size"), F.first("signature"))
-        originals = space.store(originals.drop("fingerprint").toDF("id", "size", "signature"))
+        originals = comparable.groupBy("fingerprint").agg(F.min("id"), F.first("signature"))
+        originals = space.store(originals.drop("fingerprint").toDF("id", "signature"))
         components = _components(originals, texts, similarity, space)
 
         labelled = _labelled(comparable.select("id", "fingerprint"), components)
@@ -135,8 +135,7 @@ def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity,
     involved = texts.join(members.select("id"), "id", "left_semi").dropDuplicates(["id"])
     sets = space.store(involved.select("id", shingles.alias("shingles")))
 
-    spokes = members.where(F.col("id") != F.col("hub")).select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    components = star_components(_confirmed(spokes, originals, sets, similarity, space), space)
+    components = star_components(_confirmed(_spokes(members), originals, sets, similarity, space), space)
 
     unsettled = _unsettled_members(members, components, space)
     prefixes = space.store(_prefixes(space.store(sets.join(unsettled, "id")), similarity))
@@ -155,16 +154,19 @@ def _minima_at(signature: str, first: Column, count: int) -> Column:
 
 
 def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of all buckets with more than one.
-
-    The hub is the member with the smallest set: where texts share a passage, it has the least else.
-    """
+    """The members of all buckets with more than one, each with its number of ``collisions`` in all its buckets."""
     band = F.col("band")
     bucket = F.xxhash64(band, _minima_at("signature", band * similarity.band_minima, similarity.band_minima))
     bands = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-    entries = bands.select(bucket.alias("bucket"), "id", "size")
-    summary = {"members": F.count("*"), "hub": F.min(F.struct("size", "id"))["id"]}
-    return with_group_summary(entries, "bucket", "id", summary, having=F.col("members") > 1).drop("size")
+    entries, members = bands.select(bucket.alias("bucket"), "id"), F.col("members")
+    shared = with_group_summary(entries, "bucket", "id", {"members": F.count("*")}, having=members > 1)
+    return shared.withColumn("collisions", F.sum(members - 1).over(Window.partitionBy("id")))
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """Every member paired with its bucket's hub: the one with the most collisions, which is the most typical text."""
+    with_hubs = with_group_summary(members, "bucket", "id", {"hub": F.max(F.struct("collisions", "id"))["id"]})
+    return with_hubs.where(F.col("id") != F.col("hub")).select("hub", "id").toDF("a", "b")
 
 
 def _confirmed(
@@ -178,7 +180,7 @@ def _confirmed(
 
     places = F.sequence(F.lit(0), F.lit(similarity.functions - 1))
     agreement = F.size(F.filter(places, lambda at: _minima_at("of_a", at, 1) == _minima_at("of_b", at, 1)))
-    signed = with_both(pairs.distinct(), originals.select("id", "signature"))
+    signed = with_both(pairs.distinct(), originals)
     likely = signed.where(agreement >= similarity.least_agreement).select(*pairs.columns)
     is_link = similarity.is_reached(F.size(F.array_intersect("of_a", "of_b")), F.size("of_a"), F.size("of_b"))
     return with_both(likely, sets).where(is_link).select(*pairs.columns)
@@ -213,10 +215,11 @@ def _possible_bridges(prefixes: DataFrame, similarity: Similarity, space: Worksp
 
     The largest component of a shingle never looks for partners, so its members are not paired with each other.
     """
-    parts = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("count"), F.min("size").alias("least"))
+    salted, count = with_salt(prefixes, "id"), F.count("*").alias("count")
+    parts = salted.groupBy("shingle", "component").agg(used_salts(), count, F.min("size").alias("least"))
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    shingles = parts.groupBy("shingle").agg(largest, F.min("least").alias("least"), F.count("*").alias("parts"))
-    contested = spread_join(prefixes, shingles.where(F.col("parts") > 1), ["shingle"], "inner", right_is_unique=True)
+    shingles = parts.groupBy("shingle").agg(used_salts(), largest, count, F.min("least").alias("least"))
+    contested = with_groups(salted, shingles.where(F.col("count") > 1), "shingle")
     hopeful = space.store(contested.where(similarity.is_reached(F.col("room"), F.col("size"), F.col("least"))))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
