@@ -45,6 +45,7 @@ def assign_shards(
             rows.select(
                 F.struct(*dict.fromkeys([id_column, size_column, *dimensions])).alias("row"),
                 F.col(id_column).alias("id"),
+                F.lit(0).alias("shard"),
                 F.greatest(F.col(size_column).cast("long"), F.lit(0)).alias("bytes"),
                 *(_coordinate(rows, dimension).alias(axis) for dimension, axis in zip(dimensions, axes)),
             )
@@ -54,7 +55,7 @@ def assign_shards(
         scales = {axis: extent or 1.0 for axis, extent in zip(axes, extents)}
 
         # A node is named by its first shard and knows the number of its leaves.
-        nodes = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+        nodes = points.withColumn("leaves", F.lit(shards))
         for level in range((shards - 1).bit_length()):
             with Workspace(rows.sparkSession, "shard-level") as level_space:
                 nodes = points = space.replace(points, _split(nodes, scales, 2**level, level_space))
