@@ -9,7 +9,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.functions.columns import record
 from gemtally.llm.bpe import BytePairCodec
 from gemtally.llm.decontamination import with_benchmark_matches
 from gemtally.llm.frames import rows_judged, with_fields
@@ -17,7 +16,6 @@ from gemtally.llm.near_duplicates import drop_near_duplicates
 from gemtally.llm.quality import with_quality
 from gemtally.llm.queries import BYTE_RANKS, fit_quality, fit_toxicity
 from gemtally.llm.tables import BENCHMARK, DOCUMENTS, tokenizer_file
-from gemtally.llm.tasks import clean_text
 from gemtally.llm.token_ids import token_count
 from gemtally.llm.toxicity import with_toxicity
 from gemtally.session import build_session
@@ -50,9 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's packed token ``ids``, none for a null text, and whether they decode to its text again."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS))
-    round_trips = codec.decoded("ids") == clean_text("text").cast("binary")
-    encoded = with_fields(docs.select("doc_id", "text"), record(ids=codec.encoded("text")))
-    return encoded.select("doc_id", token_count("ids").alias("n_tokens"), "ids", round_trips.alias("round_trips"))
+    encoded = with_fields(docs.select("doc_id", "text"), codec.encoded_and_checked("text"))
+    return encoded.select("doc_id", token_count("ids").alias("n_tokens"), "ids", "round_trips")
 
 
 STAGES = [

@@ -39,7 +39,7 @@ Tokens = tuple[bytes, ...]
 class BytePairCodec:
     """Column expressions for the vocabulary in a rank file, which has a base64 token and its rank on each line.
 
-    Both work row by row, without a shuffle, so repeated rows, other columns and empty tables make no difference.
+    All work row by row, without a shuffle, so repeated rows, other columns and empty tables make no difference.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:
@@ -53,12 +53,21 @@ class BytePairCodec:
         """The bytes that packed ``ids`` stand for. Null has none; an id outside the vocabulary fails the job."""
         return self._each(or_no_ids(ids), Vocabulary.decode)
 
-    def _each(self, values: Column, convert: Callable) -> Column:
+    def encoded_and_checked(self, text: ColumnOrName) -> Column:
+        """In one pass, a struct of the ``ids`` and of ``round_trips``, whether they decode to the text again."""
+
+        def checked(vocabulary: Vocabulary, value: str) -> dict:
+            ids = vocabulary.encode(value)
+            return {"ids": ids, "round_trips": vocabulary.decode(ids) == value.encode()}
+
+        return self._each(clean_text(text), checked, "ids binary, round_trips boolean")
+
+    def _each(self, values: Column, convert: Callable, result_type: str = "binary") -> Column:
         def convert_chunk(chunk: pa.Array) -> pa.Array:
             vocabulary = _vocabulary(self._ranks.value, self._pattern)
-            return pa.array([convert(vocabulary, value) for value in chunk.to_pylist()], pa.binary())
+            return pa.array([convert(vocabulary, value) for value in chunk.to_pylist()])
 
-        return map_chunks(values, convert_chunk, "binary")
+        return map_chunks(values, convert_chunk, result_type)
 
 
 class Vocabulary:
