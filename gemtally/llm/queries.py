@@ -19,6 +19,7 @@ from gemtally.llm.token_records import read_token_records, write_token_records
 from gemtally.llm.toxicity import fit_on_documents, with_toxicity
 from gemtally.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from gemtally.llm.warc import find_captures, read_captures, write_archive
+from gemtally.operators.joins import lookup_join
 from gemtally.storage import scratch_folder
 
 SHARDS = 24
@@ -134,8 +135,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_quality(raw: DataFrame, data_dir: str) -> LikelihoodRatio:
     """The likelihood ratio of the folder's documents that are labelled good against all of ``raw``."""
     spark = raw.sparkSession
-    good = LABELS.read(spark, data_dir).where(F.col("quality") == 1)
-    return LikelihoodRatio.fit(DOCUMENTS.read(spark, data_dir).join(good, "doc_id", "left_semi"), raw)
+    good = LABELS.read(spark, data_dir).where(F.col("quality") == 1).select("doc_id").distinct()
+    return LikelihoodRatio.fit(lookup_join(DOCUMENTS.read(spark, data_dir), good, ["doc_id"], "inner"), raw)
 
 
 def fit_toxicity(spark: SparkSession, data_dir: str) -> Crf:
