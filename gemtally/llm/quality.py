@@ -103,12 +103,8 @@ def with_quality(
 
 
 def _ngram_hashes(text: Column) -> Column:
-    def with_bigrams(unigrams: Column) -> Column:
-        following = F.slice(unigrams, 2, F.size(unigrams))
-        return F.concat(unigrams, F.transform(following, lambda token, at: F.xxhash64(unigrams[at], token)))
-
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
+    return let(_window_hashes(tokens, 1), lambda unigrams: F.concat(unigrams, _paired(unigrams, 1)))
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
@@ -143,5 +139,17 @@ def _repeated_words(words: Column, width: int) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda window, start: record(window=window, start=start)))
         return F.when(_surplus(windows) == 0, 0).otherwise(let(let(ordered, repeated_starts), covered))
 
-    last_words = F.slice(words, width, F.size(words))
-    return let(F.transform(last_words, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, width))), counted)
+    return let(_window_hashes(words, width), counted)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each run of ``width`` words, from those of its two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    return let(_window_hashes(words, width - width // 2), lambda halves: _paired(halves, width // 2))
+
+
+def _paired(hashes: Column, distance: int) -> Column:
+    """Each of ``hashes`` hashed together with the one ``distance`` places on."""
+    later = F.slice(hashes, distance + 1, F.size(hashes))
+    return F.zip_with(F.slice(hashes, 1, F.size(later)), later, lambda one, other: F.xxhash64(one, other))
