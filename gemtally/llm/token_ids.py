@@ -5,7 +5,7 @@ lets Spark measure and hash it without Python.
 """
 
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,7 @@ from gemtally.llm.tasks import clean_text, map_chunks
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 200
 
 
 def or_no_ids(ids: ColumnOrName) -> Column:
@@ -56,6 +57,12 @@ def tokenized(text: ColumnOrName, tokenizer_path: str, end_id: int | None = None
     return map_chunks(clean_text(text), encode, "binary")
 
 
+def forget_newest(known: dict) -> None:
+    """Make room in a full cache of encoded words. Frequent words are met early, so the newest quarter goes."""
+    for _ in range(len(known) // 4):
+        known.popitem()
+
+
 class _Encoder:
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -69,9 +76,11 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            forget_newest(self._known)
         words = [text.split() for text in texts.cast(pa.binary()).to_pylist()]
-        self._learn(list(set(chain.from_iterable(words)).difference(self._known)))
+        unknown = list(set(filterfalse(self._known.__contains__, chain.from_iterable(words))))
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            self._learn(unknown[start : start + _WORDS_PER_CALL])
         return [b"".join(map(self._known.__getitem__, of_text)) for of_text in words]
 
     def _learn(self, words: list[bytes]) -> None:
