@@ -4,22 +4,27 @@ A sequence is packed as little-endian unsigned 32-bit integers, which is how tra
 lets Spark measure and hash it without Python.
 """
 
+import os
 from functools import lru_cache
-from itertools import chain, filterfalse, pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gemtally.functions.columns import ColumnOrName
 from gemtally.llm.tasks import clean_text, map_chunks
+from gemtally.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 200
+_SEPARATOR = " ` "
+_STOP_AFTER_LETTER = r"[.,](?<=[A-Za-z].)"
 
 
 def or_no_ids(ids: ColumnOrName) -> Column:
@@ -43,8 +48,9 @@ def unpacked(ids: ColumnOrName) -> Column:
 def tokenized(text: ColumnOrName, tokenizer_path: str, end_id: int | None = None, by_word: bool = False) -> Column:
     """The packed ids of each whole text, without special tokens but followed by ``end_id``. Null is empty.
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. The ids are the
-    same, but a worker then asks the library only about words that it has not met lately.
+    Set ``by_word`` for a tokenizer that drops white space and merges neither across it nor a letter with
+    the full stop or comma after it. The ids are the same, but a worker then asks the library only about
+    words that it has not met lately.
     """
     definition = SparkSession.active().sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
@@ -54,41 +60,46 @@ def tokenized(text: ColumnOrName, tokenizer_path: str, end_id: int | None = None
         sequences = encoder.by_word(texts) if by_word else encoder.whole(texts)
         return pa.array([sequence + ending for sequence in sequences], pa.binary())
 
-    return map_chunks(clean_text(text), encode, "binary")
-
-
-def forget_newest(known: dict) -> None:
-    """Make room in a full cache of encoded words. Frequent words are met early, so the newest quarter goes."""
-    for _ in range(len(known) // 4):
-        known.popitem()
+    text = F.regexp_replace(clean_text(text), _STOP_AFTER_LETTER, " $0") if by_word else clean_text(text)
+    return map_chunks(text, encode, "binary")
 
 
 class _Encoder:
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
 
     def whole(self, texts: pa.Array) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [self._ids(text).tobytes() for text in texts.to_pylist()]
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
-            forget_newest(self._known)
-        words = [text.split() for text in texts.cast(pa.binary()).to_pylist()]
-        unknown = list(set(filterfalse(self._known.__contains__, chain.from_iterable(words))))
+            # Frequent words are met early, so the newest quarter goes.
+            for _ in range(len(self._known) // 4):
+                self._known.popitem()
+        words = Words.between_spaces(texts, keep_case=True)
+        unknown = list(filterfalse(self._known.__contains__, words.vocabulary))
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, of_text)) for of_text in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (packed[start:end] for start, end in pairwise(bounds.tolist()))))
+            asked = unknown[start : start + _WORDS_PER_CALL]
+            self._known.update(zip(asked, self._each([word.decode() for word in asked]), strict=True))
+        encoded = pa.array(list(map(self._known.__getitem__, words.vocabulary)), pa.binary()).take(words.codes)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), encoded), b"").to_pylist()
+
+    def _each(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word. One call serves all, unless a word has the id that separates them."""
+        separator, ids = self._ids(_SEPARATOR), self._ids(_SEPARATOR.join(words))
+        cuts = np.flatnonzero(np.isin(ids, separator)).tolist()
+        if len(separator) != 1 or len(cuts) != len(words) - 1:
+            return [self._ids(word).tobytes() for word in words]
+        packed, size = ids.tobytes(), ID_TYPE.itemsize
+        return [packed[(cut + 1) * size : end * size] for cut, end in pairwise([-1, *cuts, len(ids)])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)

@@ -92,9 +92,10 @@ class Words:
     text_starts: np.ndarray
 
     @classmethod
-    def between_spaces(cls, texts: pa.Array) -> "Words":
-        """Runs of anything but ASCII white space, with A-Z in lower case."""
-        return cls._split(texts, lambda data: (data != 0x20) & ((data < 0x09) | (data > 0x0D)), pc.ascii_lower)
+    def between_spaces(cls, texts: pa.Array, keep_case: bool = False) -> "Words":
+        """Runs of anything but ASCII white space, with A-Z in lower case unless told to ``keep_case``."""
+        lower = (lambda words: words) if keep_case else pc.ascii_lower
+        return cls._split(texts, lambda data: (data != 0x20) & ((data < 0x09) | (data > 0x0D)), lower)
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> "Words":

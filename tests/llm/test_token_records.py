@@ -49,7 +49,7 @@ def test_the_query_reads_back_what_the_library_encodes(spark, small_dir):
 
 @pytest.mark.parametrize(("name", "by_word"), [(queries.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_make_the_round_trip(spark, folder, name, by_word):
-    texts = ["no id", "twice", "twice", *ODD_TEXTS, LONG_TEXT]
+    texts = ["no id", "twice", "twice", "İ. a.\u0338 it.'s x,,. 1.5 `a` ` <|ENDOFTEXT|>.", *ODD_TEXTS, LONG_TEXT]
     ids = [None, -1, -1, *range(len(texts) - 3)]
     docs = with_clashes(documents(spark, texts, ids), "ids", "start", "file")
     write_token_records(docs, tokenized("text", tokenizer_file(name), by_word=by_word), folder)
