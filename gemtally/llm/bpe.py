@@ -14,6 +14,7 @@ as they went in, all neighbours in the result are neighbours in some encoding, s
 import base64
 from collections.abc import Callable, Hashable
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,6 +31,8 @@ from gemtally.llm.token_ids import ID_TYPE, or_no_ids
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_BYTES = 6
+# Up to this length, scanning all pairs for each merge costs less than keeping them in a heap.
+_SHORT_BYTES = 64
 _LEAF_IDS = 1_024
 _NO_RANK = 2**32
 
@@ -78,6 +81,8 @@ class Vocabulary:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._packed = {token: rank.to_bytes(ID_TYPE.itemsize, "little") for token, rank in ranks.items()}
         self._matches, self._merged = _Memo(self._encode_match, 300_000), _Memo(self.merge, 100_000)
+        # In a run such as 000..., a change travels through a whole half, but there are few different halves.
+        self._reduce_long = lru_cache(maxsize=256)(self.reduce)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self._matches.__getitem__, self._pattern.findall(text)))
@@ -90,7 +95,8 @@ class Vocabulary:
         if len(data) <= _LEAF_BYTES:
             return self._merged[data]
         middle = len(data) // 2
-        return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
+        reduce_half = self.reduce if middle <= _SHORT_BYTES else self._reduce_long
+        return self.join(reduce_half(data[:middle]), reduce_half(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two neighbours together. The window doubles until both its ends hold."""
@@ -104,6 +110,8 @@ class Vocabulary:
 
     def merge(self, data: bytes) -> Tokens:
         """The encoding of a leaf or a window by the definition: merge the leftmost pair of least rank, repeatedly."""
+        if len(data) > _SHORT_BYTES:
+            return self._merge_long(data)
         rank_of = self._ranks.get
         tokens = [data[at : at + 1] for at in range(len(data))]
         ranks = [rank_of(one + other, _NO_RANK) for one, other in pairwise(tokens)]
@@ -117,6 +125,24 @@ class Vocabulary:
                 ranks[at] = rank_of(tokens[at] + tokens[at + 1], _NO_RANK)
         return tuple(tokens)
 
+    def _merge_long(self, data: bytes) -> Tokens:
+        """The same merges, taken from a heap. ``ends`` and ``starts`` lead from each edge of a token to its other."""
+        ends, starts, pairs = [*range(1, len(data) + 1), 0], list(range(-1, len(data))), []
+
+        def offer(start: int, end: int) -> None:
+            if 0 <= start < end and (rank := self._ranks.get(data[start:end])) is not None:
+                heappush(pairs, (rank, start, end))
+
+        for start in range(len(data) - 1):
+            offer(start, start + 2)
+        while pairs:
+            _, start, end = heappop(pairs)
+            if (seam := ends[start]) and ends[seam] == end:
+                ends[start], ends[seam], starts[end] = end, 0, start
+                offer(starts[start], end)
+                offer(start, ends[end])
+        return tuple(data[start:end] for start, end in enumerate(ends) if end)
+
     def _encode_match(self, match: str) -> bytes:
         """A match that is a token as a whole is that token, whether or not merges lead to it."""
         data = match.encode()
@@ -132,15 +158,13 @@ class Vocabulary:
 class _Memo(dict):
     """Remembers up to ``most`` results for short keys, and starts afresh when it is full."""
 
-    _LONGEST_KEY = 64
-
     def __init__(self, compute: Callable, most: int) -> None:
         super().__init__()
         self._compute, self._most = compute, most
 
     def __missing__(self, key: Hashable) -> object:
         result = self._compute(key)
-        if len(key) <= self._LONGEST_KEY:
+        if len(key) <= _SHORT_BYTES:
             if len(self) >= self._most:
                 self.clear()
             self[key] = result

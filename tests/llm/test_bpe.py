@@ -66,6 +66,26 @@ def test_one_very_long_match(both, alphabet):
     assert both[0].encode(text) == packed(both[1].encode_ordinary(text))
 
 
+@pytest.mark.parametrize("unit", ["0", "=", "ha", "—", "abc"])
+@pytest.mark.parametrize("lead", ["", " "])
+def test_a_long_run_is_encoded_like_the_library(both, unit, lead):
+    text = lead + unit * 10_001
+    assert both[0].encode(text) == packed(both[1].encode_ordinary(text))
+
+
+def test_a_long_run_is_merged_only_a_few_times_over():
+    merged = []
+
+    class Watched(Vocabulary):
+        def merge(self, data):
+            merged.append(len(data))
+            return super().merge(data)
+
+    vocabulary, text = Watched(parse_ranks(Path(tokenizer_file(queries.BYTE_RANKS)).read_bytes())), "0" * 100_001
+    assert vocabulary.decode(vocabulary.encode(text)) == text.encode()
+    assert sum(merged) < 10 * len(text)
+
+
 def test_the_query_digests_what_the_library_encodes(spark, medium_dir):
     encoding, expected = library(queries.BYTE_RANKS)[1], []
     for row in stored(DOCUMENTS, medium_dir):
