@@ -78,23 +78,25 @@ def near_duplicate_groups(
 
     Words lie between ASCII white space, with A-Z in lower case; shingles are compared by 64-bit hashes.
     A text with too few words is one shingle. A null or wordless text has none and is linked with nothing.
-    Texts of any length are compared whole. An id stands for one text, so repeated rows get the same answer
-    each; a row without an id is linked with nothing, has no component and is kept. Other columns are
-    ignored, and an empty table gives an empty result.
+    Texts of any length are compared whole. Rows that share an id get a row each and the same component, which
+    has the links of all their texts. A row without an id is linked with nothing, has no component and is
+    kept. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), clean_text(text_column).alias("text"))
     with Workspace(docs.sparkSession, "near-duplicates") as space:
         sketches = space.store(with_fields(texts, _sketch(similarity)).drop("text"))
         comparable = sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
         originals = comparable.groupBy("fingerprint").agg(F.min("id"), F.first("signature"))
-        originals = space.store(originals.drop("fingerprint").toDF("id", "signature"))
-        components = _components(originals, texts, similarity, space)
+        originals = space.store(originals.toDF("fingerprint", "id", "signature"))
+        known_links = _links_of_reused_ids(comparable, originals)
+        components = _components(originals.drop("fingerprint"), known_links, texts, similarity, space)
 
         labelled = _labelled(comparable.select("id", "fingerprint"), components)
         summary = {"of_original": F.min("component")}
         copies = with_group_summary(space.store(labelled.distinct()), "fingerprint", "id", summary)
         component = F.coalesce("of_original", "id")
-        result = sketches.join(copies.select("id", "of_original"), "id", "left").select(
+        by_id = copies.groupBy("id").agg(F.min("of_original").alias("of_original"))
+        result = sketches.join(by_id, "id", "left").select(
             F.col("id").alias(id_column),
             F.col("size").alias("n_shingles"),
             component.alias("component_id"),
@@ -128,14 +130,25 @@ def _sketch(similarity: Similarity) -> Column:
     return map_chunks(F.col("text"), sketch, "size bigint, fingerprint binary, signature binary")
 
 
-def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
+def _links_of_reused_ids(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each id that has several different texts, paired with the original of each."""
+    digest = F.xxhash64("fingerprint")
+    reused = sketches.groupBy("id").agg((F.min(digest) != F.max(digest)).alias("differs")).where("differs")
+    own_texts = sketches.join(reused, "id", "left_semi").select("fingerprint", F.col("id").alias("a")).distinct()
+    return own_texts.join(originals, "fingerprint").select("a", F.col("id").alias("b"))
+
+
+def _components(
+    originals: DataFrame, known_links: DataFrame, texts: DataFrame, similarity: Similarity, space: Workspace
+) -> DataFrame:
     """``id`` and ``component`` of every original that is linked, however indirectly, with a smaller one."""
     members = space.store(_shared_buckets(originals, similarity))
     shingles = map_chunks(F.col("text"), lambda chunk: similarity.shingle_sets(chunk).to_arrow(), "array<bigint>")
-    involved = texts.join(members.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    sets = space.store(involved.select("id", shingles.alias("shingles")))
+    involved = texts.join(members.select("id"), "id", "left_semi").withColumn("digest", F.xxhash64("text"))
+    sets = space.store(involved.dropDuplicates(["id", "digest"]).select("id", shingles.alias("shingles")))
 
-    components = star_components(_confirmed(_spokes(members), originals, sets, similarity, space), space)
+    links = _confirmed(_spokes(members), originals, sets, similarity, space)
+    components = star_components(links.unionByName(known_links), space)
 
     unsettled = _unsettled_members(members, components, space)
     prefixes = space.store(_prefixes(space.store(sets.join(unsettled, "id")), similarity))

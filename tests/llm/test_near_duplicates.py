@@ -83,6 +83,14 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert tuples(near_duplicate_groups(docs)) == [(None, 100, None, True), *expected]
 
 
+def test_an_id_with_several_texts_has_the_links_of_them_all(spark):
+    a, b, c, d, e = (text_of(seed, 100) for seed in "abcde")
+    rows = [(1, a), (1, b), (2, f"{a} x"), (3, f"{b} x"), (4, c), (5, d), (6, c), (6, d), (7, e), (7, None)]
+    ids, texts = zip(*rows)
+    found = tuples(near_duplicate_groups(documents(spark, texts, ids)), "doc_id", "component_id")
+    assert found == list(zip(ids, [1, 1, 1, 1, 4, 4, 4, 4, 7, 7]))
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     texts = [text_of(1, 50), text_of(1, 50), text_of(1, 51), None, None, text_of(1, 50)]
     docs = with_clashes(documents(spark, texts, [3, 3, 4, 5, 6, None]), "kept")
