@@ -13,6 +13,7 @@ collision is verified by the exact share of the item's shingles that the whole d
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from gemtally.llm.frames import with_fields
 from gemtally.llm.minhash import minima
 from gemtally.llm.tasks import clean_text, map_chunks
 from gemtally.llm.words import HashLookup, Lists, Words, bounds_of, grouped
+from gemtally.storage import Workspace, materialize
+
+INDEX_BYTES = 64 << 20
 
 _MATCHES = "array<struct<item_id bigint, item_shingles bigint, shared_shingles bigint, containment double>>"
 # Roughly what the minima of one item take in the index.
@@ -51,23 +55,31 @@ def with_benchmark_matches(
     items: DataFrame,
     containment: Containment = Containment(),
     text_column: str = "text",
-    index_bytes: int = 64 << 20,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Add ``matches``: the ``items`` (``item_id``, ``text``) that each document contains, in order of their ids.
 
     The corpus is not shuffled. The items are measured, indexed in blocks of about ``index_bytes`` and
-    broadcast, and every block is searched in every whole text.
+    broadcast, and every block is searched in every whole text. The documents are stored between blocks,
+    so that a task holds one block however large the benchmark is.
 
     Case and punctuation don't count. An item with fewer words than a shingle must occur whole. Null
     and wordless texts match nothing, on either side, and without items nothing matches. Repeated
     documents are judged alike and repeated item rows count once. A column ``matches`` is replaced.
     """
-    items = items.select(F.col("item_id").cast("long"), clean_text("text").alias("text")).distinct()
-    total_bytes = items.select(F.sum(2 * F.octet_length("text").cast("long") + _SKETCH_BYTES)).first()[0] or 1
-    blocks = math.ceil(total_bytes / index_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = (_matches(text_column, items.where(block == number), containment) for number in range(blocks))
-    return with_fields(docs, record(matches=F.sort_array(F.concat(*found))))
+
+    def with_more(matched: DataFrame, search: Column) -> DataFrame:
+        return with_fields(matched, record(matches=F.sort_array(F.concat("matches", search))))
+
+    first, *later = _searches(text_column, items, containment, index_bytes)
+    matched = with_fields(docs, record(matches=F.sort_array(first)))
+    if not later:
+        return matched
+    with Workspace(docs.sparkSession, "benchmark-matches") as space:
+        matched = space.store(matched)
+        for search in later[:-1]:
+            matched = space.replace(matched, with_more(matched, search))
+        return materialize(with_more(matched, later[-1]), "benchmark-matches")
 
 
 def contaminated_pairs(
@@ -76,10 +88,25 @@ def contaminated_pairs(
     containment: Containment = Containment(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
-    """One row per document and item in it, with ``item_shingles``, ``shared_shingles`` and ``containment``."""
-    matched = with_benchmark_matches(docs.select(id_column, text_column), items, containment, text_column)
-    return matched.select(id_column, F.inline("matches"))
+    """One row per document and item in it, with ``item_shingles``, ``shared_shingles`` and ``containment``.
+
+    The pairs are those of ``with_benchmark_matches``. Each block has a scan of its own, and nothing is stored.
+    """
+    texts = docs.select(id_column, text_column)
+    searches = _searches(text_column, items, containment, index_bytes)
+    scans = (with_fields(texts, record(matches=search)).select(id_column, F.inline("matches")) for search in searches)
+    return reduce(DataFrame.union, scans)
+
+
+def _searches(text_column: str, items: DataFrame, containment: Containment, index_bytes: int) -> list[Column]:
+    """For each block of the items, a row's matches in it. There is at least one block."""
+    items = items.select(F.col("item_id").cast("long"), clean_text("text").alias("text")).distinct()
+    total_bytes = items.select(F.sum(2 * F.octet_length("text").cast("long") + _SKETCH_BYTES)).first()[0] or 1
+    blocks = math.ceil(total_bytes / index_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [_matches(text_column, items.where(block == number), containment) for number in range(blocks)]
 
 
 def _matches(text_column: str, items: DataFrame, containment: Containment) -> Column:

@@ -44,8 +44,10 @@ def test_items_of_all_sizes_are_found_whole_cut_scattered_and_restyled_in_severa
         texts.append(" ".join([*words[: size // 2 + 2], filler, *words[size // 2 - 2 :]]))
         texts.append("“" + ",\n".join(words).upper() + "”")
     texts.append(f"{LONG_TEXT} {items[3][1]}")
-    matched = with_benchmark_matches(documents(spark, texts), benchmark(spark, items), index_bytes=10_000)
-    assert tuples(matched.selectExpr("doc_id", "inline(matches)")) == brute_force(enumerate(texts), items)
+    tables, expected = (documents(spark, texts), benchmark(spark, items)), brute_force(enumerate(texts), items)
+    matched = with_benchmark_matches(*tables, index_bytes=10_000)
+    assert tuples(matched.selectExpr("doc_id", "inline(matches)")) == expected
+    assert tuples(contaminated_pairs(*tables, index_bytes=10_000)) == expected
 
 
 def test_odd_rows_on_both_sides(spark):
