@@ -25,7 +25,7 @@ from gemtally.llm.frames import with_group_summary
 from gemtally.llm.tasks import map_records
 from gemtally.storage import SharedPath, Workspace
 
-_WRITTEN = f"page_id bigint, url string, refers_to bigint, {LOCATION}"
+_WRITTEN = f"page_id bigint, url string, content binary, is_revisit boolean, {LOCATION}"
 _CAPTURE = f"page_id bigint, url string, {LOCATION}, original struct<{LOCATION}>"
 _RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload binary"
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -47,7 +47,8 @@ def write_archive(
     Of the pages with equal payloads of at least ``least_revisit_bytes``, the one with the smallest id is a
     response and the others revisit it. Null html is an empty payload, and payloads of any length are stored
     whole. A null or empty URL is recorded as ``about:blank``. A row without an id is a response that nothing
-    refers to. Repeated rows get a record each, other columns are ignored, and an empty table gives an empty index.
+    refers to. Repeated rows and rows that share an id get a record each. Other columns are ignored, and an empty
+    table gives an empty index.
     """
     if (folder / "index").exists():
         raise FileExistsError(f"{folder.uri} already holds an archive")
@@ -58,8 +59,8 @@ def write_archive(
         with closing(RecordWriter(archives_uri, ".warc.gz", file_bytes, crawl.file_heading)) as writer:
             for row in rows:
                 location = writer.append(crawl.record(row["page_id"], row["url"], row["payload"], row["first"]))
-                refers_to = row["first"] and row["first"]["page_id"]
-                yield {"page_id": row["page_id"], "url": row["url"], "refers_to": refers_to, **location}
+                page = {name: row[name] for name in ("page_id", "url", "content")}
+                yield {**page, "is_revisit": row["first"] is not None, **location}
 
     with Workspace(folder.spark, "warc") as space:
         written = space.store(map_records(_with_first_copy(pages, least_revisit_bytes), write, _WRITTEN))
@@ -107,7 +108,7 @@ def read_captures(folder: SharedPath, captures: DataFrame) -> DataFrame:
 
 
 def _with_first_copy(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
-    """The pages with their ``payload`` and, for those that revisit, the id and URL of the ``first`` that has it."""
+    """The pages with their ``payload``, its hash ``content`` and, for revisits, the ``first`` page that has it."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     hashed = pages.select(
         F.col("page_id").cast("long"),
@@ -119,22 +120,21 @@ def _with_first_copy(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
     summary = {"first": first, "copies": F.count("*")}
     marked = with_group_summary(hashed, "content", "page_id", summary, having=F.col("copies") > 1, how="left")
     is_revisit = F.col("page_id") > F.col("first.page_id")
-    return marked.select("page_id", "url", "payload", F.when(is_revisit, F.col("first")).alias("first"))
+    return marked.select("page_id", "url", "payload", "content", F.when(is_revisit, F.col("first")).alias("first"))
 
 
 def _with_original(written: DataFrame) -> DataFrame:
     """The written records and, for revisits, the location of the ``original`` response."""
-    is_response = F.col("refers_to").isNull()
-    summary = {"original": F.min(F.when(is_response, F.struct("file", "offset", "length"))), "copies": F.count("*")}
-    keyed = written.withColumn("response", F.coalesce("refers_to", "page_id"))
-    located = with_group_summary(keyed, "response", "offset", summary, having=F.col("copies") > 1, how="left")
-    original = F.when(~is_response, F.col("original")).alias("original")
+    is_original = ~F.col("is_revisit") & F.col("page_id").isNotNull()
+    summary = {"original": F.min(F.when(is_original, F.struct("file", "offset", "length"))), "copies": F.count("*")}
+    located = with_group_summary(written, "content", "offset", summary, having=F.col("copies") > 1, how="left")
+    original = F.when(F.col("is_revisit"), F.col("original")).alias("original")
     return located.select("page_id", "url", "file", "offset", "length", original)
 
 
 @dataclass(frozen=True)
 class Crawl:
-    """Formats the records of one archive. Record ids follow from page ids, so any task can refer to any record."""
+    """Formats the records of one archive. Record ids follow from page id and payload, so any task can refer to any."""
 
     namespace: uuid.UUID
     date: str
@@ -146,22 +146,24 @@ class Crawl:
     def record(self, page_id: int | None, url: str | None, payload: bytes, first: dict | None) -> bytes:
         """A response, or a revisit of the page ``first``."""
         http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+        digest = _digest(payload)
+        name = None if page_id is None else (page_id, digest)
         headers = {
             "WARC-Target-URI": _target(url),
-            "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
+            "WARC-Payload-Digest": f"sha1:{digest}",
             "Page-ID": page_id,
             "Content-Type": "application/http; msgtype=response",
         }
         if first is None:
-            return self._member("response", page_id, headers, http.encode() + payload)
+            return self._member("response", name, headers, http.encode() + payload)
         reference = {
             "WARC-Profile": _SAME_PAYLOAD,
-            "WARC-Refers-To": self._record_id(first["page_id"]),
+            "WARC-Refers-To": self._record_id((first["page_id"], digest)),
             "WARC-Refers-To-Target-URI": _target(first["url"]),
             "WARC-Refers-To-Date": self.date,
             "Refers-To-Page-ID": first["page_id"],
         }
-        return self._member("revisit", page_id, headers | reference, http.encode())
+        return self._member("revisit", name, headers | reference, http.encode())
 
     def _record_id(self, name: object) -> str:
         return f"<{(uuid.uuid4() if name is None else uuid.uuid5(self.namespace, str(name))).urn}>"

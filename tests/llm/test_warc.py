@@ -124,3 +124,12 @@ def test_no_pages(spark, folder):
     assert read_all(folder, frame(spark, PAGES.schema, SITE)).collect() == []
     with pytest.raises(FileExistsError):
         write_archive(frame(spark, PAGES.schema, SITE), folder)
+
+
+def test_a_revisit_finds_its_own_payload_where_an_id_has_several(spark, folder):
+    pages = [(page_id, "http://a.org/", html) for page_id, html in [(1, "a"), (1, "b"), (2, "a"), (3, "b")]]
+    table = frame(spark, PAGES.schema, pages)
+    write_archive(table, folder)
+    records = read_captures(folder, find_captures(folder, table, exact_url("url")))
+    expected = [(1, b"a", None), (1, b"b", None), (2, b"a", 1), (3, b"b", 1)]
+    assert tuples(records, "page_id", "payload", "refers_to") == expected
