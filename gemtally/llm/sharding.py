@@ -9,12 +9,12 @@ has to fit into a task. Only ids, sizes and dimensions move until the shards are
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gemtally.functions.columns import record
-from gemtally.llm.frames import with_fields, with_total_before
+from gemtally.llm.frames import with_total_before
 from gemtally.settings import BROADCAST_ROWS
 from gemtally.storage import Workspace, materialize
 
@@ -73,10 +73,18 @@ def shard_bounds(assigned: DataFrame, dimensions: Sequence[str], size_column: st
 
 
 def write_shards(rows: DataFrame, assigned: DataFrame, folder: str, id_column: str = "doc_id") -> None:
-    """Write ``rows``, whose ids must be unique, as one Parquet file per folder ``shard=N``, in slot order."""
-    places = assigned.select(F.col(id_column).alias("_placed_id"), F.struct("shard", "slot").alias("_place"))
-    joined = rows.join(places, rows[id_column].eqNullSafe(places["_placed_id"]))
-    placed = with_fields(joined, places["_place"]).drop(places["_placed_id"], places["_place"])
+    """Write the ``rows`` that were ``assigned`` as one Parquet file per folder ``shard=N``, in slot order.
+
+    Rows that share an id, or have none, take that id's places in turn. Columns ``shard`` and ``slot`` are replaced.
+    """
+    contents = rows.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    places = assigned.select(F.col(id_column).alias("id"), F.struct("shard", "slot").alias("place"))
+    # Numbering and pairing both sides in one table takes one shuffle, where a join would take two.
+    both, is_row = contents.unionByName(places, allowMissingColumns=True).repartition("id"), F.col("place").isNull()
+    turns = both.withColumn("turn", F.row_number().over(Window.partitionBy("id", is_row).orderBy("place")))
+    paired = turns.withColumn("taken", F.max("place").over(Window.partitionBy("id", "turn"))).where(is_row)
+    row = F.col("row").withField("shard", F.col("taken.shard")).withField("slot", F.col("taken.slot"))
+    placed = paired.select(row.alias("row")).select("row.*")
     placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

@@ -66,3 +66,13 @@ def test_no_rows_and_no_target(spark):
     assert assign_shards(frame(spark, POINTS, []), ["x"], target_bytes=9).collect() == []
     with pytest.raises(ValueError, match="target_bytes"):
         assign_shards(frame(spark, POINTS, []), ["x"])
+
+
+def test_rows_with_repeated_or_null_ids_are_written_once_each(spark, tmp_path):
+    points = [(None, 5, 0.0, "a"), (None, 5, 1.0, "b"), (1, 5, 2.0, "c"), (1, 5, 2.0, "c"), (1, 5, 3.0, "d")]
+    rows = frame(spark, POINTS, points)
+    assigned = assign_shards(rows, ["x"], shards=2)
+    write_shards(rows, assigned, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert tuples(written, *rows.columns) == points
+    assert tuples(written, "doc_id", "shard", "slot") == tuples(assigned, "doc_id", "shard", "slot")
