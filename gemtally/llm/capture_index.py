@@ -15,13 +15,12 @@ from contextlib import closing
 from itertools import groupby, islice
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.functions.columns import ColumnOrName
 from gemtally.llm.files import LOCATION, RangeReader, RecordWriter
-from gemtally.llm.tasks import clean_text, map_chunks, map_records
+from gemtally.llm.tasks import clean_text, map_records
 from gemtally.llm.urls import reversed_host, url_key
 from gemtally.settings import shuffle_partitions
 from gemtally.storage import SharedPath
@@ -79,14 +78,8 @@ def search_capture_index(folder: SharedPath, wanted: DataFrame, search: Column,
     # One row per task that wrote the index, whatever the number of captures.
     listed = [row.asDict() for row in folder.spark.read.parquet((folder / "parts").uri).collect()]
     parts = sorted(listed, key=itemgetter("first_key", "last_key"))
-    first_keys, last_keys = ([part[end].encode() for part in parts] for end in ("first_key", "last_key"))
-
-    def parts_of(prefixes: pa.Array) -> pa.Array:
-        ranges = (
-            range(bisect_left(last_keys, prefix), bisect_left(first_keys, prefix + _BEYOND))
-            for prefix in prefixes.to_pylist()
-        )
-        return pa.array(map(list, ranges), pa.list_(pa.int32()))
+    first = _count_below([part["last_key"] for part in parts], F.col("prefix"))
+    end = _count_below([part["first_key"] for part in parts], F.concat("prefix", F.lit(_BEYOND)))
 
     def search_parts(rows: Iterator[dict]) -> Iterator[dict]:
         with closing(RangeReader(blocks_uri)) as reader:
@@ -96,11 +89,22 @@ def search_capture_index(folder: SharedPath, wanted: DataFrame, search: Column,
                     yield from ({"json": line.split(b" ", 2)[2].decode()} for line in part.lines(row["prefix"]))
 
     prefixes = wanted.select(F.explode(search.cast("array<binary>")).alias("prefix")).distinct()
-    routed = prefixes.withColumn("part", F.explode(map_chunks(F.col("prefix"), parts_of, "array<int>")))
+    routed = prefixes.withColumn("part", F.explode(F.when(first < end, F.sequence(first, end - 1))))
     dealt = routed.repartition(shuffle_partitions(folder.spark), "part").sortWithinPartitions("part", "prefix")
     return map_records(dealt, search_parts, "json string").select(F.inline(F.array(F.from_json("json", schema))))
 
 
+def _count_below(keys: list[str], value: Column) -> Column:
+    """How many of the sorted ``keys`` come before the bytes ``value``, by binary search."""
+    table = F.from_json(F.lit(json.dumps(keys)), "array<string>").cast("array<binary>")
+    steps = F.lit([2**bit for bit in range(len(keys).bit_length(), -1, -1)])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 class IndexPart:
     """One part of the index. Only its directory and the block read last are in memory."""
 
