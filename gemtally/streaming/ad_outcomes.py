@@ -12,12 +12,18 @@ from gemtally.streaming.replay import replay
 from gemtally.streaming.run import StreamRun
 
 AD_LIFE_SECONDS = 10 * MINUTE
+# The kind of a held row that tells when the ads of a user and pack were last decided.
+_DECISION = "decision"
 
 
 def decide_ads(purchases: DataFrame, ads: DataFrame, run: StreamRun, life_s: float = AD_LIFE_SECONDS) -> None:
-    """Append one row per ad to ``outcomes``: when its first purchase has come, or ``life_s`` has passed."""
+    """Append one row per ad to ``outcomes``: when its first purchase has come, or ``life_s`` has passed.
+
+    A decided ad is forgotten. Purchases and the times of decisions are held for another ``life_s``, so a straggler
+    of up to that age counts, unless it is a purchase that precedes a decision for its own user and pack.
+    """
     bought_at, expires_at = F.col("purchase.process_time"), shift_time("process_time", life_s)
-    is_converted = bought_at <= expires_at
+    is_converted, decided_at = bought_at <= expires_at, F.least(bought_at, expires_at)
     outcome = [
         F.col("record_id").alias("ad_id"),
         *USER_AND_PACK,
@@ -37,12 +43,17 @@ def decide_ads(purchases: DataFrame, ads: DataFrame, run: StreamRun, life_s: flo
         )
 
     def take_step(step: Step) -> DataFrame:
-        rows = step.with_held(step.on_time().drop("price", "event_time"))
-        is_decided = F.least(bought_at, expires_at) < step.frontier
+        decided_until = F.when(F.col("kind") == _DECISION, F.col("process_time"))
+        on_time = step.on_time_by_key(USER_AND_PACK, decided_until, life_s, affects_others=is_purchase())
+        rows, is_decided = step.with_held(on_time.drop("price", "event_time")), decided_at < step.frontier
         matched = step.reused(with_purchases(rows))
         step.append("outcomes", matched.where(is_decided).select(*outcome))
-        unsettled_purchases = rows.where(is_purchase() & (F.col("process_time") >= step.frontier))
-        return matched.where(~is_decided).drop("purchase").unionByName(unsettled_purchases)
+
+        decision = F.lit(_DECISION).alias("kind"), F.max(decided_at).alias("process_time")
+        decisions = matched.where(is_decided).groupBy(*USER_AND_PACK).agg(*decision)
+        history = rows.where(~is_ad()).unionByName(decisions, allowMissingColumns=True)
+        recent = history.where(F.col("process_time") >= shift_time(step.frontier, -life_s))
+        return matched.where(~is_decided).drop("purchase").unionByName(recent)
 
     run_holding(activity(purchases, ads).where(has_user_and_pack()), "process_time", run, take_step)
 

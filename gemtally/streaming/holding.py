@@ -61,16 +61,27 @@ class Step:
         """Append the arrived rows that are late, by default all stragglers, to ``late``; return the others."""
         return self._set_aside(self.arrived, self.arrival < self.settled if is_late is None else is_late)
 
-    def on_time_by_key(self, keys: Sequence[str], decided_until: Column, remembered_s: float) -> DataFrame:
+    def on_time_by_key(
+        self,
+        keys: Sequence[str],
+        decided_until: Column,
+        remembered_s: float | None = None,
+        affects_others: Column | None = None,
+    ) -> DataFrame:
         """Like ``on_time``, but accept a straggler that is later than all that was decided for its own key.
 
-        The held rows tell that by ``decided_until``, for the last ``remembered_s`` of settled time.
+        The held rows tell that by ``decided_until``, for good or for the last ``remembered_s`` of settled time.
+        Within that time, a row for which ``affects_others`` is false is accepted whatever was decided.
         """
         if not self.has_stragglers or self.held is None:
             return self.on_time()
         key = F.xxhash64(*keys).alias("_key")
         decided = self.held.groupBy(key).agg(F.max(decided_until).alias("_decided"))
-        is_late = (self.arrival < shift_time(self.settled, -remembered_s)) | (self.arrival <= F.col("_decided"))
+        is_late = self.arrival <= F.col("_decided")
+        if affects_others is not None:
+            is_late &= affects_others
+        if remembered_s is not None:
+            is_late |= self.arrival < shift_time(self.settled, -remembered_s)
         return self._set_aside(lookup_join(self.arrived.select("*", key), decided, ["_key"]), is_late)
 
     def _set_aside(self, rows: DataFrame, is_late: Column) -> DataFrame:

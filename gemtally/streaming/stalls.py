@@ -43,14 +43,37 @@ def find_stalls(arrivals: DataFrame, gap_s: float = WINDOW_SECONDS) -> DataFrame
 def report_stalls(lines: DataFrame, run: StreamRun, gap_s: float = WINDOW_SECONDS) -> None:
     """Append each stall to ``stalls`` once its catch-up second is over.
 
-    Held over are the lines of the last second and, per feed, the one line before them.
+    Held over are the lines of the last second and, per feed, the one line before them. That line also tells
+    since when the feed has been steady: from its first line, or the end of its last catch-up. Only a straggler
+    from before that is late, since no other can change a stall that was reported.
     """
+    steady_after, resumed_at = F.col("steady_after"), F.col("resumed_at")
+    end_of_catch_up = F.timestamp_micros(F.unix_micros(resumed_at) + micros(CATCH_UP_SECONDS) - 1)
 
     def take_step(step: Step) -> DataFrame:
-        arrivals, settled = step.with_held(step.on_time()), shift_time(step.frontier, -CATCH_UP_SECONDS)
-        step.append("stalls", find_stalls(arrivals, gap_s).where(F.col("resumed_at") <= settled))
+        on_time = step.on_time_by_key(["feed_id"], steady_after)
+        arrivals = step.with_held(on_time.withColumn("steady_after", F.lit(None).cast("timestamp")))
+        settled = shift_time(step.frontier, -CATCH_UP_SECONDS)
+        stalls = find_stalls(arrivals, gap_s).where(resumed_at <= settled)
+        if step.has_stragglers:
+            # The lines of a steady stretch are forgotten, so a straggler inside it would seem to border a gap.
+            stretches = arrivals.where(steady_after.isNotNull()).select("feed_id", F.col("ingest_ts").alias("until"))
+            is_new = F.col("until").isNull() | (resumed_at > F.col("until"))
+            stalls = lookup_join(stalls, stretches, ["feed_id"]).where(is_new).drop("until")
+        stalls = step.reused(stalls)
+        step.append("stalls", stalls)
+
         is_settled = F.col("ingest_ts") <= settled
-        last_lines = arrivals.where(is_settled).groupBy("feed_id").agg(F.max("ingest_ts").alias("ingest_ts"))
+        catch_ups = stalls.select("feed_id", end_of_catch_up.alias("steady_after"))
+        last_lines = (
+            arrivals.where(is_settled)
+            .unionByName(catch_ups, allowMissingColumns=True)
+            .groupBy("feed_id")
+            .agg(
+                F.max("ingest_ts").alias("ingest_ts"),
+                F.coalesce(F.max(steady_after), F.min("ingest_ts")).alias("steady_after"),
+            )
+        )
         return arrivals.where(~is_settled).unionByName(last_lines)
 
     run_holding(lines.select("feed_id", "ingest_ts"), "ingest_ts", run, take_step)

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from gemtally.sources.tables import ADS, PURCHASES, WIRE_LINES
-from gemtally.streaming import clock_firing, revenue, screening, users
+from gemtally.streaming import ad_outcomes, clock_firing, revenue, screening, stalls, users
 from gemtally.streaming.aggregation import aggregate_lines
 from gemtally.streaming.run import StreamRun, Until
 from tests.building import DAY, MINUTE, SECOND, ad_line, purchase_line, write_table
@@ -20,6 +20,8 @@ CORRECTING = {
     revenue.total_sliding,
     users.count_active_buyers,
 }
+# The day-long silence in which the straggler falls has not been reported yet, so it simply counts.
+STILL_OPEN = {stalls.report_stalls}
 
 
 def traffic(number, at, user=1):
@@ -49,7 +51,7 @@ def test_a_row_slightly_back_counts_and_one_for_a_closed_window_is_kept(spark, t
     job(*streams, replace(run, until=Until.END))
 
     counted = [*on_time, a_millisecond_back]
-    if job in CORRECTING:
+    if job in CORRECTING | STILL_OPEN:
         counted.append(for_a_closed_window)
     else:
         assert run.read("late").count() == sum(len(for_a_closed_window[table]) for table in tables)
@@ -78,3 +80,34 @@ def test_a_straggling_purchase_is_late_only_if_a_later_copy_was_judged(spark, tm
     screening.drop_resends(*send((3, 1, 50), (4, 2, 50), (5, 4, 50)), replace(run, until=Until.END))
     assert tuples(run.read("kept"), "purchase_id") == [(0,), (1,), (2,), (5,)]
     assert tuples(run.read("late"), "purchase_id") == [(4,)]
+
+
+def test_a_straggler_is_late_for_ads_only_if_it_precedes_a_decision_of_its_key(spark, tmp_path, folder):
+    def send(purchases, ads):
+        bought = [(number, user, 7, 2.0, 0, minute * MINUTE) for number, user, minute in purchases]
+        shown = [(number, user, 7, 0, minute * MINUTE) for number, user, minute in ads]
+        return deliver(spark, tmp_path, [PURCHASES, ADS], {PURCHASES: bought, ADS: shown})
+
+    run = StreamRun(folder, Until.CAUGHT_UP)
+    ad_outcomes.decide_ads(*send([(0, 1, 24), (1, 9, 28)], [(0, 1, 20), (1, 2, 20)]), run)
+    stragglers = send([(2, 1, 22), (3, 2, 22), (4, 3, 1)], [(2, 1, 23), (3, 3, 23)])
+    ad_outcomes.decide_ads(*stragglers, replace(run, until=Until.END))
+    outcomes = [(0, 0, 240_000), (1, 3, 120_000), (2, 0, 60_000), (3, None, None)]
+    assert tuples(run.read("outcomes"), "ad_id", "purchase_id", "wait_ms") == outcomes
+    assert tuples(run.read("late"), "kind", "record_id") == [("purchase", 2), ("purchase", 4)]
+
+
+def test_a_straggling_line_is_late_only_up_to_the_last_reported_stall_of_its_feed(spark, tmp_path, folder):
+    def send(seconds_by_feed):
+        arrivals = [(feed, int(second * SECOND)) for feed, seconds in seconds_by_feed.items() for second in seconds]
+        lines = [(at + feed, feed, at, "") for feed, at in arrivals]
+        return deliver(spark, tmp_path, [WIRE_LINES], {WIRE_LINES: lines})
+
+    run = StreamRun(folder, Until.CAUGHT_UP)
+    stalls.report_stalls(*send({1: [0, *range(10, 61, 2)], 2: [0]}), run)
+    in_stall, in_catch_up, in_steady_stretch = 5, 10.5, 11
+    stalls.report_stalls(*send({1: [in_stall, in_catch_up, in_steady_stretch, 31], 2: [20], 3: [1, 9]}), run)
+    stalls.report_stalls(*send({2: [21, 70]}), replace(run, until=Until.END))
+    reported = [(1, 10_000, 1), (2, 20_000, 1), (2, 49_000, 1), (3, 8_000, 1)]
+    assert tuples(run.read("stalls"), "feed_id", "stall_ms", "catch_up_lines") == reported
+    assert tuples(run.read("late").selectExpr("feed_id", "unix_millis(ingest_ts) AS at")) == [(1, 5_000), (1, 10_500)]
