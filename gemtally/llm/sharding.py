@@ -32,7 +32,7 @@ def assign_shards(
     Give ``target_bytes``, or the number of ``shards`` that sets the target. A shard misses the mean size by
     about one row at most, and slots follow the ids. Numbers and times are dimensions by value, anything else by
     hash. Rows that are equal in all dimensions stay together unless a cut falls among them; they are then
-    parted by id, so a hot value or a large group of copies can't unbalance the shards.
+    parted by id and then by position, so a hot value or a large group of copies can't unbalance shards or tasks.
 
     Null and NaN dimensions sort first, and a null size counts as 0. Repeated rows get a slot each. With fewer
     rows than shards some shards stay empty, and an empty table gives an empty result. Other columns are ignored.
@@ -45,6 +45,7 @@ def assign_shards(
             rows.select(
                 F.struct(*dict.fromkeys([id_column, size_column, *dimensions])).alias("row"),
                 F.col(id_column).alias("id"),
+                _serial(),
                 F.lit(0).alias("shard"),
                 F.greatest(F.col(size_column).cast("long"), F.lit(0)).alias("bytes"),
                 *(_coordinate(rows, dimension).alias(axis) for dimension, axis in zip(dimensions, axes)),
@@ -72,20 +73,32 @@ def shard_bounds(assigned: DataFrame, dimensions: Sequence[str], size_column: st
     return assigned.groupBy("shard").agg(F.count("*").alias("rows"), F.sum(size_column).alias("bytes"), *ranges)
 
 
-def write_shards(rows: DataFrame, assigned: DataFrame, folder: str, id_column: str = "doc_id") -> None:
+def write_shards(rows: DataFrame, assigned: DataFrame, folder: str) -> None:
     """Write the ``rows`` that were ``assigned`` as one Parquet file per folder ``shard=N``, in slot order.
 
-    Rows that share an id, or have none, take that id's places in turn. Columns ``shard`` and ``slot`` are replaced.
+    A row finds its place by the columns that both tables have, so it lands in its own box even if its id is null
+    or repeated. Rows that agree in all of them take their places in turn, counted in blocks so that any number
+    of them spreads over many tasks. A row without a place fails the job. Columns ``shard`` and ``slot`` are replaced.
     """
-    contents = rows.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
-    places = assigned.select(F.col(id_column).alias("id"), F.struct("shard", "slot").alias("place"))
-    # Numbering and pairing both sides in one table takes one shuffle, where a join would take two.
-    both, is_row = contents.unionByName(places, allowMissingColumns=True).repartition("id"), F.col("place").isNull()
-    turns = both.withColumn("turn", F.row_number().over(Window.partitionBy("id", is_row).orderBy("place")))
-    paired = turns.withColumn("taken", F.max("place").over(Window.partitionBy("id", "turn"))).where(is_row)
-    row = F.col("row").withField("shard", F.col("taken.shard")).withField("slot", F.col("taken.slot"))
-    placed = paired.select(row.alias("row")).select("row.*")
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    place = ["shard", "slot"]
+    point = F.struct(*(name for name in assigned.drop(*place).columns if name in rows.columns)).alias("point")
+    with Workspace(rows.sparkSession, "shard-rows") as space:
+
+        def in_turn(side: DataFrame, order: list[str]) -> DataFrame:
+            return with_total_before(side.select("point", *order), ["point"], order, F.lit(1), "turn", space)
+
+        contents = space.store(rows.select(point, _serial(), F.struct("*").alias("row")))
+        places = in_turn(contents, ["serial"]).join(in_turn(assigned.select(point, *place), place), ["point", "turn"])
+        shard = F.coalesce("shard", F.raise_error(F.concat(F.lit("no shard was assigned to "), F.to_json("point"))))
+        row = F.col("row").withField("shard", shard).withField("slot", F.col("slot"))
+        placed = contents.join(places.select("serial", *place), "serial", "left").select(row.alias("row"))
+        ordered = placed.select("row.*").repartition("shard").sortWithinPartitions(*place)
+        ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _serial() -> Column:
+    """A number that tells equal rows apart. It is only stable once the rows are stored."""
+    return F.monotonically_increasing_id().alias("serial")
 
 
 def _coordinate(rows: DataFrame, dimension: str) -> Column:
@@ -109,7 +122,7 @@ def _split(points: DataFrame, scales: dict[str, float], most_nodes: int, space:
     if most_nodes <= BROADCAST_ROWS.get(points.sparkSession):
         nodes = F.broadcast(nodes)
     along = points.join(nodes, "shard").withColumn("value", F.element_at(F.array(*scales), F.col("widest")))
-    ranked = with_total_before(along, ["shard"], ["value", *scales, "id"], F.col("bytes"), "before", space)
+    ranked = with_total_before(along, ["shard"], ["value", *scales, "id", "serial"], F.col("bytes"), "before", space)
 
     lower = F.floor(F.col("leaves") / 2).cast("int")
     is_upper = F.col("before") + F.col("bytes") / 2 >= F.col("node_bytes") * (lower / F.col("leaves"))

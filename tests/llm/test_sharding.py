@@ -76,3 +76,20 @@ def test_rows_with_repeated_or_null_ids_are_written_once_each(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert tuples(written, *rows.columns) == points
     assert tuples(written, "doc_id", "shard", "slot") == tuples(assigned, "doc_id", "shard", "slot")
+
+
+def test_rows_of_one_hot_id_land_in_their_own_boxes(spark, tmp_path):
+    points = [(None, 5, float(-number // 2), "a") for number in range(1, 201)]
+    rows = frame(spark, POINTS, points)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(rows, ["x"], shards=3)
+        write_shards(rows, assigned, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert tuples(written, "x", "shard", "slot") == tuples(assigned, "x", "shard", "slot")
+
+
+def test_a_row_without_a_place_is_refused(spark, tmp_path):
+    points = [(1, 5, 0.0, "a"), (2, 5, 1.0, "b")]
+    assigned = assign_shards(frame(spark, POINTS, points[:1]), ["x"], shards=1)
+    with pytest.raises(Exception, match="no shard was assigned"):
+        write_shards(frame(spark, POINTS, points), assigned, str(tmp_path / "shards"))
