@@ -3,7 +3,8 @@
 Encodings form a monoid: the empty sequence is neutral, and ``join`` turns the encodings of two byte
 strings into that of their concatenation. So each match of the split pattern is encoded by halving it
 down to a few bytes and joining back up. That takes about linear time even for a match of megabytes, and
-lets different words share the work on their parts. Between matches, joining is plain concatenation.
+lets different words share the work on their parts. Between matches, joining is plain concatenation, so a
+long text is first halved at the ends of words, and only one part's matches are in memory at a time.
 
 Why ``join`` may stop early: a token sequence is the encoding of its bytes exactly if each two neighbours
 are the encoding of theirs, because the first merge across any boundary would also happen with those two
@@ -30,6 +31,10 @@ from gemtally.llm.token_ids import ID_TYPE, or_no_ids
 # Contractions, words, numbers, other signs and white space: the pieces that byte-level vocabularies are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# No match reaches from a letter or digit into the white space after it, or looks across that place.
+_WORD_END = regex.compile(r"(?<=[\p{L}\p{N}])\s")
+
+_LEAF_CHARACTERS = 1 << 16
 _LEAF_BYTES = 6
 # Up to this length, scanning all pairs for each merge costs less than keeping them in a heap.
 _SHORT_BYTES = 64
@@ -43,6 +48,7 @@ class BytePairCodec:
     """Column expressions for the vocabulary in a rank file, which has a base64 token and its rank on each line.
 
     All work row by row, without a shuffle, so repeated rows, other columns and empty tables make no difference.
+    Another ``pattern`` must also end a match wherever white space follows a letter or digit, as the usual ones do.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:
@@ -85,6 +91,8 @@ class Vocabulary:
         self._reduce_long = lru_cache(maxsize=256)(self.reduce)
 
     def encode(self, text: str) -> bytes:
+        if len(text) > _LEAF_CHARACTERS and (seam := _WORD_END.search(text, len(text) // 2)):
+            return self.encode(text[: seam.start()]) + self.encode(text[seam.start() :])
         return b"".join(map(self._matches.__getitem__, self._pattern.findall(text)))
 
     def decode(self, packed: bytes) -> bytes:

@@ -66,6 +66,12 @@ def test_one_very_long_match(both, alphabet):
     assert both[0].encode(text) == packed(both[1].encode_ordinary(text))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_long_text_is_halved_without_a_trace(both, seed):
+    text = "".join(random.Random(seed).choices(SYLLABLES, k=400_000))
+    assert both[0].encode(text) == packed(both[1].encode_ordinary(text))
+
+
 @pytest.mark.parametrize("unit", ["0", "=", "ha", "—", "abc"])
 @pytest.mark.parametrize("lead", ["", " "])
 def test_a_long_run_is_encoded_like_the_library(both, unit, lead):
