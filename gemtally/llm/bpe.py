@@ -164,7 +164,7 @@ class Vocabulary:
 
 
 class _Memo(dict):
-    """Remembers up to ``most`` results for short keys, and starts afresh when it is full."""
+    """Remembers up to ``most`` results for short keys. Frequent keys are met early, so the newest make room."""
 
     def __init__(self, compute: Callable, most: int) -> None:
         super().__init__()
@@ -174,7 +174,8 @@ class _Memo(dict):
         result = self._compute(key)
         if len(key) <= _SHORT_BYTES:
             if len(self) >= self._most:
-                self.clear()
+                for _ in range(self._most // 4):
+                    self.popitem()
             self[key] = result
         return result
 
