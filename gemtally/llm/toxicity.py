@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gemtally.llm.crf import MARKED, PLAIN, UNKNOWN, Chain, Crf, spelling_features
-from gemtally.llm.frames import bounded_sample, with_fields
+from gemtally.llm.frames import bounded_sample, with_fields, with_total_before
 from gemtally.llm.tasks import chunks, clean_text, map_chunks
 from gemtally.llm.words import Words, grouped, struct_of
+from gemtally.storage import Workspace
 
 TOXIC_SCORE = 0.3
 
@@ -167,9 +168,10 @@ def _sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
     toxic, clean = (bounded_sample(labels.where(kind), "doc_id", bound.documents) for kind in (is_toxic, ~is_toxic))
     texts = docs.select("doc_id", clean_text("text").alias("text"))
     drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id").dropDuplicates(["doc_id"])
-    shorter = Window.partitionBy("toxic").orderBy(F.octet_length("text"), "doc_id")
-    drawn = drawn.withColumns({"bytes": F.sum(F.octet_length("text")).over(shorter), "draw": F.hash("doc_id")})
-    fitting = drawn.where(F.col("bytes") <= bound.text_bytes).toArrow()
+    with Workspace(docs.sparkSession, "toxicity-sample") as space:
+        drawn = space.store(drawn.withColumns({"bytes": F.octet_length("text"), "draw": F.hash("doc_id")}))
+        ranked = with_total_before(drawn, ["toxic"], ["bytes", "doc_id"], F.col("bytes"), "before", space)
+        fitting = ranked.where(F.col("before") + F.col("bytes") <= bound.text_bytes).toArrow()
     return fitting.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
 
 
