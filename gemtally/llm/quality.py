@@ -9,6 +9,7 @@ raw corpus has. Counting shuffles one row per bucket and task; scoring shuffles
 
 import json
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from gemtally.functions.columns import let, record
 from gemtally.llm.frames import with_fields
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is that of ASCII: U+0009 to U+000D and the blank.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
+# Java looks listed characters up in a table, which is faster than a union of named classes.
+_PUNCTUATION = "".join(f"\\{sign}" for sign in string.punctuation)
 # The model's tokens are runs of ASCII punctuation and runs of anything else, so that signs glued to words show.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 
 
 @dataclass(frozen=True)
@@ -102,9 +106,12 @@ def with_quality(
     return with_fields(docs, let(F.regexp_extract_all(text, F.lit(_WORD), 0), measured)).withColumns(verdicts)
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
 def _ngram_hashes(text: Column) -> Column:
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(_window_hashes(tokens, 1), lambda unigrams: F.concat(unigrams, _paired(unigrams, 1)))
+    return let(_window_hashes(_tokens(text), 1), lambda unigrams: F.concat(unigrams, _paired(unigrams, 1)))
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
@@ -112,7 +119,12 @@ def _bucket(ngram: Column, buckets: int) -> Column:
 
 
 def _bucket_counts(docs: DataFrame, text_column: str, buckets: int) -> list[int]:
-    ngrams = docs.select(F.explode(_ngram_hashes(F.coalesce(F.col(text_column), F.lit("")))).alias("ngram"))
+    """The counts of the ``_ngram_hashes``. These are hashed row by row here, because Spark compiles no lambdas."""
+    texts = docs.select(F.explode(F.array(_tokens(F.col(text_column)))).alias("token"))
+    neighbours = texts.select(F.inline(F.arrays_zip("token", F.slice("token", 2, F.array_size("token")).alias("next"))))
+    hashed = neighbours.withColumn("unigram", F.xxhash64("token"))
+    bigram = F.when(F.col("next").isNotNull(), F.xxhash64("unigram", F.xxhash64("next")))
+    ngrams = hashed.select(F.explode(F.array("unigram", bigram)).alias("ngram")).dropna()
     counted = dict(ngrams.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
     return [counted.get(bucket, 0) for bucket in range(buckets)]
 

@@ -70,3 +70,11 @@ def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert set(LikelihoodRatio.fit(nothing, documents(spark, ["a"])).log_ratios) == {0.0}
     assert with_quality(nothing, INDIFFERENT).collect() == []
+
+
+def test_counting_and_scoring_see_the_same_ngrams(spark):
+    target, raw = documents(spark, ["a b,\x0bé", None, ""]), documents(spark, ["w x y z"])
+    ratio = LikelihoodRatio.fit(target, raw, smoothing=1.0)
+    assert sorted(value for value in ratio.log_ratios if value) == [-0.69315] * 7 + [0.69315] * 7
+    scores = [row.score for row in with_quality(target.union(raw), ratio).collect()]
+    assert sorted(scores) == pytest.approx([-0.69315, 0, 0, 0.69315])
