@@ -16,6 +16,7 @@ from gemtally.llm.near_duplicates import drop_near_duplicates
 from gemtally.llm.quality import with_quality
 from gemtally.llm.queries import BYTE_RANKS, fit_quality, fit_toxicity
 from gemtally.llm.tables import BENCHMARK, DOCUMENTS, tokenizer_file
+from gemtally.llm.tasks import clean_text
 from gemtally.llm.token_ids import token_count
 from gemtally.llm.toxicity import with_toxicity
 from gemtally.session import build_session
@@ -48,8 +49,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's packed token ``ids``, none for a null text, and whether they decode to its text again."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS))
-    encoded = with_fields(docs.select("doc_id", "text"), codec.encoded_and_checked("text"))
-    return encoded.select("doc_id", token_count("ids").alias("n_tokens"), "ids", "round_trips")
+    encoded = with_fields(docs.select("doc_id", "text"), codec.encoded_and_decoded("text"))
+    round_trips = F.col("decoded") == clean_text("text").cast("binary")
+    return encoded.select("doc_id", token_count("ids").alias("n_tokens"), "ids", round_trips.alias("round_trips"))
 
 
 STAGES = [

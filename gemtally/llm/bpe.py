@@ -62,14 +62,14 @@ class BytePairCodec:
         """The bytes that packed ``ids`` stand for. Null has none; an id outside the vocabulary fails the job."""
         return self._each(or_no_ids(ids), Vocabulary.decode)
 
-    def encoded_and_checked(self, text: ColumnOrName) -> Column:
-        """In one pass, a struct of the ``ids`` and of ``round_trips``, whether they decode to the text again."""
+    def encoded_and_decoded(self, text: ColumnOrName) -> Column:
+        """A struct of the ``ids`` and of the bytes ``decoded`` from them, for which a task needs only one worker."""
 
-        def checked(vocabulary: Vocabulary, value: str) -> dict:
+        def there_and_back(vocabulary: Vocabulary, value: str) -> dict:
             ids = vocabulary.encode(value)
-            return {"ids": ids, "round_trips": vocabulary.decode(ids) == value.encode()}
+            return {"ids": ids, "decoded": vocabulary.decode(ids)}
 
-        return self._each(clean_text(text), checked, "ids binary, round_trips boolean")
+        return self._each(clean_text(text), there_and_back, "ids binary, decoded binary")
 
     def _each(self, values: Column, convert: Callable, result_type: str = "binary") -> Column:
         def convert_chunk(chunk: pa.Array) -> pa.Array:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gemtally.functions.columns import record
 from gemtally.llm.bpe import BytePairCodec
 from gemtally.llm.capture_index import exact_url
 from gemtally.llm.crf import Crf
@@ -124,11 +123,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again: its token count and the digests of both."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS))
-    return with_fields(DOCUMENTS.read(spark, data_dir), record(ids=codec.encoded("text"))).select(
+    return with_fields(DOCUMENTS.read(spark, data_dir), codec.encoded_and_decoded("text")).select(
         "doc_id",
         token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decoded("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
