@@ -16,11 +16,13 @@ AD_LIFE_SECONDS = 10 * MINUTE
 _DECISION = "decision"
 
 
-def decide_ads(purchases: DataFrame, ads: DataFrame, run: StreamRun, life_s: float = AD_LIFE_SECONDS) -> None:
+def decide_ads(
+    purchases: DataFrame, ads: DataFrame, run: StreamRun, life_s: float = AD_LIFE_SECONDS, memory_s: float = 0
+) -> None:
     """Append one row per ad to ``outcomes``: when its first purchase has come, or ``life_s`` has passed.
 
-    A decided ad is forgotten. Purchases and the times of decisions are held for another ``life_s``, so a straggler
-    of up to that age counts, unless it is a purchase that precedes a decision for its own user and pack.
+    A decided ad is forgotten. With ``memory_s``, purchases and the times of decisions are held so much longer, and a
+    straggler of up to that age counts, unless it is a purchase that precedes a decision for its own user and pack.
     """
     bought_at, expires_at = F.col("purchase.process_time"), shift_time("process_time", life_s)
     is_converted, decided_at = bought_at <= expires_at, F.least(bought_at, expires_at)
@@ -44,7 +46,7 @@ def decide_ads(purchases: DataFrame, ads: DataFrame, run: StreamRun, life_s: flo
 
     def take_step(step: Step) -> DataFrame:
         decided_until = F.when(F.col("kind") == _DECISION, F.col("process_time"))
-        on_time = step.on_time_by_key(USER_AND_PACK, decided_until, life_s, affects_others=is_purchase())
+        on_time = step.on_time_by_key(USER_AND_PACK, decided_until, memory_s, affects_others=is_purchase())
         rows, is_decided = step.with_held(on_time.drop("price", "event_time")), decided_at < step.frontier
         matched = step.reused(with_purchases(rows))
         step.append("outcomes", matched.where(is_decided).select(*outcome))
@@ -52,7 +54,7 @@ def decide_ads(purchases: DataFrame, ads: DataFrame, run: StreamRun, life_s: flo
         decision = F.lit(_DECISION).alias("kind"), F.max(decided_at).alias("process_time")
         decisions = matched.where(is_decided).groupBy(*USER_AND_PACK).agg(*decision)
         history = rows.where(~is_ad()).unionByName(decisions, allowMissingColumns=True)
-        recent = history.where(F.col("process_time") >= shift_time(step.frontier, -life_s))
+        recent = history.where(F.col("process_time") >= shift_time(step.frontier, -memory_s))
         return matched.where(~is_decided).drop("purchase").unionByName(recent)
 
     run_holding(activity(purchases, ads).where(has_user_and_pack()), "process_time", run, take_step)

@@ -89,9 +89,9 @@ def test_a_straggler_is_late_for_ads_only_if_it_precedes_a_decision_of_its_key(s
         return deliver(spark, tmp_path, [PURCHASES, ADS], {PURCHASES: bought, ADS: shown})
 
     run = StreamRun(folder, Until.CAUGHT_UP)
-    ad_outcomes.decide_ads(*send([(0, 1, 24), (1, 9, 28)], [(0, 1, 20), (1, 2, 20)]), run)
+    ad_outcomes.decide_ads(*send([(0, 1, 24), (1, 9, 28)], [(0, 1, 20), (1, 2, 20)]), run, memory_s=600)
     stragglers = send([(2, 1, 22), (3, 2, 22), (4, 3, 1)], [(2, 1, 23), (3, 3, 23)])
-    ad_outcomes.decide_ads(*stragglers, replace(run, until=Until.END))
+    ad_outcomes.decide_ads(*stragglers, replace(run, until=Until.END), memory_s=600)
     outcomes = [(0, 0, 240_000), (1, 3, 120_000), (2, 0, 60_000), (3, None, None)]
     assert tuples(run.read("outcomes"), "ad_id", "purchase_id", "wait_ms") == outcomes
     assert tuples(run.read("late"), "kind", "record_id") == [("purchase", 2), ("purchase", 4)]
