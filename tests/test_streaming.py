@@ -299,3 +299,20 @@ def test_a_load_test_can_keep_the_recorded_pace_up_to_a_budget(spark, run):
     assert (burst.revenue, straggler.revenue) == (2, 1)
     assert (straggler.window_start - burst.window_start).total_seconds() == 2
     assert burst.event_latency - burst.processing_latency == pytest.approx(9, abs=1e-3)
+
+
+def test_a_batch_of_a_load_test_lists_no_input_of_earlier_batches(spark, run, monkeypatch):
+    seconds, marks, append = [], [], StreamRun.append
+
+    def list_and_append(self, output, *args, **kwargs):
+        if output == "totals":
+            seconds.extend(folder.name for folder in run.state.glob("landed/*/*"))
+            marks.append(len(run.state.glob("marks/mark-*")))
+        append(self, output, *args, **kwargs)
+
+    monkeypatch.setattr(StreamRun, "append", list_and_append)
+    recorded = [(number, 1, number * SECOND, purchase_line(1, 7, 2**number, number)) for number in range(6)]
+    measure_latency(frame(spark, WIRE_LINES.schema, recorded), run, rate=1, size_s=1)
+    assert [row.revenue for row in run.read("firings").orderBy("window_start").collect()] == [1, 2, 4, 8, 16, 32]
+    assert seconds == ["0", "1", "2", "3", "4", "5"]
+    assert len(marks) > 1 and set(marks) == {1}
